@@ -1,25 +1,18 @@
 """Comparing results regardless of row order, with a tolerance for floating-point noise."""
 
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tests.feeds import COLUMNS, ORIGIN
 from tickgauge.plans.definitions import expand
 
-TABLES = (
-    "ticker_responses",
-    "tick_messages",
-    "stats_messages",
-    "zscore_messages",
-    "tick_history",
-    "zscore_store",
-    "tick_reviews",
-)
-
 RELATIVE_TOLERANCE = 1e-7
 # A score is a difference of nearly equal prices over a tiny deviation, so near zero its error is absolute.
 SCORE_TOLERANCE = 1e-7
@@ -30,13 +23,42 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL, which may use the library's SQL parts, over the tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in COLUMNS:
             path = Path(folder, f"{name}.parquet")
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{pattern}'")
         return connection.sql(expand(sql)).to_arrow_table()
 
 
+def sql_frame(sql: str, folder: str | Path) -> pd.DataFrame:
+    """Like ``run_sql``, as a pandas frame."""
+    return run_sql(sql, folder).to_pandas()
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A result with its timestamps as plain UTC, as ``sql_frame`` has them."""
+    return _flat(rows.toArrow()).to_pandas()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Sorted tuples that are easy to write by hand: times in seconds after ``ORIGIN``, six decimals, "NaN"."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, datetime):
+            return (value - ORIGIN).total_seconds()
+        if isinstance(value, float):
+            return "NaN" if np.isnan(value) else round(value, 6)
+        if isinstance(value, dict):
+            return tuple(map(plain, value.values()))
+        return list(map(plain, value)) if isinstance(value, list) else value
+
+    def nulls_first(value: object) -> tuple:
+        return (1, value, "") if isinstance(value, int | float) else (0 if value is None else 2, 0, str(value))
+
+    rows = map(plain, result.select(*columns or ["*"]).toArrow().to_pylist())
+    return sorted(rows, key=lambda row: list(map(nulls_first, row)))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Null equals null, NaN equals NaN, and array order counts."""
     left, right = (_flat(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))

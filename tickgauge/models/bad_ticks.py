@@ -8,7 +8,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.timebins import HOUR, bin_start
@@ -64,9 +64,9 @@ def fit_classifier(examples: DataFrame) -> LinearModel:
     return LinearModel.fit(LogisticRegression(regParam=0.01, tol=1e-5), examples, FEATURES, "label")
 
 
-def score_ticks(features: DataFrame, model: LinearModel) -> DataFrame:
-    """``tick_id`` and the ``score`` from 0 to 1, higher for likelier bad prints."""
-    return features.select("tick_id", (1 / (1 + F.exp(-model.predict()))).alias("score"))
+def score_ticks(ticks: DataFrame, model: LinearModel) -> DataFrame:
+    """``tick_id`` and ``score`` of every usable tick: from 0 to 1, higher for likelier bad prints."""
+    return tick_features(ticks).select("tick_id", _score(model))
 
 
 def train_and_score(ticks: DataFrame, verdicts: DataFrame, model_path: str) -> DataFrame:
@@ -76,5 +76,10 @@ def train_and_score(ticks: DataFrame, verdicts: DataFrame, model_path: str) -> D
     examples = materialize(split_by_time(judged, TICK_ORDER, TRAIN_SHARE), "examples")
     model = fit_classifier(examples.where(F.col("split") == "train"))
     model.save(ticks.sparkSession, model_path)
-    scored = score_ticks(features, model).join(examples.select("tick_id", "split", "label"), "tick_id", "left")
+    known = examples.select("tick_id", "split", "label")
+    scored = features.select("tick_id", _score(model)).join(known, "tick_id", "left")
     return scored.select("tick_id", F.coalesce("split", F.lit("unlabelled")).alias("split"), "label", "score")
+
+
+def _score(model: LinearModel) -> Column:
+    return (1 / (1 + F.exp(-model.predict()))).alias("score")

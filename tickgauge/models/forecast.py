@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickgauge.functions.timebins import HOUR, MINUTE
+from tickgauge.functions.timebins import HOUR, MINUTE, shifted
 from tickgauge.models.base import LinearModel, split_by_time
 from tickgauge.operators.grids import over_nearby_time
 from tickgauge.operators.moving import log_spreads
@@ -26,17 +26,13 @@ _LONG = 3 * HOUR
 
 def volatility_features(ticks: DataFrame) -> DataFrame:
     """Per symbol and window the ``actual`` log spread and the ``FEATURES``, all from earlier windows."""
+    return _with_history(ticks, ahead=0).where(F.col("previous").isNotNull())
 
-    def history(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "previous": F.max("actual").over(window.rangeBetween(-_WINDOW, -1)),
-            "recent_low": F.min("actual").over(window.rangeBetween(-_RECENT, -1)),
-            "recent_mean": F.avg("actual").over(window.rangeBetween(-_RECENT, -1)),
-            "long_mean": F.avg("actual").over(window.rangeBetween(-_LONG, -1)),
-        }
 
-    values = log_spreads(ticks, _WINDOW).select("symbol", "timestamp", F.col("log_spread").alias("actual"))
-    return over_nearby_time(values, _LONG, history).where(F.col("previous").isNotNull())
+def forecast_next(ticks: DataFrame, model: LinearModel) -> DataFrame:
+    """The ``forecast`` for the window after each that has a value, whether or not it has begun yet."""
+    window_end = shifted("timestamp", _WINDOW).alias("timestamp")
+    return _with_history(ticks, ahead=_WINDOW).select("symbol", window_end, model.predict().alias("forecast"))
 
 
 def fit_forecaster(examples: DataFrame) -> LinearModel:
@@ -54,3 +50,19 @@ def train_and_forecast(ticks: DataFrame, model_path: str) -> DataFrame:
     model = fit_forecaster(materialize(examples.where(F.col("split") == "train"), "examples"))
     model.save(ticks.sparkSession, model_path)
     return examples.select("symbol", "timestamp", "split", "actual", "previous", model.predict().alias("forecast"))
+
+
+def _with_history(ticks: DataFrame, ahead: int) -> DataFrame:
+    """Each window's value, and the features for the window that ends ``ahead`` seconds after it."""
+
+    def history(window: WindowSpec) -> dict[str, Column]:
+        last, recent, long = (window.rangeBetween(ahead - span, ahead - _WINDOW) for span in (_WINDOW, _RECENT, _LONG))
+        return {
+            "previous": F.max("actual").over(last),
+            "recent_low": F.min("actual").over(recent),
+            "recent_mean": F.avg("actual").over(recent),
+            "long_mean": F.avg("actual").over(long),
+        }
+
+    values = log_spreads(ticks, _WINDOW).select("symbol", "timestamp", F.col("log_spread").alias("actual"))
+    return over_nearby_time(values, _LONG, history)

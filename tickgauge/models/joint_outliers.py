@@ -57,6 +57,11 @@ def score_jointly(vectors: DataFrame, model: JointModel) -> DataFrame:
     return scored.withColumn("is_outlier", F.col("distance_sq") > OUTLIER_DISTANCE_SQ)
 
 
+def flag_outliers(store: DataFrame, model: JointModel) -> DataFrame:
+    """Score every complete instant of the store with a saved model."""
+    return score_jointly(complete_vectors(store), model)
+
+
 def train_and_flag(store: DataFrame, model_path: str) -> DataFrame:
     """Fit the model on the whole store, save it and score every complete instant."""
     vectors = materialize(complete_vectors(store), "score-vectors")

@@ -72,6 +72,11 @@ def fit_regimes(features: DataFrame, regimes: int = 3) -> RegimeModel:
     return replace(scaling, centres=min(attempts)[1])
 
 
+def assign_regimes(ticks: DataFrame, model: RegimeModel) -> DataFrame:
+    """Give every window of the usable ticks the ``regime`` of a saved model."""
+    return regime_features(ticks).withColumn("regime", model.nearest()["regime"])
+
+
 def train_and_assign(ticks: DataFrame, model_path: str) -> DataFrame:
     """Fit the regimes, save the scaling and the centres, and give every window its ``regime``."""
     features = materialize(regime_features(ticks), "regime-features")

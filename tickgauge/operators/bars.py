@@ -21,7 +21,7 @@ from tickgauge.functions.timebins import (
 from tickgauge.operators.grids import over_nearby_time
 from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.moving import roll_up
-from tickgauge.operators.series import Series, nearest
+from tickgauge.operators.series import Series, greatest, nearest
 
 TICK_ORDER = ("timestamp", "tick_id")
 
@@ -95,16 +95,27 @@ def time_weighted_stats(ticks: DataFrame, seconds: int = 5 * MINUTE, max_standin
 
     A price stands until the symbol's next tick, but at most ``max_standing`` seconds.
     """
-    followed = Series(ticks, ["symbol"], TICK_ORDER).scan(after={"next_time": nearest(F.col("timestamp"))})
-    standing = followed.withColumn("until", F.least("next_time", shifted("timestamp", max_standing)))
-    starts = F.sequence(F.unix_micros(bin_start("timestamp", seconds)), F.unix_micros("until") - 1, micros(seconds))
-    pieces = standing.where(F.col("until") > F.col("timestamp")).withColumn("start", F.explode(starts))
+    expiry = shifted("timestamp", max_standing)
+    starts = F.sequence(F.unix_micros(bin_start("timestamp", seconds)), F.unix_micros(expiry) - 1, micros(seconds))
+    reaching = Series(ticks.withColumn("start", F.explode(starts)), ["start", "symbol"], TICK_ORDER)
+    followed = reaching.scan(
+        after={"next_time": nearest(F.col("timestamp")), "final": greatest(F.struct(*TICK_ORDER, "price"))}
+    )
     end = F.col("start") + micros(seconds)
-    overlap = F.least(F.unix_micros("until"), end) - F.greatest(F.unix_micros("timestamp"), "start")
-    weighted = pieces.select(F.timestamp_micros(end).alias("timestamp"), "symbol", "price", overlap.alias("stood"))
-    mean, squares = weighted_moments(F.col("price"), F.col("stood"))
-    return weighted.groupBy("timestamp", "symbol").agg(
+    until = F.least(F.unix_micros(F.least("next_time", expiry)), end)
+    weighted = followed.select(
+        F.timestamp_micros(end).alias("timestamp"),
+        "symbol",
+        "price",
+        # Weights differ by up to eight orders of magnitude. Measuring from a price of the same window keeps
+        # the lightest of them from drowning in the rounding error of the heaviest.
+        F.coalesce("final.price", "price").alias("anchor"),
+        (until - F.greatest(F.unix_micros("timestamp"), "start")).alias("stood"),
+    )
+    offset, squares = weighted_moments(F.col("price") - F.col("anchor"), F.col("stood"))
+    windows = weighted.where(F.col("stood") > 0).groupBy("timestamp", "symbol")
+    return windows.agg(
         (F.sum("stood") / MICROS_PER_SECOND).alias("covered_seconds"),
-        mean.alias("avg_price"),
+        (F.min("anchor") + offset).alias("avg_price"),
         F.sqrt(squares / F.sum("stood")).alias("std_price"),
     )

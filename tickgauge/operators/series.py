@@ -68,10 +68,10 @@ def greatest(value: Column) -> Fold:
 def total(value: Column) -> Fold:
     """The sum of ``value``; 0 if there is none."""
     return Fold(
-        running=lambda frame: F.sum(value).over(frame),
+        running=lambda frame: F.zeroifnull(F.sum(value).over(frame)),
         total=lambda _: F.sum(value),
         carried=lambda totals, frame: F.sum(totals).over(frame),
-        combine=lambda carried, running: F.zeroifnull(carried) + F.zeroifnull(running),
+        combine=lambda carried, running: F.zeroifnull(carried) + running,
     )
 
 

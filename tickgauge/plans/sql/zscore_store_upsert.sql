@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT event_time AS timestamp, symbol, "window", zscore_price FROM {{current_documents}}
+    SELECT event_time AS timestamp, symbol, "window", zscore_price
+    FROM {{current_documents}} JOIN {{window_sizes}} USING ("window")
 ), arrived AS (
     SELECT * FROM {{live_scores}}
     WHERE symbol IS NOT NULL AND timestamp IS NOT NULL

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickgauge.functions.timebins import MINUTE, PANE
+from tickgauge.functions.timebins import DAY, MINUTE, PANE, shifted
 from tickgauge.operators.codec import decode_ticks
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.event_time import CLOCK, sliding_stats, watermarked
 from tickgauge.streaming.runner import Run, start_query, to_folder
 
+# Spark drops sessions that end before 1970 even in the first batch, and clamping times would merge them.
+# The sessions' clock therefore runs exactly 2000 years ahead, which only shows in the reported watermark.
+_SESSION_CLOCK_LEAD = 730_485 * DAY
+
 
 def start_dedup(spark: SparkSession, ticks: Topic, folder: str, run: Run) -> StreamingQuery:
     """Append each distinct symbol, time and price to ``folder`` once, however it was written or redelivered."""
@@ -37,8 +41,9 @@ def start_sessions(spark: SparkSession, ticks: Topic, folder: str, run: Run, max
     """Append each unbroken stretch of a symbol's feed to ``folder`` after ``max_gap`` seconds of silence."""
 
     def build(messages: DataFrame) -> DataStreamWriter:
-        timed = decode_ticks(messages).withWatermark("timestamp", f"{run.lateness} seconds")
-        sessions = timed.groupBy("symbol", F.session_window("timestamp", f"{max_gap} seconds")).agg(
+        clocked = decode_ticks(messages).withColumn(CLOCK, shifted("timestamp", _SESSION_CLOCK_LEAD))
+        timed = clocked.withWatermark(CLOCK, f"{run.lateness} seconds")
+        sessions = timed.groupBy("symbol", F.session_window(CLOCK, f"{max_gap} seconds")).agg(
             F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count("*").alias("ticks")
         )
         return to_folder(sessions.drop("session_window"), folder)

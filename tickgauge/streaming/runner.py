@@ -80,6 +80,16 @@ def start_query(
     return launch([source.stream(spark) for source in sources], run.drain)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def to_folder(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends each row to a Parquet folder exactly once."""
     return rows.writeStream.format("parquet").option("path", path)
