@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         # Small batches make groups straddle them.
         "spark.sql.execution.arrow.maxRecordsPerBatch": 257,
+        # Even the smallest test inputs take the way of a hot series.
+        "spark.tickgauge.minSliceRows": 1,
     }
     session = build_session("tickgauge tests", settings)
     session.sparkContext.setLogLevel("OFF")

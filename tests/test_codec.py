@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import feeds
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
+from tickgauge.functions import layouts
 from tickgauge.operators import codec, ingest
 from tickgauge.operators.audits import field_profile
 
@@ -90,6 +91,37 @@ def test_statistics_entries_come_from_both_layouts(spark):
     ]
 
 
+def near_misses(payload):
+    """The payload, and every text that losing, doubling or replacing one of its characters makes of it."""
+    edits = ("", "{0}{0}", '"', "\\", "9", " ", "\n", "é")
+    return [payload] + [payload[:i] + edit.format(c) + payload[i + 1 :] for i, c in enumerate(payload) for edit in edits]
+
+
+def with_and_without_shortcut(spark, payloads):
+    """The messages as they are, and with trailing white space, which changes no meaning but fits no layout."""
+    messages = spark.createDataFrame(feeds.messages(payloads))
+    return messages, messages.withColumn("msg_value", F.concat("msg_value", F.lit(b" ")))
+
+
+@pytest.mark.parametrize("decoder", [codec.decode_ticks, codec.decode_tick_text])
+def test_the_usual_tick_layout_is_only_a_shortcut(spark, decoder):
+    usual, unusual = with_and_without_shortcut(spark, near_misses(json.dumps(feeds.tick("AB", 7.25, "12.50"))))
+    is_quick = layouts.has_layout(codec.payload_text(), layouts.TICK)
+    assert usual.where(is_quick).count() > 30
+    assert unusual.where(is_quick).isEmpty()
+    assert_same_rows(decoder(usual).drop("msg_value"), decoder(unusual).drop("msg_value"))
+
+
+def test_known_layouts_give_the_same_field_profile_as_parsing(spark):
+    packed = feeds.packed_stats("A", 30, ("30s", 10.5, 1e-7), ("1m", -2.0, 0.0))
+    flat = {"timestamp": packed["timestamp"], "symbol": "A"} | packed["windows"][0]
+    texts = (json.dumps(payload, separators=(",", ":")) for payload in (packed, flat, feeds.tick("A", 1, 2.5)))
+    usual, unusual = with_and_without_shortcut(spark, [miss for text in texts for miss in near_misses(text)])
+    for layout in (layouts.PACKED, layouts.FLAT, layouts.TICK):
+        assert not usual.where(layouts.has_layout(codec.payload_text(), layout)).isEmpty()
+    assert_same_rows(field_profile({"topic": usual}), field_profile({"topic": unusual}))
+
+
 def test_messages_carry_utc_milliseconds_and_omit_nulls(spark):
     ticks = feeds.ticks_frame(spark, [("Ａ", 1.234999, None)]).select("timestamp", "symbol", "price")
     (message,) = codec.encode(ticks).collect()

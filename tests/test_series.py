@@ -11,7 +11,9 @@ from tickgauge.functions.timebins import DAY, HOUR
 from tickgauge.operators.components import connected_components
 from tickgauge.operators.grids import over_nearby_time, over_recent_rows
 from tickgauge.operators.runs import find_runs
-from tickgauge.operators.series import SLICE, Series, greatest, nearest, summary, total
+from tickgauge.operators.series import Series, greatest, nearest, summary, total
+from tickgauge.operators.slicing import SLICE
+from tickgauge.session import MIN_SLICE_ROWS_SETTING, overridden
 
 ROWS = 6000
 
@@ -78,6 +80,13 @@ def test_a_hot_key_and_a_hot_instant_end_up_in_small_slices(skewed):
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 10
 
 
+@pytest.mark.parametrize(("min_rows", "split_keys"), [(500, [("hot",)]), (ROWS, [])])
+def test_only_series_that_fill_two_slices_are_cut(spark, skewed, min_rows, split_keys):
+    with overridden(spark, {MIN_SLICE_ROWS_SETTING: str(min_rows)}):
+        sliced = Series(skewed, ["key"], ["time", "id"]).sliced
+    assert rows_of(sliced.where(F.col(SLICE) > 0).select("key").distinct()) == split_keys
+
+
 def test_a_misleading_guide_changes_no_result(skewed):
     guide = skewed.withColumns({"time": F.col("time") + 400, "key": F.when(F.col("id") < 999, "7").otherwise("hot")})
     guided, unguided = (Series(skewed, ["key"], ["time", "id"], guide=rows) for rows in (guide, None))

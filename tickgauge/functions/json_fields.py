@@ -1,4 +1,6 @@
-"""Typed values from the fields of a JSON payload. An unreadable field gives null, never an error."""
+"""Reading JSON objects and their fields. Whatever cannot be read gives null, never an error."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,34 @@ _TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row however often ``body`` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def if_present(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Like ``let``, but null where ``value`` is null."""
+    return let(value, lambda bound: F.when(bound.isNotNull(), body(bound)))
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """``text`` as a struct or map; null unless it is exactly one JSON object in UTF-8 that fits ``schema``.
+
+    ``from_json`` alone stops after the first value and would accept trailing text. Parsing the payload as
+    the only element of a wrapper turns anything that follows it into a syntax error.
+    """
+    wrapped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
+
+    def only_value(wrapper: Column) -> Column:
+        is_whole = wrapper["closed"] & wrapper["unparsed"].isNull() & (F.size(wrapper["values"]) == 1)
+        return F.when(is_whole, wrapper["values"][0])
+
+    wrapper_schema = f"values array<{schema}>, closed boolean, unparsed string"
+    return let(F.from_json(wrapped, wrapper_schema, _STRICT_JSON), only_value)
+
 
 def as_text(field: Column) -> Column:
     """A variant field as text: strings unescaped, numbers in decimal notation, JSON null as null."""
@@ -21,7 +51,7 @@ def as_price(text: Column) -> Column:
 
 def as_statistic(text: Column) -> Column:
     """Like a price, but also an overflowed result, which the JSON writer spells ``Infinity``."""
-    return F.when(text.rlike(rf"^\s*+(?:{_DECIMAL}|NaN|-?Infinity)\s*+\z"), text.try_cast("double"))
+    return F.when(text.rlike(rf"^\s*+(?:{_DECIMAL}|NaN|[+-]?Infinity|[+-]INF)\s*+\z"), text.try_cast("double"))
 
 
 def as_instant(text: Column) -> Column:
@@ -35,20 +65,6 @@ def as_instant(text: Column) -> Column:
     return complete.try_cast("timestamp")
 
 
-def as_entries(field: Column, numbers: tuple[str, ...]) -> Column:
-    """A variant field as an array of ``window`` labels with the named numbers; null unless it is an array.
-
-    An element that is not an object keeps its place, with all fields null.
-    """
-    fields = ", ".join(f"{name}: string" for name in ("window", *numbers))
-    return F.transform(
-        F.try_variant_get(field, "$", f"array<struct<{fields}>>"),
-        lambda entry: F.struct(
-            entry["window"].alias("window"), *(as_statistic(entry[name]).alias(name) for name in numbers)
-        ),
-    )
-
-
 def json_type(field: Column) -> Column:
     """The JSON type of a variant field: string, number, boolean, object, array or null."""
     sql_type = F.substring_index(F.schema_of_variant(field), "<", 1)

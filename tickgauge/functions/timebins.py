@@ -21,7 +21,9 @@ PANE = min(WINDOW_SECONDS.values())
 
 def micros(seconds: int | Column) -> Column:
     """A duration in microseconds, as a long."""
-    return F.lit(seconds).cast("long") * MICROS_PER_SECOND
+    if isinstance(seconds, Column):
+        return seconds.cast("long") * MICROS_PER_SECOND
+    return F.expr(f"{seconds * MICROS_PER_SECOND:d}L")
 
 
 def shifted(time: Column | str, seconds: int | Column) -> Column:
@@ -41,12 +43,14 @@ def bin_offset(time: Column | str, seconds: int | Column) -> Column:
 
 def bin_start(time: Column | str, seconds: int | Column) -> Column:
     """Start of the half-open bin ``[start, end)`` that holds ``time``."""
-    return F.timestamp_micros(F.unix_micros(time) - bin_offset(time, seconds))
+    instant = F.unix_micros(time)
+    return F.timestamp_micros(instant - F.pmod(instant, micros(seconds)))
 
 
 def bin_end(time: Column | str, seconds: int | Column) -> Column:
     """End of the half-open bin ``[start, end)`` that holds ``time``."""
-    return shifted(bin_start(time, seconds), seconds)
+    instant, length = F.unix_micros(time), micros(seconds)
+    return F.timestamp_micros(instant - F.pmod(instant, length) + length)
 
 
 def bins_from(start: Column | str, span: int | Column, seconds: int) -> Column:
@@ -62,13 +66,11 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """ISO-8601 text such as ``2025-01-02T03:04:05.000600+00:00``; a zero fraction is left out."""
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr(
-        "INTERVAL '0.000001' SECOND"
-    ) * F.unix_micros(time)
-    width = F.when(bin_offset(time, 1) == 0, len("yyyy-mm-dd hh:mm:ss")).otherwise(
-        len("yyyy-mm-dd hh:mm:ss.ffffff")
-    )
-    return F.concat(F.translate(F.rpad(wall_clock.cast("string"), width, "0"), " ", "T"), F.lit("+00:00"))
+    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
+    wall_clock = (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+    six_digits = F.rpad(wall_clock, len("yyyy-mm-dd hh:mm:ss.ffffff"), "0")
+    padded = F.when(bin_offset(time, 1) == 0, wall_clock).otherwise(six_digits)
+    return F.concat(F.replace(padded, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def each_window() -> Column:

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.functions.json_fields import json_type
+from tickgauge.functions import layouts
+from tickgauge.functions.json_fields import json_object, json_type
 from tickgauge.functions.timebins import HOUR, PANE, bin_end, bin_start, each_window, seconds_between
-from tickgauge.operators.codec import ANY_PAYLOAD, decode
+from tickgauge.operators.codec import payload_text
 from tickgauge.operators.ingest import with_quote
 from tickgauge.operators.series import Series, greatest, nearest
 from tickgauge.scratch import materialize
@@ -38,16 +39,17 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
 def field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields each topic's objects carry, with which JSON types, how often and when."""
 
-    def fields(payload: Column) -> dict[str, Column]:
-        typed = F.transform(
-            F.map_entries(payload),
-            lambda entry: F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")),
-        )
-        # The extra null element counts the payload itself, in the same pass as its fields.
-        return {"kinds": F.concat(F.array_distinct(typed), F.array(F.lit(None)))}
-
-    decoded = decode(_stacked(topics), "msg_value", ANY_PAYLOAD, fields)
-    kinds = decoded.select("topic", "msg_time", F.inline("kinds")).groupBy("topic", "field", "json_type")
+    def kind(field: Column, type_name: Column) -> Column:
+        return F.struct(field.alias("field"), type_name.alias("json_type"))
+
+    entries = F.map_entries(json_object(payload_text(), "map<string, variant>"))
+    found = F.array_distinct(F.transform(entries, lambda entry: kind(entry["key"], json_type(entry["value"]))))
+    for layout in (layouts.FLAT, layouts.PACKED, layouts.TICK):
+        known = F.array(*(kind(F.lit(name), F.lit(value.json_type)) for name, value in layout.items()))
+        found = F.when(layouts.has_layout(payload_text(), layout), known).otherwise(found)
+    # The extra null element counts the payload itself, in the same pass as its fields.
+    fields = _stacked(topics).select("topic", "msg_time", F.inline(F.concat(found, F.array(F.lit(None)))))
+    kinds = fields.groupBy("topic", "field", "json_type")
     counted = kinds.agg(
         F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickgauge.functions.statistics import add_summaries, price_zscore
 from tickgauge.functions.timebins import MINUTE, bin_offset, bin_start, shifted
 from tickgauge.operators.groups import walk_groups
-from tickgauge.operators.series import SLICE, Series, summary
+from tickgauge.operators.series import Series, summary
+from tickgauge.operators.slicing import SLICE
 
 # An exponentially weighted deviation below this fraction of the mean is taken for no spread at all.
 _NEGLIGIBLE_SPREAD = 1e-8

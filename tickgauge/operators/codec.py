@@ -2,104 +2,65 @@
 
 A payload that is not exactly one JSON object in UTF-8 has all fields null. Field names are case-sensitive,
 unknown fields are ignored, and a missing or unreadable field is null and leaves the others intact.
+
+Decoding is most of the work of every job on a topic. Each decoder therefore first tries a quick way that
+suits well-behaved payloads, and takes the lenient, slower one only for those that this turns down.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.functions.json_fields import as_entries, as_instant, as_price, as_statistic, as_text
+from tickgauge.functions import layouts
+from tickgauge.functions.json_fields import as_instant, as_price, as_statistic, as_text, if_present, json_object, let
 from tickgauge.functions.timebins import LABELS
 from tickgauge.sources.schemas import ARRIVAL_ORDER
 
-# The payloads' fields. Each is parsed as a variant and typed afterwards, so that one of an unexpected
-# JSON type cannot spoil the rest.
-TICK_PAYLOAD = "struct<symbol variant, price variant, timestamp variant>"
-STATS_PAYLOAD = (
-    "struct<timestamp variant, symbol variant, windows variant, "
-    "window variant, avg_price variant, std_price variant>"
-)
-ZSCORE_PAYLOAD = "struct<timestamp variant, symbol variant, windows variant>"
-ANY_PAYLOAD = "map<string, variant>"
+# The declared payloads. Fields are read as text, which any JSON value can be, and typed afterwards.
+TICK_PAYLOAD = "struct<symbol string, price string, timestamp string>"
+# Read as a string, the JSON number 0.0005 would come out as 5.0E-4. A variant keeps decimal notation.
+RAW_TICK_PAYLOAD = "struct<symbol variant, price variant, timestamp variant>"
+# Statistics and z-scores have a timestamp, a symbol and entries: each a window label with these numbers.
+STATS_NUMBERS = ("avg_price", "std_price")
+ZSCORE_NUMBERS = ("zscore_price",)
 
 MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+
+def payload_text() -> Column:
+    """A message's payload as text."""
+    return F.col("msg_value").cast("string")
 
 
-def decode(
-    rows: DataFrame, column: str, schema: str, fields: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """Parse ``column`` as one JSON object and add the columns that ``fields`` derives from it.
+def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add the fields of a struct that is costly to compute as columns.
 
-    ``fields`` receives the object in the given ``schema``, or null if the text is anything else.
+    They come out of a generator. Spark cannot push filters below one, so no payload is ever parsed twice.
     """
-    text = F.try_validate_utf8(F.col(column).cast("string"))
-    # from_json stops after the first value. Inside a wrapper, trailing text becomes a syntax error.
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    wrapper = F.col("_wrapper")
-    is_whole = wrapper["closed"] & wrapper["unparsed"].isNull() & (F.size(wrapper["values"]) == 1)
-    parsed = rows.withColumn(
-        "_wrapper", F.from_json(wrapped, f"values array<{schema}>, closed boolean, unparsed string", _STRICT_JSON)
-    ).withColumn("_payload", F.when(is_whole, F.get(wrapper["values"], 0)))
-    values = F.struct(*(value.alias(name) for name, value in fields(F.col("_payload")).items()))
-    # Filters cannot be pushed below a generator, so they never make Spark parse a payload twice.
-    return parsed.select(*rows.columns, F.inline(F.array(values)))
+    return rows.withColumn("_fields", fields).selectExpr("*", "inline(array(_fields))").drop("_fields")
 
 
 def decode_tick_text(messages: DataFrame) -> DataFrame:
     """Add a tick's ``symbol``, ``price`` and ``timestamp`` as text, neither trimmed nor validated."""
-
-    def fields(payload: Column) -> dict[str, Column]:
-        return {name: as_text(payload[name]) for name in ("symbol", "price", "timestamp")}
-
-    return decode(messages, "msg_value", TICK_PAYLOAD, fields)
+    return with_fields(messages.withColumn("_pieces", _tick_pieces()), _raw_tick()).drop("_pieces")
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Add a tick's typed ``symbol``, ``price`` and ``timestamp``, and whether it ``is_malformed``."""
-
-    def fields(payload: Column) -> dict[str, Column]:
-        return {
-            "symbol": as_text(payload["symbol"]),
-            "price": as_price(as_text(payload["price"])),
-            "timestamp": as_instant(as_text(payload["timestamp"])),
-            "is_malformed": payload.isNull(),
-        }
-
-    return decode(messages, "msg_value", TICK_PAYLOAD, fields)
+    return with_fields(messages.withColumn("_pieces", _tick_pieces()), _typed_tick()).drop("_pieces")
 
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Add ``timestamp``, ``symbol``, the packed layout's ``windows`` and the flat layout's ``flat_entry``."""
-    numbers = ("avg_price", "std_price")
-
-    def fields(payload: Column) -> dict[str, Column]:
-        label = as_text(payload["window"])
-        entry = F.struct(label.alias("window"), *(as_statistic(as_text(payload[n])).alias(n) for n in numbers))
-        return {
-            "timestamp": as_instant(as_text(payload["timestamp"])),
-            "symbol": as_text(payload["symbol"]),
-            "windows": as_entries(payload["windows"], numbers),
-            "flat_entry": F.when(label.isNotNull(), entry),
-        }
-
-    return decode(messages, "msg_value", STATS_PAYLOAD, fields)
+    return with_fields(messages, _entry_message(STATS_NUMBERS))
 
 
 def decode_zscores(messages: DataFrame) -> DataFrame:
     """Add a z-score message's ``timestamp``, ``symbol`` and ``windows``."""
-
-    def fields(payload: Column) -> dict[str, Column]:
-        return {
-            "timestamp": as_instant(as_text(payload["timestamp"])),
-            "symbol": as_text(payload["symbol"]),
-            "windows": as_entries(payload["windows"], ("zscore_price",)),
-        }
-
-    return decode(messages, "msg_value", ZSCORE_PAYLOAD, fields)
+    return with_fields(messages, _entry_message(ZSCORE_NUMBERS)).drop("flat_entry")
 
 
 def stats_entries(messages: DataFrame) -> DataFrame:
@@ -135,3 +96,85 @@ def encode(rows: DataFrame, time_format: str = MILLISECONDS) -> DataFrame:
     """One message per row: all its columns as UTF-8 JSON, keyed by ``symbol``."""
     payload = as_json(*rows.columns, time_format=time_format)
     return rows.select(F.col("symbol").alias("msg_key"), payload.cast("binary").alias("msg_value"))
+
+
+# The expressions below never vary and take hundreds of calls into the JVM to build, so each is built once.
+
+
+@cache
+def _tick_pieces() -> Column:
+    return layouts.cut_at_quotes(payload_text(), layouts.TICK)
+
+
+@cache
+def _raw_tick() -> Column:
+    pieces = F.col("_pieces")
+    quick = _struct(**layouts.field_values(pieces, layouts.TICK))
+
+    def lenient(tick: Column) -> Column:
+        return _struct(**{name: as_text(tick[name]) for name in layouts.TICK})
+
+    return F.when(pieces.isNotNull(), quick).otherwise(let(json_object(payload_text(), RAW_TICK_PAYLOAD), lenient))
+
+
+@cache
+def _typed_tick() -> Column:
+    pieces = F.col("_pieces")
+    texts = layouts.field_values(pieces, layouts.TICK)
+    quick = _struct(
+        symbol=texts["symbol"],
+        price=texts["price"].cast("double"),
+        timestamp=texts["timestamp"].try_cast("timestamp"),
+        is_malformed=F.lit(False),
+    )
+
+    def lenient(tick: Column) -> Column:
+        return _struct(
+            symbol=tick["symbol"],
+            price=as_price(tick["price"]),
+            timestamp=as_instant(tick["timestamp"]),
+            is_malformed=tick.isNull(),
+        )
+
+    return F.when(pieces.isNotNull(), quick).otherwise(let(json_object(payload_text(), TICK_PAYLOAD), lenient))
+
+
+@cache
+def _entry_message(numbers: tuple[str, ...]) -> Column:
+    def typed(payload: Column) -> Column:
+        flat_entry = _struct(**{name: payload[name] for name in ("window", *numbers)})
+        return _struct(
+            timestamp=as_instant(payload["timestamp"]),
+            symbol=payload["symbol"],
+            windows=payload["windows"],
+            flat_entry=F.when(payload["window"].isNotNull(), flat_entry),
+        )
+
+    return let(_entry_payload(numbers), typed)
+
+
+def _entry_payload(numbers: Sequence[str]) -> Column:
+    """A payload whose entries, a ``window`` label with ``numbers``, stand in ``windows`` or at the top level."""
+
+    def entry_schema(number_type: str) -> str:
+        return ", ".join(["window string", *(f"{name} {number_type}" for name in numbers)])
+
+    def parsed(windows_type: str, number_type: str) -> Column:
+        schema = f"struct<timestamp string, symbol string, windows {windows_type}, {entry_schema(number_type)}>"
+        return json_object(payload_text(), schema)
+
+    def typed_entry(entry: Column) -> dict[str, Column]:
+        return {"window": entry["window"], **{name: as_statistic(entry[name]) for name in numbers}}
+
+    def lenient(payload: Column) -> Column:
+        # An element that is not an object keeps its place, with all its fields null.
+        entries = F.try_variant_get(payload["windows"], "$", f"array<struct<{entry_schema('string')}>>")
+        windows = F.transform(entries, lambda entry: _struct(**typed_entry(entry)))
+        return _struct(timestamp=payload["timestamp"], symbol=payload["symbol"], windows=windows, **typed_entry(payload))
+
+    quick = parsed(f"array<struct<{entry_schema('double')}>>", "double")
+    return F.coalesce(quick, if_present(parsed("variant", "string"), lenient))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

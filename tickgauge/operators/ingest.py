@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickgauge.functions import layouts
+from tickgauge.functions.json_fields import json_object, let
 from tickgauge.functions.statistics import is_valid_price
 from tickgauge.functions.timebins import utc_text
-from tickgauge.operators.codec import ANY_PAYLOAD, decode
+from tickgauge.operators.codec import with_fields
+
+_JSON_WHITE_SPACE = " \t\r\n"
 
 
 def with_quote(responses: DataFrame) -> DataFrame:
@@ -13,14 +17,17 @@ def with_quote(responses: DataFrame) -> DataFrame:
 
     A quote is one JSON object with the top-level keys ``symbol`` and ``price``, whatever their values.
     """
+    body = F.col("body")
 
-    def fields(body: Column) -> dict[str, Column]:
-        is_quote = F.map_contains_key(body, "symbol") & F.map_contains_key(body, "price")
-        unstamped = F.to_json(F.map_filter(body, lambda name, _: name != "timestamp"))
-        text = F.when(F.map_contains_key(body, "timestamp"), unstamped).otherwise(F.col("body"))
-        return {"quote": F.when(is_quote, text)}
+    def quote_in(fields: Column) -> Column:
+        is_quote = F.map_contains_key(fields, "symbol") & F.map_contains_key(fields, "price")
+        unstamped = F.to_json(F.map_filter(fields, lambda name, _: name != "timestamp"))
+        trimmed = F.btrim(body, F.lit(_JSON_WHITE_SPACE))
+        return F.when(is_quote, F.when(F.map_contains_key(fields, "timestamp"), unstamped).otherwise(trimmed))
 
-    return decode(responses, "body", ANY_PAYLOAD, fields)
+    lenient = let(json_object(body, "map<string, variant>"), quote_in)
+    quote = F.when(layouts.has_layout(body, layouts.QUOTE), body).otherwise(lenient)
+    return with_fields(responses, F.struct(quote.alias("quote")))
 
 
 def tick_messages(responses: DataFrame) -> DataFrame:
@@ -29,8 +36,7 @@ def tick_messages(responses: DataFrame) -> DataFrame:
     Messages are keyed by poll rather than by symbol, so a busy symbol spreads over all partitions.
     """
     quotes = with_quote(responses).where(F.col("quote").isNotNull())
-    text = F.btrim("quote", F.lit(" \t\r\n"))
-    unclosed = F.left(text, F.length(text) - 1)
+    unclosed = F.left("quote", F.length("quote") - 1)
     stamped = F.concat(unclosed, F.lit(',"timestamp":"'), utc_text("fetched_at"), F.lit('"}'))
     return quotes.select(
         "fetched_at",

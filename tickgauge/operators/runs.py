@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.functions.timebins import shifted
-from tickgauge.operators.series import SLICE, Series
+from tickgauge.operators.series import Series
+from tickgauge.operators.slicing import SLICE
 
 Reducer = Callable[[str], Column]
 

@@ -1,32 +1,23 @@
 """Running values over ordered series, without sending a hot series to one task.
 
 ``Window.partitionBy("symbol").orderBy(...)`` gives all rows of a symbol to a single task, however many
-there are. Here a series that would crowd a task is cut into *slices* of consecutive rows. Each slice runs
-its own window, and what it needs from the other slices reaches it as one carried value. Slices follow row
-counts, not the clock, so a burst within one minute or one instant is split as well.
+there are. Here a series that would crowd a task is cut into slices (see ``slicing``). Each slice runs its
+own window, and what it needs from the other slices reaches it as one carried value::
 
-The cut points come from a small random sample. They only balance the work: any cuts give the same result.
+    Series(ticks, ["symbol"], ["timestamp", "tick_id"]).scan(before={"peak": greatest(F.col("price"))})
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tickgauge.functions.statistics import add_summaries, merge_summaries, summarize
+from tickgauge.operators.slicing import SLICE, SLICES_PER_TASK, Cuts
 from tickgauge.session import task_count
 
-SLICE = "_slice"
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 16
-# Bounds the sample, the list of cuts and the broadcast table of carried values, whatever the input size.
-MAX_SLICES = 20_000
-
 
 class Fold(NamedTuple):
     """How to accumulate one value along a series.
@@ -118,18 +109,12 @@ class Series:
             F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name)
             for name in order
         ]
-        series_id = F.xxhash64(*keys) if keys else F.lit(0)
-        place = F.struct(*(value.alias(f"c{i}") for i, value in enumerate([series_id, *self._ranks])))
-        places = (rows if guide is None else guide).select(place.alias("place")).select("place.*")
-        cuts = _choose_cuts(places)
-        self._has_cuts = bool(cuts)
-        self._is_split = series_id.isin(sorted({cut[0] for cut in cuts}))
-        slice_number = F.lit(0)
-        if cuts:
-            text = json.dumps([dict(zip(places.columns, cut, strict=True)) for cut in cuts])
-            found = _slice_of(place, F.from_json(F.lit(text), ArrayType(places.schema)), len(cuts))
-            slice_number = F.when(self._is_split, found).otherwise(0)
-        self.sliced = rows.withColumn(SLICE, slice_number)
+        series_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        place = F.struct(*(value.alias(f"c{i}") for i, value in enumerate([series_hash, *self._ranks])))
+        cuts = Cuts.choose(rows if guide is None else guide, place)
+        self._has_cuts = bool(cuts.places)
+        self._is_split = cuts.is_split(series_hash)
+        self.sliced = cuts.assign(rows, place)
 
     def scan(self, before: Mapping[str, Fold] | None = None, after: Mapping[str, Fold] | None = None) -> DataFrame:
         """The rows with one new column per fold, taken over the rows strictly before or after each."""

@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A series is never cut into slices smaller than this; below it, the extra pass costs more than it saves.
+MIN_SLICE_ROWS_SETTING = "spark.tickgauge.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = 25_000
+
 
 def build_session(name: str = "tickgauge", settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` take precedence over them."""
@@ -36,6 +40,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a slice of their own."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the session its own values back afterwards."""
