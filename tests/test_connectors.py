@@ -129,8 +129,9 @@ def test_a_job_runs_between_kafka_topics(spark, connector, log, run):
 def test_mongodb_gets_one_collection_per_label_and_the_same_ids_on_replay(spark, connector, log):
     store = MongoStore("mongodb://store.invalid", "prices", options={"log": str(log)}, connector=connector)
     messages = feeds.messages([feeds.packed_scores("A", 0, ("30s", 1.0), ("30s", 1.0), ("1h", 2.0))])
+    load = zscore_documents(spark.createDataFrame(messages)).withColumn("loaded_at", F.current_timestamp())
     for _ in range(2):
-        store.append(zscore_documents(spark.createDataFrame(messages)), "load-7")
+        store.append(load, "load-7")
     documents = written(log)
     assert len(documents) == 6
     assert sorted({d["_id"]: d["collection"] for d in documents}.values()) == ["zscores-1h", "zscores-30s", "zscores-30s"]

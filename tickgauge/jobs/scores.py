@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import is_finite
 from tickgauge.functions.timebins import HOUR, bin_start, shifted, utc_date
-from tickgauge.operators.anomalies import repack_documents
 from tickgauge.operators.codec import as_json, encode
 from tickgauge.operators.ingest import archived_ticks
-from tickgauge.operators.zscores import score_against_last_closed
+from tickgauge.operators.zscores import pack_scores, score_against_last_closed
 from tickgauge.sources.schemas import STORED_SCORE
 from tickgauge.sources.tables import ParquetTable
 from tickgauge.sources.topics import Topic
@@ -24,7 +23,7 @@ def backfill_scores(archive: DataFrame, table: str) -> DataFrame:
 
 def republish_scores(store: DataFrame, zscores: Topic) -> DataFrame:
     """Publish the stored documents as z-score messages again; return their content and JSON ``value``."""
-    packed = repack_documents(store)
+    packed = pack_scores(store.withColumnsRenamed({"event_time": "timestamp", "window_label": "window"}))
     zscores.publish(encode(packed))
     return packed.withColumn("value", as_json(*packed.columns))
 

@@ -48,13 +48,6 @@ def score_vectors(store: DataFrame) -> DataFrame:
     )
 
 
-def repack_documents(store: DataFrame) -> DataFrame:
-    """All stored documents as z-score messages: one sorted ``windows`` array per time and symbol."""
-    entry = F.struct(F.col("window_label").alias("window"), "zscore_price")
-    instants = store.groupBy(F.col("event_time").alias("timestamp"), "symbol")
-    return instants.agg(F.sort_array(F.collect_list(entry)).alias("windows"))
-
-
 def multi_window_alerts(store: DataFrame, extreme: float = 3.0, min_windows: int = 2) -> DataFrame:
     """The instants at which at least ``min_windows`` window sizes call a price extreme on the same side."""
     counted = score_vectors(store).select(

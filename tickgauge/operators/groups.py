@@ -6,6 +6,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,20 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies that meet within one Arrow batch, without a shuffle and without state.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task. This goes ahead of it, so
+    that a flood of redeliveries arrives there as one row per batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups with at most ``max_rows`` rows from the rest (None if there is no rest)."""
     crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)

@@ -7,7 +7,7 @@ from tickgauge.functions.statistics import is_finite
 from tickgauge.functions.timebins import HOUR, LABELS, PANE, bin_start, each_window
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.moving import WINDOW_KEY, current_entries, labelled_entries, moving_stats
-from tickgauge.sources.stores import DOCUMENT_FIELDS
+from tickgauge.sources.schemas import DOCUMENT_FIELDS
 
 
 def reconcile_stats(ticks: DataFrame, entries: DataFrame, tolerance: float = 1e-4) -> DataFrame:

@@ -125,28 +125,32 @@ def forward_returns(
     A tick is scored against the last closed window of ``baseline`` seconds. Its outcome is the symbol's
     first tick from ``horizon`` to ``horizon + patience`` seconds later.
     """
-    baselines = window_stats(ticks, baseline).where(F.col("std_price") > 0)
-    baselines = baselines.select("symbol", F.unix_seconds("timestamp").alias("since"), "avg_price", "std_price")
-    scored = ticks.withColumn("since", F.unix_seconds(bin_start("timestamp", baseline))).join(baselines, ["since", "symbol"])
+    windows = window_stats(ticks, baseline).where(F.col("std_price") > 0)
+    baselines = windows.select("symbol", F.unix_seconds("timestamp").alias("since"), "avg_price", "std_price")
+    since = F.unix_seconds(bin_start("timestamp", baseline))
+    scorable = _with_outcome(ticks, horizon, patience).withColumn("since", since).join(baselines, ["since", "symbol"])
     bucket = F.greatest(F.lit(-3.0), F.least(F.lit(3.0), F.round(price_zscore(), 6))).cast("int")
-    # A probe waits at the horizon, ahead of the ticks of that instant, for the next tick to come by.
-    probes = scored.select(
-        "symbol", shifted("timestamp", horizon).alias("timestamp"), "tick_id", "price", bucket.alias("bucket")
-    ).withColumn("is_tick", F.lit(0))
-    outcomes = ticks.select("symbol", "timestamp", "tick_id", "price").withColumn("is_tick", F.lit(1))
-    timeline = Series(
-        probes.unionByName(outcomes, allowMissingColumns=True),
-        ["symbol"],
-        ["timestamp", "is_tick", "tick_id"],
-        guide=outcomes.union(outcomes.withColumns({"timestamp": shifted("timestamp", horizon), "is_tick": F.lit(0)})),
-    )
-    answered = timeline.scan(after={"outcome": nearest(F.when(F.col("is_tick") == 1, F.struct("timestamp", "price")))})
-    in_time = answered.where((F.col("is_tick") == 0) & (F.col("outcome.timestamp") <= shifted("timestamp", patience)))
-    return in_time.groupBy("bucket").agg(
+    return scorable.groupBy(bucket.alias("bucket")).agg(
         F.count("*").alias("ticks"),
-        F.avg(F.log(F.col("outcome.price") / F.col("price"))).alias("mean_return"),
-        share(F.col("outcome.price") > F.col("price")).alias("up_share"),
+        F.avg(F.log(F.col("outcome_price") / F.col("price"))).alias("mean_return"),
+        share(F.col("outcome_price") > F.col("price")).alias("up_share"),
+    )
+
+
+def _with_outcome(ticks: DataFrame, horizon: int, patience: int) -> DataFrame:
+    """The ticks that have an outcome, with its ``outcome_price``.
+
+    Each tick enters its symbol's series twice: as itself, and as a probe that waits at the horizon, ahead of
+    the ticks of that instant, for the next one to come by.
+    """
+    is_tick = F.col("is_tick") == 1
+    twice = ticks.withColumn("is_tick", F.explode(F.lit([0, 1])))
+    placed = twice.withColumn("at", F.when(is_tick, F.col("timestamp")).otherwise(shifted("timestamp", horizon)))
+    answered = Series(placed, ["symbol"], ["at", "is_tick", "tick_id"]).scan(
+        after={"outcome": nearest(F.when(is_tick, F.struct("at", "price")))}
     )
+    in_time = answered.where(~is_tick & (F.col("outcome.at") <= shifted("at", patience)))
+    return in_time.select(*ticks.columns, F.col("outcome.price").alias("outcome_price"))
 
 
 def cusum_moves(ticks: DataFrame, threshold: float = 0.005) -> DataFrame:

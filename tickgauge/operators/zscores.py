@@ -30,6 +30,11 @@ def packed_only(stats: DataFrame) -> DataFrame:
     return identified(stats).where(F.size("windows") > 0)
 
 
+def pack_scores(scores: DataFrame, keys: Sequence[str] = ("timestamp", "symbol")) -> DataFrame:
+    """Scores in the layout of z-score messages: per key one ``windows`` array, sorted by label text, then score."""
+    return scores.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("window", "zscore_price"))).alias("windows"))
+
+
 def score_at_window_ends(
     ticks: DataFrame, stats: DataFrame, keys: Sequence[str] = ("timestamp", "symbol")
 ) -> DataFrame:

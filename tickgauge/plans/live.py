@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
-from tickgauge.sources.stores import DOCUMENT_FIELDS
+from tickgauge.sources.schemas import DOCUMENT_FIELDS
 from tickgauge.streaming import alerts, last_closed, live_tables, monitors
 
 

@@ -10,6 +10,11 @@ MESSAGE = "msg_partition bigint, msg_offset bigint, msg_time timestamp, msg_key
 
 ARCHIVED_TICK = "tick_id bigint, symbol string, price double, event_time timestamp"
 
+# One score of one tick against one window, as the load job stores it.
+DOCUMENT = "timestamp timestamp, symbol string, window string, zscore_price double"
+DOCUMENT_FIELDS = ("timestamp", "symbol", "window", "zscore_price")
+
+# The same with its loading history. Of several for one time, symbol and label, the last loaded is current.
 STORED_SCORE = (
     "doc_id bigint, event_time timestamp, symbol string, window_label string, zscore_price double, "
     "loaded_at timestamp"

@@ -1,9 +1,11 @@
 """Stores for z-score documents, divided by window label.
 
 Documents arrive in *loads*. Appending the same load again leaves no second copy, which is what lets the
-load job replay a batch after a crash.
+load job replay a batch after a crash. Besides its four fields, a document keeps the time of its load and
+the message element that it came from.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
@@ -11,37 +13,71 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgauge.functions.timebins import LABELS
+from tickgauge.functions.timebins import LABELS, utc_date
 from tickgauge.scratch import cached
-from tickgauge.sources.schemas import MESSAGE_ID
+from tickgauge.sources.schemas import DOCUMENT, DOCUMENT_FIELDS, MESSAGE_ID
 from tickgauge.sources.tables import ParquetTable
 
-DOCUMENT = "timestamp timestamp, symbol string, window string, zscore_price double"
-DOCUMENT_FIELDS = ("timestamp", "symbol", "window", "zscore_price")
+_ORIGIN = ("load_id", *MESSAGE_ID, "position")
+_RECORD = f"{DOCUMENT}, loaded_at timestamp, load_id string, msg_partition bigint, msg_offset bigint, position int"
+
+
+class Store(ABC):
+    """Where the load job puts its documents."""
+
+    def append(self, documents: DataFrame, load_id: str) -> None:
+        """Store one load of ``codec.zscore_documents`` that also have a ``loaded_at``."""
+        self._write(documents.withColumn("load_id", F.lit(load_id)).select(*DOCUMENT_FIELDS, "loaded_at", *_ORIGIN))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The four fields of all stored documents."""
+        return self._records(spark).select(*DOCUMENT_FIELDS)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """All stored documents in the layout ``schemas.STORED_SCORE``, which reports and models read."""
+        return self._records(spark).select(
+            F.xxhash64(*_ORIGIN).alias("doc_id"),
+            F.col("timestamp").alias("event_time"),
+            "symbol",
+            F.col("window").alias("window_label"),
+            "zscore_price",
+            "loaded_at",
+        )
+
+    @abstractmethod
+    def _write(self, records: DataFrame) -> None:
+        """Write the records of one load, in place of any earlier attempt at it."""
+
+    @abstractmethod
+    def _records(self, spark: SparkSession) -> DataFrame:
+        """The records of all loads."""
 
 
 @dataclass(frozen=True)
-class FolderStore:
-    """One Parquet folder per label, and below it one per load."""
+class FolderStore(Store):
+    """One Parquet folder per label, below it one per day of loading, and below that one per load.
+
+    A load is written in a single pass, and a label without documents gets no folder.
+    """
 
     path: str
 
-    def append(self, documents: DataFrame, load_id: str) -> None:
-        """Store one load in a single pass. A label without documents gets no folder."""
-        self._table().replace(documents.withColumn("load_id", F.lit(load_id)))
+    def _write(self, records: DataFrame) -> None:
+        self._table().replace(records.withColumn("load_date", utc_date("loaded_at")))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored documents."""
-        return self._table().read(spark).select(*DOCUMENT_FIELDS)
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return self._table().read(spark)
 
     def _table(self) -> ParquetTable:
-        return ParquetTable(self.path, f"{DOCUMENT}, load_id string", ("window", "load_id"))
+        return ParquetTable(self.path, f"{_RECORD}, load_date date", ("window", "load_date", "load_id"))
 
 
 @dataclass(frozen=True)
-class MongoStore:
+class MongoStore(Store):
     """One MongoDB collection per label, named ``<collection>-<label>``. Needs the MongoDB Spark connector.
 
+    The connector upserts by ``_id``, which is derived from a document's origin and so survives a replay.
+
     Attributes:
         uri: The connection string, with any credentials.
         database: The database's name.
@@ -56,18 +92,16 @@ class MongoStore:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "mongodb"
 
-    def append(self, documents: DataFrame, load_id: str) -> None:
-        """Store one load. The connector upserts by ``_id``, which is derived from a document's origin."""
-        identity = F.concat_ws(":", F.lit(load_id), *MESSAGE_ID, "position").alias("_id")
-        with cached(documents.select(identity, *DOCUMENT_FIELDS)) as load:
-            for (label,) in load.select("window").distinct().collect():
+    def _write(self, records: DataFrame) -> None:
+        with cached(records.withColumn("_id", F.concat_ws(":", *_ORIGIN))) as load:
+            labels_present = load.agg(F.collect_set("window")).first()[0]
+            for label in labels_present:
                 writer = load.where(F.col("window") == label).write.format(self.connector)
                 writer.options(**self._options(label)).mode("append").save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored documents."""
+    def _records(self, spark: SparkSession) -> DataFrame:
         collections = (
-            spark.read.format(self.connector).schema(DOCUMENT).options(**self._options(label)).load()
+            spark.read.format(self.connector).schema(_RECORD).options(**self._options(label)).load()
             for label in LABELS
         )
         return reduce(DataFrame.unionByName, collections)
@@ -79,6 +113,3 @@ class MongoStore:
             "collection": f"{self.collection}-{label}",
             **self.options,
         }
-
-
-Store = FolderStore | MongoStore

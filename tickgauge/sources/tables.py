@@ -48,15 +48,21 @@ class ParquetTable:
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; other partitions are not opened."""
-        partition = F.concat_ws("/", *self.partitions)
-        names = [name for (name,) in rows.select(partition).distinct().collect()]
-        return self.read(rows.sparkSession).where(partition.isin(names))
+        return self._read_partitions(rows.sparkSession, self._partitions_of(rows))
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``merge(their stored rows, changes)``."""
         with cached(changes):
-            if changes.count():
-                self.replace(self.clustered(merge(self.touched_by(changes), changes)))
+            if touched := self._partitions_of(changes):
+                stored = self._read_partitions(changes.sparkSession, touched)
+                self.replace(self.clustered(merge(stored, changes)))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """One name per folder that ``rows`` fall into, which is no more than a listing of the table holds."""
+        return [name for (name,) in rows.select(F.concat_ws("/", *self.partitions)).distinct().collect()]
+
+    def _read_partitions(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        return self.read(spark).where(F.concat_ws("/", *self.partitions).isin(names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         conformed = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))

@@ -1,4 +1,9 @@
-"""Alerts with hysteresis: raised when a z-score turns extreme, cleared only once it is calm again."""
+"""Alerts with hysteresis: raised when a z-score turns extreme, cleared only once it is calm again.
+
+Each symbol and label is a *channel*. A score between the two levels never changes a channel's state, and any
+other is *decisive*: it fixes the state, whatever that was. A change is therefore a decisive score that differs
+from the decisive one before it, and no task has to walk through a hot channel's whole batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.statistics import is_finite
 from tickgauge.operators.codec import zscore_documents
+from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.ingest import identified
-from tickgauge.operators.series import Series, nearest
+from tickgauge.operators.series import Series, greatest, nearest
 from tickgauge.scratch import cached
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.batches import BatchLog, Handover
 from tickgauge.streaming.runner import Run, start_query
 
-_CHANNEL = ["symbol", "window"]
+_CHANNEL = ("symbol", "window")
+_STATE = "symbol string, window string, timestamp timestamp, alerted boolean"
+# A channel's known state sorts after new scores of its own time, which are redeliveries or restatements.
+_ORDER = ("timestamp", "is_known")
 
 
 def alert_log(path: str) -> BatchLog:
@@ -26,31 +35,38 @@ def start_alerts(
 ) -> StreamingQuery:
     """Follow each symbol and label in time order and append every change of its alert to the ``alert_log``.
 
-    A score between the two levels never changes anything, and any other fixes the state whatever it was.
-    So a change is a decisive score that differs from the decisive one before, and no task has to walk a hot
-    symbol's whole batch. A score that arrives after a newer one has decided the state is passed over.
+    A score that arrives in a later batch than a newer decisive one is passed over.
     """
     if clear_below > raise_at:
         raise ValueError("clear_below must not exceed raise_at")
-    alerts = alert_log(folder)
-    states = Handover(f"{run.checkpoint}/alert-state", "symbol string, window string, as_of timestamp, alerted boolean")
+    alerts, states = alert_log(folder), Handover(f"{run.checkpoint}/alert-state", _STATE)
 
     def follow(scores: DataFrame, batch_id: int) -> None:
-        known = states.receive(scores.sparkSession, batch_id)
-        peaks = scores.groupBy(*_CHANNEL, "timestamp").agg(F.max(F.abs("zscore_price")).alias("abs_z"))
-        is_extreme = F.col("abs_z") >= raise_at
-        is_news = F.col("as_of").isNull() | (F.col("timestamp") > F.col("as_of"))
-        decisive = peaks.where(is_extreme | (F.col("abs_z") < clear_below)).join(known, _CHANNEL, "left")
-        with cached(decisive.where(is_news)) as news:
-            followed = Series(news, _CHANNEL, ["timestamp"]).scan(before={"was_extreme": nearest(is_extreme)})
-            changes = followed.where(is_extreme != F.coalesce("was_extreme", "alerted", F.lit(False)))
-            alerts.append(changes.withColumn("action", F.when(is_extreme, "raise").otherwise("clear")), batch_id)
-            decided = news.select(*_CHANNEL, F.col("timestamp").alias("as_of"), is_extreme.alias("alerted"))
-            channels = known.unionByName(decided).groupBy(*_CHANNEL)
-            states.pass_on(channels.agg(F.max("as_of").alias("as_of"), F.max_by("alerted", "as_of").alias("alerted")), batch_id)
+        known = states.receive(scores.sparkSession, batch_id).withColumn("is_known", F.lit(1))
+        news = _decisive(scores, raise_at, clear_below).withColumn("is_known", F.lit(0))
+        with cached(news.unionByName(known, allowMissingColumns=True)) as decisions:
+            alerts.append(_changes(decisions), batch_id)
+            states.pass_on(last_per_key(decisions, _CHANNEL, _ORDER), batch_id)
 
     def build(messages: DataFrame) -> DataStreamWriter:
         scores = identified(zscore_documents(messages)).where(is_finite(F.col("zscore_price")))
         return scores.select(*_CHANNEL, "timestamp", "zscore_price").writeStream.foreachBatch(follow)
 
     return start_query(spark, run, [zscores], build)
+
+
+def _decisive(scores: DataFrame, raise_at: float, clear_below: float) -> DataFrame:
+    """The instants whose greatest absolute score, ``abs_z``, decides whether the channel is ``alerted``."""
+    peaks = scores.groupBy(*_CHANNEL, "timestamp").agg(F.max(F.abs("zscore_price")).alias("abs_z"))
+    judged = peaks.withColumn("alerted", F.col("abs_z") >= raise_at)
+    return judged.where(F.col("alerted") | (F.col("abs_z") < clear_below))
+
+
+def _changes(decisions: DataFrame) -> DataFrame:
+    """The new decisions that come after their channel's known state and reverse the one before."""
+    followed = Series(decisions, _CHANNEL, _ORDER).scan(
+        before={"was_alerted": nearest(F.col("alerted"))}, after={"known_later": greatest(F.col("is_known"))}
+    )
+    is_news = F.greatest("is_known", "known_later") == 0
+    changes = followed.where(is_news & (F.col("alerted") != F.coalesce("was_alerted", F.lit(False))))
+    return changes.withColumn("action", F.when(F.col("alerted"), "raise").otherwise("clear"))

@@ -1,4 +1,14 @@
-"""Scoring every live tick against the published statistics of its last closed windows."""
+"""Scoring every live tick against the published statistics of its last closed windows.
+
+The z-score stage only scores ticks that fall exactly on a window's end, which few do. Here every tick meets
+the window of each size that ended where its own began.
+
+The stream-stream join is keyed by symbol and pane. An entry is copied to each pane that it applies to, so
+ticks, the larger side, are kept once and released as soon as their own pane has closed.
+
+Adaptive execution cannot split a hot key of a streaming join. ``salts`` does that instead: it spreads each
+named symbol over that many tasks. It is part of the state's key, so it is fixed for the life of a checkpoint.
+"""
 
 import math
 from collections.abc import Mapping
@@ -9,62 +19,79 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.statistics import price_zscore
 from tickgauge.functions.timebins import PANE, bin_offset, bin_start, bins_from, shifted, window_seconds
-from tickgauge.operators.codec import decode_ticks, stats_entries
+from tickgauge.operators.codec import decode_ticks, encode, stats_entries
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.moving import labelled_entries
+from tickgauge.operators.zscores import pack_scores
 from tickgauge.session import task_count
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.event_time import CLOCK, open_until, watermarked
-from tickgauge.streaming.runner import Run, start_query, to_folder
+from tickgauge.streaming.runner import Run, start_publishing, start_query, to_folder
 
+Salts = Mapping[str, int]
 
-def start_last_closed_zscores(
-    spark: SparkSession, ticks: Topic, stats: Topic, folder: str, run: Run, salts: Mapping[str, int] | None = None
-) -> StreamingQuery:
-    """Append a score to ``folder`` as soon as a tick and the statistics of a window just before it have met.
 
-    The stream-stream join is keyed by symbol and pane. An entry is copied to each pane that it applies to,
-    so ticks, the larger side, are kept once and released as soon as their own pane has closed.
+def score_live_ticks(ticks: DataFrame, entries: DataFrame, lateness: int, salts: Salts | None = None) -> DataFrame:
+    """Join a stream of decoded ticks with one of statistics entries: a row per match, as soon as both are in."""
+    ways, pane_end, seconds = _ways(salts or {}), shifted("pane", PANE), window_seconds("window")
+    prices = watermarked(identified(ticks), lateness).select(
+        CLOCK,
+        *MESSAGE_ID,
+        "timestamp",
+        "symbol",
+        "price",
+        bin_start("timestamp", PANE).alias("pane"),
+        F.pmod(F.hash(*MESSAGE_ID), ways).alias("salt"),
+    )
+    aligned = labelled_entries(entries).where(bin_offset("timestamp", seconds) == 0)
+    baselines = (
+        watermarked(aligned, lateness)
+        .withColumn("pane", F.explode(bins_from("timestamp", seconds, PANE)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        .select(CLOCK, "pane", "symbol", "salt", "window", "avg_price", "std_price")
+    )
+    pairs = open_until(prices, pane_end).join(open_until(baselines, pane_end), [CLOCK, "pane", "symbol", "salt"])
+    return pairs.select(CLOCK, *MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore())
 
-    ``salts`` spreads the ticks of hot symbols over that many tasks each; see ``suggest_salts``. It is part
-    of the state's key and must not change for the life of a checkpoint.
-    """
-    ways = _ways(salts or {})
-    pane_end = shifted("pane", PANE)
+
+def start_last_closed_zscores(
+    spark: SparkSession, ticks: Topic, stats: Topic, folder: str, run: Run, salts: Salts | None = None
+) -> StreamingQuery:
+    """Append a score to ``folder`` as soon as a tick and the statistics of a window just before it have met."""
 
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataStreamWriter:
-        prices = watermarked(identified(decode_ticks(tick_stream)), run.lateness).select(
-            CLOCK,
-            *MESSAGE_ID,
-            "timestamp",
-            "symbol",
-            "price",
-            bin_start("timestamp", PANE).alias("pane"),
-            F.pmod(F.hash(*MESSAGE_ID), ways).alias("salt"),
-        )
-        seconds = window_seconds("window")
-        aligned = labelled_entries(stats_entries(stats_stream)).where(bin_offset("timestamp", seconds) == 0)
-        baselines = (
-            watermarked(aligned, run.lateness)
-            .withColumn("pane", F.explode(bins_from("timestamp", seconds, PANE)))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-            .select(CLOCK, "pane", "symbol", "salt", "window", "avg_price", "std_price")
-        )
-        pairs = open_until(prices, pane_end).join(open_until(baselines, pane_end), [CLOCK, "pane", "symbol", "salt"])
-        return to_folder(pairs.select(*MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore()), folder)
+        scores = score_live_ticks(decode_ticks(tick_stream), stats_entries(stats_stream), run.lateness, salts)
+        return to_folder(scores.drop(CLOCK), folder)
 
     return start_query(spark, run, [ticks, stats], build)
 
 
-def suggest_salts(messages: DataFrame) -> dict[str, int]:
-    """Salts for the message keys that would fill more than half a task; fewer than two per task can."""
-    half_a_task = max(1, messages.count() // (2 * task_count(messages.sparkSession)))
-    keys = messages.where(F.col("msg_key").isNotNull()).groupBy("msg_key").count()
-    return {key: math.ceil(count / half_a_task) for key, count in keys.where(F.col("count") > half_a_task).collect()}
+def start_last_closed_messages(
+    spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topic, run: Run, salts: Salts | None = None
+) -> StreamingQuery:
+    """Publish each tick's last-closed scores as one z-score message, once both streams have passed its pane."""
+
+    def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
+        scores = score_live_ticks(decode_ticks(tick_stream), stats_entries(stats_stream), run.lateness, salts)
+        per_tick = pack_scores(scores, [CLOCK, *MESSAGE_ID, "timestamp", "symbol"])
+        return encode(per_tick.select("timestamp", "symbol", "windows"))
+
+    return start_publishing(spark, run, [ticks, stats], build, zscores)
+
+
+def suggest_salts(rows: DataFrame, symbol: str = "msg_key") -> dict[str, int]:
+    """Salts for the values of the column ``symbol`` that would fill more than half a task.
+
+    Fewer than two values per task can, which bounds the result. Salts only balance the work, so a column that
+    merely hints at the symbol, like a message's key, will do.
+    """
+    half_a_task = max(1, rows.count() // (2 * task_count(rows.sparkSession)))
+    sizes = rows.where(F.col(symbol).isNotNull()).groupBy(symbol).count()
+    return {name: math.ceil(size / half_a_task) for name, size in sizes.where(F.col("count") > half_a_task).collect()}
 
 
-def _ways(salts: Mapping[str, int]) -> Column:
+def _ways(salts: Salts) -> Column:
     """The number of tasks that a row's symbol is spread over."""
     if not salts:
         return F.lit(1)

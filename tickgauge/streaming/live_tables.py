@@ -12,8 +12,7 @@ from tickgauge.operators.anomalies import current_documents
 from tickgauge.operators.codec import decode_ticks, zscore_documents
 from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.ingest import identified, usable
-from tickgauge.sources.schemas import ARRIVAL_ORDER
-from tickgauge.sources.stores import DOCUMENT
+from tickgauge.sources.schemas import ARRIVAL_ORDER, DOCUMENT
 from tickgauge.sources.tables import ParquetTable
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.event_time import CLOCK, open_until, tumbling_stats, watermarked

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import DAY, MINUTE, PANE, shifted
 from tickgauge.operators.codec import decode_ticks
+from tickgauge.operators.groups import thin_copies
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.event_time import CLOCK, sliding_stats, watermarked
 from tickgauge.streaming.runner import Run, start_query, to_folder
@@ -21,7 +22,7 @@ def start_dedup(spark: SparkSession, ticks: Topic, folder: str, run: Run) -> Str
     def build(messages: DataFrame) -> DataStreamWriter:
         # Adding zero turns -0.0 into 0.0; state keys are compared as bytes.
         decoded = decode_ticks(messages).select("symbol", "timestamp", (F.col("price") + 0.0).alias("price"))
-        return to_folder(watermarked(decoded, run.lateness).dropDuplicates().drop(CLOCK), folder)
+        return to_folder(watermarked(thin_copies(decoded), run.lateness).dropDuplicates().drop(CLOCK), folder)
 
     return start_query(spark, run, [ticks], build)
 

@@ -1,14 +1,22 @@
 """Starting streaming queries: checkpoints, triggers, starting positions and state store settings."""
 
+import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickgauge.operators.codec import payload_text
 from tickgauge.session import is_local, overridden
 from tickgauge.sources import files
-from tickgauge.sources.topics import FolderSource, KafkaTopic
+from tickgauge.sources.topics import FolderSource, KafkaTopic, Topic
+from tickgauge.streaming.metrics import batch_report
+
+Source = FolderSource | KafkaTopic
+
+_log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -53,7 +61,7 @@ class Run:
 def start_query(
     spark: SparkSession,
     run: Run,
-    sources: Sequence[FolderSource | KafkaTopic],
+    sources: Sequence[Source],
     build: Callable[..., DataStreamWriter],
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
@@ -80,11 +88,33 @@ def start_query(
     return launch([source.stream(spark) for source in sources], run.drain)
 
 
+def start_publishing(
+    spark: SparkSession, run: Run, sources: Sequence[Source], build: Callable[..., DataFrame], topic: Topic
+) -> StreamingQuery:
+    """Publish the messages that ``build`` makes from one stream per source to ``topic``.
+
+    The console copy, if wanted, is a second query that follows the topic, so nothing is computed twice.
+    """
+    query = start_query(spark, run, sources, lambda *streams: topic.writer(build(*streams)))
+    if run.console:
+        text = payload_text().alias("value")
+        start_query(spark, run.stage("console"), [topic], lambda messages: to_console(messages.select(text)))
+    return query
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
+    """Wait until all queries have ended, and log a ``batch_report`` for each of their batches.
+
+    If one query fails or the wait is interrupted, the others are stopped.
+    """
+    last_logged = dict.fromkeys(queries, -1)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while last_logged:
+            for query in list(last_logged):
+                has_ended = query.awaitTermination(1)
+                last_logged[query] = _log_batches_after(last_logged[query], query)
+                if has_ended:
+                    del last_logged[query]
     finally:
         for query in queries:
             query.stop()
@@ -100,6 +130,19 @@ def to_console(rows: DataFrame, max_rows: int = 20) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(lambda batch, _: batch.show(max_rows, truncate=False))
 
 
+def _log_batches_after(batch_id: int, query: StreamingQuery) -> int:
+    """Log the query's batches after ``batch_id`` and return the last one's id."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId <= batch_id:
+        return batch_id
+    for progress in query.recentProgress:
+        # An idle query reports progress too, under the id of the batch that it is still waiting for.
+        if progress.batchId > batch_id and "addBatch" in progress.durationMs:
+            _log.info(json.dumps(batch_report(progress)))
+            batch_id = progress.batchId
+    return batch_id
+
+
 def _engine_defaults(spark: SparkSession, run: Run) -> dict[str, str]:
     if not is_local(spark):
         return _CLUSTER_DEFAULTS

@@ -4,12 +4,15 @@
                                    +------------------------------------+--z-scores--> scores --load--> store
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import HOUR
 from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_ticks, encode, zscore_documents
+from tickgauge.operators.groups import thin_copies
 from tickgauge.operators.ingest import identified, tick_messages
 from tickgauge.operators.moving import FLAT_STATS, pack_stats
 from tickgauge.operators.zscores import packed_only, score_at_window_ends
@@ -18,7 +21,9 @@ from tickgauge.sources.stores import Store
 from tickgauge.sources.topics import ResponseLog, Topic
 from tickgauge.streaming.batches import load_id
 from tickgauge.streaming.event_time import CLOCK, tumbling_stats, watermarked
-from tickgauge.streaming.runner import Run, start_query, to_console, to_folder
+from tickgauge.streaming.last_closed import Salts, start_last_closed_messages
+from tickgauge.streaming.metrics import with_tick_metrics
+from tickgauge.streaming.runner import Run, start_publishing, start_query, to_console, to_folder
 
 _INSTANT = (CLOCK, "timestamp", "symbol")
 
@@ -32,11 +37,11 @@ def start_extract(
     ``remember`` seconds behind the newest one.
     """
 
-    def build(polled: DataFrame) -> DataStreamWriter:
-        messages = watermarked(tick_messages(polled), remember, "fetched_at")
-        return ticks.writer(messages.dropDuplicates([CLOCK, "msg_key"]))
+    def build(polled: DataFrame) -> DataFrame:
+        messages = watermarked(thin_copies(tick_messages(polled)), remember, "fetched_at")
+        return messages.dropDuplicates([CLOCK, "msg_key"])
 
-    return _echoed(spark, start_query(spark, run, [responses], build), ticks, run)
+    return start_publishing(spark, run, [responses], build, ticks)
 
 
 def start_moving_stats(
@@ -48,12 +53,11 @@ def start_moving_stats(
     is the layout that the z-score job joins with.
     """
 
-    def build(messages: DataFrame) -> DataStreamWriter:
-        windows = tumbling_stats(decode_ticks(messages), run.lateness)
-        rows = pack_stats(windows, _INSTANT).drop(CLOCK) if packed else windows.select(*FLAT_STATS)
-        return stats.writer(encode(rows))
+    def build(messages: DataFrame) -> DataFrame:
+        windows = tumbling_stats(with_tick_metrics(decode_ticks(messages)), run.lateness)
+        return encode(pack_stats(windows, _INSTANT).drop(CLOCK) if packed else windows.select(*FLAT_STATS))
 
-    return _echoed(spark, start_query(spark, run, [ticks], build), stats, run)
+    return start_publishing(spark, run, [ticks], build, stats)
 
 
 def start_zscores(spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topic, run: Run) -> StreamingQuery:
@@ -62,12 +66,12 @@ def start_zscores(spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topi
     An instant is published when both streams have passed it, so the slower one sets the pace.
     """
 
-    def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataStreamWriter:
-        prices = watermarked(identified(decode_ticks(tick_stream)), run.lateness)
+    def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
+        prices = watermarked(identified(with_tick_metrics(decode_ticks(tick_stream))), run.lateness)
         baselines = watermarked(packed_only(decode_stats(stats_stream)), run.lateness)
-        return zscores.writer(encode(score_at_window_ends(prices, baselines, _INSTANT)))
+        return encode(score_at_window_ends(prices, baselines, _INSTANT))
 
-    return _echoed(spark, start_query(spark, run, [ticks, stats], build), zscores, run)
+    return start_publishing(spark, run, [ticks, stats], build, zscores)
 
 
 def start_load(spark: SparkSession, zscores: Topic, store: Store, run: Run) -> StreamingQuery:
@@ -76,19 +80,39 @@ def start_load(spark: SparkSession, zscores: Topic, store: Store, run: Run) -> S
     def load(documents: DataFrame, batch_id: int) -> None:
         store.append(documents, load_id(documents, batch_id))
 
-    return start_query(spark, run, [zscores], lambda messages: zscore_documents(messages).writeStream.foreachBatch(load))
+    def build(messages: DataFrame) -> DataStreamWriter:
+        # On a stream this is the batch's time from the checkpoint, so a replay gets the same one.
+        documents = zscore_documents(messages).withColumn("loaded_at", F.current_timestamp())
+        return documents.writeStream.foreachBatch(load)
+
+    return start_query(spark, run, [zscores], build)
 
 
 def start_all_stages(
-    spark: SparkSession, responses: ResponseLog, ticks: Topic, stats: Topic, zscores: Topic, store: Store, run: Run
+    spark: SparkSession,
+    responses: ResponseLog,
+    ticks: Topic,
+    stats: Topic,
+    zscores: Topic,
+    store: Store,
+    run: Run,
+    rule: Literal["exact_time", "last_closed"] = "exact_time",
+    salts: Salts | None = None,
 ) -> list[StreamingQuery]:
-    """Run the four stages in one session. Each reads what the earlier ones published and has its own checkpoint."""
-    return [
-        start_extract(spark, responses, ticks, run.stage("extract")),
-        start_moving_stats(spark, ticks, stats, run.stage("moving-stats"), packed=True),
-        start_zscores(spark, ticks, stats, zscores, run.stage("zscores")),
-        start_load(spark, zscores, store, run.stage("load")),
-    ]
+    """Run the four stages in one session. Each reads what the earlier ones published and has its own checkpoint.
+
+    Under the ``rule`` ``exact_time``, only ticks that fall exactly on a window's end are scored. Under
+    ``last_closed`` every tick is, with the given ``salts``; see ``streaming.last_closed``.
+    """
+    if rule not in ("exact_time", "last_closed"):
+        raise ValueError(f"rule must be 'exact_time' or 'last_closed', not {rule!r}")
+    extracting = start_extract(spark, responses, ticks, run.stage("extract"))
+    summarizing = start_moving_stats(spark, ticks, stats, run.stage("moving-stats"), packed=True)
+    if rule == "exact_time":
+        scoring = start_zscores(spark, ticks, stats, zscores, run.stage("zscores"))
+    else:
+        scoring = start_last_closed_messages(spark, ticks, stats, zscores, run.stage("last-closed"), salts)
+    return [extracting, summarizing, scoring, start_load(spark, zscores, store, run.stage("load"))]
 
 
 def start_tail(spark: SparkSession, ticks: Topic, run: Run, folder: str | None = None) -> StreamingQuery:
@@ -99,11 +123,3 @@ def start_tail(spark: SparkSession, ticks: Topic, run: Run, folder: str | None =
         return to_folder(rows, folder) if folder else to_console(rows)
 
     return start_query(spark, run, [ticks], build)
-
-
-def _echoed(spark: SparkSession, query: StreamingQuery, topic: Topic, run: Run) -> StreamingQuery:
-    """Start the console copy, if wanted. It follows the topic, so nothing is computed a second time."""
-    if run.console:
-        text = F.col("msg_value").cast("string").alias("value")
-        start_query(spark, run.stage("console"), [topic], lambda messages: to_console(messages.select(text)))
-    return query
