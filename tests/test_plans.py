@@ -13,6 +13,7 @@ from tickgauge.plans import feed, prices, scores
 from tickgauge.plans.catalog import QUERIES
 from tickgauge.session import overridden
 from tickgauge.sources.dataset import TICKS, Dataset
+from tickgauge.sources.tables import ParquetTable
 
 BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ in (m.__name__ for m in (feed, prices, scores))]
 
@@ -77,3 +78,17 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="every executor can reach"):
         scratch.new_folder(spark, "numbers")
+
+
+@pytest.mark.parametrize("query", [prices.ohlc_bars, prices.realized_volatility, scores.zscore_calibration])
+def test_first_and_last_values_are_found_without_sorting_the_input(spark, awkward_feed, plan_of, query):
+    assert "SortAggregate" not in plan_of(query(spark, awkward_feed))
+
+
+def test_a_single_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    table = ParquetTable(str(tmp_path / "table"), "timestamp timestamp, symbol string, day int", ("day",))
+    rows = spark.range(40_000, numPartitions=1).selectExpr("timestamp_millis(id) timestamp", "'HOT' symbol", "1 day")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        table.create(table.clustered(rows))
+    per_file = table.read(spark).groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.sum("count"), F.max("count") < 15_000).first() == (40_000, True)

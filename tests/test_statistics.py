@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import as_pandas, rows_of
-from tests.feeds import NAN, WINDOWS, ticks_frame
+from tests.feeds import NAN, WINDOWS, at, table, ticks_frame
 from tickgauge.functions.statistics import price_zscore
-from tickgauge.operators import moving, zscores
+from tickgauge.operators import bars, moving, zscores
+from tickgauge.operators.ingest import archived_ticks
 from tickgauge.plans import prices
 
 
@@ -81,3 +82,11 @@ def test_the_scores_of_one_window_sum_to_zero(spark, sample_feed):
     scores = as_pandas(prices.zscore_own_window(spark, sample_feed).where(F.col("window") == "5m"))
     sums = scores.groupby(["symbol", scores["timestamp"].dt.floor("5min")])["zscore_price"].sum()
     assert sums.abs().max() < 1e-6
+
+
+def test_bars_order_ticks_by_time_and_then_by_any_64_bit_id(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    ordered = [(0, least), (0, -1), (0, greatest), (0.000001, least + 1), (0.000001, greatest - 1)]
+    archive = table("tick_history", [(i, "A", 1.0 + n, at(second)) for n, (second, i) in enumerate(ordered)])
+    found = bars.ohlc_bars(archived_ticks(spark.createDataFrame(archive)).repartition(3))
+    assert set(rows_of(found, "open_price", "close_price")) == {(1.0, 5.0)}

@@ -1,8 +1,6 @@
 """Reading JSON objects and their fields. Whatever cannot be read gives null, never an error."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -13,30 +11,18 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row however often ``body`` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def if_present(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Like ``let``, but null where ``value`` is null."""
-    return let(value, lambda bound: F.when(bound.isNotNull(), body(bound)))
-
-
-def json_object(text: Column, schema: str) -> Column:
-    """``text`` as a struct or map; null unless it is exactly one JSON object in UTF-8 that fits ``schema``.
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add ``text`` as a struct or map; null unless it is exactly one JSON object in UTF-8 that fits ``schema``.
 
     ``from_json`` alone stops after the first value and would accept trailing text. Parsing the payload as
     the only element of a wrapper turns anything that follows it into a syntax error.
     """
     wrapped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
-
-    def only_value(wrapper: Column) -> Column:
-        is_whole = wrapper["closed"] & wrapper["unparsed"].isNull() & (F.size(wrapper["values"]) == 1)
-        return F.when(is_whole, wrapper["values"][0])
-
     wrapper_schema = f"values array<{schema}>, closed boolean, unparsed string"
-    return let(F.from_json(wrapped, wrapper_schema, _STRICT_JSON), only_value)
+    parsed = rows.withColumn(name, F.from_json(wrapped, wrapper_schema, _STRICT_JSON))
+    wrapper = F.col(name)
+    is_whole = wrapper["closed"] & wrapper["unparsed"].isNull() & (F.size(wrapper["values"]) == 1)
+    return parsed.withColumn(name, F.when(is_whole, wrapper["values"][0]))
 
 
 def as_text(field: Column) -> Column:

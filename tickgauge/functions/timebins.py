@@ -3,6 +3,8 @@
 Everything is arithmetic on microseconds since the epoch, so no result depends on the session time zone.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def bins_from(start: Column | str, span: int | Column, seconds: int) -> Column:
     return F.sequence(start, last, F.make_dt_interval(secs=F.lit(seconds)))
 
 
+def time_then_id(time: Column | str, row_id: str) -> Column:
+    """One decimal number that sorts like ``time`` and then like the 64-bit ``row_id``.
+
+    ``max_by`` over a struct of the two makes Spark sort its input. Over a number it is a hash aggregate.
+    """
+    return F.unix_micros(time).cast("decimal(19, 0)") * F.lit(Decimal(2**64)) + F.col(row_id)
+
+
 def utc_date(time: Column | str) -> Column:
     """The calendar date of ``time`` in UTC."""
     return F.date_from_unix_date((F.unix_seconds(bin_start(time, DAY)) / DAY).cast("int"))

@@ -1,5 +1,7 @@
 """Backfilling, refreshing and repacking the moving statistics."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,23 +51,8 @@ def refresh_stats(spark: SparkSession, ticks: Topic, table: str, revision: int)
     if revision <= BACKFILL_REVISION:
         raise ValueError(f"revision must be greater than {BACKFILL_REVISION}")
 
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        # A struct compares a null symbol as a value, which a plain join key would not.
-        key, summary = F.struct(*WINDOW_KEY, "event_date").alias("key"), F.struct(*SUMMARY_FIELDS)
-        both = old.select(key, summary.alias("old"), "created_in", "changed_in").join(
-            new.select(key, summary.alias("new")), "key", "full"
-        )
-        is_due = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("changed_in") < revision))
-        merged = both.select(
-            "key.*",
-            F.when(is_due, add_summaries(F.col("old"), F.col("new"))).otherwise(F.col("old")).alias("summary"),
-            F.coalesce("created_in", F.lit(revision)).alias("created_in"),
-            F.when(is_due, revision).otherwise(F.col("changed_in")).alias("changed_in"),
-        )
-        return merged.select("*", "summary.*").drop("summary")
-
     stored = stats_table(table)
-    stored.upsert(_dated(moving_stats(decode_ticks(ticks.read(spark)))), merge)
+    stored.upsert(_dated(moving_stats(decode_ticks(ticks.read(spark)))), partial(_revised, revision=revision))
     change = F.when(F.col("created_in") == revision, "inserted").otherwise("updated").alias("change")
     return stored.read(spark).where(F.col("changed_in") == revision).select(*WINDOW_KEY, *SUMMARY_FIELDS, change)
 
@@ -75,6 +62,26 @@ def repack_stats(spark: SparkSession, stats: Topic, packed: Topic) -> None:
     packed.publish(encode(pack_stats(current_entries(stats_entries(stats.read(spark)))), MICROSECONDS))
 
 
+def _revised(stored: DataFrame, arrived: DataFrame, revision: int) -> DataFrame:
+    """The stored windows with the summaries of newly arrived ticks added, unless they have that revision."""
+    # The flag lets a null symbol join as a value.
+    key = {"named": F.col("symbol").isNotNull(), "symbol": F.coalesce("symbol", F.lit(""))}
+    old, new = (
+        side.withColumns({**key, name: F.struct(*SUMMARY_FIELDS)}).drop(*SUMMARY_FIELDS)
+        for name, side in (("old", stored), ("new", arrived))
+    )
+    is_due = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("changed_in") < revision))
+    merged = old.join(new, [*WINDOW_KEY, "named", "event_date"], "full").withColumns(
+        {
+            "symbol": F.when(F.col("named"), F.col("symbol")),
+            "summary": F.when(is_due, add_summaries(F.col("old"), F.col("new"))).otherwise(F.col("old")),
+            "created_in": F.coalesce("created_in", F.lit(revision)),
+            "changed_in": F.when(is_due, revision).otherwise(F.col("changed_in")),
+        }
+    )
+    return merged.select(*WINDOW_KEY, "summary.*", "created_in", "changed_in", "event_date")
+
+
 def _dated(stats: DataFrame) -> DataFrame:
     """A window that ends at midnight belongs to the day before."""
     return stats.withColumn("event_date", utc_date(shifted("timestamp", -1)))

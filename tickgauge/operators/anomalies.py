@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import is_finite, share
-from tickgauge.functions.timebins import LABELS, MINUTE, utc_date
-from tickgauge.operators.groups import last_per_key, top_per_key
+from tickgauge.functions.timebins import LABELS, MINUTE, time_then_id, utc_date
+from tickgauge.operators.groups import top_per_key
 from tickgauge.operators.runs import find_runs
 from tickgauge.operators.series import Series
 from tickgauge.scratch import materialize
@@ -28,8 +28,8 @@ def keyed_documents(store: DataFrame) -> DataFrame:
 
 def current_documents(store: DataFrame) -> DataFrame:
     """For each time, symbol and label the score that was loaded last."""
-    latest = last_per_key(keyed_documents(store), SCORE_KEY, ["loaded_at", "doc_id"])
-    return latest.select(*SCORE_KEY, "zscore_price")
+    loaded_last = F.max_by("zscore_price", time_then_id("loaded_at", "doc_id"))
+    return keyed_documents(store).groupBy(*SCORE_KEY).agg(loaded_last.alias("zscore_price"))
 
 
 def current_scores(store: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions import layouts
-from tickgauge.functions.json_fields import json_object, json_type
+from tickgauge.functions.json_fields import json_type, with_json_object
 from tickgauge.functions.timebins import HOUR, PANE, bin_end, bin_start, each_window, seconds_between
 from tickgauge.operators.codec import payload_text
 from tickgauge.operators.ingest import with_quote
@@ -38,17 +38,9 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields each topic's objects carry, with which JSON types, how often and when."""
-
-    def kind(field: Column, type_name: Column) -> Column:
-        return F.struct(field.alias("field"), type_name.alias("json_type"))
-
-    entries = F.map_entries(json_object(payload_text(), "map<string, variant>"))
-    found = F.array_distinct(F.transform(entries, lambda entry: kind(entry["key"], json_type(entry["value"]))))
-    for layout in (layouts.FLAT, layouts.PACKED, layouts.TICK):
-        known = F.array(*(kind(F.lit(name), F.lit(value.json_type)) for name, value in layout.items()))
-        found = F.when(layouts.has_layout(payload_text(), layout), known).otherwise(found)
     # The extra null element counts the payload itself, in the same pass as its fields.
-    fields = _stacked(topics).select("topic", "msg_time", F.inline(F.concat(found, F.array(F.lit(None)))))
+    each_field = F.inline(F.concat("fields", F.array(F.lit(None))))
+    fields = _with_field_types(_stacked(topics)).select("topic", "msg_time", each_field)
     kinds = fields.groupBy("topic", "field", "json_type")
     counted = kinds.agg(
         F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
@@ -60,6 +52,22 @@ def field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     return profile.select("topic", "field", "json_type", "messages", share, "first_seen", "last_seen")
 
 
+def _with_field_types(messages: DataFrame) -> DataFrame:
+    """Add ``fields``: the payload's distinct pairs of ``field`` and ``json_type``; null if it is no object."""
+
+    def kind(field: Column, type_name: Column) -> Column:
+        return F.struct(field.alias("field"), type_name.alias("json_type"))
+
+    def if_laid_out(layout: layouts.Layout) -> Column:
+        kinds = F.array(*(kind(F.lit(name), F.lit(value.json_type)) for name, value in layout.items()))
+        return F.when(layouts.has_layout(payload_text(), layout), kinds)
+
+    usual = messages.withColumn("fields", F.coalesce(*map(if_laid_out, (layouts.TICK, layouts.PACKED, layouts.FLAT))))
+    parsed = with_json_object(usual, "_parsed", F.when(F.isnull("fields"), payload_text()), "map<string, variant>")
+    found = F.transform(F.map_entries("_parsed"), lambda entry: kind(entry["key"], json_type(entry["value"])))
+    return parsed.withColumn("fields", F.coalesce("fields", F.array_distinct(found)))
+
+
 def poller_health(responses: DataFrame) -> DataFrame:
     """Per poller and hour: polls, ticks, timeouts, HTTP errors and the longest wait for a poll."""
     outcomes = with_quote(responses).select(

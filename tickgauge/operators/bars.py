@@ -17,6 +17,7 @@ from tickgauge.functions.timebins import (
     micros,
     seconds_between,
     shifted,
+    time_then_id,
 )
 from tickgauge.operators.grids import over_nearby_time
 from tickgauge.operators.groups import last_per_key
@@ -28,12 +29,12 @@ TICK_ORDER = ("timestamp", "tick_id")
 
 def first_price() -> Column:
     """Aggregate: the price of the earliest tick."""
-    return F.min_by("price", F.struct(*TICK_ORDER))
+    return F.min_by("price", time_then_id(*TICK_ORDER))
 
 
 def last_price() -> Column:
     """Aggregate: the price of the latest tick."""
-    return F.max_by("price", F.struct(*TICK_ORDER))
+    return F.max_by("price", time_then_id(*TICK_ORDER))
 
 
 def ohlc_bars(ticks: DataFrame) -> DataFrame:

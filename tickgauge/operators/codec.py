@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions import layouts
-from tickgauge.functions.json_fields import as_instant, as_price, as_statistic, as_text, if_present, json_object, let
+from tickgauge.functions.json_fields import as_instant, as_price, as_statistic, as_text, with_json_object
 from tickgauge.functions.timebins import LABELS
 from tickgauge.sources.schemas import ARRIVAL_ORDER
 
@@ -35,32 +35,32 @@ def payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct that is costly to compute as columns.
+def with_fields(rows: DataFrame, fields: Column, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, followed by the fields of a struct that is costly to compute.
 
-    They come out of a generator. Spark cannot push filters below one, so no payload is ever parsed twice.
+    The fields come out of a generator. Spark cannot push filters below one, so no payload is parsed twice.
     """
-    return rows.withColumn("_fields", fields).selectExpr("*", "inline(array(_fields))").drop("_fields")
+    return rows.select(*keep, fields.alias("_fields")).select(*keep, F.inline(F.array("_fields")))
 
 
 def decode_tick_text(messages: DataFrame) -> DataFrame:
     """Add a tick's ``symbol``, ``price`` and ``timestamp`` as text, neither trimmed nor validated."""
-    return with_fields(messages.withColumn("_pieces", _tick_pieces()), _raw_tick()).drop("_pieces")
+    return with_fields(_read_ticks(messages, RAW_TICK_PAYLOAD), _raw_tick(), messages.columns)
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Add a tick's typed ``symbol``, ``price`` and ``timestamp``, and whether it ``is_malformed``."""
-    return with_fields(messages.withColumn("_pieces", _tick_pieces()), _typed_tick()).drop("_pieces")
+    return with_fields(_read_ticks(messages, TICK_PAYLOAD), _typed_tick(), messages.columns)
 
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Add ``timestamp``, ``symbol``, the packed layout's ``windows`` and the flat layout's ``flat_entry``."""
-    return with_fields(messages, _entry_message(STATS_NUMBERS))
+    return _decode_entries(messages, STATS_NUMBERS)
 
 
 def decode_zscores(messages: DataFrame) -> DataFrame:
     """Add a z-score message's ``timestamp``, ``symbol`` and ``windows``."""
-    return with_fields(messages, _entry_message(ZSCORE_NUMBERS)).drop("flat_entry")
+    return _decode_entries(messages, ZSCORE_NUMBERS).drop("flat_entry")
 
 
 def stats_entries(messages: DataFrame) -> DataFrame:
@@ -98,28 +98,44 @@ def encode(rows: DataFrame, time_format: str = MILLISECONDS) -> DataFrame:
     return rows.select(F.col("symbol").alias("msg_key"), payload.cast("binary").alias("msg_value"))
 
 
-# The expressions below never vary and take hundreds of calls into the JVM to build, so each is built once.
+def _read_ticks(messages: DataFrame, schema: str) -> DataFrame:
+    """Add the ``_pieces`` of a tick in the usual layout, and the ``_parsed`` payload of any other."""
+    cut = messages.withColumn("_pieces", layouts.cut_at_quotes(payload_text(), layouts.TICK))
+    return with_json_object(cut, "_parsed", F.when(F.isnull("_pieces"), payload_text()), schema)
 
 
-@cache
-def _tick_pieces() -> Column:
-    return layouts.cut_at_quotes(payload_text(), layouts.TICK)
+def _decode_entries(messages: DataFrame, numbers: tuple[str, ...]) -> DataFrame:
+    """Decode payloads whose entries, a ``window`` label with ``numbers``, stand in ``windows`` or at the top."""
+
+    def schema(windows_type: str, number_type: str) -> str:
+        return f"struct<timestamp string, symbol string, windows {windows_type}, {_entry_fields(numbers, number_type)}>"
+
+    well_typed = schema(f"array<struct<{_entry_fields(numbers, 'double')}>>", "double")
+    tried = with_json_object(messages, "_typed", payload_text(), well_typed)
+    turned_down = F.when(F.isnull("_typed"), payload_text())
+    parsed = with_json_object(tried, "_parsed", turned_down, schema("variant", "string"))
+    typed = parsed.withColumn("_typed", F.coalesce("_typed", _leniently_typed(numbers)))
+    return with_fields(typed, _entry_message(numbers), messages.columns)
+
+
+def _entry_fields(numbers: Sequence[str], number_type: str) -> str:
+    return ", ".join(["window string", *(f"{name} {number_type}" for name in numbers)])
+
+
+# The expressions below never vary and take hundreds of calls into the JVM to build, so each is built once.
 
 
 @cache
 def _raw_tick() -> Column:
-    pieces = F.col("_pieces")
+    pieces, parsed = F.col("_pieces"), F.col("_parsed")
     quick = _struct(**layouts.field_values(pieces, layouts.TICK))
-
-    def lenient(tick: Column) -> Column:
-        return _struct(**{name: as_text(tick[name]) for name in layouts.TICK})
-
-    return F.when(pieces.isNotNull(), quick).otherwise(let(json_object(payload_text(), RAW_TICK_PAYLOAD), lenient))
+    lenient = _struct(**{name: as_text(parsed[name]) for name in layouts.TICK})
+    return F.when(pieces.isNotNull(), quick).otherwise(lenient)
 
 
 @cache
 def _typed_tick() -> Column:
-    pieces = F.col("_pieces")
+    pieces, parsed = F.col("_pieces"), F.col("_parsed")
     texts = layouts.field_values(pieces, layouts.TICK)
     quick = _struct(
         symbol=texts["symbol"],
@@ -127,53 +143,39 @@ def _typed_tick() -> Column:
         timestamp=texts["timestamp"].try_cast("timestamp"),
         is_malformed=F.lit(False),
     )
-
-    def lenient(tick: Column) -> Column:
-        return _struct(
-            symbol=tick["symbol"],
-            price=as_price(tick["price"]),
-            timestamp=as_instant(tick["timestamp"]),
-            is_malformed=tick.isNull(),
-        )
-
-    return F.when(pieces.isNotNull(), quick).otherwise(let(json_object(payload_text(), TICK_PAYLOAD), lenient))
+    lenient = _struct(
+        symbol=parsed["symbol"],
+        price=as_price(parsed["price"]),
+        timestamp=as_instant(parsed["timestamp"]),
+        is_malformed=parsed.isNull(),
+    )
+    return F.when(pieces.isNotNull(), quick).otherwise(lenient)
 
 
 @cache
-def _entry_message(numbers: tuple[str, ...]) -> Column:
-    def typed(payload: Column) -> Column:
-        flat_entry = _struct(**{name: payload[name] for name in ("window", *numbers)})
-        return _struct(
-            timestamp=as_instant(payload["timestamp"]),
-            symbol=payload["symbol"],
-            windows=payload["windows"],
-            flat_entry=F.when(payload["window"].isNotNull(), flat_entry),
-        )
-
-    return let(_entry_payload(numbers), typed)
-
-
-def _entry_payload(numbers: Sequence[str]) -> Column:
-    """A payload whose entries, a ``window`` label with ``numbers``, stand in ``windows`` or at the top level."""
-
-    def entry_schema(number_type: str) -> str:
-        return ", ".join(["window string", *(f"{name} {number_type}" for name in numbers)])
-
-    def parsed(windows_type: str, number_type: str) -> Column:
-        schema = f"struct<timestamp string, symbol string, windows {windows_type}, {entry_schema(number_type)}>"
-        return json_object(payload_text(), schema)
+def _leniently_typed(numbers: tuple[str, ...]) -> Column:
+    """A ``_parsed`` payload with its numbers read from text. An element that is no object has only nulls."""
+    parsed = F.col("_parsed")
 
     def typed_entry(entry: Column) -> dict[str, Column]:
         return {"window": entry["window"], **{name: as_statistic(entry[name]) for name in numbers}}
 
-    def lenient(payload: Column) -> Column:
-        # An element that is not an object keeps its place, with all its fields null.
-        entries = F.try_variant_get(payload["windows"], "$", f"array<struct<{entry_schema('string')}>>")
-        windows = F.transform(entries, lambda entry: _struct(**typed_entry(entry)))
-        return _struct(timestamp=payload["timestamp"], symbol=payload["symbol"], windows=windows, **typed_entry(payload))
+    entries = F.try_variant_get(parsed["windows"], "$", f"array<struct<{_entry_fields(numbers, 'string')}>>")
+    windows = F.transform(entries, lambda entry: _struct(**typed_entry(entry)))
+    payload = _struct(timestamp=parsed["timestamp"], symbol=parsed["symbol"], windows=windows, **typed_entry(parsed))
+    return F.when(parsed.isNotNull(), payload)
+
 
-    quick = parsed(f"array<struct<{entry_schema('double')}>>", "double")
-    return F.coalesce(quick, if_present(parsed("variant", "string"), lenient))
+@cache
+def _entry_message(numbers: tuple[str, ...]) -> Column:
+    payload = F.col("_typed")
+    flat_entry = _struct(**{name: payload[name] for name in ("window", *numbers)})
+    return _struct(
+        timestamp=as_instant(payload["timestamp"]),
+        symbol=payload["symbol"],
+        windows=payload["windows"],
+        flat_entry=F.when(payload["window"].isNotNull(), flat_entry),
+    )
 
 
 def _struct(**fields: Column) -> Column:

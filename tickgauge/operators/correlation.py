@@ -1,12 +1,17 @@
 """Exact correlations of minute returns between symbols, without a row per pair.
 
-Symbols are dealt into blocks, and the correlation matrix into tiles of two blocks. A task multiplies out
-the sums of one tile over one day; a second one adds up the tile's days and reduces it on the spot to what
-is wanted of it, a few rows per symbol. No task holds more than one tile, so memory is fixed.
+Symbols are dealt into blocks, and the correlation matrix into tiles of two blocks. A task streams through a
+tile's returns a few hours at a time, multiplies out their sums, and reduces the finished tile on the spot to
+what is wanted of it: a few rows per symbol. No task holds more than one tile, so memory is fixed.
+
+While there are fewer tiles than tasks, several tasks share a tile's time span. Only then are sums shuffled,
+once per task.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,17 +19,30 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgauge.functions.timebins import DAY, MICROS_PER_SECOND, MINUTE, bin_offset, bin_start
+from tickgauge.functions.timebins import HOUR, MINUTE, bin_offset, micros
 from tickgauge.operators.components import connected_components
 from tickgauge.operators.groups import top_per_key, walk_groups
 from tickgauge.operators.market import MIN_RETURNS, return_profiles, stored_returns
 from tickgauge.scratch import materialize
+from tickgauge.session import task_count
 
 BLOCK_SYMBOLS = 256
 
+# Returns are multiplied out one stretch of time at a time, and at most this many tasks share a tile.
+_STRETCH = 4 * HOUR
+_MAX_SHARES = 256
 # A spread below this fraction of the raw sum of squares is what rounding leaves of equal returns.
 _NO_SPREAD = 1e-12
 _TILE = ["row_block", "column_block"]
+_SHARED_SUMS = "row_block int, column_block int, share int, symbols map<int, string>, peers map<int, string>, sums binary"
+
+
+class _Sums(NamedTuple):
+    """A tile's names by slot and, per pair over its common minutes, the count and sums of x, y, x², y² and xy."""
+
+    symbols: dict[int, str]
+    peers: dict[int, str]
+    sums: np.ndarray
 
 
 class Tile(NamedTuple):
@@ -98,67 +116,92 @@ def _reduce_tiles(
     returns = stored_returns(ticks)
     symbols = return_profiles(returns, min_minutes).select("symbol")
     blocks = max(1, math.ceil(symbols.count() / block_symbols))
+    tiled = _copied_to_tiles(returns, symbols, blocks)
+
+    def reduced(key: tuple, total: _Sums) -> Iterator[pd.DataFrame]:
+        if total.symbols:
+            on_diagonal = key[0] == key[1]
+            tile = _correlate(total, min_minutes, on_diagonal)
+            yield from map(reducer, [tile] if on_diagonal else [tile, tile.transposed()])
+
+    def whole_tile(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return reduced(key, _added(_stretch_sums(key, frames)))
+
+    def shared_tile(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return reduced(key, _added(_received_shares(frames)))
+
+    shares = min(task_count(ticks.sparkSession) // math.comb(blocks + 1, 2), _MAX_SHARES)
+    if shares < 2:
+        return walk_groups(tiled, _TILE, ["stretch"], whole_tile, schema)
+    dealt = tiled.withColumn("share", F.pmod("stretch", F.lit(shares)))
+    sums = walk_groups(dealt, [*_TILE, "share"], ["stretch"], _send_share, _SHARED_SUMS)
+    return walk_groups(sums, _TILE, ["share"], shared_tile, schema)
+
+
+def _copied_to_tiles(returns: DataFrame, symbols: DataFrame, blocks: int) -> DataFrame:
+    """Each symbol's returns as one row of arrays per stretch, in every tile that its block is a side of."""
     placed = symbols.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")).withColumn(
         "slot", F.row_number().over(Window.partitionBy("block").orderBy("symbol")) - 1
     )
-    minute = (bin_offset("timestamp", DAY) / (MINUTE * MICROS_PER_SECOND)).cast("int")
-    days = (
-        returns.groupBy("symbol", F.unix_seconds(bin_start("timestamp", DAY)).alias("day"))
+    minute = (bin_offset("timestamp", _STRETCH) / micros(MINUTE)).cast("int")
+    stretches = (
+        returns.groupBy("symbol", F.floor(F.unix_seconds("timestamp") / _STRETCH).alias("stretch"))
         .agg(F.collect_list(F.struct(minute.alias("minute"), "log_return")).alias("series"))
-        .select("symbol", "day", "series.minute", "series.log_return")
+        .select("symbol", "stretch", "series.minute", "series.log_return")
     )
-    tiled = (
-        days.join(placed, "symbol")
+    return (
+        stretches.join(placed, "symbol")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")})
     )
-    sums = tiled.groupBy(*_TILE, "day").applyInPandas(
-        _daily_sums,
-        "row_block int, column_block int, day bigint, symbols map<int, string>, peers map<int, string>, sums binary",
-    )
-
-    def finish(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        on_diagonal = key[0] == key[1]
-        tile = _correlate(*_add_days(frames), min_minutes, on_diagonal)
-        for side in [tile] if on_diagonal else [tile, tile.transposed()]:
-            yield reducer(side)
-
-    return walk_groups(sums, _TILE, ["day"], finish, schema)
 
 
-def _daily_sums(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    """For each pair of a tile, over its common minutes: the count and the sums of x, y, x², y² and xy."""
-    sides = [frame[frame["block"] == block] for block in key[:2]]
-    if any(side.empty for side in sides):
-        return pd.DataFrame()
-    (has_x, x), (has_y, y) = (_as_matrix(side) for side in sides)
-    sums = np.stack([has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ y.T**2, x @ y.T])
-    names = (dict(zip(side["slot"].tolist(), side["symbol"], strict=True)) for side in sides)
-    return pd.DataFrame([(*key, *names, sums.tobytes())])
+def _stretch_sums(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[_Sums]:
+    """The sums of each stretch in which both sides of the tile have returns."""
+    pieces = (piece for frame in frames for piece in frame.groupby("stretch", sort=False))
+    for _, of_one_stretch in groupby(pieces, key=itemgetter(0)):
+        stretch = pd.concat(map(itemgetter(1), of_one_stretch))
+        sides = [stretch[stretch["block"] == block] for block in key[:2]]
+        if not any(side.empty for side in sides):
+            (has_x, x), (has_y, y) = map(_as_matrix, sides)
+            sums = np.stack([has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ y.T**2, x @ y.T])
+            yield _Sums(*(dict(zip(side["slot"].tolist(), side["symbol"], strict=True)) for side in sides), sums)
 
 
 def _as_matrix(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Presence and value of the returns, with a row per slot and a column per minute of the day."""
-    present, values = np.zeros((2, side["slot"].max() + 1, DAY // MINUTE))
+    """Presence and value of the returns, with a row per slot and a column per minute of the stretch."""
+    present, values = np.zeros((2, side["slot"].max() + 1, _STRETCH // MINUTE))
     cells = np.repeat(side["slot"].to_numpy(), side["minute"].map(len)), np.concatenate(side["minute"].tolist())
     present[cells], values[cells] = 1.0, np.concatenate(side["log_return"].tolist())
     return present, values
 
 
-def _add_days(frames: Iterator[pd.DataFrame]) -> tuple[pd.Series, pd.Series, np.ndarray]:
-    """The names by slot of both sides of a tile, and its sums over all days."""
+def _added(parts: Iterable[_Sums]) -> _Sums:
+    """The total of sums of one tile, which grows as later parts bring further slots."""
     symbols, peers, total = {}, {}, np.zeros((6, 0, 0))
-    for day in (day for frame in frames for day in frame.itertuples()):
-        symbols |= day.symbols
-        peers |= day.peers
-        sums = np.frombuffer(day.sums).reshape(6, max(day.symbols) + 1, max(day.peers) + 1)
-        total = np.pad(total, [(0, max(0, new - old)) for new, old in zip(sums.shape, total.shape, strict=True)])
-        total[:, : sums.shape[1], : sums.shape[2]] += sums
-    return pd.Series(symbols).sort_index(), pd.Series(peers).sort_index(), total
+    for part in parts:
+        symbols |= part.symbols
+        peers |= part.peers
+        total = np.pad(total, [(0, max(0, new - old)) for new, old in zip(part.sums.shape, total.shape, strict=True)])
+        total[:, : part.sums.shape[1], : part.sums.shape[2]] += part.sums
+    return _Sums(symbols, peers, total)
+
+
+def _send_share(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    symbols, peers, sums = _added(_stretch_sums(key, frames))
+    if symbols:
+        yield pd.DataFrame([(*key, symbols, peers, sums.tobytes())])
+
+
+def _received_shares(frames: Iterator[pd.DataFrame]) -> Iterator[_Sums]:
+    for share in (share for frame in frames for share in frame.itertuples()):
+        shape = 6, max(share.symbols) + 1, max(share.peers) + 1
+        yield _Sums(share.symbols, share.peers, np.frombuffer(share.sums).reshape(shape))
 
 
-def _correlate(symbols: pd.Series, peers: pd.Series, sums: np.ndarray, min_minutes: int, on_diagonal: bool) -> Tile:
-    count, x, y, xx, yy, xy = sums[:, symbols.index][:, :, peers.index]
+def _correlate(total: _Sums, min_minutes: int, on_diagonal: bool) -> Tile:
+    symbols, peers = pd.Series(total.symbols).sort_index(), pd.Series(total.peers).sort_index()
+    count, x, y, xx, yy, xy = total.sums[:, symbols.index][:, :, peers.index]
     with np.errstate(divide="ignore", invalid="ignore"):
         x_spread, y_spread = xx - x * x / count, yy - y * y / count
         pearson = np.clip((xy - x * y / count) / np.sqrt(x_spread * y_spread), -1.0, 1.0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions import layouts
-from tickgauge.functions.json_fields import json_object, let
+from tickgauge.functions.json_fields import with_json_object
 from tickgauge.functions.statistics import is_valid_price
 from tickgauge.functions.timebins import utc_text
 from tickgauge.operators.codec import with_fields
@@ -17,17 +17,17 @@ def with_quote(responses: DataFrame) -> DataFrame:
 
     A quote is one JSON object with the top-level keys ``symbol`` and ``price``, whatever their values.
     """
-    body = F.col("body")
-
-    def quote_in(fields: Column) -> Column:
-        is_quote = F.map_contains_key(fields, "symbol") & F.map_contains_key(fields, "price")
-        unstamped = F.to_json(F.map_filter(fields, lambda name, _: name != "timestamp"))
-        trimmed = F.btrim(body, F.lit(_JSON_WHITE_SPACE))
-        return F.when(is_quote, F.when(F.map_contains_key(fields, "timestamp"), unstamped).otherwise(trimmed))
-
-    lenient = let(json_object(body, "map<string, variant>"), quote_in)
-    quote = F.when(layouts.has_layout(body, layouts.QUOTE), body).otherwise(lenient)
-    return with_fields(responses, F.struct(quote.alias("quote")))
+    body, is_usual, fields = F.col("body"), F.col("_is_usual"), F.col("_parsed")
+    checked = responses.withColumn("_is_usual", layouts.has_layout(body, layouts.QUOTE))
+    parsed = with_json_object(checked, "_parsed", F.when(~is_usual, body), "map<string, variant>")
+    is_quote = F.map_contains_key(fields, "symbol") & F.map_contains_key(fields, "price")
+    unstamped = F.to_json(F.map_filter(fields, lambda name, _: name != "timestamp"))
+    quote = (
+        F.when(is_usual, body)
+        .when(is_quote & F.map_contains_key(fields, "timestamp"), unstamped)
+        .when(is_quote, F.btrim(body, F.lit(_JSON_WHITE_SPACE)))
+    )
+    return with_fields(parsed, F.struct(quote.alias("quote")), responses.columns)
 
 
 def tick_messages(responses: DataFrame) -> DataFrame:

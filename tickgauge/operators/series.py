@@ -160,27 +160,3 @@ def _strictly_behind(
     ordered = window.orderBy(*(column.asc() if forward else column.desc() for column in order))
     between = ordered.rangeBetween if by_value else ordered.rowsBetween
     return between(Window.unboundedPreceding, -1)
-
-
-def _choose_cuts(places: DataFrame) -> list[tuple]:
-    """Evenly spaced places within every series that fills at least two slices, in ascending order."""
-    slices = min(SLICES_PER_TASK * task_count(places.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(places.count(), 1))
-    probes = sorted(map(tuple, places.sample(fraction=fraction, seed=0).collect()))
-    cuts = set()
-    for _, of_one_series in groupby(probes, key=itemgetter(0)):
-        candidates = list(of_one_series)[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
-        if len(candidates) >= 2:
-            cuts.update(candidates)
-    return sorted(cuts)
-
-
-def _slice_of(place: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search: slice ``2i`` lies just below cut ``i``, and slice ``2i + 1`` is that cut itself."""
-    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < place, below + step).otherwise(below),
-        lambda below: 2 * below + F.when(F.get(cuts, below) == place, 1).otherwise(0),
-    )

@@ -20,7 +20,7 @@ from tickgauge.scratch import cached
 from tickgauge.session import min_slice_rows, task_count
 
 SLICE = "_slice"
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 16
 SAMPLES_PER_SLICE = 16
 # Bounds the collected sample, the list of cuts and anything kept per slice, whatever the input size.
 MAX_SLICES = 20_000

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tickgauge.scratch import cached
 from tickgauge.sources import files
 
+# Adaptive execution merges the lanes of a small table again, and splits those of a large one further.
+_LANES_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -27,8 +30,14 @@ class ParquetTable:
         return spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` gathered into few, evenly sized files per partition; large partitions are split."""
-        return rows.hint("rebalance", *self.partitions)
+        """``rows`` gathered into few, evenly sized files per partition, without leaving any to a single task.
+
+        Rows are dealt into lanes by their times and names. A computed number may differ in its last digit
+        when a lost task is run again, and would then send its row to a second lane.
+        """
+        exact = [name for name, type_name in rows.dtypes if type_name in ("timestamp", "string")]
+        lane = F.pmod(F.xxhash64(*exact), F.lit(_LANES_PER_PARTITION))
+        return rows.withColumn("_lane", lane).hint("rebalance", *self.partitions, "_lane").drop("_lane")
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; fails if the folder exists."""
