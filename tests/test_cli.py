@@ -38,12 +38,14 @@ def test_the_local_example_runs(spark, awkward_feed, tmp_path, monkeypatch):
     stored = FolderStore(str(tmp_path / "store")).read(spark)
     assert_same_rows(stored, run_sql(definitions()["end_to_end_job"], awkward_feed))
     assert spark.read.parquet(str(tmp_path / "out" / "forecast")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "out" / "report_calibration")).count() > 0
 
 
 def test_the_cluster_example_takes_its_credentials_from_the_environment(spark, monkeypatch):
     config = Config.load(EXAMPLES / "cluster.toml")
     monkeypatch.setenv("SHARED", "hdfs://storage.invalid/ticks")
     monkeypatch.setenv("KAFKA_SERVERS", "broker.invalid:9092")
+    monkeypatch.setenv("TICKER_URL", "https://ticker.invalid/price?symbol={symbol}")
     monkeypatch.delenv("MONGODB_URI", raising=False)
     with pytest.raises(ConfigError, match="MONGODB_URI is not set"):
         config.bind(spark, "load")

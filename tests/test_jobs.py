@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests import feeds
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tickgauge.jobs import scores, stats, ticks
 from tickgauge.operators.codec import decode_stats, decode_ticks
 from tickgauge.operators.ingest import archived_ticks, usable
@@ -35,6 +36,17 @@ def test_landed_ticks_are_divided_by_utc_date(spark, data, tmp_path):
     assert dates == {"1969-12-31", "1970-01-01", "2025-03-08", "2025-03-09", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_landing_again_keeps_the_messages_that_the_topic_has_expired(spark, tmp_path):
+    sent = feeds.messages([feeds.tick("A", 1, 1), "{made-up junk", feeds.tick("A", 2, 2), feeds.tick("A", 3, 3)])
+    for name, retained in (("before", sent[:3]), ("after", sent[1:])):
+        topic = FolderTopic(str(tmp_path / name))
+        feeds.deliver(topic, retained)
+        landed = ticks.land_ticks(spark, topic, str(tmp_path / "landed"))
+        accepted, quarantine = ticks.validate_ticks(spark, topic, str(tmp_path / "validated"))
+    assert rows_of(landed, "price") == [(None,), (1.0,), (2.0,), (3.0,)]
+    assert (accepted.count(), quarantine.count()) == (3, 1)
+
+
 def test_every_message_is_accepted_or_quarantined_with_its_bytes(spark, data, tmp_path):
     accepted, quarantine = ticks.validate_ticks(spark, data.topic(TICKS), str(tmp_path))
     named = usable(decode_ticks(data.messages(TICKS))).where(F.col("symbol") != "")

@@ -13,7 +13,7 @@ from tickgauge.plans.definitions import definitions
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 from tickgauge.sources.tables import ParquetTable
 from tickgauge.sources.topics import FolderTopic
-from tickgauge.streaming import alerts, last_closed, late_ticks, live_tables, monitors
+from tickgauge.streaming import alerts, bars, last_closed, late_ticks, live_tables, monitors
 from tickgauge.streaming.batches import Handover
 
 
@@ -143,6 +143,18 @@ def test_an_alert_survives_restarts_and_replays_until_it_is_cleared(spark, topic
     assert changes == [(20, "raise", 3.0), (60, "clear", 0.5), (70, "raise", 4.0)]
 
 
+def test_a_drift_builds_up_across_restarts_and_replays(spark, topic, target, run):
+    def start():
+        bars.start_drift_signals(spark, topic, target, run)
+
+    for closes in ([(0, 1.0), (60, 1.003), (130, 1.004)], [(135, 1.006), (190, 1.002)], [(250, 1.0), (310, 9.0)]):
+        deliver(topic, [tick("A", second, price) for second, price in closes])
+        crash_after(Handover, "pass_on", start)
+        start()
+    signals = rows_of(bars.drift_log(target).read(spark), "timestamp", "direction", "close_price", "drift")
+    assert signals == [(180, "up", 1.006, 0.005982), (300, "down", 1.0, 0.005982)]
+
+
 def test_late_ticks_are_set_aside_and_published_windows_stay_as_they_are(spark, tmp_path, topic, target, run):
     def start():
         late_ticks.start_stats_with_late_ticks(spark, topic, target, str(tmp_path / "late"), run)

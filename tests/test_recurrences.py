@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows, rows_of, run_sql, sql_frame
 from tests.feeds import ticks_frame
 from tickgauge.operators import baselines, robust
 from tickgauge.operators.ingest import archived_ticks, usable
-from tickgauge.plans import prices
+from tickgauge.plans import live, prices
 from tickgauge.plans.definitions import definitions
 from tickgauge.sources.dataset import Dataset
 
@@ -27,6 +27,22 @@ def ewma_by_loop(ordered_ticks):
     return pa.Table.from_pylist(rows)
 
 
+def cusum_by_loop(source, folder):
+    rows = []
+    for symbol, closes in sql_frame(f"SELECT * FROM {source} ORDER BY timestamp", folder).groupby("symbol"):
+        rise = fall = 0.0
+        minutes = list(closes.itertuples())
+        for before, now in zip(minutes, minutes[1:], strict=False):
+            step = math.log(now.close_price / before.close_price)
+            rise, fall = max(0.0, rise + step), max(0.0, fall - step)
+            for direction, drift in (("up", rise), ("down", fall)):
+                if drift >= 0.005:
+                    signal = {"symbol": symbol, "timestamp": now.timestamp.to_pydatetime(), "direction": direction}
+                    rows.append(signal | {"close_price": now.close_price, "drift": drift})
+                    rise = fall = 0.0
+    return pa.Table.from_pylist(rows)
+
+
 def clipped_by_loop(folder):
     sql = "SELECT symbol, date_trunc('hour', timestamp) + INTERVAL 1 HOUR, list(price) FROM {{usable_ticks}} GROUP BY ALL"
     rows = []
@@ -53,19 +69,11 @@ def test_ewma_is_exact_when_slices_are_shorter_than_its_memory(spark):
 
 
 def test_cusum_matches_the_recurrence(spark, feed):
-    rows = []
-    for symbol, closes in sql_frame("SELECT * FROM {{closes}} ORDER BY timestamp", feed).groupby("symbol"):
-        rise = fall = 0.0
-        minutes = list(closes.itertuples())
-        for before, now in zip(minutes, minutes[1:], strict=False):
-            step = math.log(now.close_price / before.close_price)
-            rise, fall = max(0.0, rise + step), max(0.0, fall - step)
-            for direction, drift in (("up", rise), ("down", fall)):
-                if drift >= 0.005:
-                    signal = {"symbol": symbol, "timestamp": now.timestamp.to_pydatetime(), "direction": direction}
-                    rows.append(signal | {"close_price": now.close_price, "drift": drift})
-                    rise = fall = 0.0
-    assert_same_rows(prices.cusum_price_moves(spark, feed), pa.Table.from_pylist(rows))
+    assert_same_rows(prices.cusum_price_moves(spark, feed), cusum_by_loop("{{closes}}", feed))
+
+
+def test_live_cusum_matches_the_recurrence(spark, feed):
+    assert_same_rows(live.stream_cusum_moves(spark, feed), cusum_by_loop("{{live_bars}}", feed))
 
 
 def test_sigma_clipping_matches_the_loop(spark, feed):

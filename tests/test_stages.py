@@ -1,6 +1,7 @@
 """The four streaming stages over several batches: lateness, restarts, replays and starting positions."""
 
 import json
+import logging
 from dataclasses import dataclass, replace
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tests import feeds
 from tests.comparison import rows_of, sql_frame
 from tests.feeds import deliver, packed_scores, packed_stats, tick
+from tickgauge.operators.anomalies import current_documents
 from tickgauge.operators.codec import decode_stats, decode_zscores, stats_entries
 from tickgauge.plans.stages import extract_ticks_job
 from tickgauge.sources.stores import FolderStore
 from tickgauge.sources.topics import FolderTopic, ResponseLog
-from tickgauge.streaming import stages
+from tickgauge.streaming import runner, stages
 from tickgauge.streaming.runner import await_all
 
 
@@ -186,6 +188,36 @@ def test_console_copy_and_tail_print_whole_values(spark, ticks, stats, run, caps
     assert f"|{symbol}| 1.50|2025-03-09T00:00:00+00:00|" in capsys.readouterr().out
 
 
+def test_each_batch_is_logged_with_the_rows_that_it_passed_over(spark, ticks, stats, run, caplog):
+    deliver(ticks, [tick("A", 100, 1)])
+    stages.start_moving_stats(spark, ticks, stats, run)
+    deliver(ticks, [tick("A", 70, 1), tick("A", 100, "n/a"), "{made-up junk"])
+    with caplog.at_level(logging.INFO, "tickgauge"):
+        await_all([stages.start_moving_stats(spark, ticks, stats, run)])
+    (report,) = (json.loads(record.message) for record in caplog.records if record.name.startswith("tickgauge"))
+    counts = {"input_rows": 3, "dropped_as_late": 1, "ticks_malformed": 1, "ticks_without_price": 2}
+    assert counts.items() <= report.items()
+
+
+def test_a_document_that_is_loaded_again_is_current_in_reports(spark, tmp_path, zscores, run):
+    store = FolderStore(str(tmp_path / "store"))
+    for score in (5.0, 1.0):
+        deliver(zscores, [packed_scores("A", 0, ("30s", score))])
+        stages.start_load(spark, zscores, store, run)
+    assert rows_of(current_documents(store.history(spark))) == [(0, "A", "30s", 1.0)]
+
+
+def test_all_stages_resume_from_the_state_store_used_on_a_cluster(spark, tmp_path, ticks, stats, zscores, run):
+    log, store = ResponseLog(str(tmp_path / "responses")), FolderStore(str(tmp_path / "store"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "is_local", lambda _: False)
+        for shipment in (polls(10, 20), polls(20, 30, 75)):
+            deliver(log, shipment)
+            stages.start_all_stages(spark, log, ticks, stats, zscores, store, run)
+    assert rows_of(store.read(spark)) == [(30, "A", "30s", 2.12132)]
+    assert any(tmp_path.glob("checkpoint/zscores/state/**/*.changelog"))
+
+
 def test_jobs_leave_the_session_settings_alone(spark, ticks, stats, run):
     before = spark.conf.getAll
     deliver(ticks, [tick("A", 0, 1)])

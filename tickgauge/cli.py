@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("tickgauge").setLevel(logging.INFO)
     try:
         options.command(options)
     except ConfigError as error:
@@ -39,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run jobs of a configuration file, in order, in one session")
     run.add_argument("jobs", nargs="+", metavar="JOB")
     run.add_argument("--config", required=True, help="the TOML file that describes the jobs")
-    run.add_argument("--output", help="write the rows that a batch job returns to OUTPUT/JOB as Parquet")
+    run.add_argument("--output", help="write the rows of a batch job to OUTPUT/JOB; without it, print the first")
     run.set_defaults(command=_run)
     return parser
 
@@ -53,11 +56,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     settings = Config.load(options.config).spark_settings() if options.config else {}
-    result = QUERIES[options.name](build_session(f"tickgauge {options.name}", settings), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    spark = build_session(f"tickgauge {options.name}", settings)
+    _deliver(QUERIES[options.name](spark, options.data), options.output)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -65,9 +65,18 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session(f"tickgauge {' '.join(options.jobs)}", config.spark_settings())
     queries = []
     for job in options.jobs:
-        result = config.bind(spark, job)()
-        if isinstance(result, StreamingQuery | list):
-            queries += result if isinstance(result, list) else [result]
-        elif isinstance(result, DataFrame) and options.output:
-            result.write.parquet(f"{options.output}/{job}")
+        match config.bind(spark, job)():
+            case StreamingQuery() as query:
+                queries.append(query)
+            case list() as stages:
+                queries += stages
+            case DataFrame() as rows:
+                _deliver(rows, options.output and f"{options.output}/{job}")
     await_all(queries)
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show(truncate=False)

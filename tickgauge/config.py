@@ -17,16 +17,18 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tickgauge.jobs import scores, stats, ticks
-from tickgauge.models import bad_ticks, forecast, joint_outliers, regimes
+from tickgauge.models import backtest, bad_ticks, forecast, joint_outliers, regimes
 from tickgauge.models.base import Parameters
+from tickgauge.operators import anomalies
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.sources import schemas
 from tickgauge.sources.stores import FolderStore, MongoStore, Store
 from tickgauge.sources.topics import FolderTopic, KafkaTopic, ResponseLog, Topic
-from tickgauge.streaming import alerts, last_closed, late_ticks, live_tables, monitors, stages
+from tickgauge.streaming import alerts, bars, last_closed, late_ticks, live_tables, monitors, polling, stages
 from tickgauge.streaming.runner import Run
 
 JOBS: dict[str, Callable[..., Any]] = {
+    "poll": polling.start_polling,
     "extract": stages.start_extract,
     "moving_stats": stages.start_moving_stats,
     "zscores": stages.start_zscores,
@@ -34,10 +36,13 @@ JOBS: dict[str, Callable[..., Any]] = {
     "all_stages": stages.start_all_stages,
     "tail": stages.start_tail,
     "last_closed_zscores": last_closed.start_last_closed_zscores,
+    "last_closed_messages": last_closed.start_last_closed_messages,
     "stats_with_late_ticks": late_ticks.start_stats_with_late_ticks,
     "dedup": monitors.start_dedup,
     "sliding_stats": monitors.start_sliding_stats,
     "sessions": monitors.start_sessions,
+    "bars": bars.start_bars,
+    "drift_signals": bars.start_drift_signals,
     "latest_prices": live_tables.start_latest_prices,
     "open_windows": live_tables.start_open_windows,
     "cardinality": live_tables.start_cardinality,
@@ -51,9 +56,17 @@ JOBS: dict[str, Callable[..., Any]] = {
     "backfill_stats": stats.backfill_stats,
     "refresh_stats": stats.refresh_stats,
     "repack_stats": stats.repack_stats,
+    "publish_archived_stats": stats.publish_archived_stats,
     "backfill_scores": scores.backfill_scores,
     "republish_scores": scores.republish_scores,
     "expire_scores": scores.expire_scores,
+    "report_alerts": anomalies.multi_window_alerts,
+    "report_episodes": anomalies.anomaly_episodes,
+    "report_top_anomalies": anomalies.top_anomalies,
+    "report_calibration": anomalies.calibration,
+    "report_drift": anomalies.score_drift,
+    "report_thresholds": anomalies.alert_thresholds,
+    "backtest_thresholds": backtest.backtest_thresholds,
     "train_bad_ticks": bad_ticks.train_and_score,
     "score_bad_ticks": bad_ticks.score_ticks,
     "train_forecast": forecast.train_and_forecast,
@@ -66,7 +79,8 @@ JOBS: dict[str, Callable[..., Any]] = {
 TOPIC_KINDS = {"folder": FolderTopic, "kafka": KafkaTopic}
 STORE_KINDS = {"folder": FolderStore, "mongodb": MongoStore}
 
-# A DataFrame argument is given as a path; its name says which schema the files there have.
+# A DataFrame argument is given as a path; its name says which schema the files there have. A ``store`` may
+# also name an entry of [stores].
 _TABLE_SCHEMAS = {
     "archive": schemas.ARCHIVED_TICK,
     "ticks": schemas.ARCHIVED_TICK,
@@ -121,12 +135,17 @@ class Config:
         if kind is ResponseLog:
             return _call(ResponseLog, {"path": value} if isinstance(value, str) else value, name)
         if kind is DataFrame:
-            table = spark.read.schema(_TABLE_SCHEMAS[name]).parquet(value)
-            return usable(archived_ticks(table)) if name == "ticks" else table
+            return self._table(spark, name, value)
         if inspect.isclass(kind) and issubclass(kind, Parameters):
             return kind.load(spark, value)
         return value
 
+    def _table(self, spark: SparkSession, name: str, source: str) -> DataFrame:
+        if name == "store" and source in self.document.get("stores", {}):
+            return self._connection("stores", source, STORE_KINDS).history(spark)
+        table = spark.read.schema(_TABLE_SCHEMAS[name]).parquet(source)
+        return usable(archived_ticks(table)) if name == "ticks" else table
+
     def _connection(self, group: str, name: str, kinds: Mapping[str, type]) -> Any:
         settings = self._section(group, name)
         return _call(_choose(kinds, settings.pop("kind", "folder"), "kind"), settings, f"{group}.{name}")

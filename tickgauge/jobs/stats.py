@@ -62,6 +62,11 @@ def repack_stats(spark: SparkSession, stats: Topic, packed: Topic) -> None:
     packed.publish(encode(pack_stats(current_entries(stats_entries(stats.read(spark)))), MICROSECONDS))
 
 
+def publish_archived_stats(archive: DataFrame, packed: Topic) -> None:
+    """Publish the archive's statistics as packed messages, to seed a new topic or fill an outage."""
+    packed.publish(encode(pack_stats(moving_stats(archived_ticks(archive)))))
+
+
 def _revised(stored: DataFrame, arrived: DataFrame, revision: int) -> DataFrame:
     """The stored windows with the summaries of newly arrived ticks added, unless they have that revision."""
     # The flag lets a null symbol join as a value.

@@ -7,7 +7,6 @@ from tickgauge.functions.timebins import utc_date
 from tickgauge.operators.codec import decode_ticks
 from tickgauge.operators.groups import first_per_key
 from tickgauge.operators.ingest import identified, rejection_reason
-from tickgauge.scratch import materialize
 from tickgauge.sources.schemas import ARCHIVED_TICK, ARRIVAL_ORDER, MESSAGE_ID
 from tickgauge.sources.tables import ParquetTable
 from tickgauge.sources.topics import Topic
@@ -20,9 +19,10 @@ def land_ticks(spark: SparkSession, ticks: Topic, table: str) -> DataFrame:
     """Write every message as a typed row, divided by UTC date, and return the table.
 
     Nothing is dropped: unreadable fields are null, and rows without time have a partition of their own.
+    A later run adds only new messages, and keeps those that the topic has expired since.
     """
     landed = ParquetTable(table, f"{_TYPED_TICK}, event_date date", ("event_date",))
-    landed.replace(decode_ticks(ticks.read(spark)).withColumn("event_date", utc_date("timestamp")))
+    landed.append_missing(decode_ticks(ticks.read(spark)).withColumn("event_date", utc_date("timestamp")), MESSAGE_ID)
     return landed.read(spark).select(*_TICK_FIELDS)
 
 
@@ -31,7 +31,8 @@ def validate_ticks(spark: SparkSession, ticks: Topic, folder: str) -> tuple[Data
 
     They are the ``outcome=accepted`` and ``outcome=quarantined`` halves of one write, so each payload is
     parsed once and lands in exactly one of them. The quarantine keeps the reason and the original bytes.
-    Both are divided by the UTC date of arrival, the one time that every message has.
+    Both are divided by the UTC date of arrival, the one time that every message has. A later run adds only
+    new messages.
     """
     sorted_out = ParquetTable(
         folder,
@@ -45,7 +46,7 @@ def validate_ticks(spark: SparkSession, ticks: Topic, folder: str) -> tuple[Data
         "msg_value": F.when(is_rejected, F.col("msg_value")),
         "arrival_date": utc_date("msg_time"),
     }
-    sorted_out.replace(judged.withColumns(filed))
+    sorted_out.append_missing(judged.withColumns(filed), MESSAGE_ID)
     written = sorted_out.read(spark)
     return (
         written.where(F.col("outcome") == "accepted").select(*_TICK_FIELDS),
@@ -71,7 +72,6 @@ def merge_into_archive(spark: SparkSession, ticks: Topic, table: str) -> DataFra
     archive, key = archive_table(table), ["event_time", "symbol"]
     priced = identified(decode_ticks(ticks.read(spark))).where(F.col("price").isNotNull())
     firsts = first_per_key(priced.withColumnRenamed("timestamp", "event_time"), key, ARRIVAL_ORDER)
-    offered = materialize(firsts.select(*key, "price", utc_date("event_time").alias("event_date")), "offered-ticks")
-    new = offered.join(archive.touched_by(offered).select(*key).distinct(), key, "left_anti")
-    archive.append(archive.clustered(new.withColumns({"tick_id": F.lit(None), "origin": F.lit("topic")})))
+    inserted = {"tick_id": F.lit(None), "origin": F.lit("topic"), "event_date": utc_date("event_time")}
+    archive.append_missing(firsts.withColumns(inserted), key)
     return archive.read(spark).drop("event_date")

@@ -1,12 +1,12 @@
-"""Reports on stored z-scores: alerts, episodes, rankings, calibration and thresholds."""
+"""Reports on stored z-scores: alerts, episodes, rankings, calibration, drift and thresholds."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import is_finite, share
-from tickgauge.functions.timebins import LABELS, MINUTE, time_then_id, utc_date
+from tickgauge.functions.timebins import HOUR, LABELS, MINUTE, bin_start, time_then_id, utc_date
 from tickgauge.operators.groups import top_per_key
 from tickgauge.operators.runs import find_runs
 from tickgauge.operators.series import Series
@@ -107,6 +107,24 @@ def calibration(store: DataFrame) -> DataFrame:
     return measured.select("level", *measured.drop("level").columns)
 
 
+def score_drift(store: DataFrame, outermost: int = 4) -> DataFrame:
+    """How far each hour's scores are distributed differently from all scores of their label.
+
+    Scores are counted by whole deviations, up to ``outermost`` on either side. ``drift`` is the total variation
+    distance: the share of the hour's scores that would have to move for the two distributions to agree.
+    """
+    bucket = F.floor(F.greatest(F.least("zscore_price", F.lit(outermost)), F.lit(-outermost - 1))).alias("bucket")
+    counted = current_scores(store).groupBy("window", bin_start("event_time", HOUR).alias("hour_start"), bucket).count()
+
+    def total_per(*keys: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("window", *keys))
+
+    # A label has at most ten such rows per hour, whatever the number of scores.
+    surplus = F.col("count") / total_per("hour_start") - total_per("bucket") / total_per()
+    hours = counted.withColumn("surplus", F.greatest(surplus, F.lit(0.0))).groupBy("window", "hour_start")
+    return hours.agg(F.sum("count").alias("scores"), F.sum("surplus").alias("drift"))
+
+
 def alert_thresholds(store: DataFrame, per_mille: Sequence[int] = (1, 10, 50)) -> DataFrame:
     """For each label and wanted alert rate, an estimated threshold and the exact number of scores above it."""
     sizes = materialize(current_scores(store).select("window", F.abs("zscore_price").alias("size")), "sizes")

@@ -1,4 +1,4 @@
-"""Audits of the feed itself: lost messages, schema drift, poller health and the cost of lateness."""
+"""Audits of the feed itself: lost, repeated and delayed messages, schema drift, poller health and lateness."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -15,6 +15,7 @@ from tickgauge.operators.series import Series, greatest, nearest
 from tickgauge.scratch import materialize
 
 ALLOWANCES = (0, 10, 30, 60, 300, 1800)
+DELAY_MARKS = {"10s": 10, "1m": 60, "10m": 600, "1h": 3600}
 _FIRST_HTTP_ERROR = 400
 
 
@@ -36,6 +37,41 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     return gaps.where(F.col("lost") > 0)
 
 
+def redeliveries(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic and hour of first arrival, the payloads that came again, and the longest time that took.
+
+    That time is how long a job must remember a payload to recognize all its copies. Only digests are shuffled.
+    """
+    filled = _stacked(topics).where(F.length("msg_value") > 0)
+    payloads = filled.groupBy("topic", F.unhex(F.sha2("msg_value", 256))).agg(
+        (F.count("*") - 1).alias("copies"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last")
+    )
+    return payloads.groupBy("topic", bin_start("first", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("payloads"),
+        F.count_if(F.col("copies") > 0).alias("redelivered"),
+        F.sum("copies").alias("extra_copies"),
+        F.max(seconds_between("first", "last")).alias("longest_repeat_seconds"),
+    )
+
+
+def arrival_delays(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic and hour of arrival, how long after their own ``timestamp`` the decoded messages arrived.
+
+    Along the three topics that is the delay of polling, of closing windows and of scoring. Messages that are
+    ``ahead`` of the broker's clock advance watermarks too early, which makes punctual ones late.
+    """
+    times = _stacked({name: messages.select("msg_time", "timestamp") for name, messages in topics.items()})
+    delay = seconds_between("timestamp", "msg_time")
+    hours = times.where(delay.isNotNull()).groupBy("topic", bin_start("msg_time", HOUR).alias("hour_start"))
+    return hours.agg(
+        F.count("*").alias("messages"),
+        F.count_if(delay < 0).alias("ahead"),
+        *(F.count_if(delay > seconds).alias(f"over_{name}") for name, seconds in DELAY_MARKS.items()),
+        F.min(delay).alias("least_delay_seconds"),
+        F.max(delay).alias("greatest_delay_seconds"),
+    )
+
+
 def field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields each topic's objects carry, with which JSON types, how often and when."""
     # The extra null element counts the payload itself, in the same pass as its fields.

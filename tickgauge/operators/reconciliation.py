@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import is_finite
-from tickgauge.functions.timebins import HOUR, LABELS, PANE, bin_start, each_window
+from tickgauge.functions.timebins import HOUR, LABELS, PANE, bin_end, bin_start, each_window, shifted
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.moving import WINDOW_KEY, current_entries, labelled_entries, moving_stats
+from tickgauge.operators.runs import find_runs
+from tickgauge.operators.series import Series
+from tickgauge.scratch import materialize
 from tickgauge.sources.schemas import DOCUMENT_FIELDS
 
 
@@ -30,6 +33,28 @@ def reconcile_stats(ticks: DataFrame, entries: DataFrame, tolerance: float = 1e-
     return both.select(*WINDOW_KEY, computed_avg, published_avg, status.alias("status"))
 
 
+def stats_outages(ticks: DataFrame, entries: DataFrame, min_windows: int = 3, max_gap: int = HOUR) -> DataFrame:
+    """Stretches of at least ``min_windows`` shortest windows that held a symbol's ticks but were not published.
+
+    They are what a backfill has to cover. Windows without ticks end a stretch only after ``max_gap`` seconds.
+    """
+    due = identified(ticks).select(bin_end("timestamp", PANE).alias("timestamp"), "symbol", F.lit(1).alias("ticks"))
+    published = identified(entries).where(F.col("window") == LABELS[0])
+    both = due.unionByName(published.select("timestamp", "symbol", F.lit(0).alias("ticks")))
+    windows = both.groupBy("timestamp", "symbol").agg(
+        F.sum("ticks").alias("ticks"), (F.min("ticks") == 0).alias("is_published")
+    )
+    series = Series(materialize(windows.where(F.col("ticks") > 0), "due-windows"), ["symbol"], ["timestamp"])
+    is_outage = ~F.col("is_published") & (F.col("length") >= min_windows)
+    return find_runs(series, "is_published", max_gap, {"ticks": F.sum}, is_outage).select(
+        "symbol",
+        shifted("start_time", -PANE).alias("start_time"),
+        "end_time",
+        F.col("length").alias("windows"),
+        "ticks",
+    )
+
+
 def reconcile_load(documents: DataFrame, store: DataFrame) -> DataFrame:
     """Per hour and label, the expected ``documents`` that the store lacks and those it holds too often."""
     stored = store.withColumnsRenamed({"event_time": "timestamp", "window_label": "window"})

@@ -16,7 +16,7 @@ from tickgauge.functions.timebins import (
     window_seconds,
 )
 from tickgauge.operators.ingest import identified
-from tickgauge.operators.moving import labelled_entries, moving_stats
+from tickgauge.operators.moving import FLAT_STATS, labelled_entries, moving_stats
 from tickgauge.operators.series import Series, nearest
 from tickgauge.scratch import materialize
 from tickgauge.sources.schemas import ARRIVAL_ORDER, MESSAGE_ID
@@ -70,16 +70,35 @@ def score_at_window_ends(
     return matched.select("timestamp", "symbol", windows.alias("windows"))
 
 
+def score_at_same_instant(ticks: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per tick message and published entry, flat or packed, of exactly the same time and symbol.
+
+    Unlike a packed message, a row keeps the price, the statistics and both messages' places, so that any
+    score can be traced to its inputs.
+    """
+    prices = identified(ticks).select("timestamp", "symbol", *MESSAGE_ID, "price")
+    baselines = labelled_entries(entries).select(
+        *FLAT_STATS,
+        F.col("msg_partition").alias("stats_partition"),
+        F.col("msg_offset").alias("stats_offset"),
+        "position",
+    )
+    return prices.join(baselines, ["timestamp", "symbol"]).select("*", price_zscore())
+
+
 def score_in_own_windows(ticks: DataFrame) -> DataFrame:
     """Score each tick against the six windows that contain it: its columns, ``window`` and the score."""
     ticks = identified(ticks)
     return _score_from(ticks, moving_stats(ticks), shifted("timestamp", -F.col("seconds")))
 
 
-def score_against_last_closed(ticks: DataFrame) -> DataFrame:
-    """Score each tick against the window of each size that ended where its own began, if that held a tick."""
-    ticks = identified(ticks)
-    return _score_from(ticks, moving_stats(ticks), F.col("timestamp"))
+def score_against_last_closed(ticks: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Score each tick against the window of each size that ended where its own began, if that held a tick.
+
+    The windows are those of ``history``, by default of the ticks themselves.
+    """
+    stats = moving_stats(identified(ticks if history is None else history))
+    return _score_from(identified(ticks), stats, F.col("timestamp"))
 
 
 def _score_from(ticks: DataFrame, stats: DataFrame, valid_from: Column) -> DataFrame:

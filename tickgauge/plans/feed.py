@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgauge.operators import audits, reconciliation, zscores
-from tickgauge.operators.codec import decode_stats, decode_ticks, stats_entries, zscore_documents
+from tickgauge.operators import audits, quality, reconciliation, zscores
+from tickgauge.operators.codec import decode_stats, decode_ticks, decode_zscores, stats_entries, zscore_documents
 from tickgauge.operators.ingest import identified
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 
@@ -13,6 +13,16 @@ def parse_stats_messages(spark: SparkSession, folder: str) -> DataFrame:
     return stats_entries(Dataset(spark, folder).messages(STATS)).drop("msg_time")
 
 
+def parse_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten the z-score topic into the documents that a load would store, each with its place in the topic."""
+    return zscore_documents(Dataset(spark, folder).messages(ZSCORES)).drop("msg_time")
+
+
+def zscore_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace each exact-time z-score to the tick and the statistics entry that give it."""
+    return zscores.score_at_same_instant(*_ticks_and_entries(spark, folder))
+
+
 def zscore_packed(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the z-score job's messages in batch, including the instants that it still holds back."""
     data = Dataset(spark, folder)
@@ -30,6 +40,11 @@ def stats_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.reconcile_stats(*_ticks_and_entries(spark, folder))
 
 
+def stats_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """List the stretches in which a symbol had ticks but no published statistics."""
+    return reconciliation.stats_outages(*_ticks_and_entries(spark, folder))
+
+
 def join_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Count the ticks that find statistics under the exact-time rule and under the last-closed rule."""
     return reconciliation.match_rates(*_ticks_and_entries(spark, folder))
@@ -52,6 +67,18 @@ def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.offset_gaps({name: data.envelopes(name) for name in (TICKS, STATS, ZSCORES)})
 
 
+def redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how often and how much later the topics deliver a payload again."""
+    data = Dataset(spark, folder)
+    return audits.redeliveries({name: data.messages(name) for name in (TICKS, STATS, ZSCORES)})
+
+
+def stage_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how long after their event time ticks, statistics and z-scores reach their topics."""
+    data, decoders = Dataset(spark, folder), {TICKS: decode_ticks, STATS: decode_stats, ZSCORES: decode_zscores}
+    return audits.arrival_delays({name: decode(data.messages(name)) for name, decode in decoders.items()})
+
+
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Find schema drift: the top-level fields and JSON types that each topic really carries."""
     data = Dataset(spark, folder)
@@ -63,6 +90,11 @@ def poller_health(spark: SparkSession, folder: str) -> DataFrame:
     return audits.poller_health(Dataset(spark, folder).response_log().read(spark))
 
 
+def poller_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Find pollers whose prices stray from what other pollers got for the same symbol and time."""
+    return quality.poller_agreement(Dataset(spark, folder).response_log().read(spark))
+
+
 def _ticks_and_entries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, folder)
     return decode_ticks(data.messages(TICKS)), stats_entries(data.messages(STATS))

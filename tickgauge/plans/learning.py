@@ -1,8 +1,17 @@
-"""Queries that fit a model, save it where it has parameters to keep, and apply it."""
+"""Queries that fit or test a model, save it where it has parameters to keep, and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgauge.models import bad_ticks, forecast, garch, joint_outliers, market_factor, mean_reversion, regimes
+from tickgauge.models import (
+    backtest,
+    bad_ticks,
+    forecast,
+    garch,
+    joint_outliers,
+    market_factor,
+    mean_reversion,
+    regimes,
+)
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.scratch import new_folder
 from tickgauge.sources.dataset import Dataset
@@ -14,6 +23,11 @@ def bad_tick_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return bad_ticks.train_and_score(_usable_ticks(spark, folder), verdicts, new_folder(spark, "bad-tick-model"))
 
 
+def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Test which window size and z-score threshold best catch the ticks that people judged bad."""
+    return backtest.backtest_thresholds(_usable_ticks(spark, folder), Dataset(spark, folder).verdicts())
+
+
 def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Learn to predict each symbol's relative price deviation in the next five minutes."""
     return forecast.train_and_forecast(_usable_ticks(spark, folder), new_folder(spark, "forecast-model"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 from tickgauge.sources.schemas import DOCUMENT_FIELDS
-from tickgauge.streaming import alerts, last_closed, live_tables, monitors
+from tickgauge.streaming import alerts, bars, last_closed, live_tables, monitors
 
 
 def stream_zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +38,20 @@ def stream_feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return work.read("sessions")
 
 
+def stream_ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each symbol's one-minute open, high, low and close as the minute closes."""
+    work = Workspace(spark, "bars")
+    bars.start_bars(spark, Dataset(spark, folder).topic(TICKS), work.path("bars"), work.run)
+    return work.read("bars")
+
+
+def stream_cusum_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Signal sustained drifts of the live price, which no single z-score reveals."""
+    work = Workspace(spark, "drifts")
+    bars.start_drift_signals(spark, Dataset(spark, folder).topic(TICKS), work.path("signals"), work.run)
+    return bars.drift_log(work.path("signals")).read(spark)
+
+
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain each symbol's latest price and its z-score against everything seen so far."""
     work = Workspace(spark, "latest-prices")

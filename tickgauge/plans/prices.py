@@ -1,4 +1,4 @@
-"""Batch queries on the tick archive: statistics, bars, z-scores, signals and co-movement."""
+"""Batch queries on the tick archive: statistics, bars, z-scores, signals, co-movement and data quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,8 +6,10 @@ from tickgauge.operators import (
     bars,
     baselines,
     correlation,
+    cusum,
     market,
     moving,
+    quality,
     quantiles,
     robust,
     shapes,
@@ -106,7 +108,7 @@ def zscore_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def cusum_price_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Detect sustained drifts by two-sided cumulative sums of minute returns."""
-    return signals.cusum_moves(_usable_ticks(spark, folder))
+    return cusum.cusum_moves(_usable_ticks(spark, folder))
 
 
 def market_wide_shocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,5 +136,15 @@ def similar_price_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return shapes.nearest_shapes(shapes.price_shapes(_usable_ticks(spark, folder)))
 
 
+def archive_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each symbol's unpriced, impossible, repeated and conflicting ticks per day."""
+    return quality.archive_faults(archived_ticks(Dataset(spark, folder).archive()))
+
+
+def symbol_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find stray spellings of a symbol, whose ticks are missing from its statistics."""
+    return quality.stray_spellings(archived_ticks(Dataset(spark, folder).archive()))
+
+
 def _usable_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return usable(archived_ticks(Dataset(spark, folder).archive()))

@@ -26,6 +26,11 @@ def zscore_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.calibration(Dataset(spark, folder).score_store())
 
 
+def zscore_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the hours whose scores are distributed unlike their label's usual ones."""
+    return anomalies.score_drift(Dataset(spark, folder).score_store())
+
+
 def approx_alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the thresholds that give 1, 10 and 50 alerts per thousand scores."""
     return anomalies.alert_thresholds(Dataset(spark, folder).score_store())

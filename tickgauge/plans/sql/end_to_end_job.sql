@@ -1,16 +1,4 @@
-WITH ticks AS (
-    SELECT fetched_at AS timestamp, quote ->> 'symbol' AS symbol, try_cast(quote ->> 'price' AS DOUBLE) AS price
-    FROM {{polls}}
-    WHERE quote IS NOT NULL
-), stats AS (
-    SELECT time_bucket(size, timestamp) + size AS timestamp, symbol, "window",
-        avg(price) AS avg_price, {{price_deviation}} AS std_price
-    FROM ticks, {{window_sizes}}
-    GROUP BY ALL
-), published AS (
-    SELECT * FROM stats
-    WHERE symbol IS NOT NULL AND timestamp <= (SELECT max(timestamp) FROM ticks) - INTERVAL 10 SECOND
-)
+WITH published AS {{polled_windows}}
 SELECT timestamp, symbol, "window", {{price_zscore}} AS zscore_price
-FROM ticks JOIN published USING (timestamp, symbol)
+FROM {{polled_ticks}} JOIN published USING (timestamp, symbol)
 WHERE timestamp <= (SELECT max(timestamp) FROM published) - INTERVAL 10 SECOND

@@ -8,6 +8,7 @@ from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 from tickgauge.sources.stores import FolderStore
 from tickgauge.streaming import stages
+from tickgauge.streaming.last_closed import suggest_salts
 
 
 def extract_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +68,18 @@ def load_zscores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run all four stages, from polled responses to stored z-score documents."""
-    work = Workspace(spark, "all-stages")
+    return _all_stages(spark, folder, "exact_time")
+
+
+def end_to_end_last_closed(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all four stages, scoring every tick against its last closed windows."""
+    return _all_stages(spark, folder, "last_closed")
+
+
+def _all_stages(spark: SparkSession, folder: str, rule: stages.Rule) -> DataFrame:
+    responses, work = Dataset(spark, folder).response_log(), Workspace(spark, "all-stages")
     store = FolderStore(work.path("store"))
     topics = work.topic("ticks"), work.topic("stats"), work.topic("zscores")
-    stages.start_all_stages(spark, Dataset(spark, folder).response_log(), *topics, store, work.run)
+    salts = suggest_salts(responses.read(spark), "asked_symbol") if rule == "last_closed" else None
+    stages.start_all_stages(spark, responses, *topics, store, work.run, rule, salts)
     return store.read(spark)

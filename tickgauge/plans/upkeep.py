@@ -48,6 +48,13 @@ def stats_repack(spark: SparkSession, folder: str) -> DataFrame:
     return decode_stats(packed.read(spark)).select("timestamp", "symbol", "windows")
 
 
+def stats_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the archive's statistics as the packed messages that the z-score job reads."""
+    packed = Workspace(spark, "archived-stats").topic("stats")
+    stats.publish_archived_stats(Dataset(spark, folder).archive(), packed)
+    return decode_stats(packed.read(spark)).select("timestamp", "symbol", "windows")
+
+
 def zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
     """Score every archived tick against the last closed window of each size, and store the scores."""
     return scores.backfill_scores(Dataset(spark, folder).archive(), Workspace(spark, "scores").path("scores"))

@@ -1,13 +1,13 @@
 """Partitioned Parquet tables that jobs append to, replace and upsert into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickgauge.scratch import cached
+from tickgauge.scratch import cached, materialize
 from tickgauge.sources import files
 
 # Adaptive execution merges the lanes of a small table again, and splits those of a large one further.
@@ -55,9 +55,14 @@ class ParquetTable:
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
-    def touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; other partitions are not opened."""
-        return self._read_partitions(rows.sparkSession, self._partitions_of(rows))
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose ``key`` their partition lacks. Only the partitions that they fall into are read."""
+        spark = rows.sparkSession
+        if files.exists(spark, self.path):
+            offered = materialize(self._conformed(rows), "offered-rows")
+            stored = self._read_partitions(spark, self._partitions_of(offered))
+            rows = self.clustered(offered.join(stored.select(*key).distinct(), list(key), "left_anti"))
+        self.append(rows)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``merge(their stored rows, changes)``."""
@@ -73,6 +78,8 @@ class ParquetTable:
     def _read_partitions(self, spark: SparkSession, names: list[str]) -> DataFrame:
         return self.read(spark).where(F.concat_ws("/", *self.partitions).isin(names))
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        conformed = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
-        return conformed.write.partitionBy(*self.partitions)
+        return self._conformed(rows).write.partitionBy(*self.partitions)

@@ -25,6 +25,8 @@ from tickgauge.streaming.last_closed import Salts, start_last_closed_messages
 from tickgauge.streaming.metrics import with_tick_metrics
 from tickgauge.streaming.runner import Run, start_publishing, start_query, to_console, to_folder
 
+Rule = Literal["exact_time", "last_closed"]
+
 _INSTANT = (CLOCK, "timestamp", "symbol")
 
 
@@ -96,7 +98,7 @@ def start_all_stages(
     zscores: Topic,
     store: Store,
     run: Run,
-    rule: Literal["exact_time", "last_closed"] = "exact_time",
+    rule: Rule = "exact_time",
     salts: Salts | None = None,
 ) -> list[StreamingQuery]:
     """Run the four stages in one session. Each reads what the earlier ones published and has its own checkpoint.
