@@ -88,7 +88,8 @@ def _flat(table: pa.Table) -> pa.Table:
         parents = pc.list_parent_indices(arrays).to_numpy()
         assert len(np.unique(parents)) == table.num_rows, f"{name} holds empty or null arrays"
         table = table.drop_columns(name).take(parents)
-        table = table.append_column(f"{name}.position", pa.array(np.arange(len(parents)) - np.searchsorted(parents, parents)))
+        positions = np.arange(len(parents)) - np.searchsorted(parents, parents)
+        table = table.append_column(f"{name}.position", pa.array(positions))
         for field in arrays.type.value_type:
             table = table.append_column(f"{name}.{field.name}", pc.struct_field(arrays.flatten(), field.name))
     plain = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
@@ -97,5 +98,5 @@ def _flat(table: pa.Table) -> pa.Table:
 
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    keys = table.select([field.name for field in exact_first]).rename_columns([f"c{i}" for i in range(len(exact_first))])
+    keys = pa.table({f"c{i}": table[field.name] for i, field in enumerate(exact_first)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -63,7 +63,9 @@ def table(name: str, rows: Iterable[tuple]) -> pa.Table:
 
 def ticks_frame(spark: SparkSession, ticks: Iterable[tuple[str | None, float | None, float | None]]) -> DataFrame:
     """Ticks from ``(symbol, seconds, price)``, numbered in the order given."""
-    rows = [(i, symbol, price, None if second is None else at(second)) for i, (symbol, second, price) in enumerate(ticks)]
+    rows = [
+        (i, symbol, price, None if second is None else at(second)) for i, (symbol, second, price) in enumerate(ticks)
+    ]
     return spark.createDataFrame(table("tick_history", rows)).withColumnRenamed("event_time", "timestamp")
 
 
@@ -119,7 +121,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (n, rng.choice(ids[:300]), rng.choice([True, False, False, None]), at(rng.randrange(5))) for n in range(400)
         ],
         "ticker_responses": _awkward_responses(rng, live),
-        "tick_messages": _arrivals(rng, [(time, _tick_payload(rng, symbol, time, price)) for symbol, time, price in live]),
+        "tick_messages": _arrivals(rng, [(quote[1], _tick_payload(rng, *quote)) for quote in live]),
         "stats_messages": _arrivals(rng, _awkward_stats(rng)),
         **_awkward_scores(rng),
     }
@@ -127,7 +129,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 # In UTF-16 the last two would sort the other way round.
 _SYMBOLS = ("HOT", "AAA", "BBB", "aaa", " AAA", "", "PEG", "FLAT", "Ａ", "\U0001d400")
-_BROKEN = (None, b"", b"{", b'{"symbol": "AAA", "price": "1', b"[{}]", b"null", b"7", b"\xff\xfe", b'{"symbol": "AAA"} x')
+_BROKEN = (None, b"", b"{", b'{"symbol": "AAA", "price": "1', b"[{}]", b"null", b"7")
+_BROKEN += (b"\xff\xfe", b'{"symbol": "AAA"} x')
 
 
 def _as_bytes(payload: object) -> bytes | None:
@@ -143,7 +146,8 @@ def _awkward_quotes(rng: random.Random) -> list[tuple]:
     quotes = []
     for number, symbol in enumerate((*_SYMBOLS, None)):
         second, price, frozen_until = -3600, 1.0, -3600
-        while (second := second + rng.choice([0, 2, 5] if symbol == "HOT" else [0, 15, 30] * 30 + [60, 61, 400])) < 3600:
+        pauses = [0, 2, 5] if symbol == "HOT" else [0, 15, 30] * 30 + [60, 61, 400]
+        while (second := second + rng.choice(pauses)) < 3600:
             if rng.random() < 0.01:
                 frozen_until = second + 120
             if second >= frozen_until:
@@ -180,7 +184,8 @@ def _awkward_responses(rng: random.Random, quotes: list[tuple]) -> list[tuple]:
         body = json.dumps({"symbol": symbol, "price": _price_text(price)} | rng.choice([{}, {}, {"timestamp": 1}]))
         if rng.random() < 0.03:
             body = rng.choice([None, "<html>", body[:-1], f"[{body}]", f'{{"data": {body}}}', '{"symbol": "AAA"}'])
-        row = (poll, 0 if symbol == "HOT" else poll % 5, "AAA", time or at(0), rng.choice([200] * 9 + [429, None]), body)
+        poller = 0 if symbol == "HOT" else poll % 5
+        row = (poll, poller, "AAA", time or at(0), rng.choice([200] * 9 + [429, None]), body)
         rows += [row] * rng.choice([1] * 20 + [3])
     return [*rows, (-1, 9, "AAA", at(1), 200, None)]
 

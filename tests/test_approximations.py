@@ -92,7 +92,8 @@ def test_full_reach_finds_exactly_the_nearest_shapes(spark, sample_feed):
 
 @pytest.mark.parametrize("copies", [1, 2, 4, 300])
 def test_copies_of_one_shape_match_each_other(spark, copies):
-    ticks = ticks_frame(spark, [("PEG", 60 * minute, 1.0001 if minute % 15 == 4 else 1.0) for minute in range(15 * copies)])
+    pegged = [("PEG", 60 * minute, 1.0001 if minute % 15 == 4 else 1.0) for minute in range(15 * copies)]
+    ticks = ticks_frame(spark, pegged)
     matches = rows_of(shapes.nearest_shapes(shapes.price_shapes(ticks)), "window_end", "peer_end", "distance")
     assert len(set(matches)) == len(matches) == copies * min(3, copies - 1)
     assert all(own != peer and distance == 0 for own, peer, distance in matches)

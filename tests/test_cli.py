@@ -25,6 +25,11 @@ def test_list_describes_every_query_and_job(capsys):
     assert described == {*QUERIES, *JOBS}
 
 
+def test_the_readme_lists_every_query():
+    readme = (EXAMPLES.parent / "README.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_query_writes_its_result(spark, awkward_feed, tmp_path):
     cli.main(["query", "top_movers", "--data", awkward_feed, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(definitions()["top_movers"], awkward_feed))
@@ -34,7 +39,8 @@ def test_the_local_example_runs(spark, awkward_feed, tmp_path, monkeypatch):
     monkeypatch.setenv("DATA", awkward_feed)
     monkeypatch.setenv("WORK", str(tmp_path))
     example = EXAMPLES / "local.toml"
-    cli.main(["run", *Config.load(example).document["jobs"], "--config", str(example), "--output", str(tmp_path / "out")])
+    jobs = Config.load(example).document["jobs"]
+    cli.main(["run", *jobs, "--config", str(example), "--output", str(tmp_path / "out")])
     stored = FolderStore(str(tmp_path / "store")).read(spark)
     assert_same_rows(stored, run_sql(definitions()["end_to_end_job"], awkward_feed))
     assert spark.read.parquet(str(tmp_path / "out" / "forecast")).count() > 0

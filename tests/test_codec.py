@@ -94,7 +94,8 @@ def test_statistics_entries_come_from_both_layouts(spark):
 def near_misses(payload):
     """The payload, and every text that losing, doubling or replacing one of its characters makes of it."""
     edits = ("", "{0}{0}", '"', "\\", "9", " ", "\n", "é")
-    return [payload] + [payload[:i] + edit.format(c) + payload[i + 1 :] for i, c in enumerate(payload) for edit in edits]
+    edited = (payload[:i] + edit.format(c) + payload[i + 1 :] for i, c in enumerate(payload) for edit in edits)
+    return [payload, *edited]
 
 
 def with_and_without_shortcut(spark, payloads):
@@ -156,7 +157,8 @@ def test_extracted_ticks_keep_every_field_and_get_the_poll_time(spark):
         ' {"price": 1.5, "symbol": null, "last": {"timestamp": 1}, "note": "}"}\n',
         '{"timestamp": "old", "symbol": "A", "price": "1", "flags": [true, null], "gone": null}',
     ]
-    dropped = ['{"symbol": "A"}', '{"data": {"symbol": "A", "price": 1}}', '{"symbol": "A", "Price": 1}', "<html>", None]
+    dropped = ['{"symbol": "A"}', '{"data": {"symbol": "A", "price": 1}}', '{"symbol": "A", "Price": 1}']
+    dropped += ["<html>", None]
     times = [feeds.at(9000), feeds.at(0.0006), feeds.EPOCH.replace(year=1969, microsecond=500_000)]
     polls = [(i, 1, "A", times[i % 3], 500, body) for i, body in enumerate(kept + dropped)]
     published = ingest.tick_messages(spark.createDataFrame(feeds.table("ticker_responses", polls)))
@@ -185,4 +187,7 @@ def test_a_tick_is_rejected_for_the_first_reason_that_applies(spark, payload, re
 def test_a_repeated_key_counts_its_message_once(spark):
     topic = spark.createDataFrame(feeds.messages(['{"a": 1, "a": 2.5}', "{}", '{"a": null}', "[]"]))
     profile = field_profile({"ticks": topic}).withColumn("share", F.round("share", 2))
-    assert rows_of(profile, "field", "json_type", "messages", "share") == [("a", "null", 1, 0.33), ("a", "number", 1, 0.33)]
+    assert rows_of(profile, "field", "json_type", "messages", "share") == [
+        ("a", "null", 1, 0.33),
+        ("a", "number", 1, 0.33),
+    ]

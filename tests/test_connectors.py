@@ -134,16 +134,18 @@ def test_mongodb_gets_one_collection_per_label_and_the_same_ids_on_replay(spark,
         store.append(load, "load-7")
     documents = written(log)
     assert len(documents) == 6
-    assert sorted({d["_id"]: d["collection"] for d in documents}.values()) == ["zscores-1h", "zscores-30s", "zscores-30s"]
+    collection_by_id = {document["_id"]: document["collection"] for document in documents}
+    assert sorted(collection_by_id.values()) == ["zscores-1h", "zscores-30s", "zscores-30s"]
 
 
 def test_credentials_stay_out_of_logs():
     assert "made-up" not in repr(MongoStore("made-up connection string", "prices"))
-    assert "made-up" not in repr(KafkaTopic("broker.invalid:9092", "ticks", options={"kafka.sasl.jaas.config": "made-up"}))
+    login = {"kafka.sasl.jaas.config": "made-up"}
+    assert "made-up" not in repr(KafkaTopic("broker.invalid:9092", "ticks", options=login))
 
 
 def test_messages_published_to_a_folder_get_distinct_ids(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):
-        topic.publish(spark.range(50, numPartitions=2).select(F.lit("A").alias("msg_key"), F.lit(b"{}").alias("msg_value")))
+        topic.publish(spark.range(50, numPartitions=2).selectExpr("'A' AS msg_key", "binary('{}') AS msg_value"))
     assert topic.read(spark).select("msg_partition", "msg_offset").dropna().distinct().count() == 100

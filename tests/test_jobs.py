@@ -76,8 +76,8 @@ def test_a_refreshed_table_equals_one_from_scratch_even_if_the_refresh_is_repeat
     untouched = data_files(table, far_future)
     for _ in range(2):
         stats.refresh_stats(spark, data.topic(TICKS), table, revision=1)
-    everything = archived_ticks(data.archive()).unionByName(decode_ticks(data.messages(TICKS)), allowMissingColumns=True)
-    expected = moving_stats(everything)
+    old, new = archived_ticks(data.archive()), decode_ticks(data.messages(TICKS))
+    expected = moving_stats(old.unionByName(new, allowMissingColumns=True))
     assert_same_rows(stats.stats_table(table).read(spark).select(expected.columns), expected)
     assert untouched and data_files(table, far_future) == untouched
 
@@ -94,7 +94,8 @@ def test_republished_scores_load_back_into_the_same_documents(spark, feed, tmp_p
     messages = scores.republish_scores(Dataset(spark, feed).score_store(), topic)
     packed = """
         SELECT event_time AS timestamp, symbol,
-            list({'window': "window", 'zscore_price': zscore_price} ORDER BY "window", zscore_price NULLS FIRST) AS windows
+            list({'window': "window", 'zscore_price': zscore_price} ORDER BY "window", zscore_price NULLS FIRST)
+                AS windows
         FROM {{documents}} GROUP BY ALL"""
     assert_same_rows(messages.drop("value"), run_sql(packed, feed))
     timeless = messages.where(F.col("timestamp").isNull() & F.col("symbol").isNotNull()).first()

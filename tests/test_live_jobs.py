@@ -69,13 +69,18 @@ def test_last_closed_join_matches_in_either_order_and_releases_state(spark, tmp_
 
 def test_only_hot_keys_get_salts(spark, awkward_feed):
     assert last_closed.suggest_salts(Dataset(spark, awkward_feed).envelopes(TICKS))["HOT"] > 4
-    evenly_spread = Dataset(spark, awkward_feed).envelopes(STATS).withColumn("msg_key", F.col("msg_offset").cast("string"))
+    messages = Dataset(spark, awkward_feed).envelopes(STATS)
+    evenly_spread = messages.withColumn("msg_key", F.col("msg_offset").cast("string"))
     assert last_closed.suggest_salts(evenly_spread) == {}
 
 
 def test_dedup_sees_through_notation_and_forgets_old_ticks(spark, topic, target, run):
     respelled = tick("A", 0, "1.0e0") | {"timestamp": "2025-03-09T01:00:00+01:00", "seq": 1}
-    for payloads in ([tick("A", 0, 1), tick(None, 0, "NaN")], [respelled, tick(None, 0, "NaN"), tick("A", 0, 2), tick("A", 60, 1)]):
+    batches = [
+        [tick("A", 0, 1), tick(None, 0, "NaN")],
+        [respelled, tick(None, 0, "NaN"), tick("A", 0, 2), tick("A", 60, 1)],
+    ]
+    for payloads in batches:
         deliver(topic, payloads)
         query = monitors.start_dedup(spark, topic, target, run)
     assert rows_of(spark.read.parquet(target)) == [(None, 0, "NaN"), ("A", 0, 1.0), ("A", 0, 2.0), ("A", 60, 1.0)]
@@ -135,7 +140,13 @@ def test_an_alert_survives_restarts_and_replays_until_it_is_cleared(spark, topic
     def start():
         alerts.start_alerts(spark, topic, target, run)
 
-    for scores in ([(20, -3.0), (10, 2.9)], [(30, 1.0)], [(40, 5.0), (5, 0.0)], [(60, 0.5), (50, 0.9), (50, 2.0), (70, 4.0)]):
+    batches = [
+        [(20, -3.0), (10, 2.9)],
+        [(30, 1.0)],
+        [(40, 5.0), (5, 0.0)],
+        [(60, 0.5), (50, 0.9), (50, 2.0), (70, 4.0)],
+    ]
+    for scores in batches:
         deliver(topic, [packed_scores("A", second, ("1m", score)) for second, score in scores])
         crash_after(Handover, "pass_on", start)
         start()

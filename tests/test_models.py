@@ -90,7 +90,8 @@ def test_forecast_beats_the_previous_value_and_needs_only_the_past(spark, sample
     ticks = usable_ticks(spark, sample_feed)
     result = forecast.train_and_forecast(ticks, str(tmp_path / "model"))
     held_out = as_pandas(result.where(F.col("split") == "test"))
-    forecast_error, naive_error = (((held_out[c] - held_out["actual"]) ** 2).mean() ** 0.5 for c in ("forecast", "previous"))
+    misses = held_out[["forecast", "previous"]].sub(held_out["actual"], axis=0)
+    forecast_error, naive_error = (misses**2).mean() ** 0.5
     assert len(held_out) >= 200
     assert forecast_error < 0.9 * naive_error
 
@@ -142,15 +143,19 @@ def test_joint_outliers_with_a_singular_covariance(spark, tmp_path, instants):
     vectors[:, 1], vectors[:, 2] = 3 * vectors[:, 0], 0.1
     cells = [(i, label, float(z)) for i, row in enumerate(vectors) for label, z in zip(feeds.WINDOWS, row, strict=True)]
     documents = [(n, feeds.at(i), "A", label, z, feeds.at(0)) for n, (i, label, z) in enumerate(cells)]
-    result = joint_outliers.train_and_flag(spark.createDataFrame(feeds.table("zscore_store", documents)), str(tmp_path / "m"))
+    store = spark.createDataFrame(feeds.table("zscore_store", documents))
+    result = joint_outliers.train_and_flag(store, str(tmp_path / "model"))
     expected = mahalanobis_squares(vectors) if instants > 1 else []
     np.testing.assert_allclose(as_pandas(result.orderBy("event_time"))["distance_sq"], expected, rtol=1e-8)
 
 
-@pytest.mark.parametrize(("feed_name", "max_broadcast"), [("sample_feed", 1000), ("awkward_feed", 1000), ("awkward_feed", 0)])
+@pytest.mark.parametrize(
+    ("feed_name", "max_broadcast"), [("sample_feed", 1000), ("awkward_feed", 1000), ("awkward_feed", 0)]
+)
 def test_market_factor_is_the_leading_eigenvector(spark, request, feed_name, max_broadcast):
     folder = request.getfixturevalue(feed_name)
-    returns = sql_frame("SELECT * FROM {{returns}}", folder).pivot(index="timestamp", columns="symbol", values="log_return")
+    returns = sql_frame("SELECT * FROM {{returns}}", folder)
+    returns = returns.pivot(index="timestamp", columns="symbol", values="log_return")
     returns = returns.loc[:, (returns.count() >= 30) & (returns.min() < returns.max())]
     matrix = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy()
     values, vectors = np.linalg.eigh(matrix.T @ matrix)
@@ -184,7 +189,8 @@ def test_garch_scores_every_return_with_a_stationary_model(spark, feed):
     assert np.isfinite(fitted.select_dtypes(float)).all(axis=None)
     assert (fitted[["omega", "alpha", "beta", "predicted_std"]] >= 0).all(axis=None)
     assert (fitted["alpha"] + fitted["beta"] < 1).all()
-    pd.testing.assert_series_equal(fitted["zscore_return"] * fitted["predicted_std"], fitted["log_return"], check_names=False)
+    unscaled = fitted["zscore_return"] * fitted["predicted_std"]
+    pd.testing.assert_series_equal(unscaled, fitted["log_return"], check_names=False)
 
 
 def test_a_saved_model_is_never_overwritten(spark, tmp_path):

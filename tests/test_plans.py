@@ -15,7 +15,8 @@ from tickgauge.session import overridden
 from tickgauge.sources.dataset import TICKS, Dataset
 from tickgauge.sources.tables import ParquetTable
 
-BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ in (m.__name__ for m in (feed, prices, scores))]
+BATCH_MODULES = {module.__name__ for module in (feed, prices, scores)}
+BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ in BATCH_MODULES]
 
 
 @pytest.fixture

@@ -44,7 +44,9 @@ def cusum_by_loop(source, folder):
 
 
 def clipped_by_loop(folder):
-    sql = "SELECT symbol, date_trunc('hour', timestamp) + INTERVAL 1 HOUR, list(price) FROM {{usable_ticks}} GROUP BY ALL"
+    sql = """
+        SELECT symbol, date_trunc('hour', timestamp) + INTERVAL 1 HOUR, list(price)
+        FROM {{usable_ticks}} GROUP BY ALL"""
     rows = []
     for symbol, hour_end, all_prices in sql_frame(sql, folder).itertuples(index=False):
         kept, passes = all_prices, 0

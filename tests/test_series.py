@@ -98,7 +98,12 @@ def test_a_run_may_span_many_slices(spark):
     ticks = [("A", i, price) for i, price in enumerate(prices)] + [("A", len(prices) + 60, 2.0), ("B", 0, 2.0)]
     series = Series(ticks_frame(spark, ticks), ["symbol"], ["timestamp", "tick_id"])
     runs = find_runs(series, "price", 60, {"tick_id": F.min}, keep=F.col("price") == 2)
-    assert rows_of(runs, "symbol", "tick_id", "length") == [("A", 3, 1500), ("A", 1504, 500), ("A", 2004, 1), ("B", 2005, 1)]
+    assert rows_of(runs, "symbol", "tick_id", "length") == [
+        ("A", 3, 1500),
+        ("A", 1504, 500),
+        ("A", 2004, 1),
+        ("B", 2005, 1),
+    ]
 
 
 def test_grid_windows_see_across_days_and_long_gaps(spark):
@@ -121,3 +126,12 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((200, leaf) for leaf in range(100, 110)), (300, 300)]
     roots = connected_components(spark.createDataFrame(edges, "node int, other int"))
     assert rows_of(roots) == [(n, 0) for n in range(1, 41)] + [(n, 100) for n in [*range(101, 110), 200]]
+
+
+def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(spark, capsys):
+    rows = spark.range(200_000, numPartitions=4)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        sliced = Series(rows, [], ["id"]).sliced
+    assert sliced.select(SLICE).distinct().count() > 10_000
+    sliced.explain()
+    assert len(capsys.readouterr().out) < 20_000

@@ -93,7 +93,12 @@ def test_closed_windows_leave_the_state(spark, ticks, stats, run):
 
 
 def test_a_packed_message_waits_for_all_its_windows(spark, ticks, stats, run):
-    for payloads in ([tick("A", 10, 1), tick("A", 45, 3)], [tick("A", 50, 5), tick("B", 69.999, 1)], [tick("B", 70, 1)]):
+    batches = [
+        [tick("A", 10, 1), tick("A", 45, 3)],
+        [tick("A", 50, 5), tick("B", 69.999, 1)],
+        [tick("B", 70, 1)],
+    ]
+    for payloads in batches:
         deliver(ticks, payloads)
         stages.start_moving_stats(spark, ticks, stats, run, packed=True)
     assert rows_of(decode_stats(stats.read(spark)), "timestamp", "symbol", "windows") == [
@@ -104,7 +109,12 @@ def test_a_packed_message_waits_for_all_its_windows(spark, ticks, stats, run):
 
 def test_starting_at_latest_skips_the_backlog_only_the_first_time(spark, ticks, stats, run):
     ticks = replace(ticks, start="latest")
-    for payloads in ([tick("A", 5, 1000), tick("A", 9000, 1)], [tick("A", 10, 2)], [tick("A", 20, 4), tick("A", 40, 1)]):
+    batches = [
+        [tick("A", 5, 1000), tick("A", 9000, 1)],
+        [tick("A", 10, 2)],
+        [tick("A", 20, 4), tick("A", 40, 1)],
+    ]
+    for payloads in batches:
         deliver(ticks, payloads)
         stages.start_moving_stats(spark, ticks, stats, run)
     assert published(spark, stats, *feeds.WINDOWS) == [("30s", 30, 3.0, 1.414214)]

@@ -2,13 +2,14 @@
 
 import random
 import statistics
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import as_pandas, rows_of
 from tests.feeds import NAN, WINDOWS, at, table, ticks_frame
-from tickgauge.functions.statistics import price_zscore
+from tickgauge.functions.statistics import price_zscore, summarize
 from tickgauge.operators import bars, moving, zscores
 from tickgauge.operators.ingest import archived_ticks
 from tickgauge.plans import prices
@@ -33,8 +34,14 @@ def test_windows_are_half_open_and_named_by_their_end(spark):
 
 
 def test_missing_and_nan_prices_across_panes(spark):
-    by_symbol = {"none": [None, None], "one": [None, 5.0], "lone nan": [NAN, None], "nans": [NAN, NAN], None: [1.0, NAN]}
-    ticks = ticks_frame(spark, [(s, 30 * i, price) for s, values in by_symbol.items() for i, price in enumerate(values)])
+    by_symbol = {
+        "none": [None, None],
+        "one": [None, 5.0],
+        "lone nan": [NAN, None],
+        "nans": [NAN, NAN],
+        None: [1.0, NAN],
+    }
+    ticks = ticks_frame(spark, [(s, 30 * i, price) for s, pair in by_symbol.items() for i, price in enumerate(pair)])
     minute = moving.moving_stats(ticks).where(F.col("window") == "1m")
     assert rows_of(minute, "symbol", "avg_price", "std_price", "price_count") == [
         (None, "NaN", "NaN", 2),
@@ -58,6 +65,14 @@ def test_tiny_moves_of_a_large_price_are_not_lost(spark):
     assert hour.std_price == pytest.approx(statistics.stdev(price for *_, price in ticks), rel=1e-7)
 
 
+def test_a_flood_of_one_price_does_not_blur_the_mean(spark):
+    copies, usual, other = 2_000_000, 41801.05, 41800.59
+    prices = spark.range(copies + 1, numPartitions=1).select(F.when(F.col("id") > 0, usual).otherwise(other))
+    exact = (copies * Fraction(usual) + Fraction(other)) / (copies + 1)
+    (summary,) = prices.toDF("price").agg(summarize("price")).first()
+    assert summary.avg_price == pytest.approx(float(exact), rel=1e-15)
+
+
 def test_packed_statistics_list_the_shortest_window_first(spark):
     (packed,) = moving.pack_stats(moving.moving_stats(ticks_frame(spark, [("A", 3599, 1.0)]))).collect()
     assert [entry.window for entry in packed.windows] == list(WINDOWS)
@@ -72,7 +87,8 @@ def test_last_closed_scores_do_not_reach_over_an_empty_window(spark):
 
 
 def test_every_label_counts_the_same_prices(spark, feed):
-    totals = as_pandas(prices.moving_stats(spark, feed).groupBy("symbol", "window").agg(F.sum("price_count").alias("n")))
+    stats = prices.moving_stats(spark, feed)
+    totals = as_pandas(stats.groupBy("symbol", "window").agg(F.sum("price_count").alias("n")))
     per_symbol = totals.groupby("symbol", dropna=False)["n"]
     assert (per_symbol.nunique() == 1).all()
     assert (per_symbol.size() == len(WINDOWS)).all()

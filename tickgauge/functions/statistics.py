@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SUMMARY_FIELDS = ("avg_price", "std_price", "price_count")
 
+_FLOAT_LIMIT = 3e38
+
 
 def is_finite(value: Column) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
@@ -41,11 +43,16 @@ def share(condition: Column) -> Column:
 
 def summarize(price: Column | str, frame: WindowSpec | None = None) -> Column:
     """Aggregate prices into a summary, over the group or over a window ``frame``."""
-    count, mean, deviation, low, high = _over(
-        frame, F.count(price), F.avg(price), F.stddev_samp(price), F.min(price), F.max(price)
+    price = F.col(price) if isinstance(price, str) else price
+    # Millions of similar prices would pile up rounding errors in one sum. Their leading 24 bits add up
+    # exactly, and what is left of them is too small to matter.
+    leading = F.when(F.abs(price) < _FLOAT_LIMIT, price.cast("float").cast("double")).otherwise(0.0)
+    count, coarse, fine, deviation, low, high = _over(
+        frame, F.count(price), F.sum(leading), F.sum(price - leading), F.stddev_samp(price), F.min(price), F.max(price)
     )
     all_equal = high - low == 0
-    return _summary(count, F.when(all_equal, low).otherwise(mean), F.when(~all_equal, deviation))
+    mean = F.when(all_equal, low).otherwise(F.try_divide(coarse + fine, count))
+    return _summary(count, mean, F.when(~all_equal, deviation))
 
 
 def weighted_moments(value: Column, weight: Column, frame: WindowSpec | None = None) -> tuple[Column, Column]:

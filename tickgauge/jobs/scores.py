@@ -50,5 +50,6 @@ def expire_scores(store: DataFrame, summaries: str, new_store: str, retention: i
     )
     summary_table = ParquetTable(summaries, f"{summarized.schema.toDDL()}, event_date date", ("event_date",))
     summary_table.create(summary_table.clustered(summarized.withColumn("event_date", utc_date("hour_start"))))
-    ParquetTable(new_store, STORED_SCORE, ("window_label",)).create(store.where(F.col("event_time").isNull() | ~is_expired))
+    remaining = store.where(F.col("event_time").isNull() | ~is_expired)
+    ParquetTable(new_store, STORED_SCORE, ("window_label",)).create(remaining)
     return summary_table.read(spark).drop("event_date")

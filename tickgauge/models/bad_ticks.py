@@ -11,10 +11,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.functions.timebins import HOUR, bin_start
+from tickgauge.functions.timebins import HOUR, bin_start, time_then_id
 from tickgauge.models.base import LinearModel, split_by_time
 from tickgauge.operators.bars import TICK_ORDER
-from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.series import Series, nearest
 from tickgauge.scratch import materialize
 
@@ -29,7 +28,8 @@ _SMALLEST_MOVE = 1e-5
 def tick_features(ticks: DataFrame) -> DataFrame:
     """``tick_id``, ``timestamp`` and the ``FEATURES`` of every usable tick."""
     price = F.col("price")
-    flanked = Series(ticks, ["symbol"], TICK_ORDER).scan(before={"previous": nearest(price)}, after={"next": nearest(price)})
+    series = Series(ticks, ["symbol"], TICK_ORDER)
+    flanked = series.scan(before={"previous": nearest(price)}, after={"next": nearest(price)})
     moves = flanked.select(
         *TICK_ORDER,
         "symbol",
@@ -40,7 +40,8 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     moves = materialize(moves, "moves")
     above_previous, above_next = F.col("above_previous"), F.col("above_next")
     # The geometric mean hardly notices the outliers that it is meant to expose.
-    usual = moves.groupBy("hour", "symbol").agg(F.exp(F.avg(F.log(F.abs(above_previous) + _SMALLEST_MOVE))).alias("usual"))
+    geometric_mean = F.exp(F.avg(F.log(F.abs(above_previous) + _SMALLEST_MOVE)))
+    usual = moves.groupBy("hour", "symbol").agg(geometric_mean.alias("usual"))
     spike = F.when(above_previous * above_next > 0, F.least(F.abs(above_previous), F.abs(above_next))).otherwise(0.0)
     return moves.join(materialize(usual, "usual-moves"), ["hour", "symbol"]).select(
         *TICK_ORDER,
@@ -53,7 +54,7 @@ def tick_features(ticks: DataFrame) -> DataFrame:
 def tick_labels(verdicts: DataFrame) -> DataFrame:
     """Each judged tick's ``label``: its latest verdict that came to a decision."""
     decided = verdicts.where(F.col("is_bad").isNotNull())
-    return last_per_key(decided, ["tick_id"], ["reviewed_at", "review_id"]).select("tick_id", F.col("is_bad").alias("label"))
+    return decided.groupBy("tick_id").agg(F.max_by("is_bad", time_then_id("reviewed_at", "review_id")).alias("label"))
 
 
 def fit_classifier(examples: DataFrame) -> LinearModel:

@@ -22,6 +22,7 @@ MAX_PERSISTENCE = 0.999
 _CUTOFF = 3.0
 _GRID_POINTS = 9
 _GRID_ZOOMS = 5
+_FIT = "symbol string, second bigint, log_return double, omega double, alpha double, beta double, predicted_std double"
 
 
 def garch_scores(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -40,10 +41,7 @@ def garch_scores(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 
     year = F.year(utc_date(shifted("timestamp", -MINUTE))).alias("year")
     returns = minute_returns(ticks).select("symbol", year, F.unix_seconds("timestamp").alias("second"), "log_return")
-    fitted = returns.groupBy("symbol", "year").applyInPandas(
-        fit_series,
-        "symbol string, second bigint, log_return double, omega double, alpha double, beta double, predicted_std double",
-    )
+    fitted = returns.groupBy("symbol", "year").applyInPandas(fit_series, _FIT)
     return fitted.select(
         "symbol",
         F.timestamp_seconds("second").alias("timestamp"),

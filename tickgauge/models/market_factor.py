@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,13 +26,15 @@ def market_factor(ticks: DataFrame, max_broadcast: int = MAX_BROADCAST_SYMBOLS)
     profiles = materialize(return_profiles(returns), "profiles")
     symbols, trace = profiles.agg(F.count("*"), F.sum(F.col("return_count") - 1)).first()
     if not symbols:
-        return profiles.select("symbol", "return_count", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
+        return _as_result(profiles, F.lit(0.0), 0.0)
     solve = _by_lanczos if symbols <= max_broadcast else _by_power_iteration
     loadings, eigenvalue = solve(returns, profiles)
     sign = -1.0 if loadings.agg(F.sum("loading")).first()[0] < 0 else 1.0
-    return loadings.select(
-        "symbol", "return_count", (sign * F.col("loading")).alias("loading"), F.lit(eigenvalue / trace).alias("explained_share")
-    )
+    return _as_result(loadings, sign * F.col("loading"), eigenvalue / trace)
+
+
+def _as_result(symbols: DataFrame, loading: Column, explained: float) -> DataFrame:
+    return symbols.select("symbol", "return_count", loading.alias("loading"), F.lit(explained).alias("explained_share"))
 
 
 def _by_lanczos(returns: DataFrame, profiles: DataFrame) -> tuple[DataFrame, float]:
@@ -59,8 +61,8 @@ def _by_power_iteration(returns: DataFrame, profiles: DataFrame) -> tuple[DataFr
     start = profiles.select("symbol", (1.5 + F.sin(F.xxhash64("symbol"))).alias("loading"))
     loadings = start.withColumn("loading", F.col("loading") / start.agg(F.sqrt(F.sum(F.pow("loading", 2)))).first()[0])
     for _ in range(_MAX_POWER_STEPS):
-        moves = cells.join(loadings, "symbol").groupBy("timestamp").agg(F.sum(F.col("score") * F.col("loading")).alias("move"))
-        images = cells.join(moves, "timestamp").groupBy("symbol").agg(F.sum(F.col("score") * F.col("move")).alias("image"))
+        moves = cells.join(loadings, "symbol").groupBy("timestamp").agg(F.expr("sum(score * loading) AS move"))
+        images = cells.join(moves, "timestamp").groupBy("symbol").agg(F.expr("sum(score * move) AS image"))
         step = materialize(images.join(loadings, "symbol"), "power-step")
         eigenvalue = step.agg(F.sqrt(F.sum(F.pow("image", 2)))).first()[0]
         improved = F.col("image") / eigenvalue

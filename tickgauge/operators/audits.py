@@ -125,7 +125,9 @@ def lateness_sweep(ticks: DataFrame, allowances: Sequence[int] = ALLOWANCES) ->
 
     A tick is lost if its window ended at least the allowance before the newest tick that arrived earlier.
     """
-    timed = materialize(ticks.where(F.col("timestamp").isNotNull()).select("msg_time", "symbol", "timestamp"), "arrivals")
+    # The offset tells copies apart, so that a flood of them in one instant can be spread over the tasks.
+    arrivals = ticks.select("msg_time", "msg_offset", "symbol", "timestamp")
+    timed = materialize(arrivals.where(F.col("timestamp").isNotNull()), "arrivals")
     marked = Series(timed, [], ["msg_time"], ties=True).scan(before={"high_mark": greatest(F.col("timestamp"))})
     # No window closes before the tick's pane does, so the punctual majority is never multiplied.
     suspects = marked.where(seconds_between(bin_end("timestamp", PANE), "high_mark") >= min(allowances))

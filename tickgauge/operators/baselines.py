@@ -19,31 +19,33 @@ _NEGLIGIBLE_SPREAD = 1e-8
 
 
 def trailing_zscores(ticks: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
-    """Score each usable tick against its symbol's ticks in ``[its time - seconds, its time)``.
+    """Score each usable tick against its symbol's ticks in ``[its time - seconds, its time)``."""
+    return with_trailing_summary(ticks, "price", seconds).select(
+        "tick_id", "symbol", F.col("price_count").alias("baseline_ticks"), "avg_price", "std_price", price_zscore()
+    )
+
 
-    A sliding frame would re-add the whole baseline for every tick. Instead, time is cut into blocks as long
-    as the baseline, which then consists of the start of the tick's own block and the end of the one before.
+def with_trailing_summary(rows: DataFrame, value: str, seconds: int) -> DataFrame:
+    """Add the summary fields of ``value`` over each row's symbol in ``[its timestamp - seconds, its timestamp)``.
+
+    A sliding frame would re-add the whole baseline for every row. Instead, time is cut into blocks as long
+    as the baseline, which then consists of the start of the row's own block and the end of the one before.
     Laying each block over its predecessor turns both parts into running summaries: linear work.
     """
-    overlaid = ticks.withColumn("is_echo", F.explode(F.lit([0, 1]))).select(
-        "tick_id",
-        "symbol",
-        "price",
-        "is_echo",
-        shifted(bin_start("timestamp", seconds), F.col("is_echo") * seconds).alias("block"),
-        # An echo at a tick's own offset is exactly one baseline old and still counts, so it sorts after it.
-        (2 * bin_offset("timestamp", seconds) + F.col("is_echo")).alias("place"),
+    overlaid = rows.withColumn("_is_echo", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "_block": shifted(bin_start("timestamp", seconds), F.col("_is_echo") * seconds),
+            # An echo at a row's own offset is exactly one baseline old and still counts, so it sorts after it.
+            "_offset": 2 * bin_offset("timestamp", seconds) + F.col("_is_echo"),
+        }
     )
-    is_own = F.col("is_echo") == 0
-    scanned = Series(overlaid, ["block", "symbol"], ["place"], ties=True).scan(
-        before={"own_block": summary(F.when(is_own, F.col("price")))},
-        after={"previous_block": summary(F.when(~is_own, F.col("price")))},
+    is_own = F.col("_is_echo") == 0
+    scanned = Series(overlaid, ["_block", "symbol"], ["_offset"], ties=True).scan(
+        before={"own_block": summary(F.when(is_own, F.col(value)))},
+        after={"previous_block": summary(F.when(~is_own, F.col(value)))},
     )
     baseline = add_summaries(F.col("previous_block"), F.col("own_block"))
-    scorable = scanned.where(is_own).withColumn("baseline", baseline).select("*", "baseline.*")
-    return scorable.select(
-        "tick_id", "symbol", F.col("price_count").alias("baseline_ticks"), "avg_price", "std_price", price_zscore()
-    )
+    return scanned.where(is_own).withColumn("baseline", baseline).select(*rows.columns, "baseline.*")
 
 
 def ewma_zscores(ticks: DataFrame, weight: float = 0.05) -> DataFrame:

@@ -34,7 +34,7 @@ _MAX_SHARES = 256
 # A spread below this fraction of the raw sum of squares is what rounding leaves of equal returns.
 _NO_SPREAD = 1e-12
 _TILE = ["row_block", "column_block"]
-_SHARED_SUMS = "row_block int, column_block int, share int, symbols map<int, string>, peers map<int, string>, sums binary"
+_SHARE = "row_block int, column_block int, share int, symbols map<int, string>, peers map<int, string>, sums binary"
 
 
 class _Sums(NamedTuple):
@@ -134,7 +134,7 @@ def _reduce_tiles(
     if shares < 2:
         return walk_groups(tiled, _TILE, ["stretch"], whole_tile, schema)
     dealt = tiled.withColumn("share", F.pmod("stretch", F.lit(shares)))
-    sums = walk_groups(dealt, [*_TILE, "share"], ["stretch"], _send_share, _SHARED_SUMS)
+    sums = walk_groups(dealt, [*_TILE, "share"], ["stretch"], _send_share, _SHARE)
     return walk_groups(sums, _TILE, ["share"], shared_tile, schema)
 
 

@@ -36,18 +36,24 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count)
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the exact copies that meet within one Arrow batch, without a shuffle and without state.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Merge the exact copies that meet within one Arrow batch into a row with their number, ``copies``.
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task. This goes ahead of it, so
-    that a flood of redeliveries arrives there as one row per batch.
+    Streaming joins and ``dropDuplicates`` shuffle every copy of a row to the same task. This goes ahead of
+    them, without a shuffle and without state, so that a flood of redeliveries arrives as one row per batch.
     """
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from distinct.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
+
+    return rows.mapInArrow(counted, f"{rows.schema.toDDL()}, copies bigint")
 
-    return rows.mapInArrow(distinct, rows.schema)
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Like ``count_copies``, where the number does not matter."""
+    return count_copies(rows).drop("copies")
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:

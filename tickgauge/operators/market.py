@@ -1,11 +1,11 @@
 """Views across symbols: moves that the whole market shares, and drifts away from its leader."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.timebins import HOUR
 from tickgauge.operators.bars import minute_closes, minute_returns
-from tickgauge.operators.grids import over_nearby_time
+from tickgauge.operators.baselines import with_trailing_summary
 from tickgauge.scratch import materialize
 
 MIN_RETURNS = 30
@@ -63,12 +63,12 @@ def lead_spreads(ticks: DataFrame, lookback: int = HOUR, min_spreads: int = 10)
         .join(lead_closes, "timestamp")
         .select("symbol", "timestamp", F.log(F.col("close_price") / F.col("lead_close")).alias("spread"))
     )
-
-    def scored(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rangeBetween(-lookback, -1)
-        count, mean, deviation = (aggregate("spread").over(recent) for aggregate in (F.count, F.avg, F.stddev_samp))
-        score = F.when(deviation > _CONSTANT_SPREAD, (F.col("spread") - mean) / deviation).otherwise(0.0)
-        return {"spread_z": F.when(count >= min_spreads, score)}
-
-    scores = over_nearby_time(spreads, lookback, scored)
-    return scores.select("symbol", "timestamp", lead.alias("lead_symbol"), "spread", "spread_z")
+    deviation = F.col("std_price")
+    score = F.when(deviation > _CONSTANT_SPREAD, (F.col("spread") - F.col("avg_price")) / deviation).otherwise(0.0)
+    return with_trailing_summary(spreads, "spread", lookback).select(
+        "symbol",
+        "timestamp",
+        lead.alias("lead_symbol"),
+        "spread",
+        F.when(F.col("price_count") >= min_spreads, score).alias("spread_z"),
+    )

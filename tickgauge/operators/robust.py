@@ -59,9 +59,8 @@ def sigma_clipped_stats(
     clipped = map_whole_groups(ordinary, _GROUP, lambda frame, group: _clip_in_task(frame, group, limit), _CLIPPED)
     if crowded is not None:
         clipped = clipped.unionByName(_clip_across_tasks(crowded, limit))
-    return clipped.select(
-        "symbol", F.timestamp_seconds("window_end").alias("timestamp"), "kept", "removed", "rounds", "avg_price", "std_price"
-    )
+    window_end = F.timestamp_seconds("window_end").alias("timestamp")
+    return clipped.select("symbol", window_end, "kept", "removed", "rounds", "avg_price", "std_price")
 
 
 def _clip_in_task(frame: pd.DataFrame, group: np.ndarray, limit: float) -> pd.DataFrame:

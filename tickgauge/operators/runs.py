@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickgauge.functions.timebins import shifted
@@ -22,7 +22,7 @@ def find_runs(
 
     Args:
         series: Rows whose first order column is their time.
-        value: The column that stays the same within a run; null is a value like any other.
+        value: The column that stays the same within a run; a row where it is null is a run by itself.
         max_gap: The longest step, in seconds, from one row of a run to the next.
         measures: Columns to reduce per run, each with an aggregate that can be applied to its own
             results again, such as ``min``, ``max`` or ``sum``.
@@ -31,27 +31,31 @@ def find_runs(
     reducers = {"start_time": F.min, "end_time": F.max, "length": F.sum, **measures}
     totals = [reduce(name).alias(name) for name, reduce in {**reducers, "_at_edge": F.bool_or}.items()]
 
-    def join_up(pieces: DataFrame, unit: list[str], order: list[str], across_slices: bool) -> DataFrame:
-        window = Window.partitionBy(*unit).orderBy(*order)
-        continues = F.col(value).eqNullSafe(F.lag(value).over(window))
-        continues &= F.col("start_time") <= shifted(F.lag("end_time").over(window), max_gap)
-        if across_slices:
-            continues &= F.col(SLICE) != F.lag(SLICE).over(window)
-        numbered = pieces.withColumn("_starts", F.when(continues, 0).otherwise(1)).withColumn(
-            "_run", F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        return numbered.groupBy(*unit, "_run", value).agg(*totals)
+    def continues(window: WindowSpec) -> Column:
+        is_close = F.col("start_time") <= shifted(F.lag("end_time").over(window), max_gap)
+        return (F.col(value) == F.lag(value).over(window)) & is_close
+
+    def joined_up(pieces: DataFrame, unit: str, window: WindowSpec) -> DataFrame:
+        starts = F.when(F.col("_continues"), 0).otherwise(1)
+        numbered = pieces.withColumn("_run", F.sum(starts).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*series.keys, unit, "_run", value).agg(*totals)
 
     time = F.col(series.order[0])
     in_slice = Window.partitionBy(*series.keys, SLICE).orderBy(*series.order)
-    at_edge = F.lag(time).over(in_slice).isNull() | F.lead(time).over(in_slice).isNull()
-    single_rows = series.sliced.withColumns(
-        {"start_time": time, "end_time": time, "length": F.lit(1), "_at_edge": at_edge}
+    single_rows = series.sliced.withColumns({"start_time": time, "end_time": time, "length": F.lit(1)}).withColumns(
+        {
+            "_continues": continues(in_slice),
+            "_may_go_on": F.col(value) == F.lead(value).over(in_slice),
+            "_at_edge": F.lag("end_time").over(in_slice).isNull() | F.lead("end_time").over(in_slice).isNull(),
+        }
     )
-    pieces = join_up(single_rows, [*series.keys, SLICE], series.order, across_slices=False)
+    # Most rows are unwanted runs by themselves, which need not be numbered and aggregated.
+    wanted = single_rows.where(F.col("_continues") | F.col("_may_go_on") | F.col("_at_edge") | keep)
+    pieces = joined_up(wanted, SLICE, in_slice).where(F.col("_at_edge") | keep)
+
     # Edge pieces share the null lane of their series; a finished run gets a lane to itself.
-    laned = pieces.where(F.col("_at_edge") | keep).withColumn(
-        "_lane", F.when(~F.col("_at_edge"), F.struct(SLICE, "_run"))
-    )
-    runs = join_up(laned, [*series.keys, "_lane"], [SLICE, "_run"], across_slices=True)
+    laned = pieces.withColumn("_lane", F.when(~F.col("_at_edge"), F.struct(SLICE, "_run")))
+    in_lane = Window.partitionBy(*series.keys, "_lane").orderBy(SLICE, "_run")
+    crosses = F.col(SLICE) != F.lag(SLICE).over(in_lane)
+    runs = joined_up(laned.withColumn("_continues", crosses & continues(in_lane)), "_lane", in_lane)
     return runs.where(keep).select(*series.keys, value, *reducers)

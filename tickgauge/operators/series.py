@@ -88,7 +88,7 @@ class Series:
         order: Numeric or timestamp columns that order a series. They must tell its rows apart, unless
             ``ties`` is set.
         ties: ``order`` is a single integer or timestamp column on which rows may tie. Rows that tie are
-            neither before nor after each other.
+            neither before nor after each other, and are spread over the tasks by their other columns.
         guide: Cheaper rows with about the same keys and order values, to find the cuts on.
     """
 
@@ -112,7 +112,7 @@ class Series:
         series_hash = F.xxhash64(*keys) if keys else F.lit(0)
         place = F.struct(*(value.alias(f"c{i}") for i, value in enumerate([series_hash, *self._ranks])))
         cuts = Cuts.choose(rows if guide is None else guide, place)
-        self._has_cuts = bool(cuts.places)
+        self._has_cuts = bool(cuts)
         self._is_split = cuts.is_split(series_hash)
         self.sliced = cuts.assign(rows, place)
 

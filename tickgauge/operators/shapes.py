@@ -47,7 +47,8 @@ def nearest_shapes(shapes: DataFrame, count: int = 3, reach: float = 0.5) -> Dat
     own cell. A reach of 1 is exact. At 0.5 about 98% of the matches are, at a fraction of the work.
     """
     rows = shapes.select("symbol", F.unix_seconds("window_end").alias("end"), "shape")
-    rows = materialize(rows.withColumn("outline", F.transform("shape", lambda x: F.rint(x * 1e8).cast("long"))), "shapes")
+    outline = F.transform("shape", lambda x: F.rint(x * 1e8).cast("long"))
+    rows = materialize(rows.withColumn("outline", outline), "shapes")
     # Pegged prices repeat one shape endlessly. Only ``count + 1`` copies of it can ever be needed as
     # matches, and the other copies find theirs among those, so no cell fills up with copies.
     filed = materialize(top_per_key(rows, ["outline"], [F.col(name) for name in _SHAPE], count + 1, "copy"), "filed")
@@ -56,7 +57,8 @@ def nearest_shapes(shapes: DataFrame, count: int = 3, reach: float = 0.5) -> Dat
     )
     repeated = filed.where(F.col("copy") > count).select("outline")
     surplus = rows.join(repeated, "outline", "left_semi").join(filed, _SHAPE, "left_anti").join(originals, "outline")
-    among_copies = surplus.select(*_SHAPE, "peer_symbol", "peer_end", _distance("shape", "peer_shape").alias("distance"))
+    distance = _distance("shape", "peer_shape").alias("distance")
+    among_copies = surplus.select(*_SHAPE, "peer_symbol", "peer_end", distance)
 
     candidates = _search(filed.select(*_SHAPE, "shape"), count, reach).unionByName(among_copies)
     order = [F.col("distance"), F.col("peer_symbol"), F.col("peer_end")]

@@ -76,16 +76,18 @@ def max_drawdowns(ticks: DataFrame) -> DataFrame:
     # Ticks at or above every earlier price can be the trough only if they are the symbol's very first.
     falling = peaked.where(F.col("earlier_peak").isNull() | (price < F.col("earlier_peak")))
     troughs = falling.groupBy("symbol").agg(F.min(deepest_first).alias("trough")).select("symbol", "trough.*")
+    troughs = materialize(troughs, "troughs")
 
-    at_peak_level = ticks.join(materialize(troughs, "troughs"), "symbol").where(price >= F.col("peak_price"))
+    at_peak_level = ticks.join(troughs, "symbol").where(price >= F.col("peak_price"))
     after_trough = (F.col("timestamp") > F.col("trough_time")) | (
         (F.col("timestamp") == F.col("trough_time")) & (F.col("tick_id") > F.col("trough_id"))
     )
-    timed = at_peak_level.groupBy(*troughs.columns).agg(
+    # Grouping by anything but the symbol leaves adaptive execution free to split a hot symbol's join.
+    times = at_peak_level.groupBy("trough_id").agg(
         F.min("timestamp").alias("peak_time"), F.min(F.when(after_trough, F.col("timestamp"))).alias("recovered_at")
     )
-    drawdown = F.abs("change").alias("drawdown")
-    return timed.select("symbol", drawdown, "peak_time", "peak_price", "trough_time", "trough_price", "recovered_at")
+    timed = troughs.join(times, "trough_id").withColumn("drawdown", F.abs("change"))
+    return timed.select("symbol", "drawdown", "peak_time", "peak_price", "trough_time", "trough_price", "recovered_at")
 
 
 def top_movers(ticks: DataFrame, count: int = 10) -> DataFrame:

@@ -6,15 +6,13 @@ cuts come from a small random sample. They only balance the work: any cuts give
 A row's *place* is a struct of a hash of its series' keys and of the values that order the series.
 """
 
-import json
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from tickgauge.scratch import cached
 from tickgauge.session import min_slice_rows, task_count
@@ -30,8 +28,7 @@ MAX_SLICES = 20_000
 class Cuts:
     """The places, in ascending order, at which series are cut."""
 
-    places: list[tuple]
-    place_type: StructType
+    places: pa.Table
 
     @classmethod
     def choose(cls, rows: DataFrame, place: Column) -> Self:
@@ -43,31 +40,35 @@ class Cuts:
         finest = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
         with cached(places.sample(fraction=finest, seed=0)) as sample:
             thinned = sample.sample(fraction=wanted / max(sample.count(), wanted), seed=MAX_SLICES)
-            probes = sorted(map(tuple, thinned.collect()))
-        cuts = set()
-        for _, of_one_series in groupby(probes, key=itemgetter(0)):
-            candidates = list(of_one_series)[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
-            if len(candidates) >= 2:
-                cuts.update(candidates)
-        return cls(sorted(cuts), places.schema)
+            probes = thinned.toArrow().sort_by([(name, "ascending") for name in places.columns])
+        _, firsts, sizes = np.unique(probes[0].to_numpy(), return_index=True, return_counts=True)
+        rank_in_series = np.arange(1, len(probes) + 1) - np.repeat(firsts, sizes)
+        is_cut = (rank_in_series % SAMPLES_PER_SLICE == 0) & np.repeat(sizes >= 2 * SAMPLES_PER_SLICE, sizes)
+        return cls(probes.filter(is_cut))
+
+    def __len__(self) -> int:
+        return len(self.places)
 
     def is_split(self, series_hash: Column) -> Column:
         """Whether the series with this hash has any cut."""
-        return series_hash.isin(sorted({place[0] for place in self.places}))
+        return series_hash.isin(self.places[0].unique().to_pylist())
 
     def assign(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Add ``SLICE``: ``2i`` just below cut ``i``, ``2i + 1`` on that cut, and 0 in a series without cuts.
+        """Add ``SLICE``: ``2i`` above ``i`` cuts, ``2i + 1`` exactly on the next, and 0 in a series without cuts.
 
-        The binary search is unrolled into one projection per step, which keeps it in generated code.
+        The binary search is unrolled into one projection per step, which keeps it in generated code. The cuts
+        are a scalar subquery, since a literal would be copied into the plan and into every task once per step.
         """
-        if not self.places:
+        if not self:
             return rows.withColumn(SLICE, F.lit(0))
-        names = self.place_type.names
-        as_text = json.dumps([dict(zip(names, cut, strict=True)) for cut in self.places])
-        cuts, own, below = F.from_json(F.lit(as_text), ArrayType(self.place_type)), F.col("_place"), F.col("_below")
-        searching = rows.withColumns({"_place": F.when(self.is_split(place[names[0]]), place), "_below": F.lit(0)})
-        for bit in reversed(range(len(self.places).bit_length())):
+        as_one_row = pa.ListArray.from_arrays([0, len(self)], self.places.to_struct_array().combine_chunks())
+        cuts = rows.sparkSession.createDataFrame(pa.table({"cuts": as_one_row})).scalar()
+        own, below = F.col("_place"), F.col("_below")
+        is_split = self.is_split(place[self.places.column_names[0]])
+        searching = rows.withColumns({"_place": F.when(is_split, place), "_below": F.lit(0)})
+        for bit in reversed(range(len(self).bit_length())):
             further = below + (1 << bit)
-            searching = searching.withColumn("_below", F.when(F.get(cuts, further - 1) < own, further).otherwise(below))
+            is_above = own.isNotNull() & (F.get(cuts, further - 1) < own)
+            searching = searching.withColumn("_below", F.when(is_above, further).otherwise(below))
         on_cut = F.when(F.get(cuts, below) == own, 1).otherwise(0)
         return searching.withColumn(SLICE, 2 * below + on_cut).drop("_place", "_below")

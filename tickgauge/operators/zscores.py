@@ -151,6 +151,7 @@ def score_as_of(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     per_label = F.array(
         *(F.struct(F.lit(label).alias("window"), F.col(f"stats_{label}").alias("stats")) for label in LABELS)
     )
-    found = carried.where(F.col("is_tick") == 1).select(*MESSAGE_ID, "timestamp", "symbol", "price", F.inline(per_label))
+    informed_ticks = carried.where(F.col("is_tick") == 1)
+    found = informed_ticks.select(*MESSAGE_ID, "timestamp", "symbol", "price", F.inline(per_label))
     scorable = found.where(F.col("stats").isNotNull()).select("*", "stats.*")
     return scorable.select(*MESSAGE_ID, "window", "timestamp", "symbol", "stats_timestamp", price_zscore())

@@ -12,8 +12,9 @@ from tickgauge.streaming import alerts, bars, last_closed, live_tables, monitors
 def stream_zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
     """Score every live tick against the published statistics of its last closed windows."""
     data, work = Dataset(spark, folder), Workspace(spark, "last-closed")
+    ticks, stats = data.topic(TICKS), data.topic(STATS)
     salts = last_closed.suggest_salts(data.envelopes(TICKS))
-    last_closed.start_last_closed_zscores(spark, data.topic(TICKS), data.topic(STATS), work.path("scores"), work.run, salts)
+    last_closed.start_last_closed_zscores(spark, ticks, stats, work.path("scores"), work.run, salts)
     return work.read("scores")
 
 

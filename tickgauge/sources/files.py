@@ -22,7 +22,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    filesystem, location = hadoop_path(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` belongs to this machine's own file system."""
+    filesystem, _ = hadoop_path(spark, path)
+    return filesystem.getUri().getScheme() == "file"
+
+
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files, and of everything below the folders, that a path or glob names."""
+    filesystem, location = hadoop_path(spark, pattern)
+    matches = filesystem.globStatus(location) or []
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)

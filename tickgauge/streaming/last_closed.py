@@ -20,8 +20,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickgauge.functions.statistics import price_zscore
 from tickgauge.functions.timebins import PANE, bin_offset, bin_start, bins_from, shifted, window_seconds
 from tickgauge.operators.codec import decode_ticks, encode, stats_entries
+from tickgauge.operators.groups import count_copies
 from tickgauge.operators.ingest import identified
-from tickgauge.operators.moving import labelled_entries
+from tickgauge.operators.moving import FLAT_STATS, labelled_entries
 from tickgauge.operators.zscores import pack_scores
 from tickgauge.session import task_count
 from tickgauge.sources.schemas import MESSAGE_ID
@@ -46,13 +47,14 @@ def score_live_ticks(ticks: DataFrame, entries: DataFrame, lateness: int, salts:
     )
     aligned = labelled_entries(entries).where(bin_offset("timestamp", seconds) == 0)
     baselines = (
-        watermarked(aligned, lateness)
+        watermarked(count_copies(aligned.select(*FLAT_STATS)), lateness)
         .withColumn("pane", F.explode(bins_from("timestamp", seconds, PANE)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        .select(CLOCK, "pane", "symbol", "salt", "window", "avg_price", "std_price")
+        .select(CLOCK, "pane", "symbol", "salt", "window", "avg_price", "std_price", "copies")
     )
     pairs = open_until(prices, pane_end).join(open_until(baselines, pane_end), [CLOCK, "pane", "symbol", "salt"])
-    return pairs.select(CLOCK, *MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore())
+    repeated = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(CLOCK, *MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore())
 
 
 def start_last_closed_zscores(

@@ -87,7 +87,9 @@ def start_cardinality(spark: SparkSession, ticks: Topic, table: str, run: Run) -
     def build(messages: DataFrame) -> DataStreamWriter:
         quotes = open_until(watermarked(identified(decode_ticks(messages)), run.lateness), bin_end("timestamp", HOUR))
         hours = quotes.groupBy(CLOCK, bin_start("timestamp", HOUR).alias("hour_start")).agg(
-            F.count("*").alias("ticks"), distinct("symbol").alias("symbols"), distinct("symbol", "timestamp").alias("quotes")
+            F.count("*").alias("ticks"),
+            distinct("symbol").alias("symbols"),
+            distinct("symbol", "timestamp").alias("quotes"),
         )
         rows = hours.drop(CLOCK).withColumn("event_date", utc_date("hour_start"))
         return _upserting(rows, cardinality_table(table), _keep_greatest(["hour_start"], ["ticks"]))

@@ -20,8 +20,10 @@ _log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# On a cluster, state can outgrow the heap: keep it in RocksDB and checkpoint only its changes.
-_CLUSTER_DEFAULTS = {
+# State can outgrow the heap on a cluster, and on one machine from about this much compressed input. It is then
+# kept in RocksDB, and only its changes are checkpointed.
+_HEAP_STATE_INPUT_BYTES = 256 << 20
+_LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -69,7 +71,7 @@ def start_query(
 
     ``settings`` apply to this query alone, and only where the session has no value of its own.
     """
-    defaults = {**_engine_defaults(spark, run), **(settings or {})}
+    defaults = {**_engine_defaults(spark, run, sources), **(settings or {})}
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
     def launch(streams: Sequence[DataFrame], drain: bool) -> StreamingQuery:
@@ -143,9 +145,12 @@ def _log_batches_after(batch_id: int, query: StreamingQuery) -> int:
     return batch_id
 
 
-def _engine_defaults(spark: SparkSession, run: Run) -> dict[str, str]:
+def _engine_defaults(spark: SparkSession, run: Run, sources: Sequence[Source]) -> dict[str, str]:
+    """Settings that suit where the job runs. A checkpoint keeps the state store and count that it began with."""
     if not is_local(spark):
-        return _CLUSTER_DEFAULTS
-    filesystem, _ = files.hadoop_path(spark, run.checkpoint)
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return one_store_per_core | (_LOCAL_DISK_DEFAULTS if filesystem.getUri().getScheme() == "file" else {})
+        return _LARGE_STATE_DEFAULTS
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    folders = [source.path for source in sources if isinstance(source, FolderSource)]
+    if sum(files.size_in_bytes(spark, folder) for folder in folders) > _HEAP_STATE_INPUT_BYTES:
+        defaults |= _LARGE_STATE_DEFAULTS
+    return defaults | (_LOCAL_DISK_DEFAULTS if files.is_on_local_disk(spark, run.checkpoint) else {})
