@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, rows_of, run_sql, sql_frame
 from tests.feeds import ticks_frame
-from tickgauge.operators import baselines, robust
+from tickgauge.operators import baselines, drawdown, robust
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.plans import live, prices
 from tickgauge.plans.definitions import definitions
@@ -78,6 +78,20 @@ def test_live_cusum_matches_the_recurrence(spark, feed):
     assert_same_rows(live.stream_cusum_moves(spark, feed), cusum_by_loop("{{live_bars}}", feed))
 
 
+def test_drawdowns_of_many_short_walks_match_the_loop(spark):
+    rng, ticks, expected = random.Random(11), [], []
+    for symbol in map(str, range(100, 300)):
+        steps = rng.choice([[-1, 0, 1], [0, 1], [-3, 1, 1, 1], [0]])
+        walk = 200.0 + np.cumsum([rng.choice(steps) for _ in range(rng.randint(1, 40))])
+        ticks += [(symbol, 900 * i, float(price)) for i, price in enumerate(walk)]
+        trough = int(np.argmax(1 - walk / np.maximum.accumulate(walk)))
+        peak = int(np.argmax(walk[: trough + 1]))
+        recovery = next((900 * i for i in range(trough + 1, len(walk)) if walk[i] >= walk[peak]), None)
+        expected.append((symbol, 900 * peak, 900 * trough, recovery))
+    found = drawdown.max_drawdowns(ticks_frame(spark, ticks))
+    assert rows_of(found, "symbol", "peak_time", "trough_time", "recovered_at") == expected
+
+
 def test_sigma_clipping_matches_the_loop(spark, feed):
     assert_same_rows(prices.sigma_clipped_stats(spark, feed), clipped_by_loop(feed))
 

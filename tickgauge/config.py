@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "expire_scores": scores.expire_scores,
     "report_alerts": anomalies.multi_window_alerts,
     "report_episodes": anomalies.anomaly_episodes,
+    "report_incidents": anomalies.incidents,
     "report_top_anomalies": anomalies.top_anomalies,
     "report_calibration": anomalies.calibration,
     "report_drift": anomalies.score_drift,

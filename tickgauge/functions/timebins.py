@@ -93,3 +93,9 @@ def window_seconds(label: Column | str) -> Column:
     """The length of the window with exactly this label; null for any other text."""
     lengths = F.map_from_arrays(F.lit(list(LABELS)), F.lit(list(WINDOW_SECONDS.values())))
     return F.try_element_at(lengths, label)
+
+
+def window_label(seconds: Column | str) -> Column:
+    """The label of the window of this length; null for any other length."""
+    labels = F.map_from_arrays(F.lit(list(WINDOW_SECONDS.values())), F.lit(list(LABELS)))
+    return F.try_element_at(labels, seconds)

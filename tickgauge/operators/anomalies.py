@@ -1,4 +1,4 @@
-"""Reports on stored z-scores: alerts, episodes, rankings, calibration, drift and thresholds."""
+"""Reports on stored z-scores: alerts, episodes, incidents, rankings, calibration, drift and thresholds."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import is_finite, share
-from tickgauge.functions.timebins import HOUR, LABELS, MINUTE, bin_start, time_then_id, utc_date
+from tickgauge.functions.timebins import (
+    HOUR,
+    LABELS,
+    MINUTE,
+    bin_start,
+    time_then_id,
+    utc_date,
+    window_label,
+    window_seconds,
+)
 from tickgauge.operators.groups import top_per_key
 from tickgauge.operators.runs import find_runs
 from tickgauge.operators.series import Series
@@ -81,6 +90,24 @@ def anomaly_episodes(store: DataFrame, extreme: float = 2.0, max_gap: int = MINU
     )
 
 
+def incidents(store: DataFrame, extreme: float = 3.0, max_gap: int = 2 * MINUTE) -> DataFrame:
+    """A symbol's extreme scores of all labels and both sides, merged while they are at most ``max_gap`` apart.
+
+    One price move shows in up to six labels and may swing back, so it makes many episodes but one incident.
+    ``longest_window`` is the slowest label that noticed it.
+    """
+    size, seconds = F.abs("zscore_price"), window_seconds("window")
+    extremes = current_scores(store).where((size >= extreme) & seconds.isNotNull())
+    instants = extremes.groupBy("event_time", "symbol").agg(
+        F.count("*").alias("scores"), F.max(size).alias("peak_abs_z"), F.max(seconds).alias("seconds")
+    )
+    series = Series(materialize(instants.withColumn("is_extreme", F.lit(True)), "extremes"), ["symbol"], ["event_time"])
+    measures = {"scores": F.sum, "peak_abs_z": F.max, "seconds": F.max}
+    runs = find_runs(series, "is_extreme", max_gap, measures, keep=F.lit(True))
+    longest = window_label("seconds").alias("longest_window")
+    return runs.select("symbol", "start_time", "end_time", "scores", "peak_abs_z", longest)
+
+
 def top_anomalies(store: DataFrame, count: int = 10) -> DataFrame:
     """For each UTC date and label, the ``count`` symbols with the most extreme score."""
     strength = F.abs("zscore_price").desc()

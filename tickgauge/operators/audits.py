@@ -1,9 +1,9 @@
-"""Audits of the feed itself: lost, repeated and delayed messages, schema drift, poller health and lateness."""
+"""Audits of the feed itself: lost, repeated and delayed messages, load, schema drift, poller health and lateness."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.functions import layouts
@@ -37,6 +37,22 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     return gaps.where(F.col("lost") > 0)
 
 
+def partition_load(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Each partition's ``share`` of its topic's messages, and the key that fills most of it.
+
+    A consumer reads a partition in order, so the fullest one sets a job's pace. More partitions help only
+    where ``top_key_share`` is small.
+    """
+    keys = _stacked(topics).groupBy("topic", "msg_partition", "msg_key").count()
+    partitions = keys.groupBy("topic", "msg_partition").agg(
+        F.sum("count").alias("messages"),
+        F.count("*").alias("keys"),
+        F.min_by("msg_key", F.struct(-F.col("count"), "msg_key")).alias("top_key"),
+        (F.max("count") / F.sum("count")).alias("top_key_share"),
+    )
+    return partitions.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("topic")))
+
+
 def redeliveries(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per topic and hour of first arrival, the payloads that came again, and the longest time that took.
 

@@ -6,10 +6,12 @@ distance found there tells it which other cells lie close enough to be worth sea
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ from tickgauge.scratch import materialize
 # The pivots are broadcast; this many of 15 values take 8 MB.
 MAX_PIVOTS = 65_536
 
-# The most distances that a task holds at once.
-_MAX_DISTANCES = 4_000_000
+# The most distances that a task holds at once; few enough to stay in the processor's cache.
+_MAX_DISTANCES = 250_000
+# More than the error of a distance that comes from a matrix product.
+_ROUNDING = 1e-6
 _SHAPE = ["symbol", "end"]
+_FILED = "symbol string, end bigint, shape array<double>, cell bigint"
 _MATCH = "symbol string, end bigint, peer_symbol string, peer_end bigint, distance double"
 
 
@@ -73,46 +78,54 @@ def nearest_shapes(shapes: DataFrame, count: int = 3, reach: float = 0.5) -> Dat
 
 
 def _search(shapes: DataFrame, count: int, reach: float) -> DataFrame:
-    """Each shape's best ``count`` matches in every cell that it searches."""
+    """Each shape's best ``count`` matches in its own cell, and those of other cells that can compete with them."""
     size = max(shapes.count(), 1)
     sampled = shapes.sample(fraction=min(math.sqrt(size), MAX_PIVOTS) / size, seed=0).select("shape").collect()
     pivots = shapes.sparkSession.sparkContext.broadcast(np.array([row.shape for row in sampled or shapes.take(1)]))
 
-    def file_under_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (part for batch in batches for part in _parts(batch, len(pivots.value))):
-            yield part.assign(cell=_squared_distances(_matrix(part), pivots.value).argmin(axis=1))
-
-    def plan_visits(members: pd.DataFrame) -> pd.DataFrame:
-        home, vectors, visits = members["cell"].iloc[0], _matrix(members), []
-        pivot_gaps = np.linalg.norm(pivots.value - pivots.value[home], axis=1)
-        for part in _parts(members, max(len(members), len(pivot_gaps))):
-            to_pivots = _squared_distances(_matrix(part), pivots.value)
-            to_borders = (to_pivots - to_pivots[:, [home]]) / np.maximum(2 * pivot_gaps, 1e-6)
-            to_borders[:, home] = -np.inf
-            radius = np.full((len(part), 1), np.inf)
-            if len(members) > count:
-                radius = np.sqrt(np.partition(_squared_distances(_matrix(part), vectors), count)[:, [count]])
-            visits.extend(np.flatnonzero(near) for near in to_borders <= reach * radius + 1e-6)
-        return members.assign(visits=pd.Series(visits, index=members.index, dtype=object))
-
-    def search_cell(_: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The cell's members arrive first and are kept; its visitors stream past them."""
-        head = []
-        for frame in frames:
-            head.append(frame)
-            if frame["is_visitor"].iloc[-1]:
-                break
-        members = pd.concat(head).query("not is_visitor")
-        for frame in chain(head, frames) if len(members) else ():
-            yield from _best_matches(frame, members, count)
-
-    shape_row = "symbol string, end bigint, shape array<double>, cell bigint"
-    planned = shapes.mapInPandas(file_under_cells, shape_row).groupBy("cell")
-    planned = planned.applyInPandas(plan_visits, f"{shape_row}, visits array<bigint>")
+    cells = shapes.mapInPandas(partial(_file_under_cells, pivots=pivots), _FILED).groupBy("cell")
+    planned = cells.applyInPandas(
+        lambda members: _plan_visits(members, pivots.value, count, reach),
+        f"{_FILED}, radius double, visits array<bigint>",
+    )
     visits = planned.withColumn("visited", F.explode("visits")).select(
-        *_SHAPE, "shape", "visited", (F.col("visited") != F.col("cell")).alias("is_visitor")
+        *_SHAPE, "shape", "radius", "visited", (F.col("visited") != F.col("cell")).alias("is_visitor")
     )
-    return walk_groups(visits, ["visited"], ["is_visitor"], search_cell, _MATCH)
+    return walk_groups(visits, ["visited"], ["is_visitor"], partial(_search_cell, count=count), _MATCH)
+
+
+def _file_under_cells(batches: Iterator[pd.DataFrame], pivots: Broadcast) -> Iterator[pd.DataFrame]:
+    for part in (part for batch in batches for part in _parts(batch, len(pivots.value))):
+        yield part.assign(cell=_squared_distances(_matrix(part), pivots.value).argmin(axis=1))
+
+
+def _plan_visits(members: pd.DataFrame, pivots: np.ndarray, count: int, reach: float) -> pd.DataFrame:
+    """Add each member's ``radius``, within which its own cell has ``count`` others, and its ``visits``."""
+    home, vectors, radii, visits = members["cell"].iloc[0], _matrix(members), [], []
+    pivot_gaps = np.linalg.norm(pivots - pivots[home], axis=1)
+    for points in map(_matrix, _parts(members, max(len(members), len(pivots)))):
+        to_pivots = _squared_distances(points, pivots)
+        to_borders = (to_pivots - to_pivots[:, [home]]) / np.maximum(2 * pivot_gaps, _ROUNDING)
+        to_borders[:, home] = -np.inf
+        radius = np.full(len(points), np.inf)
+        if len(members) > count:
+            radius = np.sqrt(np.partition(_squared_distances(points, vectors), count)[:, count])
+        radii.extend(radius)
+        visits.extend(np.flatnonzero(near) for near in to_borders <= reach * radius[:, None] + _ROUNDING)
+    return members.assign(radius=radii, visits=pd.Series(visits, index=members.index, dtype=object))
+
+
+def _search_cell(_: tuple, frames: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
+    """The cell's members arrive first and are kept; its visitors stream past them."""
+    head = []
+    for frame in frames:
+        head.append(frame)
+        if frame["is_visitor"].iloc[-1]:
+            break
+    members = pd.concat(head).query("not is_visitor")
+    if len(members):
+        for frame in chain(head, frames):
+            yield from _best_matches(frame, members, count)
 
 
 def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
@@ -121,8 +134,10 @@ def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> I
     wanted = min(count + 1, len(members))
     for part in _parts(seekers, len(members)):
         points = _matrix(part)
-        found = np.argpartition(_squared_distances(points, vectors), wanted - 1)[:, :wanted].ravel()
-        seeker = np.repeat(np.arange(len(part)), wanted)
+        squares = _squared_distances(points, vectors)
+        best = np.argpartition(squares, wanted - 1)[:, :wanted]
+        competes = np.take_along_axis(squares, best, axis=1) <= (part[["radius"]].to_numpy() + _ROUNDING) ** 2
+        seeker, found = np.nonzero(competes)[0], best[competes]
         matches = pd.DataFrame(
             {
                 **{name: part[name].to_numpy()[seeker] for name in _SHAPE},

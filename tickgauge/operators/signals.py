@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import price_zscore, share, summarize, zscore
-from tickgauge.functions.timebins import HOUR, MINUTE, bin_end, bin_start, shifted
+from tickgauge.functions.timebins import HOUR, MINUTE, bin_end, bin_start, micros, shifted
 from tickgauge.operators.bars import TICK_ORDER, first_price, last_price, minute_closes, minute_returns
 from tickgauge.operators.grids import over_nearby_time, over_recent_rows
 from tickgauge.operators.groups import top_per_key
 from tickgauge.operators.moving import window_stats
 from tickgauge.operators.runs import find_runs
-from tickgauge.operators.series import Series, greatest, nearest
-from tickgauge.scratch import materialize
+from tickgauge.operators.series import Series, nearest
 
 # Averages this close, relative to their size, are level: the difference is rounding noise.
 _LEVEL = 1e-9
@@ -61,35 +60,6 @@ def realized_volatility(ticks: DataFrame) -> DataFrame:
     )
 
 
-def max_drawdowns(ticks: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with the times of peak, trough and recovery."""
-    price = F.col("price")
-    peaked = Series(ticks, ["symbol"], TICK_ORDER).scan(before={"earlier_peak": greatest(price)})
-    peak = F.greatest("earlier_peak", price)
-    deepest_first = F.struct(
-        (price / peak - 1).alias("change"),
-        F.col("timestamp").alias("trough_time"),
-        F.col("tick_id").alias("trough_id"),
-        price.alias("trough_price"),
-        peak.alias("peak_price"),
-    )
-    # Ticks at or above every earlier price can be the trough only if they are the symbol's very first.
-    falling = peaked.where(F.col("earlier_peak").isNull() | (price < F.col("earlier_peak")))
-    troughs = falling.groupBy("symbol").agg(F.min(deepest_first).alias("trough")).select("symbol", "trough.*")
-    troughs = materialize(troughs, "troughs")
-
-    at_peak_level = ticks.join(troughs, "symbol").where(price >= F.col("peak_price"))
-    after_trough = (F.col("timestamp") > F.col("trough_time")) | (
-        (F.col("timestamp") == F.col("trough_time")) & (F.col("tick_id") > F.col("trough_id"))
-    )
-    # Grouping by anything but the symbol leaves adaptive execution free to split a hot symbol's join.
-    times = at_peak_level.groupBy("trough_id").agg(
-        F.min("timestamp").alias("peak_time"), F.min(F.when(after_trough, F.col("timestamp"))).alias("recovered_at")
-    )
-    timed = troughs.join(times, "trough_id").withColumn("drawdown", F.abs("change"))
-    return timed.select("symbol", "drawdown", "peak_time", "peak_price", "trough_time", "trough_price", "recovered_at")
-
-
 def top_movers(ticks: DataFrame, count: int = 10) -> DataFrame:
     """For each hour, the ``count`` symbols whose price moved most from its first tick to its last."""
     hours = ticks.groupBy(bin_start("timestamp", HOUR).alias("hour_start"), "symbol").agg(
@@ -122,10 +92,7 @@ def forward_returns(
     A tick is scored against the last closed window of ``baseline`` seconds. Its outcome is the symbol's
     first tick from ``horizon`` to ``horizon + patience`` seconds later.
     """
-    windows = window_stats(ticks, baseline).where(F.col("std_price") > 0)
-    baselines = windows.select("symbol", F.unix_seconds("timestamp").alias("since"), "avg_price", "std_price")
-    since = F.unix_seconds(bin_start("timestamp", baseline))
-    scorable = _with_outcome(ticks, horizon, patience).withColumn("since", since).join(baselines, ["since", "symbol"])
+    scorable = _with_baseline_and_outcome(ticks, baseline, horizon, patience).where(F.col("std_price") > 0)
     bucket = F.greatest(F.lit(-3.0), F.least(F.lit(3.0), F.round(price_zscore(), 6))).cast("int")
     return scorable.groupBy(bucket.alias("bucket")).agg(
         F.count("*").alias("ticks"),
@@ -134,20 +101,37 @@ def forward_returns(
     )
 
 
-def _with_outcome(ticks: DataFrame, horizon: int, patience: int) -> DataFrame:
-    """The ticks that have an outcome, with its ``outcome_price``.
+def _with_baseline_and_outcome(ticks: DataFrame, baseline: int, horizon: int, patience: int) -> DataFrame:
+    """The ticks that have an ``outcome_price``, with the statistics of the window before their own.
 
-    Each tick enters its symbol's series twice: as itself, and as a probe that waits at the horizon, ahead of
-    the ticks of that instant, for the next one to come by.
+    Everything that a window's ticks need is laid out in one series, so they find it without a join: each
+    tick as a *probe*, each possible outcome moved back by the horizon, and at the very end the statistics.
     """
-    is_tick = F.col("is_tick") == 1
-    twice = ticks.withColumn("is_tick", F.explode(F.lit([0, 1])))
-    placed = twice.withColumn("at", F.when(is_tick, F.col("timestamp")).otherwise(shifted("timestamp", horizon)))
-    answered = Series(placed, ["symbol"], ["at", "is_tick", "tick_id"]).scan(
-        after={"outcome": nearest(F.when(is_tick, F.struct("at", "price")))}
+    is_outcome = F.col("is_outcome") == 1
+    twice = ticks.withColumn("is_outcome", F.explode(F.lit([0, 1])))
+    moved = twice.withColumn("at", shifted("timestamp", -horizon * F.col("is_outcome")))
+    first_reader = shifted("at", -patience * F.col("is_outcome"))
+    starts = F.sequence(F.unix_micros(bin_start(first_reader, baseline)), F.unix_micros("at"), micros(baseline))
+    placed = moved.withColumn("start", F.explode(starts)).drop("timestamp")
+    statistics = window_stats(ticks, baseline).select(
+        F.unix_micros("timestamp").alias("start"),
+        "symbol",
+        shifted("timestamp", baseline + patience).alias("at"),
+        F.lit(1).alias("is_outcome"),
+        F.lit(0).alias("tick_id"),
+        F.col("avg_price").alias("mean"),
+        F.col("std_price").alias("deviation"),
+    )
+    everything = placed.unionByName(statistics, allowMissingColumns=True)
+    answered = Series(everything, ["start", "symbol"], ["at", "is_outcome", "tick_id"], guide=placed).scan(
+        after={
+            "outcome_at": nearest(F.when(is_outcome, F.col("at"))),
+            "outcome_price": nearest(F.when(is_outcome, F.col("price"))),
+            "avg_price": nearest(F.col("mean")),
+            "std_price": nearest(F.col("deviation")),
+        }
     )
-    in_time = answered.where(~is_tick & (F.col("outcome.at") <= shifted("at", patience)))
-    return in_time.select(*ticks.columns, F.col("outcome.price").alias("outcome_price"))
+    return answered.where(~is_outcome & (F.col("outcome_at") <= shifted("at", patience)))
 
 
 def _direction(change: Column) -> Column:

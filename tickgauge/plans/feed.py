@@ -67,6 +67,12 @@ def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.offset_gaps({name: data.envelopes(name) for name in (TICKS, STATS, ZSCORES)})
 
 
+def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how evenly the topics' partitions are filled, and which key dominates each."""
+    data = Dataset(spark, folder)
+    return audits.partition_load({name: data.envelopes(name) for name in (TICKS, STATS, ZSCORES)})
+
+
 def redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how often and how much later the topics deliver a payload again."""
     data = Dataset(spark, folder)

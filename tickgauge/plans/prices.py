@@ -7,6 +7,7 @@ from tickgauge.operators import (
     baselines,
     correlation,
     cusum,
+    drawdown,
     market,
     moving,
     quality,
@@ -88,7 +89,7 @@ def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when it recovered."""
-    return signals.max_drawdowns(_usable_ticks(spark, folder))
+    return drawdown.max_drawdowns(_usable_ticks(spark, folder))
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:

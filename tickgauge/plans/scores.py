@@ -16,6 +16,11 @@ def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.anomaly_episodes(Dataset(spark, folder).score_store())
 
 
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge a symbol's extreme scores of all window sizes into incidents, so that one move needs one look."""
+    return anomalies.incidents(Dataset(spark, folder).score_store())
+
+
 def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten most extreme symbols for every window size."""
     return anomalies.top_anomalies(Dataset(spark, folder).score_store())

@@ -1,5 +1,5 @@
 -- The messages of all three topics; payload is null unless it is one JSON object in UTF-8.
-SELECT topic, msg_partition, msg_offset, make_timestamp(epoch_us(msg_time)) AS msg_time, msg_value,
+SELECT topic, msg_partition, msg_offset, make_timestamp(epoch_us(msg_time)) AS msg_time, msg_key, msg_value,
     CASE WHEN encode(content) = msg_value AND json_valid(content) AND regexp_matches(content, '^\s*\{')
         THEN content
     END AS payload
