@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.feeds import deliver, packed_scores, packed_stats, tick
+from tests.feeds import deliver, messages, packed_scores, packed_stats, tick
 from tickgauge.plans.definitions import definitions
-from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
+from tickgauge.session import MIN_SLICE_ROWS_SETTING, overridden
+from tickgauge.sources.dataset import TICKS, ZSCORES, Dataset
 from tickgauge.sources.tables import ParquetTable
 from tickgauge.sources.topics import FolderTopic
 from tickgauge.streaming import alerts, bars, last_closed, late_ticks, live_tables, monitors
@@ -69,9 +70,14 @@ def test_last_closed_join_matches_in_either_order_and_releases_state(spark, tmp_
 
 def test_only_hot_keys_get_salts(spark, awkward_feed):
     assert last_closed.suggest_salts(Dataset(spark, awkward_feed).envelopes(TICKS))["HOT"] > 4
-    messages = Dataset(spark, awkward_feed).envelopes(STATS)
-    evenly_spread = messages.withColumn("msg_key", F.col("msg_offset").cast("string"))
-    assert last_closed.suggest_salts(evenly_spread) == {}
+    evenly_spread = messages([tick(str(n % 50), 0, 1) for n in range(500)])
+    assert last_closed.suggest_salts(spark.createDataFrame(evenly_spread)) == {}
+
+
+def test_a_busy_symbol_needs_salts_only_if_its_ticks_crowd_into_a_pane(spark):
+    ticks = [tick("STEADY", 10 * n, 1) for n in range(300)] + [tick("FLOOD", 5, 1)] * 100
+    with overridden(spark, {MIN_SLICE_ROWS_SETTING: "10"}):
+        assert last_closed.suggest_salts(spark.createDataFrame(messages(ticks))).keys() == {"FLOOD"}
 
 
 def test_dedup_sees_through_notation_and_forgets_old_ticks(spark, topic, target, run):

@@ -26,6 +26,17 @@ def is_valid_price(price: Column) -> Column:
     return (price > 0) & (price < float("inf"))
 
 
+def has_spread(deviation: Column) -> Column:
+    """True for a deviation that is positive and has not overflowed, which takes prices beyond 1e154."""
+    return (deviation > 0) & is_finite(deviation)
+
+
+def log_ratio(price: Column, base: Column) -> Column:
+    """``ln(price / base)`` of two valid prices, which is finite even where their ratio is out of range."""
+    ratio = price / base
+    return F.when(is_valid_price(ratio), F.log(ratio)).otherwise(F.log(price) - F.log(base))
+
+
 def zscore(price: Column, mean: Column, deviation: Column) -> Column:
     """``(price - mean) / deviation`` if the deviation is positive or NaN, else 0."""
     return F.when(deviation > 0, (price - mean) / deviation).otherwise(0.0)

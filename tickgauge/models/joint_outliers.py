@@ -16,6 +16,8 @@ OUTLIER_DISTANCE_SQ = 22.458
 
 # Directions with less than this share of the greatest variance are singular but for rounding.
 _SINGULAR = 1e-12
+# Sums of squares of larger scores could overflow. Such a vector is flagged, but does not shape the model.
+_OVERFLOWING_SCORE = 1e140
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ def complete_vectors(store: DataFrame) -> DataFrame:
 def fit_joint_model(vectors: DataFrame) -> JointModel:
     """Estimate mean and covariance in a single aggregation."""
     pairs = combinations_with_replacement(SCORE_COLUMNS, 2)
-    count, mean, upper = vectors.agg(
+    summable = vectors.where(F.greatest(*map(F.abs, SCORE_COLUMNS)) < _OVERFLOWING_SCORE)
+    count, mean, upper = summable.agg(
         F.count("*"),
         F.array(*(F.zeroifnull(F.avg(name)) for name in SCORE_COLUMNS)),
         F.array(*(F.zeroifnull(F.covar_samp(a, b)) for a, b in pairs)),

@@ -25,16 +25,16 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     paired = Series(messages, ["msg_partition", "topic"], ["msg_offset"]).scan(
         before={"offset_before": nearest(F.col("msg_offset")), "time_before": nearest(F.col("msg_time"))}
     )
-    gaps = paired.select(
+    first_missing = F.col("offset_before") + 1
+    return paired.where(first_missing < F.col("msg_offset")).select(
         "topic",
         "msg_partition",
-        (F.col("offset_before") + 1).alias("first_missing"),
+        first_missing.alias("first_missing"),
         (F.col("msg_offset") - 1).alias("last_missing"),
-        (F.col("msg_offset") - F.col("offset_before") - 1).alias("lost"),
+        F.try_subtract("msg_offset", first_missing).alias("lost"),
         "time_before",
         F.col("msg_time").alias("time_after"),
     )
-    return gaps.where(F.col("lost") > 0)
 
 
 def partition_load(topics: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ All functions take usable ticks with a ``tick_id``, which breaks ties between ti
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickgauge.functions.statistics import weighted_moments
+from tickgauge.functions.statistics import log_ratio, weighted_moments
 from tickgauge.functions.timebins import (
     MICROS_PER_SECOND,
     MINUTE,
@@ -73,7 +73,7 @@ def minute_returns(ticks: DataFrame) -> DataFrame:
         return {"previous_close": F.when(is_adjacent, F.lag("close_price").over(window))}
 
     pairs = over_nearby_time(minute_closes(ticks), MINUTE, previous).where(F.col("previous_close").isNotNull())
-    log_return = F.log(F.col("close_price") / F.col("previous_close"))
+    log_return = log_ratio(F.col("close_price"), F.col("previous_close"))
     return pairs.select("symbol", "timestamp", "previous_close", log_return.alias("log_return"))
 
 

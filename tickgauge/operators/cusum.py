@@ -59,7 +59,8 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], threshold: float) -> Ite
             previous, rise, fall = (frame[name].iat[0] for name in ("close_price", "rise", "fall"))
         signals = []
         for second, close in zip(frame["second"].tolist(), frame["close_price"].tolist(), strict=True):
-            step = math.log(close / previous)
+            ratio = close / previous
+            step = math.log(ratio) if 0 < ratio < math.inf else math.log(close) - math.log(previous)
             previous, rise, fall = close, max(0.0, rise + step), max(0.0, fall - step)
             if rise >= threshold or fall >= threshold:
                 signals.append((*key, second, close, rise, fall, True))

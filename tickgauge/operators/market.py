@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgauge.functions.statistics import log_ratio
 from tickgauge.functions.timebins import HOUR
 from tickgauge.operators.bars import minute_closes, minute_returns
 from tickgauge.operators.baselines import with_trailing_summary
@@ -61,7 +62,7 @@ def lead_spreads(ticks: DataFrame, lookback: int = HOUR, min_spreads: int = 10)
     spreads = (
         closes.where(F.col("symbol") != lead)
         .join(lead_closes, "timestamp")
-        .select("symbol", "timestamp", F.log(F.col("close_price") / F.col("lead_close")).alias("spread"))
+        .select("symbol", "timestamp", log_ratio(F.col("close_price"), F.col("lead_close")).alias("spread"))
     )
     deviation = F.col("std_price")
     score = F.when(deviation > _CONSTANT_SPREAD, (F.col("spread") - F.col("avg_price")) / deviation).otherwise(0.0)

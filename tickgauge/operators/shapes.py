@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.functions.statistics import summarize, zscore
+from tickgauge.functions.statistics import has_spread, summarize, zscore
 from tickgauge.functions.timebins import MINUTE, bin_end, shifted
 from tickgauge.operators.bars import minute_closes
 from tickgauge.operators.groups import top_per_key, walk_groups
@@ -40,7 +40,8 @@ def price_shapes(ticks: DataFrame, minutes: int = 15) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("timestamp", "close_price")))["close_price"].alias("closes"),
         summarize("close_price").alias("summary"),
     )
-    complete = windows.select("*", "summary.*").where((F.col("price_count") == minutes) & (F.col("std_price") > 0))
+    has_shape = (F.col("price_count") == minutes) & has_spread(F.col("std_price"))
+    complete = windows.select("*", "summary.*").where(has_shape)
     shape = F.transform("closes", lambda close: zscore(close, F.col("avg_price"), F.col("std_price")))
     return complete.select("symbol", "window_end", shape.alias("shape"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickgauge.functions.statistics import price_zscore, share, summarize, zscore
+from tickgauge.functions.statistics import log_ratio, price_zscore, share, summarize, zscore
 from tickgauge.functions.timebins import HOUR, MINUTE, bin_end, bin_start, micros, shifted
 from tickgauge.operators.bars import TICK_ORDER, first_price, last_price, minute_closes, minute_returns
 from tickgauge.operators.grids import over_nearby_time, over_recent_rows
@@ -96,7 +96,7 @@ def forward_returns(
     bucket = F.greatest(F.lit(-3.0), F.least(F.lit(3.0), F.round(price_zscore(), 6))).cast("int")
     return scorable.groupBy(bucket.alias("bucket")).agg(
         F.count("*").alias("ticks"),
-        F.avg(F.log(F.col("outcome_price") / F.col("price"))).alias("mean_return"),
+        F.avg(log_ratio(F.col("outcome_price"), F.col("price"))).alias("mean_return"),
         share(F.col("outcome_price") > F.col("price")).alias("up_share"),
     )
 

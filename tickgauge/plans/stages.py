@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_zscores
+from tickgauge.operators.ingest import tick_messages
 from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 from tickgauge.sources.stores import FolderStore
@@ -80,6 +81,6 @@ def _all_stages(spark: SparkSession, folder: str, rule: stages.Rule) -> DataFram
     responses, work = Dataset(spark, folder).response_log(), Workspace(spark, "all-stages")
     store = FolderStore(work.path("store"))
     topics = work.topic("ticks"), work.topic("stats"), work.topic("zscores")
-    salts = suggest_salts(responses.read(spark), "asked_symbol") if rule == "last_closed" else None
+    salts = suggest_salts(tick_messages(responses.read(spark))) if rule == "last_closed" else None
     stages.start_all_stages(spark, responses, *topics, store, work.run, rule, salts)
     return store.read(spark)

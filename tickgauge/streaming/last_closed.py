@@ -10,7 +10,6 @@ Adaptive execution cannot split a hot key of a streaming join. ``salts`` does th
 named symbol over that many tasks. It is part of the state's key, so it is fixed for the life of a checkpoint.
 """
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +22,9 @@ from tickgauge.operators.codec import decode_ticks, encode, stats_entries
 from tickgauge.operators.groups import count_copies
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.moving import FLAT_STATS, labelled_entries
+from tickgauge.operators.slicing import SAMPLES_PER_SLICE
 from tickgauge.operators.zscores import pack_scores
-from tickgauge.session import task_count
+from tickgauge.session import min_slice_rows, task_count
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.event_time import CLOCK, open_until, watermarked
@@ -82,15 +82,20 @@ def start_last_closed_messages(
     return start_publishing(spark, run, [ticks, stats], build, zscores)
 
 
-def suggest_salts(rows: DataFrame, symbol: str = "msg_key") -> dict[str, int]:
-    """Salts for the values of the column ``symbol`` that would fill more than half a task.
+def suggest_salts(messages: DataFrame) -> dict[str, int]:
+    """Salts for the symbols of these tick messages that fill over half a task and crowd into single panes.
 
-    Fewer than two values per task can, which bounds the result. Salts only balance the work, so a column that
-    merely hints at the symbol, like a message's key, will do.
+    Only about two symbols per task can, which bounds the result. Each salt is another copy of the symbol's
+    statistics, so there are no more than its fullest pane has slices. Salts only balance the work, and a thin
+    sample is enough to choose them.
     """
-    half_a_task = max(1, rows.count() // (2 * task_count(rows.sparkSession)))
-    sizes = rows.where(F.col(symbol).isNotNull()).groupBy(symbol).count()
-    return {name: math.ceil(size / half_a_task) for name, size in sizes.where(F.col("count") > half_a_task).collect()}
+    spark = messages.sparkSession
+    fraction = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
+    ticks = identified(decode_ticks(messages.sample(fraction=fraction, seed=0)))
+    panes = ticks.groupBy("symbol", bin_start("timestamp", PANE)).agg((F.count("*") / fraction).alias("ticks"))
+    half_a_task = max(1, messages.count() // (2 * task_count(spark)))
+    ways = F.ceil(F.least(F.sum("ticks") / half_a_task, F.max("ticks") / min_slice_rows(spark)))
+    return dict(panes.groupBy("symbol").agg(ways.alias("ways")).where(F.col("ways") > 1).collect())
 
 
 def _ways(salts: Salts) -> Column:
