@@ -25,6 +25,13 @@ def test_list_describes_every_query_and_job(capsys):
     assert described == {*QUERIES, *JOBS}
 
 
+def test_describe_explains_a_query_and_names_the_keys_of_a_job(capsys):
+    cli.main(["describe", "moving_stats"])
+    described = capsys.readouterr().out
+    assert "One row per symbol and window" in described
+    assert "Keys: ticks, stats, checkpoint, drain, interval, lateness, console, packed" in described
+
+
 def test_the_readme_lists_every_query():
     readme = (EXAMPLES.parent / "README.md").read_text("utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []

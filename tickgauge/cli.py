@@ -1,4 +1,4 @@
-"""The command line: list what there is, run a query over a data folder, or run configured jobs."""
+"""The command line: list and explain what there is, run a query over a data folder, or run configured jobs."""
 
 import argparse
 import inspect
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickgauge.config import JOBS, Config, ConfigError
+from tickgauge.config import JOBS, Config, ConfigError, job_keys
 from tickgauge.plans.catalog import QUERIES
 from tickgauge.session import build_session
 from tickgauge.streaming.runner import await_all
@@ -32,6 +32,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the queries and the kinds of job").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="explain a query or a kind of job")
+    describe.add_argument("name", choices=QUERIES | JOBS, metavar="NAME")
+    describe.set_defaults(command=_describe)
+
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the tables")
@@ -54,6 +58,13 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:27}{inspect.getdoc(function).splitlines()[0].replace('``', '')}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    if query := QUERIES.get(options.name):
+        print(f"Query {options.name}\n\n{inspect.getdoc(query)}\n")
+    if job := JOBS.get(options.name):
+        print(f"Job kind {options.name}\n\n{inspect.getdoc(job)}\n\nKeys: {', '.join(job_keys(job))}")
+
+
 def _query(options: argparse.Namespace) -> None:
     settings = Config.load(options.config).spark_settings() if options.config else {}
     spark = build_session(f"tickgauge {options.name}", settings)

@@ -155,6 +155,17 @@ class Config:
         return _from_environment(_choose(self.document.get(group, {}), name, f"entry of [{group}]"))
 
 
+def job_keys(function: Callable[..., Any]) -> list[str]:
+    """The keys that the section of a job of this kind may have, besides ``kind``."""
+    keys = []
+    for name, parameter in inspect.signature(function).parameters.items():
+        if parameter.annotation is Run:
+            keys += [field.name for field in fields(Run)]
+        elif parameter.annotation is not SparkSession:
+            keys.append(name)
+    return keys
+
+
 def _choose(choices: Mapping[str, Any], name: str, what: str) -> Any:
     if name not in choices:
         raise ConfigError(f"{name!r} is no known {what}; choose from: {', '.join(choices) or 'none'}")

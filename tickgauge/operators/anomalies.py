@@ -121,17 +121,20 @@ def calibration(store: DataFrame) -> DataFrame:
     """Moments and tail shares of the scores per label and symbol, per label and overall."""
     score = F.col("zscore_price")
     level = F.when(F.grouping("window") == 1, "all").when(F.grouping("symbol") == 1, "window").otherwise("symbol")
-    levels = current_scores(store).rollup("window", "symbol")
+    # Spark's rollup of no rows has no grand total. A blank row, which counts for nothing, keeps it.
+    blank = store.sparkSession.range(1, numPartitions=1).drop("id")
+    levels = current_scores(store).unionByName(blank, allowMissingColumns=True).rollup("window", "symbol")
     measured = levels.agg(
         level.alias("level"),
-        F.count("*").alias("scores"),
+        F.count(score).alias("scores"),
         F.avg(score).alias("mean_z"),
         F.zeroifnull(F.stddev_samp(score)).alias("std_z"),
         share(score == 0).alias("zero_share"),
         share(F.abs(score) >= 2).alias("beyond_2_share"),
         share(F.abs(score) >= 3).alias("beyond_3_share"),
     )
-    return measured.select("level", *measured.drop("level").columns)
+    reported = measured.where((F.col("scores") > 0) | (F.col("level") == "all"))
+    return reported.select("level", *measured.drop("level").columns)
 
 
 def score_drift(store: DataFrame, outermost: int = 4) -> DataFrame:

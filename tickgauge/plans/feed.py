@@ -9,95 +9,160 @@ from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 
 
 def parse_stats_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the statistics topic, with its two layouts, into one row per entry."""
+    """Flatten the statistics topic, with its two layouts, into one row per entry.
+
+    Readers then need not know which layout a producer used. Entries stay as written, repeats and unknown labels
+    included.
+    """
     return stats_entries(Dataset(spark, folder).messages(STATS)).drop("msg_time")
 
 
 def parse_zscores(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the z-score topic into the documents that a load would store, each with its place in the topic."""
+    """Flatten the z-score topic into the documents that a load would store, each with its place in the topic.
+
+    This shows what a load will do, or which message a stored score came from. One row per element with a known
+    label.
+    """
     return zscore_documents(Dataset(spark, folder).messages(ZSCORES)).drop("msg_time")
 
 
 def zscore_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace each exact-time z-score to the tick and the statistics entry that give it."""
+    """Trace each exact-time z-score to the tick and the statistics entry that give it.
+
+    A published message has only the scores; these rows also have the price, mean and deviation behind them. One
+    row per tick and entry of the same symbol and time.
+    """
     return zscores.score_at_same_instant(*_ticks_and_entries(spark, folder))
 
 
 def zscore_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute the z-score job's messages in batch, including the instants that it still holds back."""
+    """Recompute the z-score job's messages in batch, including the instants that it still holds back.
+
+    Use it to check or repair the z-score topic. One row per symbol and instant that has both a tick and packed
+    statistics.
+    """
     data = Dataset(spark, folder)
     stats = zscores.packed_only(decode_stats(data.messages(STATS)))
     return zscores.score_at_window_ends(identified(decode_ticks(data.messages(TICKS))), stats)
 
 
 def zscore_asof_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Score ticks against the newest published statistics at or before their time."""
+    """Score ticks against the newest published statistics at or before their time.
+
+    Scores go on through an outage of the statistics, and ``stats_timestamp`` tells how stale their baseline is.
+    One row per tick message and label.
+    """
     return zscores.score_as_of(*_ticks_and_entries(spark, folder))
 
 
 def stats_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the published means against those recomputed from the raw ticks."""
+    """Check the published means against those recomputed from the raw ticks.
+
+    Late ticks, restarts and lost messages all make the two differ. One row per window on either side: it
+    ``agrees``, ``differs``, or is ``unpublished`` or ``unexpected``.
+    """
     return reconciliation.reconcile_stats(*_ticks_and_entries(spark, folder))
 
 
 def stats_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """List the stretches in which a symbol had ticks but no published statistics."""
+    """List the stretches in which a symbol had ticks but no published statistics.
+
+    These are the spans that a backfill has to cover. One row per stretch of at least three unpublished 30-second
+    windows.
+    """
     return reconciliation.stats_outages(*_ticks_and_entries(spark, folder))
 
 
 def join_match_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the ticks that find statistics under the exact-time rule and under the last-closed rule."""
+    """Count the ticks that find statistics under the exact-time rule and under the last-closed rule.
+
+    A join drops unmatched ticks without a word, so this is the first thing to check when scores are few. One row
+    per symbol and label.
+    """
     return reconciliation.match_rates(*_ticks_and_entries(spark, folder))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the hours of the z-score topic that are missing from the store or loaded too often."""
+    """Find the hours of the z-score topic that are missing from the store or loaded too often.
+
+    Equal documents pair off one to one, so double loads show as well as lost ones. One row per hour and label,
+    with the ``missing`` and ``surplus`` documents.
+    """
     data = Dataset(spark, folder)
     return reconciliation.reconcile_load(zscore_documents(data.messages(ZSCORES)), data.score_store())
 
 
 def lateness_allowance_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how many ticks each window size would lose under six lateness allowances."""
+    """Measure how many ticks each window size would lose under six lateness allowances.
+
+    A longer allowance loses fewer ticks but delays every result; this puts numbers on the choice. One row per
+    label and allowance.
+    """
     return audits.lateness_sweep(decode_ticks(Dataset(spark, folder).messages(TICKS)))
 
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """List the stretches of messages that the three topics lost."""
+    """List the stretches of messages that the three topics lost.
+
+    The jobs go on past lost offsets, so nothing else reports them. One row per gap, with the arrival times on
+    both sides.
+    """
     data = Dataset(spark, folder)
     return audits.offset_gaps({name: data.envelopes(name) for name in (TICKS, STATS, ZSCORES)})
 
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how evenly the topics' partitions are filled, and which key dominates each."""
+    """Show how evenly the topics' partitions are filled, and which key dominates each.
+
+    The fullest partition sets the pace of every job on its topic. One row per topic and partition.
+    """
     data = Dataset(spark, folder)
     return audits.partition_load({name: data.envelopes(name) for name in (TICKS, STATS, ZSCORES)})
 
 
 def redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how often and how much later the topics deliver a payload again."""
+    """Measure how often and how much later the topics deliver a payload again.
+
+    Deduplication must remember a message for as long as its copies take. One row per topic and hour of first
+    arrival.
+    """
     data = Dataset(spark, folder)
     return audits.redeliveries({name: data.messages(name) for name in (TICKS, STATS, ZSCORES)})
 
 
 def stage_latency(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how long after their event time ticks, statistics and z-scores reach their topics."""
+    """Measure how long after their event time ticks, statistics and z-scores reach their topics.
+
+    The differences between the topics show which stage adds the delay. One row per topic and hour of arrival.
+    """
     data, decoders = Dataset(spark, folder), {TICKS: decode_ticks, STATS: decode_stats, ZSCORES: decode_zscores}
     return audits.arrival_delays({name: decode(data.messages(name)) for name, decode in decoders.items()})
 
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Find schema drift: the top-level fields and JSON types that each topic really carries."""
+    """Find schema drift: the top-level fields and JSON types that each topic really carries.
+
+    Declared schemas turn a renamed or retyped field into nulls without an error. One row per topic, field and
+    type, with when it was first and last seen.
+    """
     data = Dataset(spark, folder)
     return audits.field_profile({name: data.messages(name) for name in (TICKS, STATS, ZSCORES)})
 
 
 def poller_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each poller's hourly yield, failures and longest silence."""
+    """Report each poller's hourly yield, failures and longest silence.
+
+    A poller that is throttled or stalls thins out its symbols' windows. One row per poller and hour.
+    """
     return audits.poller_health(Dataset(spark, folder).response_log().read(spark))
 
 
 def poller_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Find pollers whose prices stray from what other pollers got for the same symbol and time."""
+    """Find pollers whose prices stray from what other pollers got for the same symbol and time.
+
+    A poller behind a stale cache looks healthy by itself. One row per poller that shares a symbol with another;
+    gaps are log price ratios.
+    """
     return quality.poller_agreement(Dataset(spark, folder).response_log().read(spark))
 
 

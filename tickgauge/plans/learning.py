@@ -18,43 +18,74 @@ from tickgauge.sources.dataset import Dataset
 
 
 def bad_tick_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from human verdicts which ticks are bad prints, and score the whole archive."""
+    """Learn from human verdicts which ticks are bad prints, and score the whole archive.
+
+    People can judge only a few ticks. One row per usable tick with a score from 0 to 1; the latest 30% of the
+    judged ticks are held out for testing.
+    """
     verdicts = Dataset(spark, folder).verdicts()
     return bad_ticks.train_and_score(_usable_ticks(spark, folder), verdicts, new_folder(spark, "bad-tick-model"))
 
 
 def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Test which window size and z-score threshold best catch the ticks that people judged bad."""
+    """Test which window size and z-score threshold best catch the ticks that people judged bad.
+
+    One row per label and threshold, with its precision and recall among the judged ticks.
+    """
     return backtest.backtest_thresholds(_usable_ticks(spark, folder), Dataset(spark, folder).verdicts())
 
 
 def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn to predict each symbol's relative price deviation in the next five minutes."""
+    """Learn to predict each symbol's relative price deviation in the next five minutes.
+
+    Knowing that a restless window is coming lets alert limits widen in time. One row per symbol and window; the
+    last quarter of the times is held out for testing.
+    """
     return forecast.train_and_forecast(_usable_ticks(spark, folder), new_folder(spark, "forecast-model"))
 
 
 def volatility_regimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster quarter hours into three regimes by spread and trend."""
+    """Cluster quarter hours into three regimes by spread and trend.
+
+    The same score means something else in a calm market than in a wild one. One row per symbol and quarter hour;
+    regime 0 is the calmest.
+    """
     return regimes.train_and_assign(_usable_ticks(spark, folder), new_folder(spark, "regime-model"))
 
 
 def joint_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the instants whose six z-scores are unusual in combination."""
+    """Flag the instants whose six z-scores are unusual in combination.
+
+    The scores normally move together, so their disagreement can be telling while none is extreme. One row per
+    instant and symbol with all six.
+    """
     return joint_outliers.train_and_flag(Dataset(spark, folder).score_store(), new_folder(spark, "joint-model"))
 
 
 def mean_reversion_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit how fast each symbol's price returns to a mean."""
+    """Fit how fast each symbol's price returns to a mean.
+
+    Z-scores suit prices that revert, and windows of about their half-life. One row per symbol with at least 30
+    returns.
+    """
     return mean_reversion.fit_mean_reversion(_usable_ticks(spark, folder))
 
 
 def market_factor_loadings(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract the common market move and each symbol's weight in it."""
+    """Extract the common market move and each symbol's weight in it.
+
+    Symbols with a large loading mostly follow the market, so their alerts come together. One row per symbol with
+    at least 30 returns.
+    """
     return market_factor.market_factor(_usable_ticks(spark, folder))
 
 
 def garch_volatility_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit GARCH(1,1) per symbol and score every minute return against its predicted deviation."""
+    """Fit GARCH(1,1) per symbol and score every minute return against its predicted deviation.
+
+    Large moves come in clusters, and a score that expects this flags only the surprises. One row per return, with
+    the fitted parameters.
+    """
     return garch.garch_scores(_usable_ticks(spark, folder))
 
 

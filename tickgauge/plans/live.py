@@ -10,7 +10,11 @@ from tickgauge.streaming import alerts, bars, last_closed, live_tables, monitors
 
 
 def stream_zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every live tick against the published statistics of its last closed windows."""
+    """Score every live tick against the published statistics of its last closed windows.
+
+    Those windows ended before the tick, so its score needs no later price. One row per tick and matching entry,
+    written as soon as both have arrived.
+    """
     data, work = Dataset(spark, folder), Workspace(spark, "last-closed")
     ticks, stats = data.topic(TICKS), data.topic(STATS)
     salts = last_closed.suggest_salts(data.envelopes(TICKS))
@@ -19,70 +23,110 @@ def stream_zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedup_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove redelivered ticks from the stream."""
+    """Remove redelivered ticks from the stream.
+
+    A tick that counts twice pulls its windows' means and shrinks their deviations. One row per distinct symbol,
+    time and price.
+    """
     work = Workspace(spark, "dedup")
     monitors.start_dedup(spark, Dataset(spark, folder).topic(TICKS), work.path("ticks"), work.run)
     return work.read("ticks")
 
 
 def stream_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish five-minute statistics every 30 seconds."""
+    """Publish five-minute statistics every 30 seconds.
+
+    Unlike a tumbling window, this baseline is never more than half a minute old. One row per symbol and closed
+    window.
+    """
     work = Workspace(spark, "sliding-stats")
     monitors.start_sliding_stats(spark, Dataset(spark, folder).topic(TICKS), work.path("stats"), work.run)
     return work.read("stats")
 
 
 def stream_feed_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Report each unbroken stretch of a symbol's feed once it has gone silent."""
+    """Report each unbroken stretch of a symbol's feed once it has gone silent.
+
+    The time between two of a symbol's sessions is an outage of over a minute. One row per finished session, with
+    its first and last time and its number of ticks.
+    """
     work = Workspace(spark, "sessions")
     monitors.start_sessions(spark, Dataset(spark, folder).topic(TICKS), work.path("sessions"), work.run)
     return work.read("sessions")
 
 
 def stream_ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each symbol's one-minute open, high, low and close as the minute closes."""
+    """Publish each symbol's one-minute open, high, low and close as the minute closes.
+
+    Charts and return-based signals build on bars rather than on means. One row per symbol and closed minute with
+    a usable tick.
+    """
     work = Workspace(spark, "bars")
     bars.start_bars(spark, Dataset(spark, folder).topic(TICKS), work.path("bars"), work.run)
     return work.read("bars")
 
 
 def stream_cusum_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Signal sustained drifts of the live price, which no single z-score reveals."""
+    """Signal sustained drifts of the live price, which no single z-score reveals.
+
+    A slow drift drags the moving mean along and so keeps z-scores small. One row per signal, with its direction
+    and the summed move.
+    """
     work = Workspace(spark, "drifts")
     bars.start_drift_signals(spark, Dataset(spark, folder).topic(TICKS), work.path("signals"), work.run)
     return bars.drift_log(work.path("signals")).read(spark)
 
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain each symbol's latest price and its z-score against everything seen so far."""
+    """Maintain each symbol's latest price and its z-score against everything seen so far.
+
+    Dashboards can read this small table instead of the topic. One row per symbol; a late tick counts in the
+    statistics but never replaces a newer price.
+    """
     work = Workspace(spark, "latest-prices")
     live_tables.start_latest_prices(spark, Dataset(spark, folder).topic(TICKS), work.path("prices"), work.run)
     return live_tables.latest_price_table(work.path("prices")).read(spark).drop("bucket")
 
 
 def stream_open_window_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain the statistics of each symbol's newest, still open windows."""
+    """Maintain the statistics of each symbol's newest, still open windows.
+
+    Published statistics wait until their window closes, which can take an hour. One row per symbol and label,
+    with the figures so far.
+    """
     work = Workspace(spark, "open-windows")
     live_tables.start_open_windows(spark, Dataset(spark, folder).topic(TICKS), work.path("windows"), work.run)
     return live_tables.open_window_table(work.path("windows")).read(spark).drop("bucket")
 
 
 def approx_feed_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct symbols and quotes of each hour of the live feed."""
+    """Estimate the distinct symbols and quotes of each hour of the live feed.
+
+    Falling symbols reveal lost pollers, and far more ticks than quotes reveal repeats. One row per hour; sketches
+    keep the state at a fixed size.
+    """
     work = Workspace(spark, "cardinality")
     live_tables.start_cardinality(spark, Dataset(spark, folder).topic(TICKS), work.path("hours"), work.run)
     return live_tables.cardinality_table(work.path("hours")).read(spark).drop("event_date")
 
 
 def stream_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert when a z-score turns extreme, and clear it once it is calm again."""
+    """Raise an alert when a z-score turns extreme, and clear it once it is calm again.
+
+    Raising at 3 but clearing only below 1 keeps a score that hovers near the limit from alerting again and again.
+    One row per change of a symbol and label.
+    """
     work = Workspace(spark, "alerts")
     alerts.start_alerts(spark, Dataset(spark, folder).topic(ZSCORES), work.path("alerts"), work.run)
     return alerts.alert_log(work.path("alerts")).read(spark)
 
 
 def zscore_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the z-score stream into a copy of the store, and tell kept, inserted and updated scores apart."""
+    """Merge the z-score stream into a copy of the store, and tell kept, inserted and updated scores apart.
+
+    An appending load keeps every restatement, and each reader must then pick the newest. Here there is one row
+    per time, symbol and label, set by the last arrival.
+    """
     data, work = Dataset(spark, folder), Workspace(spark, "score-upserts")
     table = work.path("scores")
     live_tables.import_scores(data.score_store(), table)

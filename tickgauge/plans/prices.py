@@ -22,128 +22,221 @@ from tickgauge.sources.dataset import Dataset
 
 
 def moving_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean, deviation and count of the archive over the six tumbling windows, without storing them."""
+    """Mean, deviation and count of the archive over the six tumbling windows, without storing them.
+
+    One row per symbol and window with a tick; ``timestamp`` is the window's end and ``window`` its label.
+    """
     return moving.moving_stats(archived_ticks(Dataset(spark, folder).archive()))
 
 
 def zscore_own_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every archived tick against the six windows that contain it."""
+    """Score every archived tick against the six windows that contain it.
+
+    This is hindsight: it tells how a tick stood among its neighbours, later ones included. One row per tick and
+    label.
+    """
     scores = zscores.score_in_own_windows(archived_ticks(Dataset(spark, folder).archive()))
     return scores.select("tick_id", "window", "timestamp", "symbol", "price", "zscore_price")
 
 
 def ohlc_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Open, high, low and close bars on the six windows."""
+    """Open, high, low and close bars on the six windows.
+
+    They show the direction and the extremes that a mean and deviation hide. One row per symbol and window with a
+    usable tick.
+    """
     return bars.ohlc_bars(_usable_ticks(spark, folder))
 
 
 def time_weighted_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute mean and deviation, weighted by how long each price stood."""
+    """Five-minute mean and deviation, weighted by how long each price stood.
+
+    A plain mean favours the moments at which polls were frequent. One row per symbol and window in which a price
+    stood, each for at most a minute.
+    """
     return bars.time_weighted_stats(_usable_ticks(spark, folder))
 
 
 def price_grid_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Resample ticks onto the 30-second marks, carrying the last price over short gaps."""
+    """Resample ticks onto the 30-second marks, carrying the last price over short gaps.
+
+    On a common grid, symbols can be joined with each other and with statistics by time alone. One row per symbol
+    and mark with a tick at most five minutes old.
+    """
     return bars.fill_grid(_usable_ticks(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median and tail prices per hour and day."""
+    """Approximate median and tail prices per hour and day.
+
+    Unlike the mean and the extremes, they hardly move with a bad print. One row per symbol and period.
+    """
     return quantiles.price_quantiles(_usable_ticks(spark, folder))
 
 
 def sigma_clipped_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly statistics after removing prices beyond three deviations until none is left."""
+    """Hourly statistics after removing prices beyond three deviations until none is left.
+
+    One bad print inflates the deviation enough to hide the next, hence the repetition. One row per symbol and
+    hour, with the numbers of prices kept and removed.
+    """
     return robust.sigma_clipped_stats(_usable_ticks(spark, folder))
 
 
 def robust_zscore(spark: SparkSession, folder: str) -> DataFrame:
-    """Score ticks by the median and median absolute deviation of their quarter hour."""
+    """Score ticks by the median and median absolute deviation of their quarter hour.
+
+    An outlier cannot shrink its own score here, as it does by widening a standard deviation. One row per usable
+    tick.
+    """
     return robust.robust_zscores(_usable_ticks(spark, folder))
 
 
 def trailing_zscore(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each tick against the five minutes just before it."""
+    """Score each tick against the five minutes just before it.
+
+    The baseline moves with every tick, so scores do not jump at window boundaries. One row per usable tick, with
+    its baseline.
+    """
     return baselines.trailing_zscores(_usable_ticks(spark, folder))
 
 
 def ewma_zscore(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each tick against an exponentially weighted mean and variance of all earlier ones."""
+    """Score each tick against an exponentially weighted mean and variance of all earlier ones.
+
+    Old prices fade instead of dropping out, and slow and busy symbols get the same number of ticks to compare
+    with. One row per usable tick.
+    """
     return baselines.ewma_zscores(_usable_ticks(spark, folder))
 
 
 def moving_average_crossovers(spark: SparkSession, folder: str) -> DataFrame:
-    """Signal when a symbol's 5-minute average crosses its 30-minute average."""
+    """Signal when a symbol's 5-minute average crosses its 30-minute average.
+
+    A crossing marks a change of trend. One row per symbol and minute at which the faster average changed sides.
+    """
     return signals.average_crossovers(_usable_ticks(spark, folder))
 
 
 def price_band_breakouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the closes that leave the band of two deviations around their moving average."""
+    """Find the closes that leave the band of two deviations around their moving average.
+
+    The band is that of the 20 closes before, so it widens in restless times. One row per breakout, with its
+    direction.
+    """
     return signals.band_breakouts(_usable_ticks(spark, folder))
 
 
 def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's hourly volatility from its minute returns."""
+    """Each symbol's hourly volatility from its minute returns.
+
+    Deviations of prices depend on the price level; those of returns can be compared between symbols. One row per
+    symbol and hour.
+    """
     return signals.realized_volatility(_usable_ticks(spark, folder))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it recovered."""
+    """Each symbol's deepest fall from an earlier peak, and when it recovered.
+
+    It is the worst loss that holding the symbol could have meant. One row per symbol; ``recovered_at`` is null
+    while the peak has not been reached again.
+    """
     return drawdown.max_drawdowns(_usable_ticks(spark, folder))
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten symbols that moved most in each hour."""
+    """The ten symbols that moved most in each hour.
+
+    A move runs from the hour's first price to its last, and falls rank like rises. One row per hour and rank.
+    """
     return signals.top_movers(_usable_ticks(spark, folder))
 
 
 def frozen_price_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the stretches in which a feed repeats one price."""
+    """Find the stretches in which a feed repeats one price.
+
+    A stuck feed has no spread and so scores 0, which looks like calm. One row per run of at least five ticks and
+    a minute.
+    """
     return signals.frozen_runs(_usable_ticks(spark, folder))
 
 
 def zscore_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Test whether z-scores predict the next five minutes' price change."""
+    """Test whether z-scores predict the next five minutes' price change.
+
+    If extreme prices revert, high buckets have negative returns and low ones positive. One row per whole score
+    from -3 to 3.
+    """
     return signals.forward_returns(_usable_ticks(spark, folder))
 
 
 def cusum_price_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Detect sustained drifts by two-sided cumulative sums of minute returns."""
+    """Detect sustained drifts by two-sided cumulative sums of minute returns.
+
+    A slow drift drags the moving mean along and so keeps z-scores small. One row per signal, each for a move of
+    half a percent.
+    """
     return cusum.cusum_moves(_usable_ticks(spark, folder))
 
 
 def market_wide_shocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell market-wide jumps from single-feed faults."""
+    """Tell market-wide jumps from single-feed faults.
+
+    If many symbols jump in the same minute it is the market; if one does, suspect its feed. One row per minute.
+    """
     return market.market_shocks(_usable_ticks(spark, folder))
 
 
 def lead_spread_zscore(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how far each symbol has drifted from the leading one."""
+    """Score how far each symbol has drifted from the leading one.
+
+    Dividing by the busiest symbol's price removes the moves that both share. One row per other symbol and minute,
+    scored against the hour before.
+    """
     return market.lead_spreads(_usable_ticks(spark, folder))
 
 
 def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
-    """For every symbol, the three whose minute returns follow it most closely."""
+    """For every symbol, the three whose minute returns follow it most closely.
+
+    A move that a symbol's peers did not make is suspect. One row per symbol and rank; a pair needs 30 common
+    minutes.
+    """
     return correlation.correlated_peers(_usable_ticks(spark, folder))
 
 
 def comoving_symbol_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the symbols that move together, directly or through others."""
+    """Group the symbols that move together, directly or through others.
+
+    Alerts within one group usually have one cause. One row per symbol, with the symbol that names its group.
+    """
     return correlation.comoving_groups(_usable_ticks(spark, folder))
 
 
 def similar_price_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """For every quarter hour of prices, about the three most similar shapes in the archive."""
+    """For every quarter hour of prices, about the three most similar shapes in the archive.
+
+    Shapes are standardized, so a pattern is found again at any price level. One row per shape and rank.
+    """
     return shapes.nearest_shapes(shapes.price_shapes(_usable_ticks(spark, folder)))
 
 
 def archive_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each symbol's unpriced, impossible, repeated and conflicting ticks per day."""
+    """Count each symbol's unpriced, impossible, repeated and conflicting ticks per day.
+
+    The moving statistics count all of these, so this tells which days to distrust. One row per symbol and UTC
+    date.
+    """
     return quality.archive_faults(archived_ticks(Dataset(spark, folder).archive()))
 
 
 def symbol_spellings(spark: SparkSession, folder: str) -> DataFrame:
-    """Find stray spellings of a symbol, whose ticks are missing from its statistics."""
+    """Find stray spellings of a symbol, whose ticks are missing from its statistics.
+
+    Case, padding and full-width letters each make a symbol of its own. One row per stray spelling, with the usual
+    one.
+    """
     return quality.stray_spellings(archived_ticks(Dataset(spark, folder).archive()))
 
 

@@ -7,35 +7,61 @@ from tickgauge.sources.dataset import Dataset
 
 
 def multi_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the instants at which several window sizes agree that a price is extreme."""
+    """List the instants at which several window sizes agree that a price is extreme.
+
+    A short window alone calls many prices extreme; agreement cuts false alarms. One row per instant and symbol,
+    with all six scores.
+    """
     return anomalies.multi_window_alerts(Dataset(spark, folder).score_store())
 
 
 def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge consecutive extreme scores into episodes with start, end and peak."""
+    """Merge consecutive extreme scores into episodes with start, end and peak.
+
+    A price that stays extreme is one event, not one per tick. One row per episode of a symbol and label.
+    """
     return anomalies.anomaly_episodes(Dataset(spark, folder).score_store())
 
 
 def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge a symbol's extreme scores of all window sizes into incidents, so that one move needs one look."""
+    """Merge a symbol's extreme scores of all window sizes into incidents, so that one move needs one look.
+
+    One row per incident, with its span, its peak and the slowest window that noticed it.
+    """
     return anomalies.incidents(Dataset(spark, folder).score_store())
 
 
 def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten most extreme symbols for every window size."""
+    """Each day's ten most extreme symbols for every window size.
+
+    A symbol appears once, with its strongest score, so one wild feed cannot fill the list. One row per date,
+    label and rank.
+    """
     return anomalies.top_anomalies(Dataset(spark, folder).score_store())
 
 
 def zscore_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Check how closely the stored scores behave like standard scores."""
+    """Check how closely the stored scores behave like standard scores.
+
+    A threshold of 3 means little if the scores' deviation is far from 1. One row per label and symbol, per label,
+    and for everything.
+    """
     return anomalies.calibration(Dataset(spark, folder).score_store())
 
 
 def zscore_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the hours whose scores are distributed unlike their label's usual ones."""
+    """Find the hours whose scores are distributed unlike their label's usual ones.
+
+    A shift points to a changed feed or market, and to thresholds that no longer fit. One row per label and hour;
+    ``drift`` runs from 0 to 1.
+    """
     return anomalies.score_drift(Dataset(spark, folder).score_store())
 
 
 def approx_alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the thresholds that give 1, 10 and 50 alerts per thousand scores."""
+    """Estimate the thresholds that give 1, 10 and 50 alerts per thousand scores.
+
+    Scores have heavy tails, so thresholds from the normal distribution alert far too often. One row per label and
+    rate.
+    """
     return anomalies.alert_thresholds(Dataset(spark, folder).score_store())

@@ -13,7 +13,11 @@ from tickgauge.streaming.last_closed import suggest_salts
 
 
 def extract_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn polled responses into time-stamped tick messages, and show what was published."""
+    """Turn polled responses into time-stamped tick messages, and show what was published.
+
+    The ticker's answers carry no reliable time and are often errors, so this is where a feed begins. One row per
+    published message: its poll, its three fields as text, its number of fields and its JSON.
+    """
     work = Workspace(spark, "extract")
     ticks = work.topic("ticks")
     stages.start_extract(spark, Dataset(spark, folder).response_log(), ticks, work.run)
@@ -29,14 +33,22 @@ def extract_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_tick_tail_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the three raw text fields of every tick message."""
+    """Show the three raw text fields of every tick message.
+
+    Nothing is cast or filtered, so this shows what producers really send when typed results look wrong. One row
+    per message.
+    """
     work = Workspace(spark, "tail")
     stages.start_tail(spark, Dataset(spark, folder).topic(TICKS), work.run, work.path("tail"))
     return work.read("tail")
 
 
 def moving_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the closed six-window statistics of the tick stream as flat messages."""
+    """Publish the closed six-window statistics of the tick stream as flat messages.
+
+    These are the baselines that prices are judged by. One row per published message: a window's end, symbol,
+    label, mean and deviation. The newest windows are still open and do not appear.
+    """
     work = Workspace(spark, "moving-stats")
     stats = work.topic("stats")
     stages.start_moving_stats(spark, Dataset(spark, folder).topic(TICKS), stats, work.run)
@@ -44,7 +56,11 @@ def moving_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_stats_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the same statistics as one packed message per symbol and window end."""
+    """Publish the same statistics as one packed message per symbol and window end.
+
+    The z-score job joins with this layout. A message waits until all windows that end with it have closed, and
+    lists them shortest first.
+    """
     work = Workspace(spark, "packed-stats")
     stats = work.topic("stats")
     stages.start_moving_stats(spark, Dataset(spark, folder).topic(TICKS), stats, work.run, packed=True)
@@ -52,7 +68,11 @@ def stream_stats_packed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zscore_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the z-scores of ticks that fall exactly on the end of published windows."""
+    """Publish the z-scores of ticks that fall exactly on the end of published windows.
+
+    One row per published message: an instant, a symbol and a score for every pairing of its ticks with its
+    statistics entries. An instant appears once both topics are 10 seconds past it.
+    """
     data, work = Dataset(spark, folder), Workspace(spark, "zscores")
     zscores = work.topic("zscores")
     stages.start_zscores(spark, data.topic(TICKS), data.topic(STATS), zscores, work.run)
@@ -60,7 +80,11 @@ def zscore_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_zscores_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the z-score topic into an empty store, one document per window."""
+    """Load the z-score topic into an empty store, one document per window.
+
+    Readers mostly want one window size, so the store is divided by label. One row per document read back; unknown
+    labels are not loaded, and repeats are loaded each time.
+    """
     work = Workspace(spark, "load")
     store = FolderStore(work.path("store"))
     stages.start_load(spark, Dataset(spark, folder).topic(ZSCORES), store, work.run)
@@ -68,12 +92,19 @@ def load_zscores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all four stages, from polled responses to stored z-score documents."""
+    """Run all four stages, from polled responses to stored z-score documents.
+
+    Each stage reads only what the earlier ones published, which proves that their formats fit together. One row
+    per stored document.
+    """
     return _all_stages(spark, folder, "exact_time")
 
 
 def end_to_end_last_closed(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all four stages, scoring every tick against its last closed windows."""
+    """Run all four stages, scoring every tick against its last closed windows.
+
+    Few ticks fall exactly on a window's end, so this is the rule to run for alerts. One row per stored document.
+    """
     return _all_stages(spark, folder, "last_closed")
 
 

@@ -11,61 +11,101 @@ from tickgauge.sources.schemas import MESSAGE_ID
 
 
 def parse_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the tick topic as a typed table."""
+    """Land the tick topic as a typed table.
+
+    Decoding is most of the cost of reading the topic, so batch work should pay it once. One row per message, with
+    nulls for whatever is unreadable.
+    """
     return ticks.land_ticks(spark, Dataset(spark, folder).topic(TICKS), Workspace(spark, "landing").path("ticks"))
 
 
 def tick_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Separate usable ticks from the rest, and list the quarantined messages with their reasons."""
+    """Separate usable ticks from the rest, and list the quarantined messages with their reasons.
+
+    The streaming jobs pass over bad ticks in silence, and zero or negative prices distort them. One row per
+    rejected message; its bytes stay in the quarantine for repair.
+    """
     target = Workspace(spark, "validation").path("ticks")
     _, quarantine = ticks.validate_ticks(spark, Dataset(spark, folder).topic(TICKS), target)
     return quarantine.select(*MESSAGE_ID, "reason", F.length("msg_value").alias("payload_bytes"))
 
 
 def tick_history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the tick topic to a copy of the archive, without any symbol and time that it already holds."""
+    """Add the tick topic to a copy of the archive, without any symbol and time that it already holds.
+
+    The topic overlaps the archive and repeats itself, so a plain append would double ticks. One row per row of
+    the merged archive, with its ``origin``.
+    """
     data, table = Dataset(spark, folder), Workspace(spark, "archive").path("ticks")
     ticks.import_archive(data.archive(), table)
     return ticks.merge_into_archive(spark, data.topic(TICKS), table)
 
 
 def moving_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute and store the six-window statistics of the whole archive."""
+    """Compute and store the six-window statistics of the whole archive.
+
+    This gives the past the same baselines that the stream gives the present. One row per symbol and window with a
+    tick, open windows included.
+    """
     return stats.backfill_stats(Dataset(spark, folder).archive(), Workspace(spark, "backfill").path("stats"))
 
 
 def moving_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the archive's statistics, fold in the tick topic, and list the windows that changed."""
+    """Store the archive's statistics, fold in the tick topic, and list the windows that changed.
+
+    The stream drops ticks that come late; this counts them after all, without reading the archive again. One row
+    per window that was ``inserted`` or ``updated``.
+    """
     data, table = Dataset(spark, folder), Workspace(spark, "refresh").path("stats")
     stats.backfill_stats(data.archive(), table)
     return stats.refresh_stats(spark, data.topic(TICKS), table, revision=1)
 
 
 def stats_repack(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the statistics topic as one current packed message per symbol and window end."""
+    """Rewrite the statistics topic as one current packed message per symbol and window end.
+
+    The z-score job ignores flat messages and scores restated ones twice. After repacking, each window has only
+    the entry that arrived last.
+    """
     packed = Workspace(spark, "repack").topic("stats")
     stats.repack_stats(spark, Dataset(spark, folder).topic(STATS), packed)
     return decode_stats(packed.read(spark)).select("timestamp", "symbol", "windows")
 
 
 def stats_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the archive's statistics as the packed messages that the z-score job reads."""
+    """Publish the archive's statistics as the packed messages that the z-score job reads.
+
+    This seeds a new statistics topic or fills an outage. One row per message: a symbol, a window end and the
+    windows that end there.
+    """
     packed = Workspace(spark, "archived-stats").topic("stats")
     stats.publish_archived_stats(Dataset(spark, folder).archive(), packed)
     return decode_stats(packed.read(spark)).select("timestamp", "symbol", "windows")
 
 
 def zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every archived tick against the last closed window of each size, and store the scores."""
+    """Score every archived tick against the last closed window of each size, and store the scores.
+
+    No score uses a later price, so they are fit for backtests. One row per tick and label whose preceding window
+    held a tick.
+    """
     return scores.backfill_scores(Dataset(spark, folder).archive(), Workspace(spark, "scores").path("scores"))
 
 
 def zscore_store_republish(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the z-score topic from the stored documents."""
+    """Rebuild the z-score topic from the stored documents.
+
+    Topics expire, but the store does not, so this is how a new consumer gets the past. One row per time and
+    symbol, with the message's JSON.
+    """
     return scores.republish_scores(Dataset(spark, folder).score_store(), Workspace(spark, "replay").topic("zscores"))
 
 
 def zscore_store_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the store's old documents with hourly summaries."""
+    """Replace the store's old documents with hourly summaries.
+
+    The store grows by six documents per tick, and old ones are rarely read singly. One row per expired hour,
+    symbol and label; the rest is written as a new store.
+    """
     work = Workspace(spark, "retention")
     return scores.expire_scores(Dataset(spark, folder).score_store(), work.path("summaries"), work.path("store"))

@@ -4,20 +4,24 @@ Spark's own watermark has no side output. This job therefore hands its open wind
 itself, and one limit decides both what a window counts and what is set aside.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.statistics import SUMMARY_FIELDS, merge_summaries
-from tickgauge.functions.timebins import MICROS_PER_SECOND, PANE, bin_end, each_window
+from tickgauge.functions.timebins import MICROS_PER_SECOND, PANE, bin_end, each_window, shifted
 from tickgauge.operators.codec import decode_ticks
-from tickgauge.operators.moving import WINDOW_KEY, moving_stats
+from tickgauge.operators.moving import WINDOW_KEY, window_stats
 from tickgauge.scratch import cached
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming.batches import BatchLog, Handover
 from tickgauge.streaming.runner import Run, start_query
 
+IsClosed = Callable[[Column | str], Column]
+
 _WINDOW = "timestamp timestamp, symbol string, window string, avg_price double, std_price double, price_count bigint"
 
 
@@ -42,35 +46,49 @@ def start_stats_with_late_ticks(
     closed_windows, late_ticks = closed_window_log(stats_folder), late_tick_log(late_folder)
     # The window of the newest tick is always open, so its rows can carry that tick's time along.
     open_windows = Handover(f"{run.checkpoint}/open-windows", f"{_WINDOW}, newest_micros bigint")
-    lateness_micros = run.lateness * MICROS_PER_SECOND
-
-    def has_closed(end: Column | str, newest_micros: int | None) -> Column:
-        return F.lit(False) if newest_micros is None else F.unix_micros(end) <= newest_micros - lateness_micros
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         carried = open_windows.receive(batch.sparkSession, batch_id)
         with cached(batch) as delivered:
-            times = carried.select("newest_micros").unionByName(delivered.select("timestamp"), allowMissingColumns=True)
-            before, now = times.agg(
-                F.max("newest_micros"), F.greatest(F.max("newest_micros"), F.unix_micros(F.max("timestamp")))
-            ).first()
-
-            stragglers = delivered.where(has_closed(bin_end("timestamp", PANE), before)).select("*", each_window())
-            missed = stragglers.withColumns(
-                {"window_end": bin_end("timestamp", F.col("seconds")), "delivery": F.lit(batch_id + 1)}
-            )
-            late_ticks.append(missed.where(has_closed("window_end", before)), batch_id)
-
-            in_time = moving_stats(delivered).where(~has_closed("timestamp", before))
-            parts = carried.drop("newest_micros").unionByName(in_time).groupBy(*WINDOW_KEY)
-            merged = parts.agg(merge_summaries(F.struct(*SUMMARY_FIELDS)).alias("summary"))
-            with cached(merged.select(*WINDOW_KEY, "summary.*")) as windows:
-                closed_windows.append(windows.where(has_closed("timestamp", now)), batch_id)
-                still_open = windows.where(~has_closed("timestamp", now))
-                open_windows.pass_on(still_open.withColumn("newest_micros", F.lit(now)), batch_id)
+            newest_before, newest = _newest_micros(carried, delivered)
+            was_closed, is_closed = (_closed_by(micros, run.lateness) for micros in (newest_before, newest))
+            late_ticks.append(_missed(delivered, was_closed).withColumn("delivery", F.lit(batch_id + 1)), batch_id)
+            with cached(_updated(carried, delivered, was_closed)) as windows:
+                closed_windows.append(windows.where(is_closed("timestamp")), batch_id)
+                still_open = windows.where(~is_closed("timestamp"))
+                open_windows.pass_on(still_open.withColumn("newest_micros", F.lit(newest)), batch_id)
 
     def build(messages: DataFrame) -> DataStreamWriter:
         timed = decode_ticks(messages).where(F.col("timestamp").isNotNull())
         return timed.select(*MESSAGE_ID, "symbol", "price", "timestamp").writeStream.foreachBatch(deliver)
 
     return start_query(spark, run, [ticks], build)
+
+
+def _newest_micros(carried: DataFrame, ticks: DataFrame) -> tuple[int | None, int | None]:
+    """The greatest tick time before this batch, and the greatest including it."""
+    times = carried.select("newest_micros").unionByName(ticks.select("timestamp"), allowMissingColumns=True)
+    before = F.max("newest_micros")
+    return times.agg(before, F.greatest(before, F.unix_micros(F.max("timestamp")))).first()
+
+
+def _closed_by(newest_micros: int | None, lateness: int) -> IsClosed:
+    """The test whether a window's end lies at least ``lateness`` seconds before the newest tick, if any."""
+    if newest_micros is None:
+        return lambda _: F.lit(False)
+    return lambda end: F.unix_micros(end) <= newest_micros - lateness * MICROS_PER_SECOND
+
+
+def _missed(ticks: DataFrame, was_closed: IsClosed) -> DataFrame:
+    """One row per tick and window that had closed before it came. Punctual ticks are never multiplied."""
+    stragglers = ticks.where(was_closed(bin_end("timestamp", PANE))).select("*", each_window())
+    return stragglers.withColumn("window_end", bin_end("timestamp", F.col("seconds"))).where(was_closed("window_end"))
+
+
+def _updated(carried: DataFrame, ticks: DataFrame, was_closed: IsClosed) -> DataFrame:
+    """The carried windows and any new ones, with the ticks that came in time for them."""
+    panes = window_stats(ticks, PANE).select("*", each_window())
+    spread = panes.withColumn("timestamp", bin_end(shifted("timestamp", -PANE), F.col("seconds")))
+    parts = carried.unionByName(spread.where(~was_closed("timestamp")), allowMissingColumns=True)
+    merged = parts.groupBy(*WINDOW_KEY).agg(merge_summaries(F.struct(*SUMMARY_FIELDS)).alias("summary"))
+    return merged.select(*WINDOW_KEY, "summary.*")
