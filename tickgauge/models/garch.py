@@ -36,7 +36,7 @@ def garch_scores(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
         squares = _bounded_squares(series["log_return"].to_numpy())
         level = squares.mean()
         alpha, beta = _most_likely(squares / level) if len(squares) >= min_returns and level > 0 else (0.0, 0.0)
-        variances = level + alpha * _past_surprises(squares - level, beta)
+        variances = level + alpha * _discounted_sums(_previous(squares - level), beta)
         return series.assign(omega=level * (1 - alpha - beta), alpha=alpha, beta=beta, predicted_std=np.sqrt(variances))
 
     year = F.year(utc_date(shifted("timestamp", -MINUTE))).alias("year")
@@ -60,10 +60,13 @@ def _bounded_squares(returns: np.ndarray) -> np.ndarray:
     return np.minimum(sizes, _CUTOFF * np.quantile(moves, 0.9, method="lower") if len(moves) else 0.0) ** 2
 
 
-def _past_surprises(surprises: np.ndarray, beta: float) -> np.ndarray:
-    """For each step the sum of all earlier surprises, discounted by ``beta`` per step of age."""
-    earlier = pd.Series(np.r_[0.0, surprises[:-1]])
-    return earlier.ewm(alpha=1 - beta, adjust=False).mean().to_numpy() / (1 - beta)
+def _previous(values: np.ndarray) -> pd.Series:
+    return pd.Series(values).shift(fill_value=0.0)
+
+
+def _discounted_sums(values: pd.Series, beta: float) -> np.ndarray:
+    """Running sums of values that start with 0, each discounted by ``beta`` per step of age."""
+    return values.ewm(alpha=1 - beta, adjust=False).mean().to_numpy() / (1 - beta)
 
 
 def _most_likely(squares: np.ndarray) -> tuple[float, float]:
@@ -72,14 +75,14 @@ def _most_likely(squares: np.ndarray) -> tuple[float, float]:
     The grid's axes run from 0 to 1: beta on a scale that is finer near its limit, and alpha as a share of
     the persistence that beta leaves.
     """
-    centre, width = (0.5, 0.5), 0.5
+    centre, width, surprises = (0.5, 0.5), 0.5, _previous(squares - 1)
     for _ in range(_GRID_ZOOMS):
         memories, shares = (np.unique(np.clip(np.linspace(c - width, c + width, _GRID_POINTS), 0, 1)) for c in centre)
         trials = []
         for memory in memories:
             beta = 1 - (1 - MAX_PERSISTENCE) ** memory
             alphas = shares * max(MAX_PERSISTENCE - beta, 0.0)
-            variances = 1 + alphas[:, None] * _past_surprises(squares - 1, beta)
+            variances = 1 + alphas[:, None] * _discounted_sums(surprises, beta)
             losses = (np.log(variances) + squares / variances).sum(axis=1)
             best = losses.argmin()
             trials.append((losses[best], (memory, shares[best]), (float(alphas[best]), float(beta))))

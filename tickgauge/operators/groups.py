@@ -1,7 +1,7 @@
 """Per-group work that stays within a task's memory, whatever the size of a group."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -14,6 +14,8 @@ from tickgauge.scratch import materialize
 
 # The most rows of one group that a task may hold in memory at once.
 MAX_GROUP_ROWS = 200_000
+# Sending a frame back to Spark costs about as much as computing a small one, so several go together.
+_FRAMES_PER_BATCH = 16
 
 GroupWalker = Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
@@ -71,10 +73,15 @@ def walk_groups(
     """Hand each group to ``walker`` as a stream of small frames in ``order``; no group is ever held whole."""
     keys = list(keys)
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def results(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = (piece for batch in batches for piece in batch.groupby(keys, sort=False))
         for key, of_one_group in groupby(pieces, key=itemgetter(0)):
-            yield from walker(key, map(itemgetter(1), of_one_group))
+            yield from filter(len, walker(key, map(itemgetter(1), of_one_group)))
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = results(batches)
+        while several := list(islice(frames, _FRAMES_PER_BATCH)):
+            yield pd.concat(several, ignore_index=True)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(walk, schema)
 

@@ -136,9 +136,11 @@ def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> I
     for part in _parts(seekers, len(members)):
         points = _matrix(part)
         squares = _squared_distances(points, vectors)
-        best = np.argpartition(squares, wanted - 1)[:, :wanted]
-        competes = np.take_along_axis(squares, best, axis=1) <= (part[["radius"]].to_numpy() + _ROUNDING) ** 2
-        seeker, found = np.nonzero(competes)[0], best[competes]
+        limits = (part["radius"].to_numpy() + _ROUNDING) ** 2
+        hopeful = np.flatnonzero(squares.min(axis=1) <= limits)
+        seeker, found = np.repeat(hopeful, wanted), np.argpartition(squares[hopeful], wanted - 1)[:, :wanted].ravel()
+        competes = squares[seeker, found] <= limits[seeker]
+        seeker, found = seeker[competes], found[competes]
         matches = pd.DataFrame(
             {
                 **{name: part[name].to_numpy()[seeker] for name in _SHAPE},
@@ -160,7 +162,9 @@ def _matrix(frame: pd.DataFrame) -> np.ndarray:
 
 
 def _squared_distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (targets**2).sum(axis=1) - 2 * points @ targets.T
+    squares = -2 * points @ targets.T
+    squares += (points**2).sum(axis=1)[:, None]
+    squares += (targets**2).sum(axis=1)
     return np.maximum(squares, 0.0, out=squares)
 
 
