@@ -7,7 +7,7 @@ polylogarithmic number of steps even for long chains, and the number of edges ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.scratch import materialize
+from tickgauge.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A root has no row of its own.
     """
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    current = materialize(downward.where(F.col("node") != F.col("other")).distinct(), "edges")
-    while not _is_stars(current):
-        current = materialize(_small_star(_large_star(current)), "edges")
-    return current.withColumnRenamed("other", "root")
+    with Scratch() as scratch:
+        current = scratch.materialize(downward.where(F.col("node") != F.col("other")).distinct(), "edges")
+        while not _is_stars(current):
+            previous, current = current, scratch.materialize(_small_star(_large_star(current)), "edges")
+            scratch.drop(previous)
+        return scratch.keep(current).withColumnRenamed("other", "root")
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -5,14 +5,25 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickgauge.session import is_local
+from tickgauge.session import is_local, overridden
 from tickgauge.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS_SETTING = "spark.tickgauge.maxBroadcastRows"
+_DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+_WHILE_WRITING = {
+    # Nothing reads the shuffles behind a table once the table exists.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot join key even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,12 +37,50 @@ def materialize(rows: DataFrame, purpose: str, read_as: StructType | None = None
     This cuts the lineage and, unlike a cache, survives the loss of executors. The table is dropped when
     the application ends. ``read_as`` reads it back under another schema of the same physical layout.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(folder)
-    filesystem, made_here = hadoop_path(spark, folder)
-    filesystem.deleteOnExit(made_here)
-    return spark.read.schema(read_as or rows.schema).parquet(folder)
+    return Scratch().materialize(rows, purpose, read_as)
+
+
+class Scratch:
+    """The intermediate tables of one computation. As a context manager it drops them when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def materialize(self, rows: DataFrame, purpose: str, read_as: StructType | None = None) -> DataFrame:
+        """Like the function ``materialize``, for a table that can be dropped early."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, purpose)
+        with overridden(spark, _WHILE_WRITING):
+            rows.write.mode("errorifexists").parquet(folder, compression="zstd")
+        filesystem, made_here = hadoop_path(spark, folder)
+        filesystem.deleteOnExit(made_here)
+        table = spark.read.schema(read_as or rows.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object wrote."""
+        for table in tables:
+            filesystem, made_here = hadoop_path(table.sparkSession, self._folders.pop(table))
+            filesystem.delete(made_here, True)
+            filesystem.cancelDeleteOnExit(made_here)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the tables live until the application ends."""
+        del self._folders[table]
+        return table
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if it is counted to be small; else joins shuffle it."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 @contextmanager
