@@ -6,8 +6,9 @@ differ in at most ``h`` shingles. A set searches a segment in up to two steps: t
 subset there, the second those whose subset is one deletion away. Whoever escapes ``k`` steps differs in ``k``
 shingles or more, so any ``h + 1`` steps find every partner, and each set takes those with the shortest lists.
 
-Deletion neighbourhoods need an index entry per shingle. They are built only for the sets whose cheapest search
-without them costs more than that. Any other set finds all its partners by first steps, the costly ones included.
+Deletion neighbourhoods need an index entry per shingle. They are built only for the sets to which they can pay: those
+whose first steps cost more than that, but whose cheaper half of them does not. Any other set finds all its partners
+by first steps, so the sets with neighbourhoods need only find each other.
 """
 
 import math
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.llm.arrays import mix
@@ -25,13 +26,16 @@ from tickgauge.llm.linking import linked_components
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import identified_texts, map_portions, with_texts
 from tickgauge.llm.words import Words
-from tickgauge.scratch import Scratch, materialize
+from tickgauge.scratch import Scratch, broadcast_if_small, materialize
 
 # Wider bands need more segments for their small sets, narrower ones put more sets in two bands.
 _BAND_GROWTH = 1.5
 # An index entry is a subset for first steps, or a subset or one of its deletions for second steps.
 _ROLES = _SUBSET, _NEAR_SUBSET, _DELETION = range(3)
-_SIGNED = "doc_id long, n_shingles long, digest binary, band int, spare int, slots array<int>, buckets array<long>"
+_SIGNED = (
+    "doc_id long, n_shingles long, digest binary, band int, segments int, steps int, slots array<int>, "
+    "buckets array<long>"
+)
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +58,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         copies = sets.join(scratch.materialize(firsts, "distinct-sets"), "digest").where("doc_id != first")
         copies = scratch.materialize(copies.select("doc_id", "digest", "first"), "copies")
 
-        plain = _allocated(signed.join(copies, ["doc_id", "digest"], "left_anti"), scratch, deletions=False)
+        distinct = signed.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
+        plain = _allocated(distinct, scratch, deletions=False)
         scratch.drop(signed)
         costly = scratch.materialize(plain.where("costly").select("node").distinct(), "costly-sets")
         signed = scratch.materialize(_signed(add_texts(costly), similarity, deletions=True), "neighbourhoods")
@@ -104,7 +109,7 @@ def _index_entries(shingles: np.ndarray, band: int, segments: int, deletions: bo
 
 
 def _signed(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
-    """One row per text and band, with its index entries and the number of steps that it can ``spare``."""
+    """One row per text and band, with its index entries and the number of ``steps`` that it must take."""
     partitioning = Partitioning(similarity)
 
     def rows(portion: pa.RecordBatch) -> Iterator[tuple]:
@@ -116,15 +121,15 @@ def _signed(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFr
             digest = xxhash.xxh3_128_digest(shingles)
             for band, segments, steps in partitioning.bands(len(shingles)):
                 entries = _index_entries(shingles, band, segments if len(shingles) else 0, deletions)
-                yield doc_id, len(shingles), digest, band, segments * (1 + deletions) - steps, *entries
+                yield doc_id, len(shingles), digest, band, segments, steps, *entries
 
     return map_portions(texts.select("doc_id", "text"), lambda portion: list(zip(*rows(portion))), _SIGNED)
 
 
 def _allocated(signed: DataFrame, scratch: Scratch, deletions: bool) -> DataFrame:
-    """The postings of the sets that may have partners. A set ``probes`` all steps but the dearest ``spare`` ones.
+    """The postings of the sets that may have partners. A set ``probes`` all steps but the dearest spare ones.
 
-    ``costly`` tells that its probes meet more entries than it has shingles.
+    ``costly`` tells that its probes meet more entries than it has shingles, and that second steps might avoid this.
     """
     role = F.col("slot") % len(_ROLES)
     entries = signed.select(F.col("doc_id").alias("node"), "band", F.inline(F.arrays_zip("slots", "buckets")))
@@ -136,7 +141,7 @@ def _allocated(signed: DataFrame, scratch: Scratch, deletions: bool) -> DataFram
     shared = entries.join(lists, "bucket").select("bucket", "node", "band", "slot", met.alias("cost"))
 
     budgets = signed.groupBy(F.col("doc_id").alias("node"), "band")
-    budgets = budgets.agg(F.min("spare").alias("spare"), F.max("n_shingles").alias("n_shingles"))
+    budgets = budgets.agg(*(F.max(name).alias(name) for name in ("segments", "steps", "n_shingles")))
     steps = shared.join(budgets, ["node", "band"])
     steps = steps.withColumns({"segment": F.col("slot") - role, "second": role != _SUBSET})
     price = F.col("cost")
@@ -148,8 +153,13 @@ def _allocated(signed: DataFrame, scratch: Scratch, deletions: bool) -> DataFram
         price = F.when(F.col("second"), F.greatest(second, both / 2)).otherwise(F.least(both - second, both / 2))
     per_set = Window.partitionBy("node", "band")
     dearness = F.dense_rank().over(per_set.orderBy(F.desc("price"), "segment", F.desc("second")))
-    chosen = steps.withColumn("price", price).withColumn("probes", dearness > F.col("spare"))
-    chosen = chosen.withColumn("total", F.sum(F.col("cost") * F.col("probes").cast("int")).over(per_set))
-    postings = chosen.where((F.col("total") > 0) & (F.col("cost") > 0))
-    costly = (F.col("total") > F.col("n_shingles")).alias("costly")
+    spare = F.col("segments") * (1 + deletions) - F.col("steps")
+
+    def cost_without(dearest: Column) -> Column:
+        return F.sum(F.when(F.col("dearness") > dearest, F.col("cost")).otherwise(0)).over(per_set)
+
+    ranked = steps.withColumn("price", price).withColumn("dearness", dearness)
+    totals = {"total": cost_without(spare), "cheaper_half": cost_without(spare + F.col("steps") / 2)}
+    postings = ranked.withColumns({"probes": F.col("dearness") > spare, **totals}).where("total > 0 and cost > 0")
+    costly = F.expr("total > n_shingles and cheaper_half <= n_shingles").alias("costly")
     return scratch.materialize(postings.select("bucket", "node", "probes", costly), "allocation")

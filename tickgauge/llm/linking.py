@@ -4,13 +4,14 @@ Texts are compared in tiles of at most two blocks, and a tile returns only a spa
 
 1. Each text joins the group of its largest bucket. The group's blocks are compared along a binary tree, at linear
    cost. That settles small groups, and turns a flood of near copies into one component.
-2. Only candidates that are still in different components meet, group against group, in a grid of tiles.
+2. Only candidates that are still in different components meet. They are grouped anew, and each group hosts one grid
+   of tiles for all its guests. A heavy component is always a host, so its texts are never compared with each other.
 """
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.llm.similarity import Similarity
@@ -48,10 +49,10 @@ def linked_components(
 
         links = _forests(_tree_tiles(grouped), similarity)
         found = connected_components(links if known_links is None else links.union(known_links))
-        meetings = _open_meetings(postings, _regrouped(grouped, found, block_bytes, scratch), scratch)
-        if meetings.isEmpty():
+        unsettled = _unsettled(postings, _labelled(grouped, found, block_bytes, scratch), scratch)
+        if unsettled.isEmpty():
             return found
-        more = _forests(_grid_tiles(meetings, texts, block_bytes, scratch), similarity)
+        more = _forests(_grid_tiles(_seats(unsettled, scratch), texts, block_bytes, scratch), similarity)
         return connected_components(more.union(found))
 
 
@@ -64,7 +65,7 @@ def _colliding(postings: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(postings.join(buckets, "bucket"), "postings")
 
 
-def _block(blocks: str | Column) -> Column:
+def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
@@ -75,44 +76,60 @@ def _tree_tiles(texts: DataFrame) -> DataFrame:
     return texts.withColumn("tile", F.explode(tiles)).select(F.xxhash64("anchor", "tile").alias("tile"), "node", "text")
 
 
-def _regrouped(texts: DataFrame, found: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """Each node's ``component`` so far and its ``group``: a heavy component leaves its anchor to be one itself.
-
-    ``split`` tells that the first pass did not compare all texts of the anchor.
-    """
+def _labelled(texts: DataFrame, found: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Each node's ``component`` so far, whether that is ``heavy``, and whether its group was ``split`` over tiles."""
     nodes = texts.drop("text").join(found, "node", "left").withColumn("component", F.coalesce("root", "node"))
-    nodes = scratch.materialize(nodes, "nodes")
     weights = nodes.groupBy("component").agg((F.sum("weight") > block_bytes).alias("heavy"))
-    group = F.struct("heavy", F.when(F.col("heavy"), F.col("component")).otherwise(F.col("anchor")).alias("name"))
-    grouped = nodes.join(scratch.materialize(weights, "component-weights"), "component")
-    return grouped.select("node", "weight", "component", group.alias("group"), (F.col("blocks") > 2).alias("split"))
+    weighed = nodes.join(scratch.materialize(weights.where("heavy"), "heavy-components"), "component", "left")
+    flags = F.col("heavy").isNotNull().alias("heavy"), (F.col("blocks") > 2).alias("split")
+    return scratch.materialize(weighed.select("node", "weight", "anchor", "component", *flags), "nodes")
 
 
-def _open_meetings(postings: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each node with every group, as ``partner``, that holds a candidate of it from another component."""
-    postings = scratch.materialize(postings.select("bucket", "node", "probes").join(nodes, "node"), "labelled")
-    span = [F.min("component").alias("low"), F.max("component").alias("high")]
-    mixed = postings.groupBy("bucket").agg(*span).where(F.col("low") != F.col("high")).select("bucket")
-    postings = scratch.materialize(postings.join(scratch.materialize(mixed, "open-buckets"), "bucket"), "open")
+def _unsettled(postings: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings of the buckets that hold several components and were not compared in one tile.
 
-    partners = postings.groupBy("bucket", F.col("group").alias("partner")).agg(*span, F.max("probes").alias("probes"))
-    # A probing node meets all groups of its bucket, any other node only the groups that probe.
-    partners = partners.withColumn("probes", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("probes")))))
-    elsewhere = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
-    uncompared = (F.col("group") != F.col("partner")) | F.col("split")
-    met = postings.join(scratch.materialize(partners, "partners"), ["bucket", "probes"]).where(elsewhere & uncompared)
-    return scratch.materialize(met.select("node", "weight", "group", "partner").distinct(), "meetings")
+    A heavy component is a ``group`` itself. Other nodes are grouped by the lowest component of their largest bucket.
+    """
+    scattered = ((F.min("anchor") != F.max("anchor")) | F.max("split")).alias("scattered")
+    span = F.min("component").alias("low"), F.max("component").alias("high")
+    buckets = postings.join(nodes, "node").groupBy("bucket").agg(*span, scattered)
+    buckets = scratch.materialize(buckets.where("scattered and low != high").select("bucket", "low"), "open-buckets")
+    nearby = F.max(F.struct("members", "low")).over(Window.partitionBy("node"))["low"]
+    name = F.when(F.col("heavy"), F.col("component")).otherwise(nearby)
+    group = F.struct((~F.col("heavy")).alias("loose"), name.alias("name")).alias("group")
+    placed = postings.join(buckets, "bucket").join(nodes, "node")
+    return scratch.materialize(placed.select("bucket", "probes", "node", "weight", "component", group), "unsettled")
 
 
-def _grid_tiles(meetings: DataFrame, texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """Cut both sides of each meeting into blocks; a tile holds one block of each side."""
-    sides = meetings.groupBy("group", "partner").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
-    facing = sides.toDF("partner", "group", "facing_blocks")
-    grids = scratch.materialize(sides.join(facing, ["group", "partner"]), "grids")
-    seats = meetings.join(grids, ["group", "partner"]).join(texts.select("node", "text"), "node")
-    seats = seats.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("facing_blocks") - 1)))
-    own, other = F.xxhash64("group", _block("blocks")), F.xxhash64("partner", "facing")
-    return seats.select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), "node", "text")
+def _seats(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each node once in its own group, and as a guest of each ``host`` up to that one which holds a candidate of it.
+
+    Near copies meet the same hosts in most of their buckets, so buckets of the same ``company`` are merged first.
+    """
+    sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
+    hosts = postings.groupBy("bucket", F.col("group").alias("host")).agg(sole, F.max("probes").alias("probes"))
+    companies = hosts.groupBy("bucket").agg(F.bit_xor(F.xxhash64("host", "sole", "probes")).alias("company"))
+    companies = scratch.materialize(companies, "companies")
+    visits, hosts = (rows.join(companies, "bucket").drop("bucket").distinct() for rows in (postings, hosts))
+    # A probing node meets all groups of its bucket, any other node only the groups that probe.
+    hosts = hosts.withColumn("probes", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("probes")))))
+    met = visits.join(hosts, ["company", "probes"]).where("host <= group and sole is distinct from component")
+    guests = met.withColumn("is_guest", F.lit(True))
+    members = postings.select("node", "weight", F.col("group").alias("host"), F.lit(False).alias("is_guest"))
+    return scratch.materialize(members.union(guests.select(*members.columns)).distinct(), "seats")
+
+
+def _grid_tiles(seats: DataFrame, texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Cut each host's members and guests into blocks; a tile holds one block of either."""
+    is_guest = F.col("is_guest")
+    sides = {"member_blocks": ~is_guest, "guest_blocks": is_guest}
+    blocks = (F.ceil(F.sum(F.when(side, F.col("weight"))) / block_bytes).alias(name) for name, side in sides.items())
+    grids = scratch.materialize(seats.groupBy("host").agg(*blocks).where("guest_blocks > 0"), "grids")
+    seated = seats.join(grids, "host").join(texts.select("node", "text"), "node")
+    for name, side in sides.items():
+        every_block = F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
+        seated = seated.withColumn(name, F.explode(F.when(side, F.array(_block(name))).otherwise(every_block)))
+    return seated.select(F.xxhash64("host", *sides).alias("tile"), "node", "text")
 
 
 def _forests(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,5 +146,5 @@ def _forests(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch({"node": pa.array(members, pa.int64()), "other": pa.array(roots, pa.int64())})
 
     gathered = tiles.repartition(task_count(tiles.sparkSession), "tile").groupBy("tile")
-    members = F.sort_array(F.collect_list(F.struct("node", "text"))).alias("members")
+    members = F.sort_array(F.collect_set(F.struct("node", "text"))).alias("members")
     return gathered.agg(members).select("members").mapInArrow(verified, "node long, other long")
