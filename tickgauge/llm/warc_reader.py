@@ -120,11 +120,18 @@ def _framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(parts: Iterator[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:
-    """Each record's head, its block, and whether that has the declared length. Blank lines separate the parts."""
-    for part in parts:
+    """Each record's head, its block, and whether that has the declared length. Blank lines separate the parts.
+
+    A block that ends with a line break runs into the blank line after it, so its last part also holds the next head.
+    """
+    rest = b""
+    while (part := rest or next(parts, None)) is not None:
+        rest = b""
         if head := _HEAD.match(part):
-            declared, block, size = int(head[2]), [], -len(_BLANK_LINE)
-            while size < declared and (more := next(parts, None)) is not None:
-                block.append(more)
-                size += len(_BLANK_LINE) + len(more)
-            yield head[1], _BLANK_LINE.join(block)[:declared], size == declared
+            declared, data = int(head[2]), bytearray()
+            end = declared + len(_BLANK_LINE)
+            while len(data) < end and (more := next(parts, None)) is not None:
+                data += more + _BLANK_LINE
+            if intact := data[declared:end] == _BLANK_LINE:
+                rest = bytes(data[end:].removesuffix(_BLANK_LINE))
+            yield head[1], bytes(data.removesuffix(_BLANK_LINE)[:declared]), intact
