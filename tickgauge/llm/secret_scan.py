@@ -42,7 +42,7 @@ BASE_RULES = (
 # Also the published prefixes and layouts of widespread tokens and keys.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("upper_hex", r"[0-9]*[A-F][0-9A-F]*", 32),
+    Rule("upper_hex", r"[0-9A-F]+", 32),
     Rule("provider", r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]+", 24),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_.-]+", 30),
     Rule("bearer", r"Bearer +([A-Za-z0-9+/_.=~-]+)", 20),
