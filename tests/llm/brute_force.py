@@ -1,13 +1,18 @@
 """Plain, slow statements of what the corpus operators compute, to compare them with."""
 
 import hashlib
+import os
 import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
+from functools import cache
 from itertools import combinations
 
+import numpy as np
+from tokenizers import Tokenizer
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -71,6 +76,15 @@ def secrets(text: str | None, rules: Iterable) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda secret: secret[1])
 
 
+@cache
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def token_ids(text: str | None) -> bytes:
+    return np.array(tokenizer().encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def license_mentions(text: str | None) -> tuple:
     """The number of words and of mentions, the first and last mention's place, and their labels."""
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
