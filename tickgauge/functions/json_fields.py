@@ -1,5 +1,7 @@
 """Reading JSON objects and their fields. Whatever cannot be read gives null, never an error."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,39 @@ _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_UP_TO_PUNCTUATION = r"""(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++)*+[{}\[\],]"""
 
+_OPENING, _CLOSING = secrets.token_hex(6), secrets.token_hex(6)
 _STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` as a struct or map; null unless it is exactly one JSON object in UTF-8 that fits ``schema``.
 
-    ``from_json`` alone stops after the first value and would accept trailing text. Parsing the payload as
-    the only element of a wrapper turns anything that follows it into a syntax error.
+    ``from_json`` alone stops after the first value and would accept trailing text. The payload is therefore parsed
+    as the only element of a wrapper, between two keys that it cannot guess. Text that tries to break out of its
+    place either is a syntax error or leaves the wrapper with other keys.
     """
-    wrapped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
-    wrapper_schema = f"values array<{schema}>, closed boolean, unparsed string"
+    head, tail = F.lit(f'{{"wrapper":{{"{_OPENING}":['), F.lit(f'],"{_CLOSING}":[]}}}}')
+    wrapper_schema = f"wrapper map<string, array<{schema}>>, unparsed string"
+    wrapped = F.concat(head, F.try_validate_utf8(text), tail)
     parsed = rows.withColumn(name, F.from_json(wrapped, wrapper_schema, _STRICT_JSON))
-    wrapper = F.col(name)
-    is_whole = wrapper["closed"] & wrapper["unparsed"].isNull() & (F.size(wrapper["values"]) == 1)
-    return parsed.withColumn(name, F.when(is_whole, wrapper["values"][0]))
+    wrapper = F.col(name)["wrapper"]
+    is_sealed = (F.map_keys(wrapper) == F.lit([_OPENING, _CLOSING])) & F.col(name)["unparsed"].isNull()
+    return parsed.withColumn(name, F.when(is_sealed & (F.size(wrapper[_OPENING]) == 1), wrapper[_OPENING][0]))
+
+
+def without_member(text: Column, name: str) -> Column:
+    """A well-formed JSON object without its top-level members of this name. The others stay exactly as written."""
+    others = F.filter(_members(text), lambda member: _name_of(member) != name)
+    return F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))
+
+
+def written_number(text: Column, name: str) -> Column:
+    """A well-formed JSON object's top-level number as written, where parsers would respell it; else null."""
+    member = F.try_element_at(F.filter(_members(text), lambda member: _name_of(member) == name), F.lit(-1))
+    digits = F.get(F.regexp_extract_all(member, F.lit(r":\s*+(-?\d[\d.eE+-]*+)\s*+\z")), 0)
+    return F.when(text.rlike(r'"\s*+:\s*+-?\d'), digits)
 
 
 def as_text(field: Column) -> Column:
@@ -59,3 +78,26 @@ def json_type(field: Column) -> Column:
         .when(sql_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(sql_type))
         .otherwise("number")
     )
+
+
+def _members(text: Column) -> Column:
+    """The texts ``"name": value`` of a well-formed object: what lies between its outermost commas and braces."""
+
+    def advanced(seen: Column, piece: Column) -> Column:
+        mark, end = F.right(piece, F.lit(1)), seen["end"] + F.length(piece)
+        depth = seen["depth"] + F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        is_outermost = F.greatest(depth, seen["depth"]) == 1
+        cuts = F.when(is_outermost, F.array_append(seen["cuts"], end)).otherwise(seen["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def between_cuts(seen: Column) -> Column:
+        cuts = seen["cuts"]
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, at: F.substr(text, cuts[at] + 1, end - cuts[at] - 1))
+
+    start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', cast(array() AS array<int>))")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0), start, advanced, between_cuts)
+
+
+def _name_of(member: Column) -> Column:
+    return F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0)

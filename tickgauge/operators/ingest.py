@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions import layouts
-from tickgauge.functions.json_fields import with_json_object
+from tickgauge.functions.json_fields import with_json_object, without_member
 from tickgauge.functions.statistics import is_valid_price
 from tickgauge.functions.timebins import utc_text
 from tickgauge.operators.codec import with_fields
@@ -19,12 +19,11 @@ def with_quote(responses: DataFrame) -> DataFrame:
     """
     body, is_usual, fields = F.col("body"), F.col("_is_usual"), F.col("_parsed")
     checked = responses.withColumn("_is_usual", layouts.has_layout(body, layouts.QUOTE))
-    parsed = with_json_object(checked, "_parsed", F.when(~is_usual, body), "map<string, variant>")
+    parsed = with_json_object(checked, "_parsed", F.when(~is_usual, body), "map<string, string>")
     is_quote = F.map_contains_key(fields, "symbol") & F.map_contains_key(fields, "price")
-    unstamped = F.to_json(F.map_filter(fields, lambda name, _: name != "timestamp"))
     quote = (
         F.when(is_usual, body)
-        .when(is_quote & F.map_contains_key(fields, "timestamp"), unstamped)
+        .when(is_quote & F.map_contains_key(fields, "timestamp"), without_member(body, "timestamp"))
         .when(is_quote, F.btrim(body, F.lit(_JSON_WHITE_SPACE)))
     )
     return with_fields(parsed, F.struct(quote.alias("quote")), responses.columns)
