@@ -85,9 +85,34 @@ def test_most_similar_shapes_are_truly_nearest(spark, feed):
     assert recall(prices.similar_price_shapes(spark, feed), feed) >= 0.95
 
 
-def test_full_reach_finds_exactly_the_nearest_shapes(spark, sample_feed):
+@pytest.mark.parametrize(
+    ("index", "least_recall"),
+    [
+        ({"trees": 1, "leaf_shapes": 10_000}, 1.0),
+        ({"leaf_shapes": 50, "task_shapes": 150}, 0.95),
+        ({"trees": 1, "leaf_shapes": 4}, 0.0),
+    ],
+)
+def test_any_index_gives_every_shape_three_matches(spark, sample_feed, index, least_recall):
     ticks = usable(archived_ticks(Dataset(spark, sample_feed).archive()))
-    assert recall(shapes.nearest_shapes(shapes.price_shapes(ticks), reach=1.0), sample_feed) == 1.0
+    assert recall(shapes.nearest_shapes(shapes.price_shapes(ticks), **index), sample_feed) >= least_recall
+
+
+def test_bounded_leaves_keep_the_neighbours_of_many_shapes_together():
+    walks = np.random.default_rng(0).normal(size=(100_000, 15)).cumsum(axis=1)
+    points = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
+    nearest = np.argsort(-points[:100] @ points.T)[:, 1:4]
+    met, leaf_of = np.zeros(nearest.shape, bool), np.empty(len(points), int)
+    for tree in range(shapes.TREES):
+        for number, leaf in enumerate(shapes.leaves(points, shapes.LEAF_SHAPES, tree)):
+            assert len(leaf) <= shapes.LEAF_SHAPES
+            leaf_of[leaf] = number
+        met |= leaf_of[:100, None] == leaf_of[nearest]
+    assert met.mean() >= 0.95
+
+
+def test_blocks_of_symbols_are_as_large_as_memory_allows(spark):
+    assert [correlation.block_count(spark, symbols) for symbols in (1, 256, 300_000)] == [1, 1, 130]
 
 
 @pytest.mark.parametrize("copies", [1, 2, 4, 300])

@@ -32,6 +32,15 @@ def test_absurd_prices_leave_every_symbol_with_finite_results(spark, tmp_path, n
     assert np.isfinite(result.select_dtypes(float)).all(axis=None)
 
 
+@pytest.mark.parametrize("scale", [1e-300, 1e300])
+def test_spreads_and_shapes_do_not_depend_on_the_scale_of_prices(spark, scale):
+    def measured(factor):
+        ticks = feeds.ticks_frame(spark, [("A", 60 * minute, factor * (1 + minute % 4)) for minute in range(15)])
+        return [regimes.regime_features(ticks).first().log_spread, *shapes.price_shapes(ticks).first().shape]
+
+    assert measured(scale) == pytest.approx(measured(1.0))
+
+
 def test_a_return_is_right_even_if_the_ratio_of_its_prices_overflows(spark):
     returns = bars.minute_returns(feeds.ticks_frame(spark, [("A", 0, 1e-300), ("A", 60, 1e300)]))
     assert returns.first().log_return == pytest.approx(600 * math.log(10))

@@ -10,6 +10,7 @@ from tests import feeds
 from tests.comparison import as_pandas, assert_same_rows, run_sql, sql_frame
 from tickgauge.models import bad_ticks, forecast, garch, joint_outliers, market_factor, regimes
 from tickgauge.models.base import LinearModel
+from tickgauge.operators.anomalies import SCORE_COLUMNS
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.plans import learning
 from tickgauge.sources.dataset import Dataset
@@ -149,36 +150,52 @@ def test_joint_outliers_with_a_singular_covariance(spark, tmp_path, instants):
     np.testing.assert_allclose(as_pandas(result.orderBy("event_time"))["distance_sq"], expected, rtol=1e-8)
 
 
-@pytest.mark.parametrize(
-    ("feed_name", "max_broadcast"), [("sample_feed", 1000), ("awkward_feed", 1000), ("awkward_feed", 0)]
-)
-def test_market_factor_is_the_leading_eigenvector(spark, request, feed_name, max_broadcast):
-    folder = request.getfixturevalue(feed_name)
-    returns = sql_frame("SELECT * FROM {{returns}}", folder)
+def test_one_huge_score_does_not_hide_a_joint_outlier(spark):
+    vectors = np.random.default_rng(0).normal(size=(500, 6))
+    vectors[0, 0], vectors[1, 3] = 1e8, 12
+    rows = spark.createDataFrame([(n, "A", *row) for n, row in enumerate(vectors.tolist())], ["event_time", "symbol", *SCORE_COLUMNS])
+    scored = as_pandas(joint_outliers.score_jointly(rows, joint_outliers.fit_joint_model(rows)).orderBy("event_time"))
+    np.testing.assert_allclose(scored["distance_sq"], mahalanobis_squares(vectors / vectors.std(axis=0)), rtol=1e-6)
+    assert scored["is_outlier"][:2].all()
+
+
+def test_market_factor_is_the_leading_eigenvector(spark, feed):
+    returns = sql_frame("SELECT * FROM {{returns}}", feed)
     returns = returns.pivot(index="timestamp", columns="symbol", values="log_return")
     returns = returns.loc[:, (returns.count() >= 30) & (returns.min() < returns.max())]
     matrix = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy()
     values, vectors = np.linalg.eigh(matrix.T @ matrix)
 
-    found = as_pandas(market_factor.market_factor(usable_ticks(spark, folder), max_broadcast)).sort_values("symbol")
+    found = as_pandas(market_factor.market_factor(usable_ticks(spark, feed))).sort_values("symbol")
     assert dict(zip(found["symbol"], found["return_count"], strict=True)) == returns.count().to_dict()
     np.testing.assert_allclose(found["loading"], vectors[:, -1] * np.sign(vectors[:, -1].sum()), atol=1e-6)
     np.testing.assert_allclose(found["explained_share"], values[-1] / values.sum(), rtol=1e-8)
 
 
-def test_garch_recovers_known_parameters_despite_a_bad_print(spark):
+def garch_ticks(spark, misprint):
+    """A series with alpha 0.1 and beta 0.85 whose last 20 minutes lie in a new year."""
     rng, variance, returns = np.random.default_rng(2), 1e-6, []
     for shock in rng.normal(size=8000):
         returns.append(shock * variance**0.5)
         variance = 5e-8 + 0.1 * returns[-1] ** 2 + 0.85 * variance
     closes = 100 * np.exp(np.cumsum(returns))
-    closes[4000] *= 10
-    ticks = [("A", 60 * minute, float(close)) for minute, close in enumerate(closes)]
-    fitted = as_pandas(garch.garch_scores(feeds.ticks_frame(spark, ticks)))
+    closes[4000] *= misprint
+    start = -67 * 86_400 - 60 * 7980
+    return feeds.ticks_frame(spark, [("A", start + 60 * minute, float(close)) for minute, close in enumerate(closes)])
+
+
+def test_garch_recovers_one_set_of_known_parameters_across_new_year(spark):
+    fitted = as_pandas(garch.garch_scores(garch_ticks(spark, misprint=1)))
+    (parameters,) = set(zip(fitted["alpha"], fitted["beta"], strict=True))
+    assert parameters == pytest.approx((0.1, 0.85), abs=0.04) and set(fitted["timestamp"].dt.year) == {2024, 2025}
+    assert fitted["zscore_return"].std() == pytest.approx(1, abs=0.05)
+
+
+def test_clipping_lets_garch_recover_known_parameters_despite_a_bad_print(spark):
+    fitted = as_pandas(garch.garch_scores(garch_ticks(spark, misprint=10), clip=3.0).orderBy("timestamp"))
     assert (fitted["alpha"][0], fitted["beta"][0]) == pytest.approx((0.1, 0.85), abs=0.04)
-    is_extreme = fitted["zscore_return"].abs() > 100
-    assert is_extreme.sum() == 2
-    assert fitted["zscore_return"][~is_extreme].std() == pytest.approx(1, abs=0.05)
+    assert fitted["zscore_return"][3999] > 100
+    assert fitted["zscore_return"][:3999].std() == pytest.approx(1, abs=0.05)
 
 
 def test_garch_scores_every_return_with_a_stationary_model(spark, feed):
@@ -191,6 +208,11 @@ def test_garch_scores_every_return_with_a_stationary_model(spark, feed):
     assert (fitted["alpha"] + fitted["beta"] < 1).all()
     unscaled = fitted["zscore_return"] * fitted["predicted_std"]
     pd.testing.assert_series_equal(unscaled, fitted["log_return"], check_names=False)
+    for _, series in fitted.sort_values("timestamp").groupby("symbol"):
+        variances = series["predicted_std"] ** 2
+        following = series["omega"] + series["alpha"] * series["log_return"] ** 2 + series["beta"] * variances
+        np.testing.assert_allclose(variances.iloc[1:], following.iloc[:-1], rtol=1e-9)
+        assert set(series["is_fitted"]) == {len(series) >= 30 and series["log_return"].any()}
 
 
 def test_a_saved_model_is_never_overwritten(spark, tmp_path):

@@ -26,9 +26,14 @@ def is_valid_price(price: Column) -> Column:
     return (price > 0) & (price < float("inf"))
 
 
-def has_spread(deviation: Column) -> Column:
-    """True for a deviation that is positive and has not overflowed, which takes prices beyond 1e154."""
-    return (deviation > 0) & is_finite(deviation)
+def relative_deviation(price: Column) -> Column:
+    """Aggregate: the sample deviation of valid prices over their mean, also where their squares are out of range."""
+
+    def rescaled(factor: float) -> Column:
+        return F.try_divide(F.stddev_samp(price * factor), F.avg(price * factor))
+
+    too_large, too_small = F.max(price) > 2.0**400, F.max(price) < 2.0**-400
+    return F.when(too_large, rescaled(2.0**-700)).when(too_small, rescaled(2.0**700)).otherwise(rescaled(1.0))
 
 
 def log_ratio(price: Column, base: Column) -> Column:

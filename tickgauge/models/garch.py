@@ -1,8 +1,8 @@
 """GARCH(1,1) volatility of minute returns: ``variance = omega + alpha * last return² + beta * last variance``.
 
-Each symbol is fitted per calendar year, which lets parameters drift and bounds a task's series at 527,040
-returns. The fit is Gaussian quasi-maximum likelihood with a zero mean, and with omega chosen so that the
-long-run variance equals the observed one. Gaps in the series are passed over.
+Each symbol gets one model for its whole series, which has at most one return a minute however hot the symbol is. The
+fit is Gaussian quasi-maximum likelihood with a zero mean, and with omega chosen so that the long-run variance equals
+the observed one, from which the recursion starts. Gaps in the series are passed over.
 """
 
 import numpy as np
@@ -11,41 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import zscore
-from tickgauge.functions.timebins import MINUTE, shifted, utc_date
 from tickgauge.operators.bars import minute_returns
 from tickgauge.operators.market import MIN_RETURNS
 
 MAX_PERSISTENCE = 0.999
 
-# One bad print would outweigh a day of real returns. The model sees returns cut off at this multiple of
-# their 90th percentile (about five deviations); the scores are of the uncut returns.
-_CUTOFF = 3.0
 _GRID_POINTS = 9
 _GRID_ZOOMS = 5
-_FIT = "symbol string, second bigint, log_return double, omega double, alpha double, beta double, predicted_std double"
+_FIT = (
+    "symbol string, second bigint, log_return double, is_fitted boolean, omega double, alpha double, beta double, "
+    "predicted_std double"
+)
 
 
-def garch_scores(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+def garch_scores(ticks: DataFrame, min_returns: int = MIN_RETURNS, clip: float | None = None) -> DataFrame:
     """Every minute return with its symbol's parameters, the deviation predicted for it, and its z-score.
 
-    A series of fewer than ``min_returns`` gets a constant variance: alpha and beta are 0.
+    ``is_fitted`` is false for a series that has fewer than ``min_returns`` or never moves; its variance is constant.
+    One bad print can outweigh a day of real returns. With ``clip``, the fit sees returns cut off at that multiple of
+    their 90th percentile; predictions always follow the real ones.
     """
 
     def fit_series(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("second").drop(columns="year")
-        squares = _bounded_squares(series["log_return"].to_numpy())
-        level = squares.mean()
-        alpha, beta = _most_likely(squares / level) if len(squares) >= min_returns and level > 0 else (0.0, 0.0)
-        variances = level + alpha * _discounted_sums(_previous(squares - level), beta)
-        return series.assign(omega=level * (1 - alpha - beta), alpha=alpha, beta=beta, predicted_std=np.sqrt(variances))
-
-    year = F.year(utc_date(shifted("timestamp", -MINUTE))).alias("year")
-    returns = minute_returns(ticks).select("symbol", year, F.unix_seconds("timestamp").alias("second"), "log_return")
-    fitted = returns.groupBy("symbol", "year").applyInPandas(fit_series, _FIT)
+        series = series.sort_values("second")
+        squares = series["log_return"].to_numpy() ** 2
+        seen = squares if clip is None else _clipped(squares, clip)
+        level = seen.mean()
+        is_fitted = bool(len(seen) >= min_returns and level > 0)
+        alpha, beta = _most_likely(seen / level) if is_fitted else (0.0, 0.0)
+        deviations = np.sqrt(level + alpha * _discounted_sums(_previous(squares - level), beta))
+        omega = level * (1 - alpha - beta)
+        return series.assign(is_fitted=is_fitted, omega=omega, alpha=alpha, beta=beta, predicted_std=deviations)
+
+    returns = minute_returns(ticks).select("symbol", F.unix_seconds("timestamp").alias("second"), "log_return")
+    fitted = returns.groupBy("symbol").applyInPandas(fit_series, _FIT)
     return fitted.select(
         "symbol",
         F.timestamp_seconds("second").alias("timestamp"),
         "log_return",
+        "is_fitted",
         "omega",
         "alpha",
         "beta",
@@ -54,10 +58,9 @@ def garch_scores(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     )
 
 
-def _bounded_squares(returns: np.ndarray) -> np.ndarray:
-    sizes = np.abs(returns)
-    moves = sizes[sizes > 0]
-    return np.minimum(sizes, _CUTOFF * np.quantile(moves, 0.9, method="lower") if len(moves) else 0.0) ** 2
+def _clipped(squares: np.ndarray, clip: float) -> np.ndarray:
+    moves = squares[squares > 0]
+    return np.minimum(squares, clip**2 * np.quantile(moves, 0.9, method="lower")) if len(moves) else squares
 
 
 def _previous(values: np.ndarray) -> pd.Series:

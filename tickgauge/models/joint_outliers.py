@@ -1,10 +1,11 @@
 """Flag instants whose six z-scores are unusual together, by Mahalanobis distance."""
 
+import math
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.models.base import Parameters
@@ -14,17 +15,19 @@ from tickgauge.scratch import materialize
 # The 99.9% point of the chi-squared distribution with six degrees of freedom.
 OUTLIER_DISTANCE_SQ = 22.458
 
-# Directions with less than this share of the greatest variance are singular but for rounding.
-_SINGULAR = 1e-12
-# Sums of squares of larger scores could overflow. Such a vector is flagged, but does not shape the model.
-_OVERFLOWING_SCORE = 1e140
+# A direction of the standardized scores is singular but for rounding below this share of the greatest variance.
+_SINGULAR = 1e-13
 
 
 @dataclass(frozen=True)
 class JointModel(Parameters):
-    """The mean vector and sample covariance matrix of the six scores, and how many vectors gave them."""
+    """The mean vector and sample covariance matrix of the six scores, and how many vectors gave them.
+
+    Each score is measured in its entry of ``units``, a power of two near its greatest size, so no square overflows.
+    """
 
     vectors: int
+    units: list[float]
     mean: list[float]
     covariance: list[list[float]]
 
@@ -35,25 +38,28 @@ def complete_vectors(store: DataFrame) -> DataFrame:
 
 
 def fit_joint_model(vectors: DataFrame) -> JointModel:
-    """Estimate mean and covariance in a single aggregation."""
-    pairs = combinations_with_replacement(SCORE_COLUMNS, 2)
-    summable = vectors.where(F.greatest(*map(F.abs, SCORE_COLUMNS)) < _OVERFLOWING_SCORE)
-    count, mean, upper = summable.agg(
+    """Estimate mean and covariance from all vectors."""
+    greatest = vectors.agg(*(F.zeroifnull(F.max(F.abs(name))) for name in SCORE_COLUMNS)).first()
+    units = [math.ldexp(0.5, math.frexp(size)[1]) for size in greatest]
+    scores = _in_units(units)
+    count, mean, upper = vectors.agg(
         F.count("*"),
-        F.array(*(F.zeroifnull(F.avg(name)) for name in SCORE_COLUMNS)),
-        F.array(*(F.zeroifnull(F.covar_samp(a, b)) for a, b in pairs)),
+        F.array(*(F.zeroifnull(F.avg(score)) for score in scores)),
+        F.array(*(F.zeroifnull(F.covar_samp(a, b)) for a, b in combinations_with_replacement(scores, 2))),
     ).first()
     covariance = np.zeros((len(mean), len(mean)))
     covariance[np.triu_indices(len(mean))] = upper
-    return JointModel(count, mean, (covariance + np.triu(covariance, 1).T).tolist())
+    return JointModel(count, units, mean, (covariance + np.triu(covariance, 1).T).tolist())
 
 
 def score_jointly(vectors: DataFrame, model: JointModel) -> DataFrame:
     """``distance_sq`` under the pseudo-inverse, and ``is_outlier``. A model of under two vectors scores none."""
-    variances, directions = np.linalg.eigh(np.array(model.covariance))
-    informative = variances > _SINGULAR * max(variances.max(), _SINGULAR)
-    whitening = (directions[:, informative] / np.sqrt(variances[informative])).T.tolist()
-    centred = [F.col(name) - mean for name, mean in zip(SCORE_COLUMNS, model.mean, strict=True)]
+    deviations = np.sqrt(np.diag(model.covariance))
+    weights = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+    variances, directions = np.linalg.eigh(weights[:, None] * model.covariance * weights)
+    informative = variances > _SINGULAR * variances.max()
+    whitening = (weights[:, None] * directions[:, informative] / np.sqrt(variances[informative])).T.tolist()
+    centred = [score - mean for score, mean in zip(_in_units(model.units), model.mean, strict=True)]
     components = (sum(x * weight for x, weight in zip(centred, row, strict=True)) for row in whitening)
     distance_sq = sum((F.pow(component, 2) for component in components), F.lit(0.0))
     scored = vectors.where(F.lit(model.vectors >= 2)).select("event_time", "symbol", distance_sq.alias("distance_sq"))
@@ -71,3 +77,7 @@ def train_and_flag(store: DataFrame, model_path: str) -> DataFrame:
     model = fit_joint_model(vectors)
     model.save(store.sparkSession, model_path)
     return score_jointly(vectors, model)
+
+
+def _in_units(units: list[float]) -> list[Column]:
+    return [F.col(name) / unit for name, unit in zip(SCORE_COLUMNS, units, strict=True)]

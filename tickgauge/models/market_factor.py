@@ -1,72 +1,47 @@
-"""The common market move: the first principal component of all symbols' standardized minute returns."""
+"""The common market move: the first principal component of all symbols' standardized minute returns.
 
+MLlib's Lanczos solver works on one cached sparse row per minute. All that leaves the executors is the vector of
+loadings itself, eight bytes per symbol.
+"""
+
+import numpy as np
 import pyarrow as pa
 from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgauge.operators.market import return_profiles, standardized, stored_returns
-from tickgauge.scratch import materialize
-
-# Up to this many symbols, one number per symbol is small enough to broadcast.
-MAX_BROADCAST_SYMBOLS = 200_000
+from tickgauge.operators.series import Series, total
+from tickgauge.scratch import Scratch, cached, materialize
 
-_TOLERANCE = 1e-7
-_MAX_POWER_STEPS = 1000
 
-
-def market_factor(ticks: DataFrame, max_broadcast: int = MAX_BROADCAST_SYMBOLS) -> DataFrame:
+def market_factor(ticks: DataFrame) -> DataFrame:
     """Each symbol's ``loading`` on the factor, and the ``explained_share`` of all variance.
 
     A missing return counts as 0. The loadings have unit length, and their sum is not negative.
     """
     returns = stored_returns(ticks)
-    profiles = materialize(return_profiles(returns), "profiles")
+    profiles = materialize(return_profiles(returns).withColumn("place", F.monotonically_increasing_id()), "profiles")
+    numbered = materialize(Series(profiles, [], ["place"]).scan(before={"index": total(F.lit(1))}), "profiles")
     symbols, trace = profiles.agg(F.count("*"), F.sum(F.col("return_count") - 1)).first()
-    if not symbols:
-        return _as_result(profiles, F.lit(0.0), 0.0)
-    solve = _by_lanczos if symbols <= max_broadcast else _by_power_iteration
-    loadings, eigenvalue = solve(returns, profiles)
-    sign = -1.0 if loadings.agg(F.sum("loading")).first()[0] < 0 else 1.0
-    return _as_result(loadings, sign * F.col("loading"), eigenvalue / trace)
-
+    vector, eigenvalue = _leading_component(standardized(returns, numbered), symbols) if symbols else (np.empty(0), 0.0)
+    loadings = pa.table({"index": np.arange(symbols), "loading": -vector if vector.sum() < 0 else vector})
+    named = numbered.join(ticks.sparkSession.createDataFrame(loadings), "index")
+    return named.select("symbol", "return_count", "loading", F.lit(eigenvalue / (trace or 1)).alias("explained_share"))
 
-def _as_result(symbols: DataFrame, loading: Column, explained: float) -> DataFrame:
-    return symbols.select("symbol", "return_count", loading.alias("loading"), F.lit(explained).alias("explained_share"))
 
-
-def _by_lanczos(returns: DataFrame, profiles: DataFrame) -> tuple[DataFrame, float]:
-    """MLlib's distributed SVD over one sparse row per minute; only the vector of loadings is broadcast."""
-    spark, symbols = returns.sparkSession, profiles.toArrow()
-    indexed = spark.createDataFrame(symbols.append_column("index", pa.array(range(len(symbols)), pa.int32())))
-    cells = F.sort_array(F.collect_list(F.struct("index", "score")))
+def _leading_component(scores: DataFrame, symbols: int) -> tuple[np.ndarray, float]:
+    cells = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "score")))
     sparse_vector = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(len(symbols)).alias("size"),
+        F.lit(symbols).alias("size"),
         cells["index"].alias("indices"),
         cells["score"].alias("values"),
     )
-    minutes = standardized(returns, F.broadcast(indexed)).groupBy("timestamp").agg(sparse_vector.alias("row"))
-    rows = materialize(minutes.select("row"), "minutes", read_as=StructType().add("row", VectorUDT()))
-    factor = RowMatrix(rows, numCols=len(symbols)).computeSVD(1)
-    loadings = symbols.append_column("loading", pa.array(factor.V.toArray()[:, 0]))
-    return spark.createDataFrame(loadings), float(factor.s[0]) ** 2
-
-
-def _by_power_iteration(returns: DataFrame, profiles: DataFrame) -> tuple[DataFrame, float]:
-    """Repeated multiplication by joins, for any number of symbols: the loadings stay a table throughout."""
-    cells = materialize(standardized(returns, profiles).select("symbol", "timestamp", "score"), "scores")
-    start = profiles.select("symbol", (1.5 + F.sin(F.xxhash64("symbol"))).alias("loading"))
-    loadings = start.withColumn("loading", F.col("loading") / start.agg(F.sqrt(F.sum(F.pow("loading", 2)))).first()[0])
-    for _ in range(_MAX_POWER_STEPS):
-        moves = cells.join(loadings, "symbol").groupBy("timestamp").agg(F.expr("sum(score * loading) AS move"))
-        images = cells.join(moves, "timestamp").groupBy("symbol").agg(F.expr("sum(score * move) AS image"))
-        step = materialize(images.join(loadings, "symbol"), "power-step")
-        eigenvalue = step.agg(F.sqrt(F.sum(F.pow("image", 2)))).first()[0]
-        improved = F.col("image") / eigenvalue
-        loadings = step.select("symbol", improved.alias("loading"))
-        if step.agg(F.sqrt(F.sum(F.pow(improved - F.col("loading"), 2)))).first()[0] < _TOLERANCE:
-            return profiles.join(loadings, "symbol"), eigenvalue
-    raise ArithmeticError(f"no single market factor emerged in {_MAX_POWER_STEPS} steps")
+    minutes = scores.groupBy("timestamp").agg(sparse_vector.alias("row")).select("row")
+    with Scratch() as scratch:
+        with cached(scratch.materialize(minutes, "minutes", read_as=StructType().add("row", VectorUDT()))) as rows:
+            factor = RowMatrix(rows, numCols=symbols).computeSVD(1)
+    return factor.V.toArray()[:, 0], float(factor.s[0]) ** 2

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgauge.functions.timebins import HOUR, MINUTE, bin_offset, micros
@@ -26,7 +26,11 @@ from tickgauge.operators.market import MIN_RETURNS, return_profiles, stored_retu
 from tickgauge.scratch import materialize
 from tickgauge.session import task_count
 
-BLOCK_SYMBOLS = 256
+# What a task may use for one tile, and what a pair of symbols needs of that: six sums and their temporaries.
+TILE_BYTES_SETTING = "spark.tickgauge.correlationTileBytes"
+_DEFAULT_TILE_BYTES = 1 << 30
+_BYTES_PER_PAIR = 200
+_SMALLEST_BLOCK = 256
 
 # Returns are multiplied out one stretch of time at a time, and at most this many tasks share a tile.
 _STRETCH = 4 * HOUR
@@ -59,7 +63,7 @@ class Tile(NamedTuple):
 
 
 def correlated_peers(
-    ticks: DataFrame, count: int = 3, min_minutes: int = MIN_RETURNS, block_symbols: int = BLOCK_SYMBOLS
+    ticks: DataFrame, count: int = 3, min_minutes: int = MIN_RETURNS, block_symbols: int | None = None
 ) -> DataFrame:
     """For each symbol the ``count`` others whose returns correlate best with its own over common minutes."""
 
@@ -81,7 +85,7 @@ def correlated_peers(
 
 
 def comoving_groups(
-    ticks: DataFrame, threshold: float = 0.6, min_minutes: int = MIN_RETURNS, block_symbols: int = BLOCK_SYMBOLS
+    ticks: DataFrame, threshold: float = 0.6, min_minutes: int = MIN_RETURNS, block_symbols: int | None = None
 ) -> DataFrame:
     """Group the symbols that chains of correlations of at least ``threshold`` connect."""
 
@@ -109,13 +113,21 @@ def comoving_groups(
     return members.join(followers, "group_symbol", "left").select("symbol", "group_symbol", group_size, "links")
 
 
+def block_count(spark: SparkSession, symbols: int) -> int:
+    """Each return is shuffled once per block, so there are only as many as memory demands or idle tasks can use."""
+    largest_block = math.sqrt(int(spark.conf.get(TILE_BYTES_SETTING, str(_DEFAULT_TILE_BYTES))) / _BYTES_PER_PAIR)
+    for_all_tasks = min(math.sqrt(2 * task_count(spark)), symbols / _SMALLEST_BLOCK)
+    return math.ceil(max(symbols / largest_block, for_all_tasks))
+
+
 def _reduce_tiles(
-    ticks: DataFrame, reducer: Callable[[Tile], pd.DataFrame], schema: str, min_minutes: int, block_symbols: int
+    ticks: DataFrame, reducer: Callable[[Tile], pd.DataFrame], schema: str, min_minutes: int, block_symbols: int | None
 ) -> DataFrame:
     """Apply ``reducer`` to every tile of the correlation matrix."""
     returns = stored_returns(ticks)
     symbols = return_profiles(returns, min_minutes).select("symbol")
-    blocks = max(1, math.ceil(symbols.count() / block_symbols))
+    count = max(1, symbols.count())
+    blocks = math.ceil(count / block_symbols) if block_symbols else block_count(ticks.sparkSession, count)
     tiled = _copied_to_tiles(returns, symbols, blocks)
 
     def reduced(key: tuple, total: _Sums) -> Iterator[pd.DataFrame]:
@@ -182,7 +194,8 @@ def _added(parts: Iterable[_Sums]) -> _Sums:
     for part in parts:
         symbols |= part.symbols
         peers |= part.peers
-        total = np.pad(total, [(0, max(0, new - old)) for new, old in zip(part.sums.shape, total.shape, strict=True)])
+        if (growth := np.maximum(np.subtract(part.sums.shape, total.shape), 0)).any():
+            total = np.pad(total, [(0, more) for more in growth])
         total[:, : part.sums.shape[1], : part.sums.shape[2]] += part.sums
     return _Sums(symbols, peers, total)
 

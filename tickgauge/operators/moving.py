@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.functions.statistics import has_spread, merge_summaries, summarize
+from tickgauge.functions.statistics import merge_summaries, relative_deviation, summarize
 from tickgauge.functions.timebins import HOUR, LABELS, PANE, bin_end, bin_start, each_window, window_seconds
 from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.ingest import identified
@@ -50,9 +50,10 @@ def window_stats(ticks: DataFrame, seconds: int, *extra: Column) -> DataFrame:
 
 def log_spreads(ticks: DataFrame, seconds: int, *extra: Column, min_prices: int = 5) -> DataFrame:
     """``log_spread``, the log of deviation over mean, of each window with enough prices that are not all equal."""
-    stats = window_stats(ticks, seconds, *extra)
-    varied = stats.where((F.col("price_count") >= min_prices) & has_spread(F.col("std_price")))
-    return varied.withColumn("log_spread", F.log(F.col("std_price") / F.col("avg_price")))
+    price = F.col("price")
+    is_varied = (F.count(price) >= min_prices) & (F.min(price) < F.max(price))
+    spread = F.log(relative_deviation(price)).alias("log_spread")
+    return window_stats(ticks, seconds, *extra, spread, is_varied.alias("varied")).where("varied").drop("varied")
 
 
 def pack_stats(stats: DataFrame, keys: Sequence[str] = ("timestamp", "symbol")) -> DataFrame:

@@ -13,7 +13,7 @@ from tickgauge.functions.statistics import summarize, zscore
 from tickgauge.functions.timebins import HOUR, MINUTE, bin_end
 from tickgauge.operators.groups import MAX_GROUP_ROWS, map_whole_groups, split_crowded
 from tickgauge.operators.series import Series, total
-from tickgauge.scratch import materialize
+from tickgauge.scratch import Scratch, materialize
 
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MAD = 0.6745
@@ -87,7 +87,6 @@ def _clip_in_task(frame: pd.DataFrame, group: np.ndarray, limit: float) -> pd.Da
 
 def _clip_across_tasks(rows: DataFrame, limit: float) -> DataFrame:
     """Clip by repeated aggregation. What a group keeps is always a range of prices, so only that is tracked."""
-    rows = materialize(rows, "crowded-prices")
     price = F.col("price")
 
     def describe(prices: DataFrame, *carried: str) -> DataFrame:
@@ -97,17 +96,20 @@ def _clip_across_tasks(rows: DataFrame, limit: float) -> DataFrame:
         return described.select("*", "summary.*").drop("summary").withColumnRenamed("price_count", "kept")
 
     start = {"removed": F.lit(0).cast("long"), "rounds": F.lit(0), "settled": F.lit(False)}
-    groups = materialize(describe(rows).withColumns(start), "clipping")
-    while not (active := groups.where(~F.col("settled"))).isEmpty():
-        is_in = F.round(F.abs(zscore(price, F.col("avg_price"), F.col("std_price"))), 6) <= limit
-        survivors = rows.join(active, _GROUP).where(price.between(F.col("low"), F.col("high")) & is_in)
-        dropped = F.col("before") - F.col("kept")
-        progress = {
-            "removed": F.col("removed") + dropped,
-            "rounds": F.col("rounds") + (dropped > 0).cast("int"),
-            "settled": dropped == 0,
-        }
-        step = describe(survivors.withColumnRenamed("kept", "before"), "before", "removed", "rounds")
-        step = step.withColumns(progress).drop("before")
-        groups = materialize(groups.where("settled").unionByName(step), "clipping")
-    return groups.drop("low", "high", "settled")
+    is_in = F.round(F.abs(zscore(price, F.col("avg_price"), F.col("std_price"))), 6) <= limit
+    dropped = F.col("before") - F.col("kept")
+    progress = {
+        "removed": F.col("removed") + dropped,
+        "rounds": F.col("rounds") + (dropped > 0).cast("int"),
+        "settled": dropped == 0,
+    }
+    with Scratch() as scratch:
+        rows = scratch.materialize(rows, "crowded-prices")
+        groups = scratch.materialize(describe(rows).withColumns(start), "clipping")
+        while not (active := groups.where(~F.col("settled"))).isEmpty():
+            survivors = rows.join(active, _GROUP).where(price.between(F.col("low"), F.col("high")) & is_in)
+            step = describe(survivors.withColumnRenamed("kept", "before"), "before", "removed", "rounds")
+            step = step.withColumns(progress).drop("before")
+            groups = scratch.materialize(groups.where("settled").unionByName(step), "clipping")
+            scratch.drop_all_but(rows, groups)
+        return scratch.keep(groups).drop("low", "high", "settled")

@@ -1,33 +1,28 @@
-"""Nearest neighbours among z-scored price shapes, through an inverted file of Voronoi cells.
+"""Nearest neighbours among z-scored price shapes, through a forest of random Voronoi trees.
 
-Shapes are filed under the nearest of about sqrt(n) sampled pivots. A shape searches its own cell, and the
-distance found there tells it which other cells lie close enough to be worth searching as well.
+A tree deals the shapes to the nearest of a few of them, and each such cell again, until no leaf has more than a fixed
+number. Shapes are compared only within their leaves. Neighbours that one tree parts meet in another, so the work per
+shape grows with the depth of the trees alone, and no task holds more than a cell of bounded size.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.functions.statistics import has_spread, summarize, zscore
 from tickgauge.functions.timebins import MINUTE, bin_end, shifted
 from tickgauge.operators.bars import minute_closes
-from tickgauge.operators.groups import top_per_key, walk_groups
-from tickgauge.scratch import materialize
+from tickgauge.operators.groups import MAX_GROUP_ROWS, top_per_key
+from tickgauge.scratch import Scratch, materialize
 
-# The pivots are broadcast; this many of 15 values take 8 MB.
-MAX_PIVOTS = 65_536
+TREES = 16
+LEAF_SHAPES = 1024
 
-# The most distances that a task holds at once; few enough to stay in the processor's cache.
-_MAX_DISTANCES = 250_000
-# More than the error of a distance that comes from a matrix product.
-_ROUNDING = 1e-6
+# The most cells into which one step divides a cell.
+_FAN_OUT = 64
 _SHAPE = ["symbol", "end"]
 _FILED = "symbol string, end bigint, shape array<double>, cell bigint"
 _MATCH = "symbol string, end bigint, peer_symbol string, peer_end bigint, distance double"
@@ -38,23 +33,32 @@ def price_shapes(ticks: DataFrame, minutes: int = 15) -> DataFrame:
     window_end = bin_end(shifted("timestamp", -MINUTE), minutes * MINUTE).alias("window_end")
     windows = minute_closes(ticks).groupBy("symbol", window_end).agg(
         F.sort_array(F.collect_list(F.struct("timestamp", "close_price")))["close_price"].alias("closes"),
-        summarize("close_price").alias("summary"),
+        F.min("close_price").alias("low"),
+        F.max("close_price").alias("high"),
     )
-    has_shape = (F.col("price_count") == minutes) & has_spread(F.col("std_price"))
-    complete = windows.select("*", "summary.*").where(has_shape)
-    shape = F.transform("closes", lambda close: zscore(close, F.col("avg_price"), F.col("std_price")))
-    return complete.select("symbol", "window_end", shape.alias("shape"))
-
-
-def nearest_shapes(shapes: DataFrame, count: int = 3, reach: float = 0.5) -> DataFrame:
+    complete = windows.where((F.size("closes") == minutes) & (F.col("low") < F.col("high")))
+    # A shape has no scale. Measured in the window's range, no price is too large or too small to square.
+    levels = F.transform("closes", lambda close: (close - F.col("low")) / (F.col("high") - F.col("low")))
+    centred = F.transform("levels", lambda level: level - F.col("mean"))
+    deviation = F.sqrt(_total(F.transform("centred", lambda x: x * x)) / (minutes - 1))
+    scaled = complete.withColumn("levels", levels).withColumn("mean", _total(F.col("levels")) / minutes)
+    scaled = scaled.withColumn("centred", centred).withColumn("deviation", deviation)
+    return scaled.select("symbol", "window_end", F.transform("centred", lambda x: x / F.col("deviation")).alias("shape"))
+
+
+def nearest_shapes(
+    shapes: DataFrame,
+    count: int = 3,
+    trees: int = TREES,
+    leaf_shapes: int = LEAF_SHAPES,
+    task_shapes: int = MAX_GROUP_ROWS,
+) -> DataFrame:
     """For each shape, ``count`` of the nearest others by Euclidean distance.
 
-    Another cell is searched if its border is nearer than ``reach`` times the farthest match in the shape's
-    own cell. A reach of 1 is exact. At 0.5 about 98% of the matches are, at a fraction of the work.
+    More ``trees`` or larger leaves find more of the truly nearest. Up to ``leaf_shapes`` shapes, the search is exact.
     """
     rows = shapes.select("symbol", F.unix_seconds("window_end").alias("end"), "shape")
-    outline = F.transform("shape", lambda x: F.rint(x * 1e8).cast("long"))
-    rows = materialize(rows.withColumn("outline", outline), "shapes")
+    rows = materialize(rows, "shapes").withColumn("outline", F.transform("shape", lambda x: F.rint(x * 1e8).cast("long")))
     # Pegged prices repeat one shape endlessly. Only ``count + 1`` copies of it can ever be needed as
     # matches, and the other copies find theirs among those, so no cell fills up with copies.
     filed = materialize(top_per_key(rows, ["outline"], [F.col(name) for name in _SHAPE], count + 1, "copy"), "filed")
@@ -63,111 +67,105 @@ def nearest_shapes(shapes: DataFrame, count: int = 3, reach: float = 0.5) -> Dat
     )
     repeated = filed.where(F.col("copy") > count).select("outline")
     surplus = rows.join(repeated, "outline", "left_semi").join(filed, _SHAPE, "left_anti").join(originals, "outline")
-    distance = _distance("shape", "peer_shape").alias("distance")
+    distance = F.sqrt(_total(F.zip_with("shape", "peer_shape", lambda a, b: (a - b) * (a - b)))).alias("distance")
     among_copies = surplus.select(*_SHAPE, "peer_symbol", "peer_end", distance)
 
-    candidates = _search(filed.select(*_SHAPE, "shape"), count, reach).unionByName(among_copies)
-    order = [F.col("distance"), F.col("peer_symbol"), F.col("peer_end")]
-    return top_per_key(candidates, ["end", "symbol"], order, count).select(
+    found = _search(filed.select(*_SHAPE, "shape"), count, trees, leaf_shapes, task_shapes).unionByName(among_copies)
+    best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "peer_symbol", "peer_end"))), 1, count)
+    ranked = found.groupBy(*_SHAPE).agg(best.alias("best")).select(*_SHAPE, F.posexplode("best").alias("at", "match"))
+    return ranked.select(
         "symbol",
         F.timestamp_seconds("end").alias("window_end"),
-        "rank",
-        "peer_symbol",
-        F.timestamp_seconds("peer_end").alias("peer_end"),
-        "distance",
+        (F.col("at") + 1).alias("rank"),
+        "match.peer_symbol",
+        F.timestamp_seconds("match.peer_end").alias("peer_end"),
+        "match.distance",
     )
 
 
-def _search(shapes: DataFrame, count: int, reach: float) -> DataFrame:
-    """Each shape's best ``count`` matches in its own cell, and those of other cells that can compete with them."""
-    size = max(shapes.count(), 1)
-    sampled = shapes.sample(fraction=min(math.sqrt(size), MAX_PIVOTS) / size, seed=0).select("shape").collect()
-    pivots = shapes.sparkSession.sparkContext.broadcast(np.array([row.shape for row in sampled or shapes.take(1)]))
-
-    cells = shapes.mapInPandas(partial(_file_under_cells, pivots=pivots), _FILED).groupBy("cell")
-    planned = cells.applyInPandas(
-        lambda members: _plan_visits(members, pivots.value, count, reach),
-        f"{_FILED}, radius double, visits array<bigint>",
-    )
-    visits = planned.withColumn("visited", F.explode("visits")).select(
-        *_SHAPE, "shape", "radius", "visited", (F.col("visited") != F.col("cell")).alias("is_visitor")
-    )
-    return walk_groups(visits, ["visited"], ["is_visitor"], partial(_search_cell, count=count), _MATCH)
-
-
-def _file_under_cells(batches: Iterator[pd.DataFrame], pivots: Broadcast) -> Iterator[pd.DataFrame]:
-    for part in (part for batch in batches for part in _parts(batch, len(pivots.value))):
-        yield part.assign(cell=_squared_distances(_matrix(part), pivots.value).argmin(axis=1))
-
-
-def _plan_visits(members: pd.DataFrame, pivots: np.ndarray, count: int, reach: float) -> pd.DataFrame:
-    """Add each member's ``radius``, within which its own cell has ``count`` others, and its ``visits``."""
-    home, vectors, radii, visits = members["cell"].iloc[0], _matrix(members), [], []
-    pivot_gaps = np.linalg.norm(pivots - pivots[home], axis=1)
-    for points in map(_matrix, _parts(members, max(len(members), len(pivots)))):
-        to_pivots = _squared_distances(points, pivots)
-        to_borders = (to_pivots - to_pivots[:, [home]]) / np.maximum(2 * pivot_gaps, _ROUNDING)
-        to_borders[:, home] = -np.inf
-        radius = np.full(len(points), np.inf)
-        if len(members) > count:
-            radius = np.sqrt(np.partition(_squared_distances(points, vectors), count)[:, count])
-        radii.extend(radius)
-        visits.extend(np.flatnonzero(near) for near in to_borders <= reach * radius[:, None] + _ROUNDING)
-    return members.assign(radius=radii, visits=pd.Series(visits, index=members.index, dtype=object))
-
-
-def _search_cell(_: tuple, frames: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
-    """The cell's members arrive first and are kept; its visitors stream past them."""
-    head = []
-    for frame in frames:
-        head.append(frame)
-        if frame["is_visitor"].iloc[-1]:
-            break
-    members = pd.concat(head).query("not is_visitor")
-    if len(members):
-        for frame in chain(head, frames):
-            yield from _best_matches(frame, members, count)
-
-
-def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
-    vectors = _matrix(members)
-    # One more than wanted, since a member finds itself.
-    wanted = min(count + 1, len(members))
-    for part in _parts(seekers, len(members)):
-        points = _matrix(part)
-        squares = _squared_distances(points, vectors)
-        limits = (part["radius"].to_numpy() + _ROUNDING) ** 2
-        hopeful = np.flatnonzero(squares.min(axis=1) <= limits)
-        seeker, found = np.repeat(hopeful, wanted), np.argpartition(squares[hopeful], wanted - 1)[:, :wanted].ravel()
-        competes = squares[seeker, found] <= limits[seeker]
-        seeker, found = seeker[competes], found[competes]
-        matches = pd.DataFrame(
-            {
-                **{name: part[name].to_numpy()[seeker] for name in _SHAPE},
-                **{f"peer_{name}": members[name].to_numpy()[found] for name in _SHAPE},
-                "distance": np.linalg.norm(points[seeker] - vectors[found], axis=1),
-            }
-        )
-        yield matches[(matches["end"] != matches["peer_end"]) | (matches["symbol"] != matches["peer_symbol"])]
-
-
-def _parts(frame: pd.DataFrame, targets: int) -> Iterator[pd.DataFrame]:
-    """The frame in parts small enough to measure against ``targets`` vectors at once."""
-    rows = max(1, _MAX_DISTANCES // max(targets, 1))
-    return (frame.iloc[start : start + rows] for start in range(0, len(frame), rows))
-
-
-def _matrix(frame: pd.DataFrame) -> np.ndarray:
-    return np.concatenate(frame["shape"].tolist()).reshape(len(frame), -1)
-
-
-def _squared_distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    squares = -2 * points @ targets.T
-    squares += (points**2).sum(axis=1)[:, None]
-    squares += (targets**2).sum(axis=1)
-    return np.maximum(squares, 0.0, out=squares)
-
-
-def _distance(left: str, right: str) -> Column:
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def leaves(points: np.ndarray, leaf_shapes: int, seed: int) -> Iterator[np.ndarray]:
+    """The rows of each leaf of one random tree over the rows of a matrix."""
+    random, cells = np.random.default_rng(seed), [np.arange(len(points))]
+    while cells:
+        if len(cell := cells.pop()) <= leaf_shapes:
+            yield cell
+        else:
+            pivots = random.choice(cell, _fan_out(len(cell), leaf_shapes), replace=False)
+            nearest = _closeness(points[cell], points[pivots]).argmax(axis=1)
+            cells += [cell[nearest == pivot] for pivot in np.unique(nearest)]
+
+
+def _search(shapes: DataFrame, count: int, trees: int, leaf_shapes: int, task_shapes: int) -> DataFrame:
+    """Each shape's best matches in each of its leaves. A few spare shapes fill up leaves that are too small."""
+    if min(leaf_shapes, task_shapes) <= count:
+        raise ValueError("a leaf must hold more shapes than are wanted as matches")
+    spares = shapes.orderBy(*_SHAPE).limit(count + 1).toArrow()
+
+    def matched(key: tuple[pa.Scalar], cell: pa.Table) -> pa.Table:
+        known = pa.concat_tables([cell.select(spares.column_names), spares], promote_options="permissive")
+        points, own, peers = _matrix(known), [], []
+        for leaf in leaves(points[: len(cell)], leaf_shapes, abs(key[0].as_py())):
+            if len(leaf) <= count:
+                own.append(np.repeat(leaf, len(leaf) + len(spares)))
+                peers.append(np.tile(np.r_[leaf, len(cell) : len(known)], len(leaf)))
+                continue
+            closeness = _closeness(points[leaf], points[leaf])
+            np.fill_diagonal(closeness, -np.inf)
+            for _ in range(count):
+                nearest = closeness.argmax(axis=1)
+                closeness[np.arange(len(leaf)), nearest] = -np.inf
+                own.append(leaf)
+                peers.append(leaf[nearest])
+        own, peers = np.concatenate(own), np.concatenate(peers)
+        names = [known[name].take(rows) for rows in (own, peers) for name in _SHAPE]
+        distances = np.sqrt(sum(np.square(points[own] - points[peers]).T))
+        return pa.table([*names, distances], [*_SHAPE, "peer_symbol", "peer_end", "distance"])
+
+    cells = _task_sized_cells(shapes, trees, task_shapes)
+    return cells.groupBy("cell").applyInArrow(matched, _MATCH).where("(symbol, end) != (peer_symbol, peer_end)")
+
+
+def _task_sized_cells(shapes: DataFrame, trees: int, task_shapes: int) -> DataFrame:
+    """Every shape once per tree, in a ``cell`` of at most ``task_shapes``. Larger cells are divided across tasks."""
+
+    def divided(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        nearest = _closeness(_matrix(members), _matrix(pivots.sort_by("rank"))).argmax(axis=1) if len(members) else []
+        return members.select([*_SHAPE, "shape", "cell"]).append_column("child", pa.array(nearest, pa.int64()))
+
+    cells = shapes.withColumn("cell", F.explode(F.sequence(F.lit(1), F.lit(trees).cast("long"))))
+    if shapes.count() <= task_shapes:
+        return cells
+    settled, draw = cells.limit(0), F.xxhash64(*_SHAPE, "cell")
+    with Scratch() as scratch:
+        while True:
+            sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / task_shapes).alias("lanes"))
+            if (large := materialize(sizes.where("lanes > 1"), "large-cells")).isEmpty():
+                return settled.unionByName(scratch.keep(cells))
+            settled = settled.unionByName(materialize(cells.join(large, "cell", "left_anti"), "cells"))
+            members = cells.join(large, "cell")
+            pivots = top_per_key(members, ["cell"], [draw], _FAN_OUT).where("rank <= 2 * lanes")
+            copies = pivots.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+            lanes = members.withColumn("lane", F.pmod(draw, "lanes")).groupBy("cell", "lane")
+            copies = scratch.materialize(copies, "pivots").groupBy("cell", "lane")
+            children = lanes.cogroup(copies).applyInArrow(divided, f"{_FILED}, child bigint")
+            named = children.select(*_SHAPE, "shape", F.xxhash64("cell", "child").alias("cell"))
+            cells = scratch.materialize(named, "cells")
+            scratch.drop_all_but(cells)
+
+
+def _fan_out(size: int, limit: int) -> int:
+    return min(_FAN_OUT, size, math.ceil(2 * size / limit))
+
+
+def _closeness(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A matrix that ranks each point's targets, the nearest greatest. Measuring from a target keeps tiny gaps exact."""
+    points, targets = points - targets[0], targets - targets[0]
+    return points @ targets.T - np.square(targets).sum(axis=1) / 2
+
+
+def _matrix(shapes: pa.Table) -> np.ndarray:
+    return shapes["shape"].combine_chunks().flatten().to_numpy().reshape(len(shapes), -1)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -71,6 +71,10 @@ class Scratch:
             filesystem.delete(made_here, True)
             filesystem.cancelDeleteOnExit(made_here)
 
+    def drop_all_but(self, *needed: DataFrame) -> None:
+        """Delete all other tables that this object wrote."""
+        self.drop(*self._folders.keys() - set(needed))
+
     def keep(self, table: DataFrame) -> DataFrame:
         """Let one of the tables live until the application ends."""
         del self._folders[table]
