@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import feeds
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tickgauge.jobs import scores, stats, ticks
+from tickgauge.jobs import cleanup, scores, stats, ticks
 from tickgauge.operators.codec import decode_stats, decode_ticks
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.operators.moving import moving_stats
@@ -67,15 +67,47 @@ def test_merging_rewrites_no_file_and_adds_nothing_the_second_time(spark, data,
 def test_a_second_backfill_replaces_the_first(data, tmp_path):
     stats.backfill_stats(data.archive().withColumn("symbol", F.lit("OLD")), str(tmp_path))
     assert_same_rows(stats.backfill_stats(data.archive(), str(tmp_path)), moving_stats(archived_ticks(data.archive())))
-    assert data_files(tmp_path, "window=15m/event_date=2025-03-08")
+    assert data_files(tmp_path, "*/window=15m/event_date=2025-03-08")
+
+
+@pytest.mark.parametrize("backfill", [stats.backfill_stats, scores.backfill_scores])
+def test_a_backfill_over_fewer_dates_and_labels_leaves_no_old_row(spark, tmp_path, backfill):
+    archive = feeds.ticks_frame(spark, [("A", second, 1.0) for second in (-1, 0, 30)]).withColumnRenamed("timestamp", "event_time")
+    later = archive.where("tick_id > 0")
+    backfill(archive, f"{tmp_path}/again")
+    assert_same_rows(backfill(later, f"{tmp_path}/again"), backfill(later, f"{tmp_path}/once"))
+
+
+def test_each_refresh_of_a_growing_topic_takes_only_its_new_messages(spark, tmp_path):
+    archive = spark.createDataFrame(feeds.table("tick_history", [(0, "A", 1.0, feeds.at(0))]))
+    topic, table = FolderTopic(f"{tmp_path}/ticks"), f"{tmp_path}/stats"
+
+    def refreshed(*payloads):
+        feeds.deliver(topic, payloads)
+        changed = stats.refresh_stats(spark, topic, table).where("window = '1h'")
+        return rows_of(changed, "symbol", "price_count", "avg_price", "change")
+
+    stats.backfill_stats(archive, table)
+    assert refreshed(feeds.tick("A", 1, 10)) == [("A", 2, 5.5, "updated")]
+    assert refreshed(feeds.tick("A", 2, 100)) == [("A", 3, 37.0, "updated")]
+    stats.compact_stats(spark, table)
+    assert refreshed(feeds.tick(None, 3, 7)) == [(None, 1, 7.0, "inserted")]
+    stats.backfill_stats(archive, table)
+    assert refreshed() == [(None, 1, 7.0, "inserted"), ("A", 3, 37.0, "updated")]
+
+
+def test_cleaning_the_clean_archive_again_changes_nothing(data, tmp_path):
+    once = cleanup.clean_archive(data.archive(), data.verdicts(), str(tmp_path)).where("section = 'archive'")
+    assert_same_rows(cleanup.clean_archive(once.select(data.archive().columns), data.verdicts(), str(tmp_path)), once)
+    assert data_files(tmp_path, "*/section=archive/event_date=2025-03-08")
 
 
 def test_a_refreshed_table_equals_one_from_scratch_even_if_the_refresh_is_repeated(spark, data, tmp_path):
-    table, far_future = str(tmp_path), "window=*/event_date=2025-04-18"
+    table, far_future = str(tmp_path), "*/window=*/event_date=2025-04-18"
     stats.backfill_stats(data.archive(), table)
     untouched = data_files(table, far_future)
     for _ in range(2):
-        stats.refresh_stats(spark, data.topic(TICKS), table, revision=1)
+        stats.refresh_stats(spark, data.topic(TICKS), table)
     old, new = archived_ticks(data.archive()), decode_ticks(data.messages(TICKS))
     expected = moving_stats(old.unionByName(new, allowMissingColumns=True))
     assert_same_rows(stats.stats_table(table).read(spark).select(expected.columns), expected)

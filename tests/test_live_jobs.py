@@ -1,21 +1,22 @@
 """The further streaming jobs over several batches, with a restart before each."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.feeds import deliver, messages, packed_scores, packed_stats, tick
+from tests.crashes import crash_after, forget_last_commit
+from tests.feeds import WINDOWS, deliver, messages, packed_scores, packed_stats, tick
 from tickgauge.plans.definitions import definitions
 from tickgauge.session import MIN_SLICE_ROWS_SETTING, overridden
 from tickgauge.sources.dataset import TICKS, ZSCORES, Dataset
-from tickgauge.sources.tables import ParquetTable
+from tickgauge.sources.layers import LayeredTable
 from tickgauge.sources.topics import FolderTopic
 from tickgauge.streaming import alerts, bars, last_closed, late_ticks, live_tables, monitors
-from tickgauge.streaming.batches import Handover
+from tickgauge.streaming.batches import BatchLog, Handover
 
 
 @pytest.fixture
@@ -33,19 +34,6 @@ def in_three_deliveries(folder, name):
     return [pq.read_table(path) for path in sorted(Path(folder, f"{name}.parquet").iterdir())]
 
 
-def crash_after(owner, method, start):
-    """Start a job that fails just after ``owner.method`` has done its work, before the batch is committed."""
-    original = getattr(owner, method)
-
-    def crashing(*arguments):
-        original(*arguments)
-        raise RuntimeError("power cut")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(owner, method, crashing)
-        start()
-
-
 def test_last_closed_join_matches_in_either_order_and_releases_state(spark, tmp_path, topic, target, run):
     stats = FolderTopic(str(tmp_path / "stats"))
     deliveries = [
@@ -65,7 +53,19 @@ def test_last_closed_join_matches_in_either_order_and_releases_state(spark, tmp_
         (119, "1m", 4.0),
         (119, "30s", 1.5),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + last_closed.DEFAULT_SALTS
+
+
+def test_a_symbol_that_turns_hot_is_spread_and_its_statistics_take_few_rows(spark, tmp_path, topic, target, run):
+    stats = FolderTopic(str(tmp_path / "stats"))
+    deliver(stats, [packed_stats("A", 0, *((label, 1.0, 1.0) for label in WINDOWS))])
+    deliver(topic, [tick("B", 0, 1)])
+    query = last_closed.start_last_closed_zscores(spark, topic, stats, target, run)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1 + 12 * last_closed.DEFAULT_SALTS
+    deliver(topic, [tick("A", 1, 2)] * 1000)
+    last_closed.start_last_closed_zscores(spark, topic, stats, target, run)
+    per_task = spark.read.parquet(target).groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.sum("count"), F.max("count") < 3500).first() == (6000, True)
 
 
 def test_only_hot_keys_get_salts(spark, awkward_feed):
@@ -75,7 +75,7 @@ def test_only_hot_keys_get_salts(spark, awkward_feed):
 
 
 def test_a_busy_symbol_needs_salts_only_if_its_ticks_crowd_into_a_pane(spark):
-    ticks = [tick("STEADY", 10 * n, 1) for n in range(300)] + [tick("FLOOD", 5, 1)] * 100
+    ticks = [tick("STEADY", 10 * n, 1) for n in range(300)] + [tick("FLOOD", 5, 1)] * 200
     with overridden(spark, {MIN_SLICE_ROWS_SETTING: "10"}):
         assert last_closed.suggest_salts(spark.createDataFrame(messages(ticks))).keys() == {"FLOOD"}
 
@@ -89,7 +89,8 @@ def test_dedup_sees_through_notation_and_forgets_old_ticks(spark, topic, target,
     for payloads in batches:
         deliver(topic, payloads)
         query = monitors.start_dedup(spark, topic, target, run)
-    assert rows_of(spark.read.parquet(target)) == [(None, 0, "NaN"), ("A", 0, 1.0), ("A", 0, 2.0), ("A", 60, 1.0)]
+    distinct = monitors.distinct_tick_log(target).read(spark)
+    assert rows_of(distinct) == [(None, 0, "NaN"), ("A", 0, 1.0), ("A", 0, 2.0), ("A", 60, 1.0)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
@@ -106,9 +107,9 @@ def test_latest_prices_depend_on_neither_batches_nor_replays(spark, awkward_feed
 
     for delivery in in_three_deliveries(awkward_feed, TICKS):
         deliver(topic, delivery)
-        crash_after(ParquetTable, "upsert", start)
+        crash_after(LayeredTable, "append", start)
         start()
-    table = live_tables.latest_price_table(target).read(spark).drop("bucket")
+    table = live_tables.latest_price_table(target).read(spark)
     assert_same_rows(table, run_sql(definitions()["stream_latest_price"], awkward_feed))
 
 
@@ -154,10 +155,36 @@ def test_an_alert_survives_restarts_and_replays_until_it_is_cleared(spark, topic
     ]
     for scores in batches:
         deliver(topic, [packed_scores("A", second, ("1m", score)) for second, score in scores])
-        crash_after(Handover, "pass_on", start)
+        crash_after(BatchLog, "append", start)
         start()
     changes = rows_of(alerts.alert_log(target).read(spark), "timestamp", "action", "abs_z")
     assert changes == [(20, "raise", 3.0), (60, "clear", 0.5), (70, "raise", 4.0)]
+    assert rows_of(alerts.late_score_log(target).read(spark)) == [("A", "1m", 5, 0.0)]
+
+
+@pytest.mark.parametrize("restart_between", [False, True])
+def test_alerts_follow_time_order_however_the_messages_are_batched(spark, topic, target, run, restart_between):
+    topic = replace(topic, options={"maxFilesPerTrigger": "1"})
+    deliver(topic, [packed_scores("A", 2, ("1m", 0.1))])
+    if restart_between:
+        alerts.start_alerts(spark, topic, target, run)
+    deliver(topic, [packed_scores("A", 1, ("1m", 9.0))])
+    alerts.start_alerts(spark, topic, target, run)
+    assert rows_of(alerts.alert_log(target).read(spark), "timestamp", "action") == [(1, "raise"), (2, "clear")]
+
+
+def test_live_scores_wait_for_stragglers_and_idle_channels_are_not_rewritten(spark, topic, target, run):
+    deliver(topic, [packed_scores(f"IDLE{n}", -100, ("1m", 0.0)) for n in range(20)])
+    alerts.start_alerts(spark, topic, target, run)
+    query = alerts.start_alerts(spark, topic, target, replace(run, drain=False))
+    try:
+        for symbol, second, expected in [("A", 5, []), ("A", 3, []), ("B", 13.001, [("A", 3, "raise")])]:
+            deliver(topic, [packed_scores(symbol, second, ("1m", 4.0))])
+            query.processAllAvailable()
+            assert rows_of(alerts.alert_log(target).read(spark), "symbol", "timestamp", "action") == expected
+    finally:
+        query.stop()
+    assert max(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 1
 
 
 def test_a_drift_builds_up_across_restarts_and_replays(spark, topic, target, run):
@@ -166,9 +193,10 @@ def test_a_drift_builds_up_across_restarts_and_replays(spark, topic, target, run
 
     for closes in ([(0, 1.0), (60, 1.003), (130, 1.004)], [(135, 1.006), (190, 1.002)], [(250, 1.0), (310, 9.0)]):
         deliver(topic, [tick("A", second, price) for second, price in closes])
-        crash_after(Handover, "pass_on", start)
         start()
-    signals = rows_of(bars.drift_log(target).read(spark), "timestamp", "direction", "close_price", "drift")
+        forget_last_commit(run.stage("sums"))
+        start()
+    signals = rows_of(spark.read.parquet(target), "timestamp", "direction", "close_price", "drift")
     assert signals == [(180, "up", 1.006, 0.005982), (300, "down", 1.0, 0.005982)]
 
 

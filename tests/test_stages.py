@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import feeds
 from tests.comparison import rows_of, sql_frame
+from tests.crashes import crash_after
 from tests.feeds import deliver, packed_scores, packed_stats, tick
 from tickgauge.operators.anomalies import current_documents
 from tickgauge.operators.codec import decode_stats, decode_zscores, stats_entries
@@ -70,6 +71,32 @@ def test_extract_remembers_polls_across_restarts(spark, tmp_path, ticks, run):
     assert sorted(int(row.msg_key) for row in ticks.read(spark).collect()) == [5, 7, 10, 900]
 
 
+def test_extract_loses_no_poll_of_an_unordered_backlog_however_late(spark, tmp_path, ticks, run):
+    log = ResponseLog(str(tmp_path / "responses"), options={"maxFilesPerTrigger": "1"})
+    for shipment in (polls(90_000, 5), polls(-90_000, 7, 90_000), polls(5, 6, -90_000)):
+        deliver(log, shipment)
+    crash_after(FolderTopic, "publish", lambda: stages.start_extract(spark, log, ticks, run))
+    stages.start_extract(spark, log, ticks, run)
+    assert sorted(int(row.msg_key) for row in ticks.read(spark).collect()) == [-90_000, 5, 6, 7, 90_000]
+
+
+def test_extract_keeps_bodies_as_written_and_refuses_text_after_them(spark, tmp_path):
+    # These bodies, the corrupted ones too, are made up for the test.
+    quote = '{"symbol":"A","price":"1"}'
+    bodies = [
+        '{"symbol":"A","price":"1","more":{"x":1,"x":2}}',
+        '{"timestamp":{"a":[1,"},"]}, "symbol":"A\\",", "price" : 12.50000000 ,"more":{"price":1e3},"time\\u0073tamp":1}',
+        *(quote + tail for tail in ('],"x":[1', "]}}", f",{quote}", f']}},"wrapper":{{"x":[{quote}')),
+    ]
+    responses = [(n, 1, "A", feeds.at(0), 200, body) for n, body in enumerate(bodies)]
+    published = extract_ticks_job(spark, feeds.write_feed(tmp_path, {"ticker_responses": responses}))
+    stamp = ',"timestamp":"2025-03-09T00:00:00+00:00"}'
+    assert rows_of(published.drop("timestamp")) == [
+        (0, "A", "1", 4, bodies[0][:-1] + stamp),
+        (1, 'A",', "12.50000000", 4, '{ "symbol":"A\\",", "price" : 12.50000000 ,"more":{"price":1e3}' + stamp),
+    ]
+
+
 def test_a_late_tick_misses_closed_windows_but_counts_in_open_ones(spark, ticks, stats, run):
     deliver(ticks, [tick("A", 5 * i, i) for i in range(14)])
     stages.start_moving_stats(spark, ticks, stats, run)
@@ -179,6 +206,29 @@ def test_all_stages_run_side_by_side_on_a_live_feed(spark, tmp_path, ticks, stat
     assert rows_of(store.read(spark)) == [(30, "A", "30s", 2.12132)]
 
 
+@pytest.mark.parametrize(("rule", "drain"), [("exact_time", True), ("last_closed", True), ("last_closed", False)])
+def test_stages_that_start_at_latest_skip_the_backlog_but_nothing_of_their_own(spark, tmp_path, run, rule, drain):
+    log, store = ResponseLog(str(tmp_path / "responses")), FolderStore(str(tmp_path / "store"))
+    topics = [FolderTopic(str(tmp_path / name), start="latest") for name in ("ticks", "stats", "zscores")]
+    deliver(topics[0], [tick("A", 15, 999)])
+    deliver(log, polls(10, 20, 30, 75, 130))
+    queries = stages.start_all_stages(spark, log, *topics, store, replace(run, drain=drain), rule)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    between_window_ends = [(75, "A", "1m", 5.5), (75, "A", "30s", 0.0)] if rule == "last_closed" else []
+    assert rows_of(store.read(spark)) == [(30, "A", "30s", 2.12132), *between_window_ends]
+
+
+def test_the_tail_prints_every_message(spark, ticks, run, capsys):
+    deliver(ticks, [tick("SYMBOL", second, 1) for second in range(50)])
+    stages.start_tail(spark, ticks, run)
+    assert capsys.readouterr().out.count("|SYMBOL|") == 50
+
+
 def test_one_failing_query_stops_the_others(spark, tmp_path, zscores, run):
     live = replace(run, drain=False)
     deliver(zscores, [packed_scores("A", 0, ("30s", 1.0))])

@@ -16,15 +16,26 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgauge.jobs import scores, stats, ticks
-from tickgauge.models import backtest, bad_ticks, forecast, joint_outliers, regimes
+from tickgauge.jobs import cleanup, compaction, scores, stats, ticks
+from tickgauge.models import backtest, bad_ticks, forecast, joint_outliers, regimes, trading, value_at_risk
 from tickgauge.models.base import Parameters
 from tickgauge.operators import anomalies
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.sources import schemas
 from tickgauge.sources.stores import FolderStore, MongoStore, Store
 from tickgauge.sources.topics import FolderTopic, KafkaTopic, ResponseLog, Topic
-from tickgauge.streaming import alerts, bars, last_closed, late_ticks, live_tables, monitors, polling, stages
+from tickgauge.streaming import (
+    alerts,
+    bars,
+    last_closed,
+    late_ticks,
+    live_tables,
+    monitors,
+    polling,
+    screening,
+    stages,
+    waits,
+)
 from tickgauge.streaming.runner import Run
 
 JOBS: dict[str, Callable[..., Any]] = {
@@ -48,18 +59,26 @@ JOBS: dict[str, Callable[..., Any]] = {
     "cardinality": live_tables.start_cardinality,
     "import_scores": live_tables.import_scores,
     "score_upserts": live_tables.start_score_upserts,
+    "compact_live_table": live_tables.compact_live_table,
     "alerts": alerts.start_alerts,
+    "waits": waits.start_waits,
+    "train_screen": screening.train_screen,
+    "screening": screening.start_screening,
     "land_ticks": ticks.land_ticks,
     "validate_ticks": ticks.validate_ticks,
     "import_archive": ticks.import_archive,
     "merge_into_archive": ticks.merge_into_archive,
+    "clean_archive": cleanup.clean_archive,
     "backfill_stats": stats.backfill_stats,
     "refresh_stats": stats.refresh_stats,
+    "compact_stats": stats.compact_stats,
     "repack_stats": stats.repack_stats,
     "publish_archived_stats": stats.publish_archived_stats,
     "backfill_scores": scores.backfill_scores,
     "republish_scores": scores.republish_scores,
     "expire_scores": scores.expire_scores,
+    "load_documents": compaction.load_documents,
+    "compact_documents": compaction.compact_documents,
     "report_alerts": anomalies.multi_window_alerts,
     "report_episodes": anomalies.anomaly_episodes,
     "report_incidents": anomalies.incidents,
@@ -68,6 +87,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "report_drift": anomalies.score_drift,
     "report_thresholds": anomalies.alert_thresholds,
     "backtest_thresholds": backtest.backtest_thresholds,
+    "backtest_trades": trading.backtest_trades,
+    "backtest_value_at_risk": value_at_risk.backtest_value_at_risk,
     "train_bad_ticks": bad_ticks.train_and_score,
     "score_bad_ticks": bad_ticks.score_ticks,
     "train_forecast": forecast.train_and_forecast,

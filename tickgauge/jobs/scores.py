@@ -8,16 +8,20 @@ from tickgauge.functions.timebins import HOUR, bin_start, shifted, utc_date
 from tickgauge.operators.codec import as_json, encode
 from tickgauge.operators.ingest import archived_ticks
 from tickgauge.operators.zscores import pack_scores, score_against_last_closed
+from tickgauge.sources.layers import LayeredTable
 from tickgauge.sources.schemas import STORED_SCORE
 from tickgauge.sources.tables import ParquetTable
 from tickgauge.sources.topics import Topic
 
 
 def backfill_scores(archive: DataFrame, table: str) -> DataFrame:
-    """Score the archive against its last closed windows, store the scores by label and return them."""
+    """Score the archive against its last closed windows, store the scores by label and return them.
+
+    A rerun replaces the whole table.
+    """
     schema = "tick_id bigint, window string, timestamp timestamp, symbol string, price double, zscore_price double"
-    stored = ParquetTable(table, schema, ("window",))
-    stored.replace(score_against_last_closed(archived_ticks(archive)))
+    stored = LayeredTable(table, schema, ("window",))
+    stored.overwrite(score_against_last_closed(archived_ticks(archive)))
     return stored.read(archive.sparkSession)
 
 

@@ -1,60 +1,65 @@
 """Backfilling, refreshing and repacking the moving statistics."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgauge.functions.statistics import SUMMARY_FIELDS, add_summaries
+from tickgauge.functions.statistics import SUMMARY_FIELDS, merge_summaries
 from tickgauge.functions.timebins import shifted, utc_date
 from tickgauge.operators.codec import MICROSECONDS, decode_ticks, encode, stats_entries
 from tickgauge.operators.ingest import archived_ticks
 from tickgauge.operators.moving import WINDOW_KEY, current_entries, moving_stats, pack_stats
-from tickgauge.sources.tables import ParquetTable
+from tickgauge.sources.layers import TARGET_FILE_BYTES, LayeredTable
+from tickgauge.sources.tables import clustered
 from tickgauge.sources.topics import Topic
+from tickgauge.streaming.batches import stream_id
+from tickgauge.streaming.runner import Run, start_query
 
-BACKFILL_REVISION = 0
 
-
-def stats_table(path: str) -> ParquetTable:
+def stats_table(path: str) -> LayeredTable:
     """Stored statistics, divided by label and by the UTC date of their ticks.
 
-    Each window records the revision that created it and the one that last changed it.
+    Each window records the version of the table that created it and the one that last changed it.
     """
-    return ParquetTable(
+    return LayeredTable(
         path,
         "timestamp timestamp, symbol string, window string, avg_price double, std_price double, "
         "price_count bigint, created_in bigint, changed_in bigint, event_date date",
         ("window", "event_date"),
+        _merged,
     )
 
 
 def backfill_stats(archive: DataFrame, table: str) -> DataFrame:
-    """Compute all six window sizes over the archive, store them and return the table.
-
-    A rerun replaces every date that the archive covers.
-    """
+    """Compute all six window sizes over the archive, store them and return the table. A rerun replaces all of it."""
     stored = stats_table(table)
-    revision = F.lit(BACKFILL_REVISION)
-    stats = _dated(moving_stats(archived_ticks(archive))).withColumns({"created_in": revision, "changed_in": revision})
-    stored.replace(stored.clustered(stats))
+    stored.overwrite(clustered(_windows(archived_ticks(archive), stored), stored.partitions))
     return stored.read(archive.sparkSession).select(*WINDOW_KEY, *SUMMARY_FIELDS)
 
 
-def refresh_stats(spark: SparkSession, ticks: Topic, table: str, revision: int) -> DataFrame:
+def refresh_stats(spark: SparkSession, ticks: Topic, table: str) -> DataFrame:
     """Fold new ticks, however late, into the stored windows; return those that changed, with their ``change``.
 
-    Stored summaries are merged with the new ones, so the archive is not read again, and partitions without
-    new ticks are not rewritten. Give each batch of ticks a greater ``revision`` than the last: a window
-    that already has it is left alone, which makes a repeated or resumed refresh harmless.
+    The table remembers which messages it has taken since its last backfill, and only the others are read. Their
+    summaries are added to the stored ones, so neither the archive nor any stored window is read to write them.
     """
-    if revision <= BACKFILL_REVISION:
-        raise ValueError(f"revision must be greater than {BACKFILL_REVISION}")
-
     stored = stats_table(table)
-    stored.upsert(_dated(moving_stats(decode_ticks(ticks.read(spark)))), partial(_revised, revision=revision))
-    change = F.when(F.col("created_in") == revision, "inserted").otherwise("updated").alias("change")
-    return stored.read(spark).where(F.col("changed_in") == revision).select(*WINDOW_KEY, *SUMMARY_FIELDS, change)
+    before = stored.version(spark)
+
+    def fold_in(batch: DataFrame, batch_id: int) -> None:
+        stored.append(_windows(batch, stored), (stream_id(batch), batch_id))
+
+    run, whole = Run(f"{table}/_refreshes/{before.overwritten_in}", drain=True), replace(ticks, start="earliest")
+    start_query(spark, run, [whole], lambda messages: decode_ticks(messages).writeStream.foreachBatch(fold_in))
+    changed = stored.read(spark, changed_since=before).where(F.col("changed_in") > before.number)
+    change = F.when(F.col("created_in") > before.number, "inserted").otherwise("updated").alias("change")
+    return changed.select(*WINDOW_KEY, *SUMMARY_FIELDS, change)
+
+
+def compact_stats(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the refreshes of stored statistics for good, which keeps reading them cheap."""
+    stats_table(table).compact(spark, target_bytes)
 
 
 def repack_stats(spark: SparkSession, stats: Topic, packed: Topic) -> None:
@@ -67,26 +72,17 @@ def publish_archived_stats(archive: DataFrame, packed: Topic) -> None:
     packed.publish(encode(pack_stats(moving_stats(archived_ticks(archive)))))
 
 
-def _revised(stored: DataFrame, arrived: DataFrame, revision: int) -> DataFrame:
-    """The stored windows with the summaries of newly arrived ticks added, unless they have that revision."""
-    # The flag lets a null symbol join as a value.
-    key = {"named": F.col("symbol").isNotNull(), "symbol": F.coalesce("symbol", F.lit(""))}
-    old, new = (
-        side.withColumns({**key, name: F.struct(*SUMMARY_FIELDS)}).drop(*SUMMARY_FIELDS)
-        for name, side in (("old", stored), ("new", arrived))
-    )
-    is_due = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("changed_in") < revision))
-    merged = old.join(new, [*WINDOW_KEY, "named", "event_date"], "full").withColumns(
-        {
-            "symbol": F.when(F.col("named"), F.col("symbol")),
-            "summary": F.when(is_due, add_summaries(F.col("old"), F.col("new"))).otherwise(F.col("old")),
-            "created_in": F.coalesce("created_in", F.lit(revision)),
-            "changed_in": F.when(is_due, revision).otherwise(F.col("changed_in")),
-        }
-    )
-    return merged.select(*WINDOW_KEY, "summary.*", "created_in", "changed_in", "event_date")
+def _windows(ticks: DataFrame, table: LayeredTable) -> DataFrame:
+    """The ticks' statistics for the table's next version. A window that ends at midnight belongs to the day before."""
+    version = F.lit(table.version(ticks.sparkSession).number + 1)
+    filed = {"created_in": version, "changed_in": version, "event_date": utc_date(shifted("timestamp", -1))}
+    return moving_stats(ticks).withColumns(filed)
 
 
-def _dated(stats: DataFrame) -> DataFrame:
-    """A window that ends at midnight belongs to the day before."""
-    return stats.withColumn("event_date", utc_date(shifted("timestamp", -1)))
+def _merged(windows: DataFrame) -> DataFrame:
+    merged = windows.groupBy(*WINDOW_KEY, "event_date").agg(
+        merge_summaries(F.struct(*SUMMARY_FIELDS)).alias("summary"),
+        F.min("created_in").alias("created_in"),
+        F.max("changed_in").alias("changed_in"),
+    )
+    return merged.select("*", "summary.*").drop("summary")

@@ -5,6 +5,7 @@ spike, in absolute terms and against how much the symbol usually moved in the sa
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +21,7 @@ from tickgauge.scratch import materialize
 FEATURES = ("spike", "relative_spike", "relative_bridge")
 TRAIN_SHARE = Fraction(7, 10)
 
-_BASIS_POINT = 1e-4
+BASIS_POINT = 1e-4
 # Keeps the logarithm of a move finite when the price stands still.
 _SMALLEST_MOVE = 1e-5
 
@@ -45,7 +46,7 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     spike = F.when(above_previous * above_next > 0, F.least(F.abs(above_previous), F.abs(above_next))).otherwise(0.0)
     return moves.join(materialize(usual, "usual-moves"), ["hour", "symbol"]).select(
         *TICK_ORDER,
-        F.log1p(spike / _BASIS_POINT).alias("spike"),
+        F.log1p(spike / BASIS_POINT).alias("spike"),
         F.log1p(spike / F.col("usual")).alias("relative_spike"),
         F.log1p(F.abs(above_previous - above_next) / F.col("usual")).alias("relative_bridge"),
     )
@@ -57,17 +58,17 @@ def tick_labels(verdicts: DataFrame) -> DataFrame:
     return decided.groupBy("tick_id").agg(F.max_by("is_bad", time_then_id("reviewed_at", "review_id")).alias("label"))
 
 
-def fit_classifier(examples: DataFrame) -> LinearModel:
+def fit_classifier(examples: DataFrame, features: Sequence[str] = FEATURES) -> LinearModel:
     """Logistic regression of ``label`` on the features; with only one class, just its smoothed base rate."""
     bad, good = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not (bad and good):
         return LinearModel(math.log((bad + 1) / (good + 1)), {})
-    return LinearModel.fit(LogisticRegression(regParam=0.01, tol=1e-5), examples, FEATURES, "label")
+    return LinearModel.fit(LogisticRegression(regParam=0.01, tol=1e-5), examples, features, "label")
 
 
 def score_ticks(ticks: DataFrame, model: LinearModel) -> DataFrame:
     """``tick_id`` and ``score`` of every usable tick: from 0 to 1, higher for likelier bad prints."""
-    return tick_features(ticks).select("tick_id", _score(model))
+    return tick_features(ticks).select("tick_id", badness(model))
 
 
 def train_and_score(ticks: DataFrame, verdicts: DataFrame, model_path: str) -> DataFrame:
@@ -78,9 +79,10 @@ def train_and_score(ticks: DataFrame, verdicts: DataFrame, model_path: str) -> D
     model = fit_classifier(examples.where(F.col("split") == "train"))
     model.save(ticks.sparkSession, model_path)
     known = examples.select("tick_id", "split", "label")
-    scored = features.select("tick_id", _score(model)).join(known, "tick_id", "left")
+    scored = features.select("tick_id", badness(model)).join(known, "tick_id", "left")
     return scored.select("tick_id", F.coalesce("split", F.lit("unlabelled")).alias("split"), "label", "score")
 
 
-def _score(model: LinearModel) -> Column:
+def badness(model: LinearModel) -> Column:
+    """``score``: the probability that a row with the model's features is a bad print."""
     return (1 / (1 + F.exp(-model.predict()))).alias("score")

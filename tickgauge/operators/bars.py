@@ -65,16 +65,25 @@ def minute_closes(ticks: DataFrame) -> DataFrame:
     return closes.withColumnRenamed("minute_end", "timestamp")
 
 
-def minute_returns(ticks: DataFrame) -> DataFrame:
-    """``log_return`` and ``previous_close`` of each minute whose directly preceding minute has a close too."""
+def in_seconds(closes: DataFrame) -> DataFrame:
+    """Closes with their time as ``second``, a plain number that pandas can hold for any date."""
+    return closes.select("symbol", F.unix_seconds("timestamp").alias("second"), "close_price")
+
+
+def consecutive_closes(ticks: DataFrame) -> DataFrame:
+    """The minute closes whose directly preceding minute has a close too, with that as ``previous_close``."""
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         is_adjacent = F.lag("timestamp").over(window) == shifted("timestamp", -MINUTE)
         return {"previous_close": F.when(is_adjacent, F.lag("close_price").over(window))}
 
-    pairs = over_nearby_time(minute_closes(ticks), MINUTE, previous).where(F.col("previous_close").isNotNull())
+    return over_nearby_time(minute_closes(ticks), MINUTE, previous).where(F.col("previous_close").isNotNull())
+
+
+def minute_returns(ticks: DataFrame) -> DataFrame:
+    """``log_return`` and ``previous_close`` of the ``consecutive_closes``."""
     log_return = log_ratio(F.col("close_price"), F.col("previous_close"))
-    return pairs.select("symbol", "timestamp", "previous_close", log_return.alias("log_return"))
+    return consecutive_closes(ticks).select("symbol", "timestamp", "previous_close", log_return.alias("log_return"))
 
 
 def fill_grid(ticks: DataFrame, step: int = PANE, max_age: int = 5 * MINUTE) -> DataFrame:

@@ -98,6 +98,11 @@ def encode(rows: DataFrame, time_format: str = MILLISECONDS) -> DataFrame:
     return rows.select(F.col("symbol").alias("msg_key"), payload.cast("binary").alias("msg_value"))
 
 
+def decode_rows(messages: DataFrame, schema: str) -> DataFrame:
+    """The rows that ``encode`` made these messages from, with the columns of ``schema``."""
+    return with_fields(messages, F.from_json(payload_text(), schema), [])
+
+
 def _read_ticks(messages: DataFrame, schema: str) -> DataFrame:
     """Add the ``_pieces`` of a tick in the usual layout, and the ``_parsed`` payload of any other."""
     cut = messages.withColumn("_pieces", layouts.cut_at_quotes(payload_text(), layouts.TICK))

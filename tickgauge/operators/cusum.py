@@ -6,65 +6,50 @@ memory, and at one close per minute a hot symbol has no more of them than any ot
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgauge.operators.bars import minute_closes
+from tickgauge.operators.bars import in_seconds, minute_closes
 from tickgauge.operators.groups import walk_groups
 
 DEFAULT_THRESHOLD = 0.005
-SIGNAL = "symbol string, timestamp timestamp, direction string, close_price double, drift double"
-POSITION = "symbol string, timestamp timestamp, close_price double, rise double, fall double"
+STEP = "symbol string, second bigint, close_price double, rise double, fall double"
 
-_STEP = "symbol string, second bigint, close_price double, rise double, fall double, is_signal boolean"
+
+@dataclass
+class Sums:
+    """A symbol's last close, and the rises and falls that it has summed since its last signal."""
+
+    close: float | None = None
+    rise: float = 0.0
+    fall: float = 0.0
+
+    def follow(self, closes: pd.DataFrame, threshold: float) -> Iterator[tuple]:
+        """Move along closes in time order, and yield a row of the layout ``STEP`` for each signal."""
+        for symbol, second, close in zip(*(closes[name].tolist() for name in ("symbol", "second", "close_price"))):
+            ratio = close / (self.close or close)
+            step = math.log(ratio) if 0 < ratio < math.inf else math.log(close) - math.log(self.close)
+            self.close, self.rise, self.fall = close, max(0.0, self.rise + step), max(0.0, self.fall - step)
+            if self.rise >= threshold or self.fall >= threshold:
+                yield symbol, second, close, self.rise, self.fall
+                self.rise = self.fall = 0.0
 
 
 def cusum_moves(ticks: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The minutes at which the summed rises or falls of a symbol's close reach ``threshold``."""
-    return signals_of(follow_closes(minute_closes(ticks), threshold))
-
 
-def follow_closes(closes: DataFrame, threshold: float, resume: DataFrame | None = None) -> DataFrame:
-    """Run the sums along each symbol's closes, from zero or from its position in ``resume``.
+    def follow(_: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = Sums()
+        return (pd.DataFrame(sums.follow(frame, threshold)) for frame in frames)
 
-    The result has a row per signal and one per symbol's end; ``signals_of`` and ``positions_of`` part them.
-    """
-    steps = closes.select("symbol", "timestamp", "close_price", F.lit(0.0).alias("rise"), F.lit(0.0).alias("fall"))
-    if resume is not None:
-        steps = steps.unionByName(resume)
-    in_seconds = steps.withColumn("second", F.unix_seconds("timestamp")).drop("timestamp")
-    followed = walk_groups(in_seconds, ["symbol"], ["second"], partial(_follow, threshold=threshold), _STEP)
-    return followed.withColumn("timestamp", F.timestamp_seconds("second"))
+    return signals_of(walk_groups(in_seconds(minute_closes(ticks)), ["symbol"], ["second"], follow, STEP))
 
 
-def signals_of(followed: DataFrame) -> DataFrame:
-    """The signals among ``follow_closes`` rows, in the layout ``SIGNAL``."""
+def signals_of(steps: DataFrame) -> DataFrame:
+    """Rows of the layout ``STEP`` with their time, their ``direction`` and the summed move as ``drift``."""
     direction = F.when(F.col("rise") > F.col("fall"), "up").otherwise("down").alias("direction")
     drift = F.greatest("rise", "fall").alias("drift")
-    return followed.where(F.col("is_signal")).select("symbol", "timestamp", direction, "close_price", drift)
-
-
-def positions_of(followed: DataFrame) -> DataFrame:
-    """Each symbol's last close and its sums after it, in the layout ``POSITION``."""
-    return followed.where(~F.col("is_signal")).select("symbol", "timestamp", "close_price", "rise", "fall")
-
-
-def _follow(key: tuple, frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
-    second = previous = rise = fall = None
-    for frame in frames:
-        if previous is None:
-            previous, rise, fall = (frame[name].iat[0] for name in ("close_price", "rise", "fall"))
-        signals = []
-        for second, close in zip(frame["second"].tolist(), frame["close_price"].tolist(), strict=True):
-            ratio = close / previous
-            step = math.log(ratio) if 0 < ratio < math.inf else math.log(close) - math.log(previous)
-            previous, rise, fall = close, max(0.0, rise + step), max(0.0, fall - step)
-            if rise >= threshold or fall >= threshold:
-                signals.append((*key, second, close, rise, fall, True))
-                rise = fall = 0.0
-        if signals:
-            yield pd.DataFrame(signals)
-    yield pd.DataFrame([(*key, second, previous, rise, fall, False)])
+    return steps.select("symbol", F.timestamp_seconds("second").alias("timestamp"), direction, "close_price", drift)

@@ -41,8 +41,8 @@ def top_per_key(
 def count_copies(rows: DataFrame) -> DataFrame:
     """Merge the exact copies that meet within one Arrow batch into a row with their number, ``copies``.
 
-    Streaming joins and ``dropDuplicates`` shuffle every copy of a row to the same task. This goes ahead of
-    them, without a shuffle and without state, so that a flood of redeliveries arrives as one row per batch.
+    A streaming join shuffles every copy of a row to the same task. This goes ahead of
+    it, without a shuffle and without state, so that a flood of redeliveries arrives as one row per batch.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,11 +53,6 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(counted, f"{rows.schema.toDDL()}, copies bigint")
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Like ``count_copies``, where the number does not matter."""
-    return count_copies(rows).drop("copies")
-
-
 def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups with at most ``max_rows`` rows from the rest (None if there is no rest)."""
     crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)

@@ -10,8 +10,8 @@ from tickgauge.operators.ingest import usable, with_quote
 from tickgauge.scratch import materialize
 
 # Printable ASCII, and Unicode's full-width forms of the same characters.
-_NARROW = "".join(map(chr, range(0x21, 0x7F)))
-_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+NARROW = "".join(map(chr, range(0x21, 0x7F)))
+FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
 def archive_faults(ticks: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def archive_faults(ticks: DataFrame) -> DataFrame:
 
 def plain_spelling(symbol: Column | str) -> Column:
     """A symbol in capitals of ordinary width, without spaces around it."""
-    return F.upper(F.trim(F.translate(symbol, _FULL_WIDTH, _NARROW)))
+    return F.upper(F.trim(F.translate(symbol, FULL_WIDTH, NARROW)))
 
 
 def stray_spellings(ticks: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from tickgauge.models import (
     market_factor,
     mean_reversion,
     regimes,
+    trading,
+    value_at_risk,
 )
 from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.scratch import new_folder
@@ -84,10 +86,28 @@ def garch_volatility_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit GARCH(1,1) per symbol and score every minute return against its predicted deviation.
 
     Large moves come in clusters, and a score that expects this flags only the surprises. One row per return, with
-    the fitted parameters.
+    its symbol's parameters and whether the series was long enough to fit them.
     """
     return garch.garch_scores(_usable_ticks(spark, folder))
 
 
+def value_at_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate each hour's one-minute 95% value at risk from the past day, and count the losses that exceeded it.
+
+    About one minute in twenty should breach it; far more means that the past day understates the risk. One row per
+    symbol and hour with at least 30 earlier losses.
+    """
+    return value_at_risk.backtest_value_at_risk(_usable_ticks(spark, folder))
+
+
+def zscore_trade_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade on each window size's z-scores, and keep a ledger of the trades after fees.
+
+    This tells whether extreme scores revert by more than trading costs. One row per filled entry; a position that is
+    still open at the end has no exit.
+    """
+    return trading.backtest_trades(_usable_ticks(spark, folder), new_folder(spark, "ledger"))
+
+
 def _usable_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return usable(archived_ticks(Dataset(spark, folder).archive()))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickgauge.models.base import LinearModel
+from tickgauge.operators.codec import decode_rows
+from tickgauge.operators.ingest import archived_ticks, usable
 from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 from tickgauge.sources.schemas import DOCUMENT_FIELDS
-from tickgauge.streaming import alerts, bars, last_closed, live_tables, monitors
+from tickgauge.streaming import alerts, bars, last_closed, live_tables, monitors, screening, waits
 
 
 def stream_zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,8 +20,7 @@ def stream_zscore_last_closed(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, work = Dataset(spark, folder), Workspace(spark, "last-closed")
     ticks, stats = data.topic(TICKS), data.topic(STATS)
-    salts = last_closed.suggest_salts(data.envelopes(TICKS))
-    last_closed.start_last_closed_zscores(spark, ticks, stats, work.path("scores"), work.run, salts)
+    last_closed.start_last_closed_zscores(spark, ticks, stats, work.path("scores"), work.run)
     return work.read("scores")
 
 
@@ -30,7 +32,7 @@ def stream_dedup_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = Workspace(spark, "dedup")
     monitors.start_dedup(spark, Dataset(spark, folder).topic(TICKS), work.path("ticks"), work.run)
-    return work.read("ticks")
+    return monitors.distinct_tick_log(work.path("ticks")).read(spark)
 
 
 def stream_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def stream_cusum_moves(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = Workspace(spark, "drifts")
     bars.start_drift_signals(spark, Dataset(spark, folder).topic(TICKS), work.path("signals"), work.run)
-    return bars.drift_log(work.path("signals")).read(spark)
+    return work.read("signals")
 
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +87,7 @@ def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = Workspace(spark, "latest-prices")
     live_tables.start_latest_prices(spark, Dataset(spark, folder).topic(TICKS), work.path("prices"), work.run)
-    return live_tables.latest_price_table(work.path("prices")).read(spark).drop("bucket")
+    return live_tables.latest_price_table(work.path("prices")).read(spark)
 
 
 def stream_open_window_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,7 @@ def stream_open_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = Workspace(spark, "open-windows")
     live_tables.start_open_windows(spark, Dataset(spark, folder).topic(TICKS), work.path("windows"), work.run)
-    return live_tables.open_window_table(work.path("windows")).read(spark).drop("bucket")
+    return live_tables.open_window_table(work.path("windows")).read(spark)
 
 
 def approx_feed_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +109,7 @@ def approx_feed_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = Workspace(spark, "cardinality")
     live_tables.start_cardinality(spark, Dataset(spark, folder).topic(TICKS), work.path("hours"), work.run)
-    return live_tables.cardinality_table(work.path("hours")).read(spark).drop("event_date")
+    return live_tables.cardinality_table(work.path("hours")).read(spark)
 
 
 def stream_zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +135,29 @@ def zscore_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     live_tables.start_score_upserts(spark, data.topic(ZSCORES), table, work.run)
     change = F.when(F.col("arrival").isNull(), "kept").when(F.col("was_imported"), "updated").otherwise("inserted")
     return live_tables.current_score_table(table).read(spark).select(*DOCUMENT_FIELDS, change.alias("change"))
+
+
+def stream_higher_lower_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish how long after each live tick its symbol was first quoted higher, and first quoted lower.
+
+    Short waits both ways mean a lively market, and none at all a frozen feed. One row per tick whose following minute
+    is complete; a wait is null if nothing in that minute ended it.
+    """
+    work = Workspace(spark, "waits")
+    published = work.topic("waits")
+    waits.start_waits(spark, Dataset(spark, folder).topic(TICKS), published, work.run)
+    return decode_rows(published.read(spark), waits.MESSAGE)
+
+
+def stream_tick_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold back the live ticks that a model of the reviewed archive takes for bad prints.
+
+    One bad print distorts all six of its windows, so the statistics job should read the passed ticks. One row per usable
+    tick, passed or ``held``, with its score.
+    """
+    data, work = Dataset(spark, folder), Workspace(spark, "screening")
+    screening.train_screen(usable(archived_ticks(data.archive())), data.verdicts(), work.path("model"))
+    model, passed = LinearModel.load(spark, work.path("model")), work.topic("passed")
+    screening.start_screening(spark, data.topic(TICKS), model, passed, work.path("quarantine"), work.run)
+    held = screening.quarantine_log(work.path("quarantine")).read(spark).withColumn("held", F.lit(True))
+    return decode_rows(passed.read(spark), screening.SCREENED).withColumn("held", F.lit(False)).union(held)

@@ -9,6 +9,7 @@ from tickgauge.operators import (
     cusum,
     drawdown,
     market,
+    momentum,
     moving,
     quality,
     quantiles,
@@ -240,5 +241,14 @@ def symbol_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.stray_spellings(archived_ticks(Dataset(spark, folder).archive()))
 
 
+def momentum_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative strength (RSI) and moving-average convergence (MACD) for every symbol and minute.
+
+    They tell whether a move is gathering or losing pace, which a z-score does not. One row per minute close; the first
+    of a symbol has no strength yet.
+    """
+    return momentum.momentum(_usable_ticks(spark, folder))
+
+
 def _usable_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return usable(archived_ticks(Dataset(spark, folder).archive()))

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickgauge.functions.json_fields import written_number
 from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_zscores
-from tickgauge.operators.ingest import tick_messages
 from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, ZSCORES, Dataset
 from tickgauge.sources.stores import FolderStore
 from tickgauge.streaming import stages
-from tickgauge.streaming.last_closed import suggest_salts
 
 
 def extract_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,8 +23,7 @@ def extract_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
     value = F.col("msg_value").cast("string")
     return decode_tick_text(ticks.read(spark)).select(
         F.col("msg_key").cast("long").alias("poll_id"),
-        "symbol",
-        "price",
+        *(F.coalesce(written_number(value, name), name).alias(name) for name in ("symbol", "price")),
         "timestamp",
         F.size(F.array_distinct(F.json_object_keys(value))).alias("field_count"),
         value.alias("value"),
@@ -112,6 +110,5 @@ def _all_stages(spark: SparkSession, folder: str, rule: stages.Rule) -> DataFram
     responses, work = Dataset(spark, folder).response_log(), Workspace(spark, "all-stages")
     store = FolderStore(work.path("store"))
     topics = work.topic("ticks"), work.topic("stats"), work.topic("zscores")
-    salts = suggest_salts(tick_messages(responses.read(spark))) if rule == "last_closed" else None
-    stages.start_all_stages(spark, responses, *topics, store, work.run, rule, salts)
+    stages.start_all_stages(spark, responses, *topics, store, work.run, rule)
     return store.read(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgauge.jobs import scores, stats, ticks
+from tickgauge.jobs import cleanup, scores, stats, ticks
 from tickgauge.operators.codec import decode_stats
 from tickgauge.plans.workspace import Workspace
 from tickgauge.sources.dataset import STATS, TICKS, Dataset
@@ -41,6 +41,17 @@ def tick_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.merge_into_archive(spark, data.topic(TICKS), table)
 
 
+def tick_archive_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a clean archive with one spelling per symbol and one price per instant, and quarantine the rest.
+
+    Stray spellings, repeats and rejected prints otherwise reach every analysis. One row per archived tick, with its
+    ``outcome`` and the tick that was kept in its place.
+    """
+    data = Dataset(spark, folder)
+    cleaned = cleanup.clean_archive(data.archive(), data.verdicts(), Workspace(spark, "cleanup").path("ticks"))
+    return cleaned.select("tick_id", "clean_symbol", "price", "event_time", "outcome", "kept_tick_id")
+
+
 def moving_stats_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Compute and store the six-window statistics of the whole archive.
 
@@ -58,7 +69,7 @@ def moving_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, table = Dataset(spark, folder), Workspace(spark, "refresh").path("stats")
     stats.backfill_stats(data.archive(), table)
-    return stats.refresh_stats(spark, data.topic(TICKS), table, revision=1)
+    return stats.refresh_stats(spark, data.topic(TICKS), table)
 
 
 def stats_repack(spark: SparkSession, folder: str) -> DataFrame:

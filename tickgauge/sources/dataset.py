@@ -11,6 +11,7 @@ TICKS = "tick_messages"
 STATS = "stats_messages"
 ZSCORES = "zscore_messages"
 
+SPREAD_SMALL_TABLES_SETTING = "spark.tickgauge.spreadSmallTables"
 # Spark gives a scan task at least 4 MiB, which is seconds of work when it is compressed JSON. Below
 # the second size, decoding is quicker than the shuffle that would spread it.
 _SMALLEST_SCAN_BYTES = 4 << 20
@@ -62,6 +63,8 @@ class Dataset:
 
     def _decoding_tasks(self, path: str) -> int | None:
         """One task per core for a table too small to be split that far; larger ones are left unshuffled."""
+        if self.spark.conf.get(SPREAD_SMALL_TABLES_SETTING, "true").lower() != "true":
+            return None
         cores = self.spark.sparkContext.defaultParallelism
         size = files.size_in_bytes(self.spark, path)
         return cores if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SCAN_BYTES / 2 else None

@@ -1,5 +1,8 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads from."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,3 +36,50 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     filesystem, location = hadoop_path(spark, pattern)
     matches = filesystem.globStatus(location) or []
     return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def matching(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The full path and the size of everything that matches a glob."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return {match.getPath().toString(): match.getLen() for match in filesystem.globStatus(location) or []}
+
+
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last file in sort order that matches a glob."""
+    filesystem, location = hadoop_path(spark, pattern)
+    matches = filesystem.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless something of that name exists."""
+    if not exists(spark, path):
+        filesystem, location = hadoop_path(spark, path)
+        filesystem.mkdirs(location)
+
+
+def claim(spark: SparkSession, draft: str, target: str) -> bool:
+    """Give a finished file or folder its final name in one step; False if that name is taken."""
+    filesystem, source = hadoop_path(spark, draft)
+    _, destination = hadoop_path(spark, target)
+    if not filesystem.exists(destination) and filesystem.rename(source, destination):
+        return True
+    if not filesystem.exists(destination):
+        raise OSError(f"cannot rename {draft} to {target}")
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear with all its content at once; False if it exists."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    filesystem, location = hadoop_path(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+    return claim(spark, draft, path)

@@ -1,19 +1,36 @@
-"""Partitioned Parquet tables that jobs append to, replace and upsert into."""
+"""Plain partitioned Parquet tables, for jobs that only add to what is there."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickgauge.scratch import cached, materialize
+from tickgauge.scratch import Scratch
 from tickgauge.sources import files
 
 # Adaptive execution merges the lanes of a small table again, and splits those of a large one further.
 _LANES_PER_PARTITION = 16
 
 
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from unions and joins."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(1).select(*columns).limit(0)
+
+
+def clustered(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """``rows`` gathered into few, evenly sized files per partition, without leaving any to a single task.
+
+    Rows are dealt into lanes by their times and names. A computed number may differ in its last digit
+    when a lost task is run again, and would then send its row to a second lane.
+    """
+    exact = [name for name, type_name in rows.dtypes if type_name in ("timestamp", "string")]
+    lane = F.pmod(F.xxhash64(*exact), F.lit(_LANES_PER_PARTITION))
+    return rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A plain Parquet folder, divided by the ``partitions`` columns, that any Parquet reader can open."""
@@ -24,20 +41,14 @@ class ParquetTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; none if nothing has been written yet."""
-        schema = StructType.fromDDL(self.schema)
         if not files.exists(spark, self.path):
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return empty(spark, self.schema)
+        schema = StructType.fromDDL(self.schema)
         return spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` gathered into few, evenly sized files per partition, without leaving any to a single task.
-
-        Rows are dealt into lanes by their times and names. A computed number may differ in its last digit
-        when a lost task is run again, and would then send its row to a second lane.
-        """
-        exact = [name for name, type_name in rows.dtypes if type_name in ("timestamp", "string")]
-        lane = F.pmod(F.xxhash64(*exact), F.lit(_LANES_PER_PARTITION))
-        return rows.withColumn("_lane", lane).hint("rebalance", *self.partitions, "_lane").drop("_lane")
+        """``rows`` gathered into few, evenly sized files for each of this table's partitions."""
+        return clustered(rows, self.partitions)
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; fails if the folder exists."""
@@ -48,35 +59,20 @@ class ParquetTable:
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and no others.
-
-        Spark swaps the files in only after every task has succeeded, so ``rows`` may be computed from this
-        table, and a lost executor leaves it untouched.
-        """
+        """Replace the partitions that ``rows`` fall into, and no others. A replayed batch so replaces itself."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` their partition lacks. Only the partitions that they fall into are read."""
-        spark = rows.sparkSession
-        if files.exists(spark, self.path):
-            offered = materialize(self._conformed(rows), "offered-rows")
-            stored = self._read_partitions(spark, self._partitions_of(offered))
-            rows = self.clustered(offered.join(stored.select(*key).distinct(), list(key), "left_anti"))
-        self.append(rows)
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``merge(their stored rows, changes)``."""
-        with cached(changes):
-            if touched := self._partitions_of(changes):
-                stored = self._read_partitions(changes.sparkSession, touched)
-                self.replace(self.clustered(merge(stored, changes)))
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """One name per folder that ``rows`` fall into, which is no more than a listing of the table holds."""
-        return [name for (name,) in rows.select(F.concat_ws("/", *self.partitions)).distinct().collect()]
-
-    def _read_partitions(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        return self.read(spark).where(F.concat_ws("/", *self.partitions).isin(names))
+        spark, partition = rows.sparkSession, F.concat_ws("/", *self.partitions)
+        with Scratch() as scratch:
+            if files.exists(spark, self.path):
+                offered = scratch.materialize(self._conformed(rows), "offered-rows")
+                # One name per folder, which is no more than a listing of the table holds.
+                touched = [name for (name,) in offered.select(partition).distinct().collect()]
+                stored = self.read(spark).where(partition.isin(touched))
+                rows = self.clustered(offered.join(stored.select(*key).distinct(), list(key), "left_anti"))
+            self.append(rows)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))

@@ -4,8 +4,9 @@ Both kinds hand out rows in the layout of ``schemas.MESSAGE`` and accept rows wi
 ``msg_value``, so a job does not know which one it is connected to.
 """
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ class FolderSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the folder holds now."""
-        return self._prepare(spark.read.schema(self.schema).parquet(self.path))
+        return self._prepare(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, *, muted: bool = False) -> DataFrame:
         """The folder as a stream. A ``muted`` stream marks files as seen without opening them."""
@@ -54,7 +55,7 @@ class FolderSource:
             # The file source refuses a plain file but accepts a glob that matches only it.
             parent, separator, name = path.rpartition("/")
             path = f"{parent}{separator}{{{name}}}"
-        options = {"ignoreMissingFiles": "true", **self.options}
+        options = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true", **self.options}
         rows = spark.readStream.schema(self.schema).options(**options).parquet(path)
         return self._prepare(rows.where(F.col("_metadata.file_size") < 0) if muted else rows)
 
@@ -72,15 +73,19 @@ class FolderTopic(FolderSource):
     """A topic kept as Parquet files.
 
     A copy of a broker's topic keeps its partitions and offsets. In files that were published here, each
-    file is a partition and a message's place in it is its offset. Publish to one folder either from
-    streams or in batch, not both: readers of a streamed folder see only what the stream committed.
+    file is a partition and a message's place in it is its offset. Fill one folder either through
+    ``writer`` or through ``publish``, not both: readers of a streamed folder see only what the stream committed.
     """
 
     schema = schemas.MESSAGE
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages."""
-        self._stamped(messages).write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Append a batch of messages, all at once. A load whose id has been published is not published again."""
+        spark, name = messages.sparkSession, uuid.uuid4().hex
+        draft, target = f"{self.path}/_draft-{name}", f"{self.path}/load-{load_id or name}"
+        if not files.exists(spark, target):
+            self._stamped(messages).write.parquet(draft)
+            files.claim(spark, draft, target)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends each message of a stream exactly once."""
@@ -131,8 +136,8 @@ class KafkaTopic:
         reader = spark.readStream.format(self.connector).options(**self._read_options(self.start))
         return self._as_messages(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages."""
+    def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Append a batch of messages. A broker cannot recognise a load that it has seen before."""
         writer = self._as_records(messages).write.format(self.connector)
         writer.options(**self._write_options()).mode("append").save()
 
@@ -168,3 +173,16 @@ class KafkaTopic:
 
 
 Topic = FolderTopic | KafkaTopic
+
+
+def open_for_readers(spark: SparkSession, *topics: Topic) -> None:
+    """Let streams follow these topics before their first message."""
+    for topic in topics:
+        if isinstance(topic, FolderTopic):
+            files.make_folder(spark, topic.path)
+
+
+def unthrottled(topic: Topic) -> Topic:
+    """The same topic without any limit on what a batch reads."""
+    options = {name: value for name, value in topic.options.items() if not name.lower().endswith("pertrigger")}
+    return replace(topic, options=options)

@@ -1,28 +1,33 @@
 """Alerts with hysteresis: raised when a z-score turns extreme, cleared only once it is calm again.
 
-Each symbol and label is a *channel*. A score between the two levels never changes a channel's state, and any
-other is *decisive*: it fixes the state, whatever that was. A change is therefore a decisive score that differs
-from the decisive one before it, and no task has to walk through a hot channel's whole batch.
+Each symbol and label is a *channel*, whose state Spark keeps by key: whether it is alerted, and the scores that are
+still within the lateness allowance. A batch touches only the channels that get scores or have some falling due.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickgauge.functions.statistics import is_finite
+from tickgauge.functions.timebins import MICROS_PER_SECOND
 from tickgauge.operators.codec import zscore_documents
-from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.ingest import identified
-from tickgauge.operators.series import Series, greatest, nearest
 from tickgauge.scratch import cached
-from tickgauge.sources.topics import Topic
-from tickgauge.streaming.batches import BatchLog, Handover
+from tickgauge.sources.topics import Topic, unthrottled
+from tickgauge.streaming.batches import BatchLog
+from tickgauge.streaming.event_time import clocked
 from tickgauge.streaming.runner import Run, start_query
 
-_CHANNEL = ("symbol", "window")
-_STATE = "symbol string, window string, timestamp timestamp, alerted boolean"
-# A channel's known state sorts after new scores of its own time, which are redeliveries or restatements.
-_ORDER = ("timestamp", "is_known")
+_STATE = "alerted boolean, forgotten bigint, decided bigint, scores binary"
+_EVENT = "symbol string, window string, micros bigint, action string, abs_z double"
+_SCORE = np.dtype([("micros", "<i8"), ("abs_z", "<f8")])
+_NEVER = -(2**62)
 
 
 def alert_log(path: str) -> BatchLog:
@@ -30,43 +35,92 @@ def alert_log(path: str) -> BatchLog:
     return BatchLog(path, "symbol string, window string, timestamp timestamp, action string, abs_z double")
 
 
+def late_score_log(path: str) -> BatchLog:
+    """The scores that came too late to count, kept beside the ``alert_log`` of the same path."""
+    return BatchLog(f"{path.rstrip('/')}-late", "symbol string, window string, timestamp timestamp, abs_z double")
+
+
 def start_alerts(
     spark: SparkSession, zscores: Topic, folder: str, run: Run, raise_at: float = 3.0, clear_below: float = 1.0
 ) -> StreamingQuery:
     """Follow each symbol and label in time order and append every change of its alert to the ``alert_log``.
 
-    A score that arrives in a later batch than a newer decisive one is passed over.
+    A score waits until the stream is ``lateness`` seconds past it. A drain reads its backlog as one batch and decides
+    it all. A score goes to the ``late_score_log`` if it would undo a published change, or if a newer score of its
+    channel has already left the allowance.
     """
     if clear_below > raise_at:
         raise ValueError("clear_below must not exceed raise_at")
-    alerts, states = alert_log(folder), Handover(f"{run.checkpoint}/alert-state", _STATE)
+    rule = _Hysteresis(raise_at, clear_below, run.lateness * MICROS_PER_SECOND, run.drain)
 
-    def follow(scores: DataFrame, batch_id: int) -> None:
-        known = states.receive(scores.sparkSession, batch_id).withColumn("is_known", F.lit(1))
-        news = _decisive(scores, raise_at, clear_below).withColumn("is_known", F.lit(0))
-        with cached(news.unionByName(known, allowMissingColumns=True)) as decisions:
-            alerts.append(_changes(decisions), batch_id)
-            states.pass_on(last_per_key(decisions, _CHANNEL, _ORDER), batch_id)
+    def record(events: DataFrame, batch_id: int) -> None:
+        with cached(events.withColumn("timestamp", F.timestamp_micros("micros"))) as timed:
+            alert_log(folder).append(timed.where(F.col("action").isNotNull()), batch_id)
+            late_score_log(folder).append(timed.where(F.col("action").isNull()), batch_id)
 
     def build(messages: DataFrame) -> DataStreamWriter:
         scores = identified(zscore_documents(messages)).where(is_finite(F.col("zscore_price")))
-        return scores.select(*_CHANNEL, "timestamp", "zscore_price").writeStream.foreachBatch(follow)
-
-    return start_query(spark, run, [zscores], build)
-
-
-def _decisive(scores: DataFrame, raise_at: float, clear_below: float) -> DataFrame:
-    """The instants whose greatest absolute score, ``abs_z``, decides whether the channel is ``alerted``."""
-    peaks = scores.groupBy(*_CHANNEL, "timestamp").agg(F.max(F.abs("zscore_price")).alias("abs_z"))
-    judged = peaks.withColumn("alerted", F.col("abs_z") >= raise_at)
-    return judged.where(F.col("alerted") | (F.col("abs_z") < clear_below))
-
-
-def _changes(decisions: DataFrame) -> DataFrame:
-    """The new decisions that come after their channel's known state and reverse the one before."""
-    followed = Series(decisions, _CHANNEL, _ORDER).scan(
-        before={"was_alerted": nearest(F.col("alerted"))}, after={"known_later": greatest(F.col("is_known"))}
-    )
-    is_news = F.greatest("is_known", "known_later") == 0
-    changes = followed.where(is_news & (F.col("alerted") != F.coalesce("was_alerted", F.lit(False))))
-    return changes.withColumn("action", F.when(F.col("alerted"), "raise").otherwise("clear"))
+        sizes = scores.select("symbol", "window", "timestamp", F.abs("zscore_price").alias("abs_z"))
+        timed = clocked(sizes).withColumn("micros", F.unix_micros("timestamp")).drop("timestamp")
+        events = timed.groupBy("symbol", "window").applyInPandasWithState(
+            rule.follow, _EVENT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
+        return events.writeStream.foreachBatch(record)
+
+    return start_query(spark, run, [unthrottled(zscores) if run.drain else zscores], build)
+
+
+@dataclass(frozen=True)
+class _Hysteresis:
+    """The rule for one channel. Its scores are arrays of ``_SCORE``, in time order and one for each instant."""
+
+    raise_at: float
+    clear_below: float
+    lateness: int
+    decide_all: bool
+
+    def follow(self, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """``alerted`` holds after the last ``forgotten`` score, and the changes up to ``decided`` are published."""
+        alerted, forgotten, decided, packed = state.getOption or (False, _NEVER, _NEVER, b"")
+        known = np.frombuffer(packed, _SCORE)
+        arrived = _peaks(known[:0], *(_peaks(np.rec.fromarrays([f["micros"], f["abs_z"]], _SCORE)) for f in frames))
+        published = self._changes(_until(known, decided), alerted)
+        refused = arrived["micros"] <= forgotten
+        for at in np.flatnonzero(~refused & (arrived["micros"] <= decided)):
+            amended = _peaks(known, arrived[[at]])
+            refused[at] = not published.keys() <= self._changes(amended, alerted).keys()
+            known = known if refused[at] else amended
+        scores = _peaks(known, arrived[~refused])
+
+        horizon = max([state.getCurrentWatermarkMs() * 1000, *scores["micros"][-1:].tolist()]) - self.lateness
+        due, old = scores if self.decide_all else _until(scores, max(horizon, decided)), _until(scores, horizon)
+        events = [(*change, size) for change, size in self._changes(due, alerted).items() if change not in published]
+        events += [(micros, None, size) for micros, size in arrived[refused].tolist()]
+
+        alerted ^= len(self._changes(old, alerted)) % 2 == 1
+        state.update((alerted, _last_time(old, forgotten), _last_time(due, decided), scores[len(old) :].tobytes()))
+        if len(due) < len(scores):
+            state.setTimeoutTimestamp(max(1, (int(scores["micros"][len(due)]) + self.lateness) // 1000))
+        if events:
+            yield pd.DataFrame(events, columns=["micros", "action", "abs_z"]).assign(symbol=key[0], window=key[1])
+
+    def _changes(self, scores: np.ndarray, alerted: bool) -> dict[tuple[int, str], float]:
+        """The score of each change, by its time and action. A score between the two levels changes nothing."""
+        decisive = scores[(scores["abs_z"] >= self.raise_at) | (scores["abs_z"] < self.clear_below)]
+        turns = decisive[np.diff(decisive["abs_z"] >= self.raise_at, prepend=alerted)].tolist()
+        return {(micros, "raise" if size >= self.raise_at else "clear"): size for micros, size in turns}
+
+
+def _peaks(*parts: np.ndarray) -> np.ndarray:
+    """The greatest score of each instant, in time order."""
+    scores = np.concatenate(parts, dtype=_SCORE)
+    scores = scores[np.lexsort((-scores["abs_z"], scores["micros"]))]
+    return scores[np.diff(scores["micros"], prepend=_NEVER) != 0]
+
+
+def _until(scores: np.ndarray, micros: int) -> np.ndarray:
+    return scores[scores["micros"] <= micros]
+
+
+def _last_time(scores: np.ndarray, default: int) -> int:
+    return int(scores["micros"].max(initial=default))

@@ -1,17 +1,21 @@
 """Live bars, and the drift signals that follow from their closes."""
 
+from collections.abc import Iterator
+from dataclasses import astuple
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickgauge.functions.timebins import MINUTE, bin_end
 from tickgauge.operators import cusum
+from tickgauge.operators.bars import in_seconds
 from tickgauge.operators.codec import decode_ticks
 from tickgauge.operators.ingest import usable
-from tickgauge.scratch import cached
 from tickgauge.sources.schemas import ARRIVAL_ORDER
-from tickgauge.sources.topics import Topic
-from tickgauge.streaming.batches import BatchLog, Handover
+from tickgauge.sources.topics import FolderSource, Topic
 from tickgauge.streaming.event_time import CLOCK, open_until, watermarked
 from tickgauge.streaming.runner import Run, start_query, to_folder
 
@@ -39,27 +43,32 @@ def start_bars(spark: SparkSession, ticks: Topic, folder: str, run: Run, seconds
     return start_query(spark, run, [ticks], build)
 
 
-def drift_log(path: str) -> BatchLog:
-    """Every drift signal, once."""
-    return BatchLog(path, cusum.SIGNAL)
-
-
 def start_drift_signals(
     spark: SparkSession, ticks: Topic, folder: str, run: Run, threshold: float = cusum.DEFAULT_THRESHOLD
-) -> StreamingQuery:
-    """Append a signal to the ``drift_log`` when a symbol's summed minute rises or falls reach ``threshold``.
+) -> list[StreamingQuery]:
+    """Append a signal to ``folder`` when a symbol's summed minute rises or falls reach ``threshold``.
 
-    Minutes close in time order, so each batch carries on from the sums that the one before left.
+    One query closes the minutes, in time order and at one row per minute however hot a symbol is. A second one follows
+    those closes, and Spark keeps each symbol's sums by key.
     """
-    signals, positions = drift_log(folder), Handover(f"{run.checkpoint}/drift-sums", cusum.POSITION)
 
-    def follow(closes: DataFrame, batch_id: int) -> None:
-        resume = positions.receive(closes.sparkSession, batch_id)
-        with cached(cusum.follow_closes(closes, threshold, resume)) as followed:
-            signals.append(cusum.signals_of(followed), batch_id)
-            positions.pass_on(cusum.positions_of(followed), batch_id)
+    def follow(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sums = cusum.Sums(*state.getOption or ())
+        signals = list(sums.follow(pd.concat(frames).sort_values("second"), threshold))
+        state.update(astuple(sums))
+        if signals:
+            yield pd.DataFrame(signals, columns=["symbol", "second", "close_price", "rise", "fall"])
 
-    def build(messages: DataFrame) -> DataStreamWriter:
-        return closed_bars(decode_ticks(messages), run.lateness, MINUTE).writeStream.foreachBatch(follow)
+    def build(closed: DataFrame) -> DataStreamWriter:
+        steps = in_seconds(closed).groupBy("symbol").applyInPandasWithState(
+            follow, cusum.STEP, "close double, rise double, fall double", "append", GroupStateTimeout.NoTimeout
+        )
+        return to_folder(cusum.signals_of(steps), folder)
 
-    return start_query(spark, run, [ticks], build)
+    closes = _Closes(f"{run.checkpoint}/closes")
+    closing = start_bars(spark, ticks, closes.path, run.stage("bars"))
+    return [closing, start_query(spark, run.stage("sums"), [closes], build)]
+
+
+class _Closes(FolderSource):
+    schema = "symbol string, timestamp timestamp, close_price double"

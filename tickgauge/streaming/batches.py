@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from tickgauge.sources.tables import ParquetTable
 
 
-def load_id(batch: DataFrame, batch_id: int) -> str:
-    """A name for the running batch that a replay shares, but no batch of another checkpoint."""
+def stream_id(batch: DataFrame) -> str:
+    """The id of the query that a batch belongs to. It lasts as long as the query's checkpoint."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query_id is None:
-        raise RuntimeError("a load id exists only inside foreachBatch")
-    return f"{query_id}-{batch_id}"
+        raise RuntimeError("a stream id exists only inside foreachBatch")
+    return query_id
+
+
+def load_id(batch: DataFrame, batch_id: int) -> str:
+    """A name for the running batch that a replay shares, but no batch of another checkpoint."""
+    return f"{stream_id(batch)}-{batch_id}"
 
 
 @dataclass(frozen=True)

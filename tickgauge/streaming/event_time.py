@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import summarize
-from tickgauge.functions.timebins import bin_end, bins_from, each_window
+from tickgauge.functions.timebins import DAY, bin_end, bins_from, each_window, shifted
 
 CLOCK = "event_clock"
 
+# The last whole day that pandas can represent in any time zone, in seconds since the epoch.
+_END_OF_TIME = 106_750 * DAY
+
 
 def watermarked(rows: DataFrame, lateness: int, time: str = "timestamp") -> DataFrame:
     """Drop rows without ``time`` and let the others drive the watermark through ``CLOCK``."""
@@ -24,6 +27,12 @@ def open_until(rows: DataFrame, end: Column) -> DataFrame:
     return rows.withColumn(CLOCK, _after_epoch(end)).withMetadata(CLOCK, rows.schema[CLOCK].metadata)
 
 
+def clocked(rows: DataFrame, time: str = "timestamp") -> DataFrame:
+    """Make the watermark the newest ``time`` but drop no row, for a stateful function that judges lateness itself."""
+    end = F.timestamp_seconds(F.lit(_END_OF_TIME))
+    return open_until(watermarked(rows.withColumn(CLOCK, F.least(time, shifted(end, -1))), 0, CLOCK), end)
+
+
 def tumbling_stats(ticks: DataFrame, lateness: int) -> DataFrame:
     """A stream's statistics over all six window sizes, with one scan, one shuffle and one state store.
 

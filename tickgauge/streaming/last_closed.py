@@ -3,11 +3,12 @@
 The z-score stage only scores ticks that fall exactly on a window's end, which few do. Here every tick meets
 the window of each size that ended where its own began.
 
-The stream-stream join is keyed by symbol and pane. An entry is copied to each pane that it applies to, so
-ticks, the larger side, are kept once and released as soon as their own pane has closed.
+The stream-stream join is keyed by symbol and five-minute block. A statistics message is kept as one row, with all its
+labels, in each block that it applies to: at most twelve. Both sides are released once their block has closed.
 
-Adaptive execution cannot split a hot key of a streaming join. ``salts`` does that instead: it spreads each
-named symbol over that many tasks. It is part of the state's key, so it is fixed for the life of a checkpoint.
+Adaptive execution cannot split a hot key of a streaming join, and any symbol can turn hot. Each is therefore spread
+over ``DEFAULT_SALTS`` tasks, or over as many as ``salts`` gives for it or, under the name ``*``, for all others. Salts
+are part of the state's key, so they are fixed for the life of a checkpoint.
 """
 
 from collections.abc import Mapping
@@ -17,11 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.statistics import price_zscore
-from tickgauge.functions.timebins import PANE, bin_offset, bin_start, bins_from, shifted, window_seconds
-from tickgauge.operators.codec import decode_ticks, encode, stats_entries
+from tickgauge.functions.timebins import (
+    MINUTE,
+    PANE,
+    bin_end,
+    bin_offset,
+    bin_start,
+    bins_from,
+    micros,
+    shifted,
+    window_seconds,
+)
+from tickgauge.operators.codec import decode_stats, decode_ticks, encode
 from tickgauge.operators.groups import count_copies
 from tickgauge.operators.ingest import identified
-from tickgauge.operators.moving import FLAT_STATS, labelled_entries
 from tickgauge.operators.slicing import SAMPLES_PER_SLICE
 from tickgauge.operators.zscores import pack_scores
 from tickgauge.session import min_slice_rows, task_count
@@ -32,29 +42,31 @@ from tickgauge.streaming.runner import Run, start_publishing, start_query, to_fo
 
 Salts = Mapping[str, int]
 
+DEFAULT_SALTS = 4
 
-def score_live_ticks(ticks: DataFrame, entries: DataFrame, lateness: int, salts: Salts | None = None) -> DataFrame:
-    """Join a stream of decoded ticks with one of statistics entries: a row per match, as soon as both are in."""
-    ways, pane_end, seconds = _ways(salts or {}), shifted("pane", PANE), window_seconds("window")
-    prices = watermarked(identified(ticks), lateness).select(
+_BLOCK = 5 * MINUTE
+
+
+def score_live_ticks(ticks: DataFrame, stats: DataFrame, lateness: int, salts: Salts | None = None) -> DataFrame:
+    """Join streams of tick and statistics messages: a row per tick and matching entry, as soon as both are in."""
+    ways, block_end = _ways(salts or {}), shifted("block", _BLOCK)
+    prices = watermarked(identified(decode_ticks(ticks)), lateness).select(
         CLOCK,
         *MESSAGE_ID,
         "timestamp",
         "symbol",
         "price",
-        bin_start("timestamp", PANE).alias("pane"),
+        bin_start("timestamp", _BLOCK).alias("block"),
         F.pmod(F.hash(*MESSAGE_ID), ways).alias("salt"),
     )
-    aligned = labelled_entries(entries).where(bin_offset("timestamp", seconds) == 0)
-    baselines = (
-        watermarked(count_copies(aligned.select(*FLAT_STATS)), lateness)
-        .withColumn("pane", F.explode(bins_from("timestamp", seconds, PANE)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        .select(CLOCK, "pane", "symbol", "salt", "window", "avg_price", "std_price", "copies")
-    )
-    pairs = open_until(prices, pane_end).join(open_until(baselines, pane_end), [CLOCK, "pane", "symbol", "salt"])
-    repeated = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(CLOCK, *MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore())
+    baselines = _baselines(stats, lateness).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    pairs = open_until(prices, block_end).join(open_until(baselines, block_end), [CLOCK, "block", "symbol", "salt"])
+    age = F.unix_micros("timestamp") - F.col("since")
+    current = pairs.where((age >= 0) & (age < micros(F.col("longest"))))
+    matches = current.select("*", F.inline("entries")).where(age < micros(F.col("seconds")))
+    repeated = matches.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    scores = repeated.select(CLOCK, *MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore())
+    return open_until(scores, bin_end("timestamp", PANE))
 
 
 def start_last_closed_zscores(
@@ -63,7 +75,7 @@ def start_last_closed_zscores(
     """Append a score to ``folder`` as soon as a tick and the statistics of a window just before it have met."""
 
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataStreamWriter:
-        scores = score_live_ticks(decode_ticks(tick_stream), stats_entries(stats_stream), run.lateness, salts)
+        scores = score_live_ticks(tick_stream, stats_stream, run.lateness, salts)
         return to_folder(scores.drop(CLOCK), folder)
 
     return start_query(spark, run, [ticks, stats], build)
@@ -75,7 +87,7 @@ def start_last_closed_messages(
     """Publish each tick's last-closed scores as one z-score message, once both streams have passed its pane."""
 
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
-        scores = score_live_ticks(decode_ticks(tick_stream), stats_entries(stats_stream), run.lateness, salts)
+        scores = score_live_ticks(tick_stream, stats_stream, run.lateness, salts)
         per_tick = pack_scores(scores, [CLOCK, *MESSAGE_ID, "timestamp", "symbol"])
         return encode(per_tick.select("timestamp", "symbol", "windows"))
 
@@ -83,9 +95,9 @@ def start_last_closed_messages(
 
 
 def suggest_salts(messages: DataFrame) -> dict[str, int]:
-    """Salts for the symbols of these tick messages that fill over half a task and crowd into single panes.
+    """Salts for the symbols of these tick messages that crowd into single panes and need more than the default.
 
-    Only about two symbols per task can, which bounds the result. Each salt is another copy of the symbol's
+    Fewer symbols than tasks can, which bounds the result. Each salt is another copy of the symbol's
     statistics, so there are no more than its fullest pane has slices. Salts only balance the work, and a thin
     sample is enough to choose them.
     """
@@ -95,12 +107,27 @@ def suggest_salts(messages: DataFrame) -> dict[str, int]:
     panes = ticks.groupBy("symbol", bin_start("timestamp", PANE)).agg((F.count("*") / fraction).alias("ticks"))
     half_a_task = max(1, messages.count() // (2 * task_count(spark)))
     ways = F.ceil(F.least(F.sum("ticks") / half_a_task, F.max("ticks") / min_slice_rows(spark)))
-    return dict(panes.groupBy("symbol").agg(ways.alias("ways")).where(F.col("ways") > 1).collect())
+    return dict(panes.groupBy("symbol").agg(ways.alias("ways")).where(F.col("ways") > DEFAULT_SALTS).collect())
+
+
+def _baselines(stats: DataFrame, lateness: int) -> DataFrame:
+    """Per message and block, the ``entries`` that apply for their ``seconds`` from the instant ``since`` on."""
+
+    def sized(entry: Column) -> Column:
+        return entry.withField("seconds", window_seconds(entry["window"]))
+
+    messages = identified(decode_stats(count_copies(stats.select("msg_value"))))
+    entries = F.transform(F.coalesce("windows", F.array("flat_entry")), sized)
+    aligned = F.filter(entries, lambda entry: bin_offset("timestamp", entry["seconds"]) == 0)
+    packed = messages.select("timestamp", "symbol", "copies", aligned.alias("entries")).where(F.size("entries") > 0)
+    timed = watermarked(packed, lateness).withColumn("longest", F.array_max("entries.seconds"))
+    blocks = F.explode(bins_from(bin_start("timestamp", _BLOCK), F.col("longest"), _BLOCK)).alias("block")
+    since = F.unix_micros("timestamp").alias("since")
+    return timed.select(CLOCK, "symbol", "copies", "entries", "longest", since, blocks)
 
 
 def _ways(salts: Salts) -> Column:
     """The number of tasks that a row's symbol is spread over."""
-    if not salts:
-        return F.lit(1)
+    salts = {"*": DEFAULT_SALTS, **salts}
     by_symbol = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    return F.greatest(F.try_element_at(by_symbol, "symbol"), F.lit(1))
+    return F.greatest(F.coalesce(F.try_element_at(by_symbol, "symbol"), F.lit(salts["*"])), F.lit(1))

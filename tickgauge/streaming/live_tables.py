@@ -1,6 +1,7 @@
-"""Tables that a stream keeps current by upserting after each batch. Replaying a batch changes nothing."""
+"""Tables that a stream keeps current. A batch writes only the rows that it changes, and a replay writes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +13,25 @@ from tickgauge.operators.anomalies import current_documents
 from tickgauge.operators.codec import decode_ticks, zscore_documents
 from tickgauge.operators.groups import last_per_key
 from tickgauge.operators.ingest import identified, usable
+from tickgauge.sources.layers import TARGET_FILE_BYTES, LayeredTable
 from tickgauge.sources.schemas import ARRIVAL_ORDER, DOCUMENT
-from tickgauge.sources.tables import ParquetTable
+from tickgauge.sources.tables import clustered
 from tickgauge.sources.topics import Topic
+from tickgauge.streaming.batches import stream_id
 from tickgauge.streaming.event_time import CLOCK, open_until, tumbling_stats, watermarked
 from tickgauge.streaming.runner import Run, start_query
 
-# Tables with a few rows per symbol are divided into this many hash buckets.
-SYMBOL_BUCKETS = 4
-
 # 2^14 registers: a standard error below 1% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
-def latest_price_table(path: str) -> ParquetTable:
+def latest_price_table(path: str) -> LayeredTable:
     """Each symbol's latest tick, with statistics of all its ticks and the latest price's score against them."""
-    return ParquetTable(
+    return LayeredTable(
         path,
         "symbol string, timestamp timestamp, price double, ticks bigint, avg_price double, std_price double, "
-        "zscore_price double, bucket int",
-        ("bucket",),
+        "zscore_price double",
+        merge=partial(last_per_key, keys=["symbol"], order=["ticks"]),
     )
 
 
@@ -45,19 +43,18 @@ def start_latest_prices(spark: SparkSession, ticks: Topic, table: str, run: Run)
             F.max(F.struct("timestamp", *ARRIVAL_ORDER, "price")).alias("latest"), summarize("price").alias("summary")
         )
         rows = symbols.select("symbol", "latest.timestamp", "latest.price", "summary.*")
-        scored = rows.select("*", price_zscore(), _bucket()).withColumnRenamed("price_count", "ticks")
-        return _upserting(scored, latest_price_table(table), _keep_greatest(["symbol"], ["ticks"]))
+        scored = rows.select("*", price_zscore()).withColumnRenamed("price_count", "ticks")
+        return _upserting(scored, latest_price_table(table))
 
     return start_query(spark, run, [ticks], build)
 
 
-def open_window_table(path: str) -> ParquetTable:
+def open_window_table(path: str) -> LayeredTable:
     """Per symbol and label, the statistics so far of the window that holds the symbol's newest tick."""
-    return ParquetTable(
+    return LayeredTable(
         path,
-        "symbol string, window string, timestamp timestamp, avg_price double, std_price double, "
-        "price_count bigint, bucket int",
-        ("bucket",),
+        "symbol string, window string, timestamp timestamp, avg_price double, std_price double, price_count bigint",
+        merge=partial(last_per_key, keys=["symbol", "window"], order=["timestamp", "price_count"]),
     )
 
 
@@ -65,17 +62,15 @@ def start_open_windows(spark: SparkSession, ticks: Topic, table: str, run: Run)
     """Maintain the ``open_window_table``. A newer window replaces a row; an older one never does."""
 
     def build(messages: DataFrame) -> DataStreamWriter:
-        windows = tumbling_stats(decode_ticks(messages), run.lateness).select("*", _bucket()).drop(CLOCK)
-        newest = _keep_greatest(["symbol", "window"], ["timestamp", "price_count"])
-        return _upserting(windows, open_window_table(table), newest)
+        return _upserting(tumbling_stats(decode_ticks(messages), run.lateness).drop(CLOCK), open_window_table(table))
 
     return start_query(spark, run, [ticks], build)
 
 
-def cardinality_table(path: str) -> ParquetTable:
+def cardinality_table(path: str) -> LayeredTable:
     """Per hour the exact number of ticks and estimates of the distinct symbols and quotes."""
-    schema = "hour_start timestamp, ticks bigint, symbols bigint, quotes bigint, event_date date"
-    return ParquetTable(path, schema, ("event_date",))
+    schema = "hour_start timestamp, ticks bigint, symbols bigint, quotes bigint"
+    return LayeredTable(path, schema, merge=partial(last_per_key, keys=["hour_start"], order=["ticks"]))
 
 
 def start_cardinality(spark: SparkSession, ticks: Topic, table: str, run: Run) -> StreamingQuery:
@@ -91,13 +86,12 @@ def start_cardinality(spark: SparkSession, ticks: Topic, table: str, run: Run) -
             distinct("symbol").alias("symbols"),
             distinct("symbol", "timestamp").alias("quotes"),
         )
-        rows = hours.drop(CLOCK).withColumn("event_date", utc_date("hour_start"))
-        return _upserting(rows, cardinality_table(table), _keep_greatest(["hour_start"], ["ticks"]))
+        return _upserting(hours.drop(CLOCK), cardinality_table(table))
 
     return start_query(spark, run, [ticks], build)
 
 
-def current_score_table(path: str) -> ParquetTable:
+def current_score_table(path: str) -> LayeredTable:
     """One current score per time, symbol and label, divided by label and UTC date.
 
     ``arrival`` is that of the message element that set the score, and null for an imported one.
@@ -105,7 +99,7 @@ def current_score_table(path: str) -> ParquetTable:
     """
     arrival = "struct<msg_time timestamp, msg_partition bigint, msg_offset bigint, position int>"
     schema = f"{DOCUMENT}, arrival {arrival}, was_imported boolean, event_date date"
-    return ParquetTable(path, schema, ("window", "event_date"))
+    return LayeredTable(path, schema, ("window", "event_date"), _last_arrivals)
 
 
 def import_scores(store: DataFrame, table: str) -> None:
@@ -113,19 +107,14 @@ def import_scores(store: DataFrame, table: str) -> None:
     current = current_documents(store).where(F.col("window").isin(*LABELS)).withColumnRenamed("event_time", "timestamp")
     imported = {"arrival": F.lit(None), "was_imported": F.lit(True), "event_date": utc_date("timestamp")}
     scores = current_score_table(table)
-    scores.create(scores.clustered(current.withColumns(imported)))
+    if scores.version(store.sparkSession).number:
+        raise FileExistsError(f"{table} already holds scores")
+    scores.overwrite(clustered(current.withColumns(imported), scores.partitions))
 
 
 def start_score_upserts(spark: SparkSession, zscores: Topic, table: str, run: Run) -> StreamingQuery:
     """Maintain the ``current_score_table``. The last arrival wins, in whichever batch it comes."""
 
-    def merge(stored: DataFrame, elements: DataFrame) -> DataFrame:
-        keys = stored.unionByName(elements).groupBy("timestamp", "symbol", "window", "event_date")
-        merged = keys.agg(
-            F.max(F.struct("arrival", "zscore_price")).alias("winner"), F.bool_or("was_imported").alias("was_imported")
-        )
-        return merged.select("*", "winner.*").drop("winner")
-
     def build(messages: DataFrame) -> DataStreamWriter:
         elements = identified(zscore_documents(messages)).select(
             "timestamp",
@@ -136,19 +125,35 @@ def start_score_upserts(spark: SparkSession, zscores: Topic, table: str, run: Ru
             F.lit(False).alias("was_imported"),
             utc_date("timestamp").alias("event_date"),
         )
-        return _upserting(elements, current_score_table(table), merge)
+        return _upserting(elements, current_score_table(table))
 
     return start_query(spark, run, [zscores], build)
 
 
-def _upserting(changes: DataFrame, table: ParquetTable, merge: Merge) -> DataStreamWriter:
-    return changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch, merge))
+def compact_live_table(spark: SparkSession, job: str, table: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the batches in the table of a ``job`` for good, which keeps reading it cheap. The job may be running."""
+    layouts: dict[str, Callable[[str], LayeredTable]] = {
+        "latest_prices": latest_price_table,
+        "open_windows": open_window_table,
+        "cardinality": cardinality_table,
+        "score_upserts": current_score_table,
+    }
+    if job not in layouts:
+        raise ValueError(f"job must be one of {', '.join(layouts)}, not {job!r}")
+    layouts[job](table).compact(spark, target_bytes)
+
 
+def _last_arrivals(scores: DataFrame) -> DataFrame:
+    merged = scores.groupBy("timestamp", "symbol", "window", "event_date").agg(
+        F.max(F.struct("arrival", "zscore_price")).alias("winner"), F.bool_or("was_imported").alias("was_imported")
+    )
+    return merged.select("*", "winner.*").drop("winner")
 
-def _keep_greatest(keys: Sequence[str], progress: Sequence[str]) -> Merge:
-    """Keep the row that has come furthest. ``progress`` only ever grows, so the order of merges is free."""
-    return lambda stored, changes: last_per_key(stored.unionByName(changes), keys, progress)
 
+def _upserting(changes: DataFrame, table: LayeredTable) -> DataStreamWriter:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if not table.append(batch, (stream_id(batch), batch_id)):
+            # Spark saves a batch's state as its rows are computed, so a replay must compute them too.
+            batch.write.format("noop").mode("append").save()
 
-def _bucket() -> Column:
-    return F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS)).alias("bucket")
+    return changes.writeStream.outputMode("update").foreachBatch(upsert)

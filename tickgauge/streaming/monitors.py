@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import DAY, MINUTE, PANE, shifted
 from tickgauge.operators.codec import decode_ticks
-from tickgauge.operators.groups import thin_copies
 from tickgauge.sources.topics import Topic
+from tickgauge.streaming.batches import BatchLog
 from tickgauge.streaming.event_time import CLOCK, sliding_stats, watermarked
 from tickgauge.streaming.runner import Run, start_query, to_folder
 
@@ -16,13 +16,25 @@ from tickgauge.streaming.runner import Run, start_query, to_folder
 _SESSION_CLOCK_LEAD = 730_485 * DAY
 
 
+def distinct_tick_log(path: str) -> BatchLog:
+    """Each distinct tick, once."""
+    return BatchLog(path, "symbol string, timestamp timestamp, price double")
+
+
 def start_dedup(spark: SparkSession, ticks: Topic, folder: str, run: Run) -> StreamingQuery:
-    """Append each distinct symbol, time and price to ``folder`` once, however it was written or redelivered."""
+    """Append each symbol, time and price to the ``distinct_tick_log`` once, however it was written or redelivered.
+
+    ``dropDuplicates`` would shuffle a flood of copies to one task. An aggregation merges them before the shuffle, and
+    a tick is new if the batch in which it was first seen is the running one.
+    """
 
     def build(messages: DataFrame) -> DataStreamWriter:
         # Adding zero turns -0.0 into 0.0; state keys are compared as bytes.
         decoded = decode_ticks(messages).select("symbol", "timestamp", (F.col("price") + 0.0).alias("price"))
-        return to_folder(watermarked(thin_copies(decoded), run.lateness).dropDuplicates().drop(CLOCK), folder)
+        stamped = watermarked(decoded, run.lateness).withColumn("batch_time", F.current_timestamp())
+        seen = stamped.groupBy(CLOCK, *decoded.columns).agg(F.min("batch_time").alias("first_seen"))
+        new = seen.where(F.col("first_seen") == F.current_timestamp())
+        return new.writeStream.outputMode("update").foreachBatch(distinct_tick_log(folder).append)
 
     return start_query(spark, run, [ticks], build)
 

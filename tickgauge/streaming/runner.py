@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.operators.codec import payload_text
@@ -18,11 +19,13 @@ Source = FolderSource | KafkaTopic
 
 _log = logging.getLogger(__name__)
 
+_BACKLOG_SKIPPED = "backlog-skipped"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# State can outgrow the heap on a cluster, and on one machine from about this much compressed input. It is then
-# kept in RocksDB, and only its changes are checkpointed.
-_HEAP_STATE_INPUT_BYTES = 256 << 20
+# On one machine, state stays on the heap while the sources hold at most this many bytes. Beyond that, and always on a
+# cluster, it is kept in RocksDB, and only its changes are checkpointed.
+HEAP_STATE_BYTES_SETTING = "spark.tickgauge.heapStateInputBytes"
+_DEFAULT_HEAP_STATE_BYTES = 256 << 20
 _LARGE_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -84,12 +87,18 @@ def start_query(
         return query
 
     skipping = [source for source in sources if isinstance(source, FolderSource) and source.start == "latest"]
-    if skipping and not files.exists(spark, f"{run.checkpoint}/commits/[0-9]*"):
+    if skipping and not has_position(spark, run):
         # Folders have no offsets to seek to. A first, empty batch records their backlog as read instead.
         launch([s.stream(spark, muted=True) if s in skipping else s.stream(spark) for s in sources], drain=True)
+        files.create_text(spark, f"{run.checkpoint}/{_BACKLOG_SKIPPED}", "")
     return launch([source.stream(spark) for source in sources], run.drain)
 
 
+def has_position(spark: SparkSession, run: Run) -> bool:
+    """Whether the job's checkpoint says where to go on, so that its sources' ``start`` no longer matters."""
+    return any(files.exists(spark, f"{run.checkpoint}/{name}") for name in (_BACKLOG_SKIPPED, "commits/[0-9]*"))
+
+
 def start_publishing(
     spark: SparkSession, run: Run, sources: Sequence[Source], build: Callable[..., DataFrame], topic: Topic
 ) -> StreamingQuery:
@@ -127,9 +136,16 @@ def to_folder(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def to_console(rows: DataFrame, max_rows: int = 20) -> DataStreamWriter:
-    """A writer that prints the first rows of each batch with their values untruncated."""
-    return rows.writeStream.foreachBatch(lambda batch, _: batch.show(max_rows, truncate=False))
+def to_console(rows: DataFrame) -> DataStreamWriter:
+    """A writer that prints every row with its values untruncated, fetching one partition at a time."""
+
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: |{'|'.join(batch.columns)}|")
+        cells = (F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in batch.columns)
+        for (line,) in batch.select(F.concat_ws("|", *cells)).toLocalIterator():
+            print(f"|{line}|")
+
+    return rows.writeStream.foreachBatch(print_batch)
 
 
 def _log_batches_after(batch_id: int, query: StreamingQuery) -> int:
@@ -151,6 +167,7 @@ def _engine_defaults(spark: SparkSession, run: Run, sources: Sequence[Source]) -
         return _LARGE_STATE_DEFAULTS
     defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     folders = [source.path for source in sources if isinstance(source, FolderSource)]
-    if sum(files.size_in_bytes(spark, folder) for folder in folders) > _HEAP_STATE_INPUT_BYTES:
+    heap_limit = int(spark.conf.get(HEAP_STATE_BYTES_SETTING, str(_DEFAULT_HEAP_STATE_BYTES)))
+    if sum(files.size_in_bytes(spark, folder) for folder in folders) > heap_limit:
         defaults |= _LARGE_STATE_DEFAULTS
     return defaults | (_LOCAL_DISK_DEFAULTS if files.is_on_local_disk(spark, run.checkpoint) else {})

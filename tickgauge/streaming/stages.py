@@ -4,6 +4,8 @@
                                    +------------------------------------+--z-scores--> scores --load--> store
 """
 
+from dataclasses import replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +14,51 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import HOUR
 from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_ticks, encode, zscore_documents
-from tickgauge.operators.groups import thin_copies
 from tickgauge.operators.ingest import identified, tick_messages
 from tickgauge.operators.moving import FLAT_STATS, pack_stats
 from tickgauge.operators.zscores import packed_only, score_at_window_ends
+from tickgauge.scratch import cached
+from tickgauge.sources import files
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.stores import Store
-from tickgauge.sources.topics import ResponseLog, Topic
+from tickgauge.sources.tables import ParquetTable
+from tickgauge.sources.topics import ResponseLog, Topic, open_for_readers
 from tickgauge.streaming.batches import load_id
 from tickgauge.streaming.event_time import CLOCK, tumbling_stats, watermarked
 from tickgauge.streaming.last_closed import Salts, start_last_closed_messages
 from tickgauge.streaming.metrics import with_tick_metrics
-from tickgauge.streaming.runner import Run, start_publishing, start_query, to_console, to_folder
+from tickgauge.streaming.runner import Run, has_position, start_publishing, start_query, to_console, to_folder
 
 Rule = Literal["exact_time", "last_closed"]
 
 _INSTANT = (CLOCK, "timestamp", "symbol")
 
 
-def start_extract(
-    spark: SparkSession, responses: ResponseLog, ticks: Topic, run: Run, remember: int = HOUR
-) -> StreamingQuery:
+def start_extract(spark: SparkSession, responses: ResponseLog, ticks: Topic, run: Run) -> StreamingQuery:
     """Publish a time-stamped tick for every polled response that holds a symbol and a price.
 
-    A poll that is logged twice is published once. Polls are remembered, and accepted, until they are
-    ``remember`` seconds behind the newest one.
+    A poll is published once, however late and however often it is logged. Copies share their time, so the ids of the
+    published polls are filed by hour beside the checkpoint, and a batch consults only the hours that it touches.
     """
+    ledger = ParquetTable(f"{run.checkpoint}/polls", "msg_key string, hour bigint, batch bigint", ("hour", "batch"))
+
+    def unpublished(polls: DataFrame, batch_id: int) -> DataFrame:
+        session = polls.sparkSession
+        hours = polls.agg(F.collect_set("hour")).first()[0] if batch_id else []
+        folders = [folder for hour in hours if files.exists(session, folder := f"{ledger.path}/hour={hour}")]
+        if not folders:
+            return polls
+        filed = session.read.schema(ledger.schema).option("basePath", ledger.path).parquet(*folders)
+        return polls.join(filed.where(F.col("batch") < batch_id), "msg_key", "left_anti")
 
-    def build(polled: DataFrame) -> DataFrame:
-        messages = watermarked(thin_copies(tick_messages(polled)), remember, "fetched_at")
-        return messages.dropDuplicates([CLOCK, "msg_key"])
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        hour = F.floor(F.unix_seconds("fetched_at") / HOUR)
+        with cached(messages.where(hour.isNotNull()).distinct().withColumn("hour", hour)) as polls:
+            ticks.publish(unpublished(polls, batch_id), load_id(polls, batch_id))
+            ledger.replace(ledger.clustered(polls.select("msg_key", "hour", F.lit(batch_id).alias("batch"))))
 
-    return start_publishing(spark, run, [responses], build, ticks)
+    open_for_readers(spark, ticks)
+    return start_query(spark, run, [responses], lambda polled: tick_messages(polled).writeStream.foreachBatch(publish))
 
 
 def start_moving_stats(
@@ -105,16 +120,25 @@ def start_all_stages(
 
     Under the ``rule`` ``exact_time``, only ticks that fall exactly on a window's end are scored. Under
     ``last_closed`` every tick is, with the given ``salts``; see ``streaming.last_closed``.
+
+    A stage that starts at a topic's ``latest`` message takes that position before anything is extracted, so it skips
+    what the topic held before but nothing that these stages publish.
     """
     if rule not in ("exact_time", "last_closed"):
         raise ValueError(f"rule must be 'exact_time' or 'last_closed', not {rule!r}")
+    score = start_zscores if rule == "exact_time" else partial(start_last_closed_messages, salts=salts)
+    consumers = {
+        "moving-stats": partial(start_moving_stats, spark, ticks, stats, packed=True),
+        "zscores" if rule == "exact_time" else "last-closed": partial(score, spark, ticks, stats, zscores),
+        "load": partial(start_load, spark, zscores, store),
+    }
+    if "latest" in (ticks.start, stats.start, zscores.start):
+        open_for_readers(spark, ticks, stats, zscores)
+        for name, start in consumers.items():
+            if not has_position(spark, run.stage(name)):
+                start(replace(run.stage(name), drain=True))
     extracting = start_extract(spark, responses, ticks, run.stage("extract"))
-    summarizing = start_moving_stats(spark, ticks, stats, run.stage("moving-stats"), packed=True)
-    if rule == "exact_time":
-        scoring = start_zscores(spark, ticks, stats, zscores, run.stage("zscores"))
-    else:
-        scoring = start_last_closed_messages(spark, ticks, stats, zscores, run.stage("last-closed"), salts)
-    return [extracting, summarizing, scoring, start_load(spark, zscores, store, run.stage("load"))]
+    return [extracting, *(start(run.stage(name)) for name, start in consumers.items())]
 
 
 def start_tail(spark: SparkSession, ticks: Topic, run: Run, folder: str | None = None) -> StreamingQuery:
