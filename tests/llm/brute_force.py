@@ -54,7 +54,7 @@ def exact_duplicates(docs: Iterable[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in docs:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
-    return sorted((one, min(ids), len(ids), one == min(ids), sha256(text)) for text, ids in groups.items() for one in ids)
+    return sorted((n, min(ids), len(ids), n == min(ids), sha256(text)) for text, ids in groups.items() for n in ids)
 
 
 def captures(pages: Iterable[tuple]) -> list[tuple]:

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,11 @@ def stored(folder: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a table in a folder, in the order of the first."""
     table = pq.read_table(f"{folder}/{name}.parquet").sort_by(columns[0])
     return list(zip(*(table[column].to_pylist() for column in columns)))
+
+
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of DuckDB SQL over the documents and pages of a folder, in the order of the first column."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "pages"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(f"SELECT * FROM ({sql}) ORDER BY 1").fetchall()

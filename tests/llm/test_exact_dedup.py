@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
-from tickgauge.llm import perfect_hash, queries
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_rows, stored
+from tickgauge.llm import definitions, perfect_hash, queries
 from tickgauge.llm.exact_dedup import build_index, deduplicate, deduplicate_corpus
 
 
 def test_the_query_groups_like_a_dictionary(spark, sample_feed):
     expected = brute_force.exact_duplicates(stored(sample_feed, "documents", "doc_id", "text"))
     assert rows_of(queries.exact_duplicates(spark, sample_feed)) == expected
+    assert sql_rows(definitions.EXACT_DUPLICATES, sample_feed) == expected
 
 
 def test_odd_rows_and_a_flood_of_copies(spark, as_if_large):
@@ -29,10 +30,11 @@ def test_odd_rows_and_a_flood_of_copies(spark, as_if_large):
 
 
 def test_a_stored_index_serves_a_later_batch_and_bytes_overrule_a_stale_slot(spark, tmp_path):
-    build_index(documents(spark, [(50, "old"), (51, "old"), (52, "edited"), (53, "gone")])).write.parquet(f"{tmp_path}/i")
+    index = build_index(documents(spark, [(50, "old"), (51, "old"), (52, "edited"), (53, "gone")]))
+    index.write.parquet(f"{tmp_path}/index")
     history = documents(spark, [(50, "old"), (51, "old"), (52, "edited since")])
     batch = documents(spark, enumerate(["old", "old", "edited", "edited", "gone", "new", "new"], 1))
-    verdicts = deduplicate(batch, spark.read.parquet(f"{tmp_path}/i"), history)
+    verdicts = deduplicate(batch, spark.read.parquet(f"{tmp_path}/index"), history)
     assert rows_of(verdicts, "doc_id", "keep_id", "group_size", "kept") == [
         (1, 50, 2, False),
         (2, 50, 2, False),

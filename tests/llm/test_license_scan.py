@@ -16,15 +16,15 @@ from tickgauge.llm.license_templates import DEFAULT_TEMPLATES, Template
 
 MATCHER = TemplateMatcher(DEFAULT_TEMPLATES)
 # The holder is made up for these tests.
-BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-following conditions are met:
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
  1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
     disclaimer.
  *  Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
     disclaimer in the documentation and/or other materials provided with the distribution.
 {}THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGETS, INC. ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES"""
-ENDORSEMENT = """(c) Neither the name of Example Widgets nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission. """
+ENDORSEMENT = """(c) Neither the name of Example Widgets nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """
 
 
 def test_the_query_finds_every_mention(spark, sample_feed):
@@ -57,12 +57,14 @@ def test_mandatory_wording_must_match_exactly(text, labels):
 
 @given(st.lists(st.text("abcx", max_size=12), min_size=1, max_size=3))
 def test_markup_means_what_its_regular_expression_means(texts):
-    markup = 'a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>><<var;words="0-2">><<var;match="c|b a">>'
+    markup = "a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>>"
+    markup += '<<var;words="0-2">><<var;match="c|b a">>'
     expression = re.compile("a(bc?)?.{0,2}(c|ba)")
     _, found, _ = TemplateMatcher([Template("t", "l", markup)]).scan(pa.array([" ".join(text) for text in texts]))
     for text, matches in zip(texts, found, strict=True):
         spans = ((start, end) for start in range(len(text)) for end in range(len(text) + 1))
-        assert [match[2:] for match in matches] == list(dict(s for s in spans if expression.fullmatch(text, *s)).items())
+        longest = dict(span for span in spans if expression.fullmatch(text, *span))
+        assert [match[2:] for match in matches] == list(longest.items())
 
 
 @pytest.mark.parametrize("markup", ["a <<beginOptional>>b", "a<<endOptional>>", "a <<var>>", "..."])

@@ -27,7 +27,8 @@ def filled(spans):
 
 
 def test_the_query_packs_every_token_once_with_hardly_any_padding(spark, sample_feed):
-    ids = {doc_id: brute_force.token_ids(text) + END for doc_id, text in stored(sample_feed, "documents", "doc_id", "text")}
+    docs = stored(sample_feed, "documents", "doc_id", "text")
+    ids = {doc_id: brute_force.token_ids(text) + END for doc_id, text in docs}
     pieces = queries.packed_pieces(spark, sample_feed).collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)])

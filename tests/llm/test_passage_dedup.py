@@ -18,7 +18,8 @@ def windows(text, length):
 
 
 def test_the_query_catches_every_repeat_of_fifty_words_and_leaves_unique_texts(spark, sample_feed):
-    results = rows_of(queries.repeated_passages(spark, sample_feed), "doc_id", "removed_chars", "kept_in_doc_ids", "text")
+    report = queries.repeated_passages(spark, sample_feed)
+    results = rows_of(report, "doc_id", "removed_chars", "kept_in_doc_ids", "text")
     seen = {20: set(), 50: set()}
     for (doc_id, text), result in zip(stored(sample_feed, "documents", "doc_id", "text"), results, strict=True):
         _, removed, homes, cleaned = result
@@ -45,8 +46,9 @@ def test_similar_paragraphs_stay_only_in_the_least_document_of_their_component(s
 def test_odd_rows_and_a_passage_pasted_inside_many_paragraphs(spark):
     passage, short, long = [f"p{n}é" for n in range(50)], words("short", 37), prose("long", 150_000)
     pasted = [(100 + n, " ".join([*words(n, 40 + n), *passage, *words(-n, 70)])) for n in range(1, 150)]
-    unique = [*enumerate(ODD_TEXTS), (20, long), (21, " ".join(["a", *short, "b"] * 2)), (22, " ".join(words(0, 60) * 2))]
-    unique += [(23, " ".join([*words("c", 20), "c", *short, "d"])), pasted[0], pasted[0], (None, pasted[0][1])]
+    unique = [*enumerate(ODD_TEXTS), (20, long), (21, " ".join(["a", *short, "b"] * 2))]
+    unique += [(22, " ".join(words(0, 60) * 2)), (23, " ".join([*words("c", 20), "c", *short, "d"]))]
+    unique += [pasted[0], pasted[0], (None, pasted[0][1])]
     results = rows_of(remove_repeated_passages(documents(spark, [*unique, *pasted[1:], (999, long.upper())])))
     assert results[: len(unique)] == [(doc_id, text or "", []) for doc_id, text in [unique[-1], *unique[:-1]]]
     for (doc_id, text), (_, cleaned, removed) in zip(pasted[1:], results[len(unique) : -1], strict=True):

@@ -1,7 +1,5 @@
 """The pipeline stage by stage, and every query on empty tables. The credential is made up for these tests."""
 
-import inspect
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,15 +7,10 @@ import corpus_pipeline
 from tests.comparison import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, documents_table, pages_table, prose
+from tickgauge.llm import __main__ as command_line
 from tickgauge.llm import queries
 from tickgauge.scratch import materialize
 
-QUERIES = [
-    query
-    for _, query in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(query).parameters) == ["spark", "folder"]
-]
-
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, as_if_large):
     clean = [(n, prose(n)) for n in range(80)] + [(80, prose("long", 30_000)), (None, prose("no id"))]
@@ -50,8 +43,15 @@ def test_deduplication_stages_take_odd_texts_and_shared_ids(spark):
     assert [n for (n,) in rows_of(stages["jaccard_join"](spark, docs, ""), "doc_id")] == [None, None, 1, 2, 3, 4, 4]
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     pq.write_table(pages_table([]), tmp_path / "pages.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    pq.write_table(documents_table([(1, "MIT License")]), tmp_path / "documents.parquet")
+    command_line.main(["license_labels", "--data", str(tmp_path), "--output", str(tmp_path / "labels")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "labels"))) == [(1, 2, 1, 0, 0, "mit", "mit", 1.0)]

@@ -16,8 +16,8 @@ from tickgauge.llm.byte_patterns import BytePatterns
 from tickgauge.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, Scanner, find_secrets, redact_secrets
 
 SCANNER = Scanner(DEFAULT_RULES)
-PIECES = ["token", "PassWD", "api_key", "=", " : ", '"', " ", "é", "\n", "AKIA", "A1" * 8, "0f" * 6, "x", "eyJ", ".", "@"]
-PIECES += ["Bearer ", "://", "ghp_", "z" * 500]
+PIECES = ["token", "PassWD", "api_key", "=", " : ", '"', " ", "é", "\n", "AKIA", "A1" * 8, "0f" * 6, "x"]
+PIECES += ["eyJ", ".", "@", "Bearer ", "://", "ghp_", "z" * 500]
 
 
 def test_the_query_lists_what_the_expressions_find(spark, sample_feed):

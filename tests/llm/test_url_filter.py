@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import frame, pages_table, stored
-from tickgauge.llm import queries, url_filter
+from tests.llm.corpora import frame, pages_table, sql_rows, stored
+from tickgauge.llm import definitions, queries, url_filter
 
 
 def judged(spark, pages, rules, default="allow"):
     rule_table = spark.createDataFrame(rules, "host string, path string, verdict string")
-    return rows_of(url_filter.judge_urls(frame(spark, pages_table((*page, None) for page in pages)), rule_table, default))
+    page_table = frame(spark, pages_table((*page, None) for page in pages))
+    return rows_of(url_filter.judge_urls(page_table, rule_table, default))
 
 
 def tried(pages, rules, default="allow"):
@@ -23,6 +24,7 @@ def tried(pages, rules, default="allow"):
 def test_the_query_applies_the_longest_rule(spark, sample_feed):
     expected = tried(stored(sample_feed, "pages", "page_id", "url"), queries.URL_RULES)
     assert rows_of(queries.url_verdicts(spark, sample_feed)) == expected
+    assert sql_rows(definitions.URL_VERDICTS, sample_feed) == expected
 
 
 def test_many_nested_rules_that_straddle_the_ranges(spark):
@@ -54,6 +56,6 @@ def test_odd_urls_and_disguised_hosts(spark):
 
 
 def test_a_single_hot_url_is_spread_over_the_ranges(spark):
-    addresses = spark.range(4000).select(F.col("id").alias("page_id"), F.lit("hot").alias("host"), F.lit("/").alias("path"))
+    addresses = spark.range(4000).selectExpr("id AS page_id", "'hot' AS host", "'/' AS path")
     points = url_filter._points(addresses, 1).withColumn("rule", F.lit(None))
     assert url_filter._in_ranges(points).groupBy("range").count().agg(F.max("count")).first()[0] < 1000

@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, frame, pages_table, stored
-from tickgauge.llm import queries
+from tests.llm.corpora import ODD_TEXTS, frame, pages_table, sql_rows, stored
+from tickgauge.llm import definitions, queries
 from tickgauge.llm.warc_reader import assemble_captures, read_records, resolve_revisits
 from tickgauge.llm.warc_writer import write_archives
 
@@ -28,6 +28,7 @@ def concurrent_to(name):
 def test_the_query_reads_back_every_page(spark, sample_feed):
     expected = brute_force.captures(stored(sample_feed, "pages", "page_id", "html"))
     assert rows_of(queries.archived_captures(spark, sample_feed)) == expected
+    assert sql_rows(definitions.ARCHIVED_CAPTURES, sample_feed) == expected
 
 
 def test_odd_pages_and_revisits_from_a_hundred_bytes_on(spark, tmp_path, as_if_large):
@@ -63,7 +64,7 @@ def test_records_find_their_capture_across_files_whichever_names_the_other(spark
     first = [
         record("warcinfo", "info"),
         record("request", "q1"),
-        record("metadata", "m1", b"via: x", concurrent_to("q1")),
+        record("metadata", "m1", b"via: x\r\n", concurrent_to("q1")),
         record("request", "q2", b"", concurrent_to("lost"), concurrent_to("r2")),
         record("request", "orphan", b"", concurrent_to("lost")),
     ]
@@ -87,7 +88,8 @@ def test_records_find_their_capture_across_files_whichever_names_the_other(spark
 
 def test_damage_is_marked_and_the_next_record_is_found(spark, tmp_path):
     too_long = record("response", "long", b"12").replace(b"12", b"1234")
-    damaged = b"junk\r\n\r\n" + too_long + record("response", "good", b"ok") + record("response", "cut", b"x" * 50)[:-30]
+    cut_off = record("response", "cut", b"x" * 50)[:-30]
+    damaged = b"junk\r\n\r\n" + too_long + record("response", "good", b"ok") + cut_off
     (tmp_path / "damaged.warc").write_bytes(damaged)
     found = rows_of(read_records(spark, str(tmp_path)), "record_id", "payload_bytes", "intact")
     assert found == [("<cut>", 24, False), ("<good>", 2, True), ("<long>", 2, False)]

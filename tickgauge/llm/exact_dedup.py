@@ -32,9 +32,9 @@ def deduplicate(docs: DataFrame, index: DataFrame, history: DataFrame) -> DataFr
     """One row per document of ``docs``, which may include those of the ``history`` that ``index`` was built from.
 
     ``keep_id`` is the history's winner for the text, or else the least ``doc_id`` that has it. ``kept`` tells that this
-    is the document itself, ``group_size`` how many documents of ``docs`` have the text, and ``digest`` its SHA-256. If a
-    winner has changed or left the history, its text counts as new. Rows that repeat both id and text are one document,
-    and ``n_rows`` counts them. Rows without ``doc_id`` are left out.
+    is the document itself, ``group_size`` how many documents of ``docs`` have the text, and ``digest`` its SHA-256. If
+    a winner has changed or left the history, its text counts as new. Rows that repeat both id and text are one
+    document, and ``n_rows`` counts them. Rows without ``doc_id`` are left out.
     """
     texts = identified_texts(docs)
     with Scratch() as scratch:
@@ -68,7 +68,7 @@ def _normalised() -> Column:
 
 
 def _refuted(repeats: DataFrame, texts: DataFrame, history: DataFrame, scratch: Scratch) -> DataFrame:
-    """The repeats whose bytes are not their keeper's, each with the least of them that has its text, as ``regrouped``."""
+    """The repeats whose bytes are not their keeper's. Each is ``regrouped`` under the least of them with its text."""
 
     def fetched(wanted: DataFrame, source: DataFrame) -> DataFrame:
         found = with_texts(wanted, source).withColumn("text", _normalised())

@@ -79,11 +79,10 @@ _GNU_VARIANTS = (
     ("agpl-3.0", "Affero", "3"),
 )
 _ATTRIBUTION = '<<var;name="family";match="CC BY|Creative Commons Attribution">>'
-_CC_TERMS = {
-    "nc": '<<var;name="term";match="NC|NonCommercial|Non-Commercial">>',
-    "nd": '<<var;name="term";match="ND|NoDerivatives|NoDerivs">>',
-    "sa": '<<var;name="term";match="SA|ShareAlike|Share-Alike">>',
-}
+_NC = '<<var;name="term";match="NC|NonCommercial|Non-Commercial">>'
+_ND = '<<var;name="term";match="ND|NoDerivatives|NoDerivs">>'
+_SA = '<<var;name="term";match="SA|ShareAlike|Share-Alike">>'
+_CC_TERMS = {"nc": _NC, "nd": _ND, "sa": _SA, "nc-nd": _NC + _ND, "nc-sa": _NC + _SA}
 
 DEFAULT_TEMPLATES = (
     *MENTIONS,
@@ -95,10 +94,7 @@ DEFAULT_TEMPLATES = (
     Template("mpl-2.0 notice", "mpl-2.0", f"Mozilla Public License, {_VERSION} 2.0"),
     *(Template(f"{label} notice", label, _GNU.format(kind, number=number)) for label, kind, number in _GNU_VARIANTS),
     Template("cc-by notice", "cc-by", "Creative Commons Attribution"),
-    *(
-        Template(f"cc-by-{terms} notice", f"cc-by-{terms}", _ATTRIBUTION + "".join(map(_CC_TERMS.get, terms.split("-"))))
-        for terms in ("nc", "nd", "sa", "nc-nd", "nc-sa")
-    ),
+    *(Template(f"cc-by-{terms} notice", f"cc-by-{terms}", _ATTRIBUTION + words) for terms, words in _CC_TERMS.items()),
     Template("cc0-1.0 notice", "cc0-1.0", "CC0 1.0 <<beginOptional>>Universal<<endOptional>>"),
     Template("unlicense text", "unlicense", "free and unencumbered software released into the public domain"),
     Template("reserved rights", "all-rights-reserved", "All rights reserved"),

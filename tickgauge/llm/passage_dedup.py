@@ -67,13 +67,13 @@ class Banding:
 def remove_repeated_passages(
     docs: DataFrame, similarity: Similarity = Similarity(), min_words: int = 50, banding: Banding | None = None
 ) -> DataFrame:
-    """For every row: ``doc_id``, its ``text`` without the passages that a lesser document has, and what was ``removed``.
+    """For every row: ``doc_id``, its ``text`` without the passages of lesser documents, and what was ``removed``.
 
     Paragraphs are lines, and count from ``min_words`` words on. Of a verbatim repeat that long, at most a quarter of
     ``min_words`` is left at either end; a repeat of under three quarters is never touched. Case of A-Z and the kind of
     white space do not matter. ``removed`` holds disjoint spans of the old text in code points, each with the least
-    document that some of it is ``kept_in``. Repeats within one document stay. A null text becomes empty. Rows that share
-    a ``doc_id`` are one document, and rows without one are left as they are.
+    document that some of it is ``kept_in``. Repeats within one document stay. A null text becomes empty. Rows that
+    share a ``doc_id`` are one document, and rows without one are left as they are.
     """
     if min_words < similarity.width:
         raise ValueError("A passage must have at least the words of one shingle.")
@@ -85,7 +85,7 @@ def remove_repeated_passages(
         passages = map_portions(texts, lambda rows: _passages(rows, similarity.width, min_words, banding), _PASSAGES)
         passages = scratch.materialize(passages, "passages")
         is_paragraph = F.size("bands") > 0
-        homes = _homes_of_paragraphs(passages.where(is_paragraph), texts, similarity, scratch)
+        homes = _paragraph_homes(passages.where(is_paragraph), texts, similarity, scratch)
         first_and_count = F.min("doc_id").alias("kept_in"), F.count("*").alias("copies")
         excerpts = passages.where(~is_paragraph).groupBy("digest").agg(*first_and_count)
         homes = scratch.materialize(homes.union(excerpts.where("copies > 1").select(*homes.columns)), "homes")
@@ -96,7 +96,7 @@ def remove_repeated_passages(
     return map_portions(marked, _cleaned, _CLEANED)
 
 
-def _homes_of_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _paragraph_homes(paragraphs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each distinct paragraph's ``digest``, and the least document of its component as ``kept_in``."""
     firsts = first_per_key(paragraphs, ["digest"], [*_TEXT, "start"])
     firsts = scratch.materialize(firsts.withColumn("node", F.monotonically_increasing_id()), "paragraphs")
@@ -132,7 +132,8 @@ def _passages(portion: pa.RecordBatch, width: int, min_words: int, banding: Band
     spans = characters_between(data, offsets[owners], np.stack([words.starts[firsts], words.ends[ends - 1]]))
     hashes = words.hashes().data
     digests = [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
-    bands = pa.LargeListArray.from_arrays(np.minimum(np.arange(len(firsts) + 1) * banding.bands, keys.size), keys.ravel())
+    band_bounds = np.minimum(np.arange(len(firsts) + 1) * banding.bands, keys.size)
+    bands = pa.LargeListArray.from_arrays(band_bounds, keys.ravel())
     return [portion["doc_id"].take(owners), portion["version"].take(owners), *spans, digests, bands]
 
 

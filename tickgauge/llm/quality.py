@@ -57,8 +57,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     or ``source`` is a value like any other. Copies get the same verdict and count once in the fit, so that a flood of
     one text cannot become the norm.
     """
-    doc_id, counts = F.col("doc_id").cast("long").alias("doc_id"), F.inline(F.array(text_statistics(whole_text())))
-    measured = materialize(docs.select(doc_id, row_key().alias("row_key"), _cohorts().alias("cohorts"), counts), "counts")
+    keys = F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), _cohorts().alias("cohorts")
+    measured = materialize(docs.select(*keys, F.inline(F.array(text_statistics(whole_text())))), "counts")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | too_repetitive)
     point = F.array(*(F.expr(coordinate) / unit for coordinate, unit in _COORDINATES))
@@ -83,8 +83,8 @@ def _models(candidates: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language and source, as ``own``, the estimate of its narrowest cohort that is large enough."""
     with Scratch() as scratch:
         vectors = scratch.materialize(candidates.select("cohorts", "point").distinct(), "vectors")
-        own = F.col("cohorts")[0].alias("own")
-        options = vectors.groupBy("cohorts").count().select(own, "count", F.posexplode("cohorts").alias("width", "cohort"))
+        own, every_cohort = F.col("cohorts")[0].alias("own"), F.posexplode("cohorts").alias("width", "cohort")
+        options = vectors.groupBy("cohorts").count().select(own, "count", every_cohort)
         sizes = options.groupBy("cohort").agg(F.sum("count").alias("size")).where(F.col("size") >= rules.min_cohort)
         chosen = options.join(sizes, "cohort").groupBy("own").agg(F.min_by("cohort", "width").alias("cohort"))
         chosen = scratch.materialize(chosen, "cohorts")

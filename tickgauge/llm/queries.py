@@ -107,7 +107,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Label each document with its licenses. The base columns cover bare names; ``score`` is the share of words matched."""
+    """Label each document with the licenses that it names or quotes.
+
+    The base columns cover the bare names in ``MENTIONS``; ``score`` is the share of words that any template matched.
+    """
 
     def labels(matches: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
@@ -126,7 +129,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and list each piece with its place and a checksum of its ids."""
+    """Pack all documents into sequences of 2048 tokens, and list each piece with its place and its checksum."""
     pieces = pack(read_table(spark, folder, "documents"), bpe.Vocabulary())
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
@@ -143,3 +146,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = judge_quality(read_table(spark, folder, "documents"))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+REPORTS = (
+    quality_verdicts,
+    url_verdicts,
+    exact_duplicates,
+    near_duplicate_components,
+    repeated_passages,
+    secret_spans,
+    license_labels,
+    archived_captures,
+    token_round_trip,
+    packed_pieces,
+)

@@ -70,8 +70,8 @@ def _intervals(rules: DataFrame) -> DataFrame:
     usable = rules.select(_lower(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
     usable = usable.where(F.col("host").rlike(r"\A[^/?#]+\z") & F.col("verdict").isNotNull())
     settled = usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-    labels = _reversed_labels("host")
-    return settled.select(_key(labels), F.size(labels).alias("depth"), F.concat("host", "path").alias("rule"), "verdict")
+    labels, rule = _reversed_labels("host"), F.concat("host", "path").alias("rule")
+    return settled.select(_key(labels), F.size(labels).alias("depth"), rule, "verdict")
 
 
 def _points(addresses: DataFrame, deepest: int) -> DataFrame:

@@ -16,7 +16,7 @@ from tickgauge.scratch import materialize
 _BLANK_LINE = b"\r\n\r\n"
 _HEAD = re.compile(rb"\s*(WARC/\d\.\d+\r\n(?:[^\n]*\n)*?Content-Length:[ \t]*(\d{1,18}).*)", re.IGNORECASE | re.DOTALL)
 _CARRIES_HTTP = re.compile(rb"\nContent-Type:[ \t]*application/http", re.IGNORECASE)
-_FRAMED = {"file": pa.string(), "head": pa.string(), "http_head": pa.string(), "payload": pa.binary(), "intact": pa.bool_()}
+_FRAMED = dict.fromkeys(["file", "head", "http_head"], pa.string()) | {"payload": pa.binary(), "intact": pa.bool_()}
 _CAPTURING_TYPES = ["response", "revisit", "resource"]
 
 
@@ -111,7 +111,8 @@ def _framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, of_file in groupby(stretches, itemgetter(0)):
         for head, block, intact in _blocks(part for _, data in of_file for part in data.split(_BLANK_LINE)):
             http_head, _, payload = block.partition(_BLANK_LINE) if _CARRIES_HTTP.search(head) else (None, None, block)
-            ready.append((file, head.decode(errors="replace"), http_head and http_head.decode("latin-1"), payload, intact))
+            http_text = http_head and http_head.decode("latin-1")
+            ready.append((file, head.decode(errors="replace"), http_text, payload, intact))
             size += len(head) + len(block)
             if size >= PORTION_BYTES:
                 yield as_batch(ready)
