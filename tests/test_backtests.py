@@ -37,7 +37,8 @@ def test_momentum_follows_its_recurrences(spark, feed):
             signal += 2 / 10 * (fast - slow - signal)
             up, down, previous = max(0, close - previous), max(0, previous - close), close
             gain, loss = (up, down) if gain is None else (gain + (up - gain) / 14, loss + (down - loss) / 14)
-            expected.append((symbol, time, close, fast - slow, signal, 100 * gain / (gain + loss) if gain + loss else 50))
+            strength = 100 * gain / (gain + loss) if gain + loss else 50
+            expected.append((symbol, time, close, fast - slow, signal, strength))
     assert_close(prices.momentum_indicators(spark, feed), expected, ["symbol", "timestamp"])
 
 
@@ -65,8 +66,8 @@ def test_value_at_risk_looks_back_exactly_24_hours(spark, tmp_path, hours_later,
 
 
 def test_trades_follow_each_label_by_itself(spark, feed):
-    expected = []
-    for symbol, ticks in sql_frame("SELECT * FROM {{usable_ticks}} ORDER BY timestamp, tick_id", feed).groupby("symbol"):
+    archive, expected = sql_frame("SELECT * FROM {{usable_ticks}} ORDER BY timestamp, tick_id", feed), []
+    for symbol, ticks in archive.groupby("symbol"):
         closes = ticks.groupby(ticks["timestamp"].dt.floor("min").rename("minute")).last()
         for label, seconds in feeds.WINDOWS.items():
             size = pd.Timedelta(seconds=seconds)

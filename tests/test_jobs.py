@@ -72,7 +72,8 @@ def test_a_second_backfill_replaces_the_first(data, tmp_path):
 
 @pytest.mark.parametrize("backfill", [stats.backfill_stats, scores.backfill_scores])
 def test_a_backfill_over_fewer_dates_and_labels_leaves_no_old_row(spark, tmp_path, backfill):
-    archive = feeds.ticks_frame(spark, [("A", second, 1.0) for second in (-1, 0, 30)]).withColumnRenamed("timestamp", "event_time")
+    rows = [(n, "A", 1.0, feeds.at(second)) for n, second in enumerate([-1, 0, 30])]
+    archive = spark.createDataFrame(feeds.table("tick_history", rows))
     later = archive.where("tick_id > 0")
     backfill(archive, f"{tmp_path}/again")
     assert_same_rows(backfill(later, f"{tmp_path}/again"), backfill(later, f"{tmp_path}/once"))

@@ -37,8 +37,11 @@ def power_cut(*_):
         ("score_upserts", live_tables.current_score_table, scores, "zscore_price", 6),
     ],
 )
-def test_a_batch_writes_only_its_own_rows_and_a_crash_loses_nothing(spark, tmp_path, run, job, layout, message, column, changed):
-    start, topic, table = getattr(live_tables, f"start_{job}"), FolderTopic(f"{tmp_path}/in"), layout(f"{tmp_path}/table")
+def test_a_batch_writes_only_its_own_rows_and_a_crash_loses_nothing(
+    spark, tmp_path, run, job, layout, message, column, changed
+):
+    start = getattr(live_tables, f"start_{job}")
+    topic, table = FolderTopic(f"{tmp_path}/topic"), layout(f"{tmp_path}/table")
     deliver(topic, [message(f"S{n}", 0, 1.0) for n in range(50)])
     start(spark, topic, table.path, run)
     deliver(topic, [message("S7", 0, 3.0)])
@@ -60,7 +63,8 @@ def test_a_batch_writes_only_its_own_rows_and_a_crash_loses_nothing(spark, tmp_p
 
 def test_compaction_survives_a_crash_keeps_a_concurrent_load_and_then_rests(spark, awkward_feed, tmp_path):
     odd_labels = F.when(F.col("doc_id") % 97 == 0, "").when(F.col("doc_id") % 89 == 0, "1/2 [h]*%")
-    store = Dataset(spark, awkward_feed).score_store().withColumn("window_label", F.coalesce(odd_labels, "window_label"))
+    store = Dataset(spark, awkward_feed).score_store()
+    store = store.withColumn("window_label", F.coalesce(odd_labels, "window_label"))
     table, commit = compaction.document_table(str(tmp_path)), LayeredTable._commit
     for part in (0, 1):
         compaction.load_documents(store.where(F.col("doc_id") % 3 == part), table.path)
@@ -90,7 +94,7 @@ def test_compaction_survives_a_crash_keeps_a_concurrent_load_and_then_rests(spar
 def test_files_approach_the_target_size_and_large_ones_are_not_rewritten(spark, tmp_path):
     table = LayeredTable(str(tmp_path), "name string")
     for load in range(12):
-        table.append(spark.range(300 * load, 300 * (load + 1)).select(F.sha2(F.col("id").cast("string"), 512).alias("name")))
+        table.append(spark.range(300 * load, 300 * (load + 1)).selectExpr("sha2(string(id), 512) AS name"))
     table.compact(spark, target_bytes=200_000)
     ((count, size),) = rows_of(table.inventory(spark))
     assert 1 < count <= 3 and size > 400_000

@@ -153,7 +153,8 @@ def test_joint_outliers_with_a_singular_covariance(spark, tmp_path, instants):
 def test_one_huge_score_does_not_hide_a_joint_outlier(spark):
     vectors = np.random.default_rng(0).normal(size=(500, 6))
     vectors[0, 0], vectors[1, 3] = 1e8, 12
-    rows = spark.createDataFrame([(n, "A", *row) for n, row in enumerate(vectors.tolist())], ["event_time", "symbol", *SCORE_COLUMNS])
+    instants = [(n, "A", *row) for n, row in enumerate(vectors.tolist())]
+    rows = spark.createDataFrame(instants, ["event_time", "symbol", *SCORE_COLUMNS])
     scored = as_pandas(joint_outliers.score_jointly(rows, joint_outliers.fit_joint_model(rows)).orderBy("event_time"))
     np.testing.assert_allclose(scored["distance_sq"], mahalanobis_squares(vectors / vectors.std(axis=0)), rtol=1e-6)
     assert scored["is_outlier"][:2].all()

@@ -85,7 +85,8 @@ def test_extract_keeps_bodies_as_written_and_refuses_text_after_them(spark, tmp_
     quote = '{"symbol":"A","price":"1"}'
     bodies = [
         '{"symbol":"A","price":"1","more":{"x":1,"x":2}}',
-        '{"timestamp":{"a":[1,"},"]}, "symbol":"A\\",", "price" : 12.50000000 ,"more":{"price":1e3},"time\\u0073tamp":1}',
+        '{"timestamp":{"a":[1,"},"]}, "symbol":"A\\",", "price" : 12.50000000 ,'
+        '"more":{"price":1e3},"time\\u0073tamp":1}',
         *(quote + tail for tail in ('],"x":[1', "]}}", f",{quote}", f']}},"wrapper":{{"x":[{quote}')),
     ]
     responses = [(n, 1, "A", feeds.at(0), 200, body) for n, body in enumerate(bodies)]

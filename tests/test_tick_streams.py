@@ -54,7 +54,7 @@ def test_waits_keep_the_64_bit_ids_of_published_messages(spark, ticks, published
 
 def test_screening_holds_most_spikes_and_few_ordinary_ticks(spark, sample_feed):
     usable = "symbol IS NOT NULL AND timestamp IS NOT NULL AND isfinite(price) AND price > 0"
-    expected = sql_frame(f"SELECT msg_partition, msg_offset, msg_time FROM {{{{live_ticks}}}} WHERE {usable}", sample_feed)
+    expected = sql_frame("SELECT msg_partition, msg_offset, msg_time FROM {{live_ticks}} WHERE " + usable, sample_feed)
     found = as_pandas(live.stream_tick_screening(spark, sample_feed)).merge(expected, "outer", validate="1:1")
     assert found.notna().all(axis=None) and (found["held"] == (found["score"] >= 0.5)).all()
 
@@ -64,12 +64,11 @@ def test_screening_holds_most_spikes_and_few_ordinary_ticks(spark, sample_feed):
     sides = pd.concat([levels.diff(1) / unit, levels.diff(-1) / unit], axis=1)
     spikes, ordinary = found[(sides > 6).all(axis=1) | (sides < -6).all(axis=1)], found[(sides.abs() <= 2).all(axis=1)]
     assert len(spikes) >= 30
-    print(len(spikes), spikes["held"].mean(), ordinary["held"].mean())
     assert (spikes["score"].to_numpy()[:, None] > ordinary["score"].to_numpy()).mean() >= 0.95
     assert spikes["held"].mean() > 0.7 and ordinary["held"].mean() < 0.01
 
 
-def test_screening_remembers_earlier_ticks_ignores_later_ones_and_replays_cleanly(spark, tmp_path, ticks, published, run):
+def test_screening_remembers_earlier_ticks_and_replays_cleanly(spark, tmp_path, ticks, published, run):
     quarantine = str(tmp_path / "quarantine")
 
     def start():

@@ -17,7 +17,7 @@ def answer(spark, tmp_path):
 
     def run(name, *columns, archive=(), store=(), polls=(), ticks=(), stats=(), zscores=(), **whole_tables):
         topics = {"tick_messages": ticks, "stats_messages": stats, "zscore_messages": zscores}
-        tables = {topic: [tuple(row.values()) for row in feeds.messages(sent).to_pylist()] for topic, sent in topics.items()}
+        tables = {topic: as_messages(payloads) for topic, payloads in topics.items()}
         tables["tick_history"] = [(n, symbol, price, when(time)) for n, (symbol, time, price) in enumerate(archive)]
         tables["zscore_store"] = [(n, when(time), *rest, at(0)) for n, (time, *rest) in enumerate(store)]
         tables["ticker_responses"] = [(poll, poller, "A", at(time), *rest) for poll, poller, time, *rest in polls]
@@ -26,6 +26,10 @@ def answer(spark, tmp_path):
     return run
 
 
+def as_messages(payloads):
+    return [tuple(row.values()) for row in feeds.messages(payloads).to_pylist()]
+
+
 def when(seconds):
     return None if seconds is None else at(seconds)
 
@@ -62,13 +66,15 @@ def test_a_price_stands_for_at_most_60_seconds_and_across_window_ends(answer):
 
 def test_averages_reach_back_exactly_5_and_30_minutes(answer):
     archive = series("A", (0, 1), (300, 3), (360, 0.25), (600, 0.75), (1740, 5))
-    assert answer("moving_average_crossovers", archive=archive) == [("A", 660, "down", 0.5, 1.25), ("A", 1800, "up", 5, 2)]
+    found = answer("moving_average_crossovers", archive=archive)
+    assert found == [("A", 660, "down", 0.5, 1.25), ("A", 1800, "up", 5, 2)]
 
 
 def test_a_breakout_needs_twenty_varied_closes_and_more_than_two_deviations(answer):
     usual = [13, 7, 10.5, 10.5, 9.5, 9.5] + [10] * 14
-    closes = {"ON": [*usual, 12], "UP": [*usual, 12.001], "DOWN": usual, "FLAT": [1] * 20 + [9], "FEW": [*usual[:19], 99]}
-    archive = [row for symbol, prices in closes.items() for row in each_minute(symbol, prices)] + [("DOWN", 90_000, 7.999)]
+    closes = {"ON": [*usual, 12], "UP": [*usual, 12.001], "DOWN": usual}
+    closes |= {"FLAT": [1] * 20 + [9], "FEW": [*usual[:19], 99]}
+    archive = [row for item in closes.items() for row in each_minute(*item)] + [("DOWN", 90_000, 7.999)]
     assert answer("price_band_breakouts", archive=archive) == [
         ("DOWN", 90_060, "down", 7.999, 10, 1),
         ("UP", 1260, "up", 12.001, 10, 1),
@@ -92,7 +98,8 @@ def test_movers_tie_by_symbol_and_end_at_ten(answer):
 
 
 def test_a_frozen_run_has_five_ticks_60_seconds_and_no_longer_gap(answer):
-    times = {"A": [0, 15, 30, 45, 60], "B": [-120, -60, 0, 60, 120, 180.001], "C": [0, 1, 2, 3, 59.999], "D": [0, 1, 2, 60]}
+    times = {"A": [0, 15, 30, 45, 60], "B": [-120, -60, 0, 60, 120, 180.001]}
+    times |= {"C": [0, 1, 2, 3, 59.999], "D": [0, 1, 2, 60]}
     archive = [(symbol, time, 1) for symbol, own in times.items() for time in own] + [("A", 20, NAN)]
     assert answer("frozen_price_runs", archive=archive) == [(0, "A", 1, 0, 60, 5), (5, "B", 1, -120, 120, 5)]
 
@@ -230,7 +237,8 @@ def test_documents_pair_off_one_to_one_even_with_null_and_nan(answer):
 
 
 def test_a_tick_is_lost_once_the_high_mark_is_the_allowance_past_its_window(answer):
-    found = answer("lateness_allowance_sweep", ticks=[tick("B", 40, 1), tick("A", 29, 1), tick(None, 0, 1), tick("A", 30, 1)])
+    ticks = [tick("B", 40, 1), tick("A", 29, 1), tick(None, 0, 1), tick("A", 30, 1)]
+    found = answer("lateness_allowance_sweep", ticks=ticks)
     assert [row for row in found if row[3]] == [("30s", 0, 4, 2, 2), ("30s", 10, 4, 2, 2)]
 
 
@@ -239,7 +247,8 @@ def test_gaps_lie_between_neighbours_of_one_partition(answer):
         return [(partition, offset, at(offset), None, None) for partition, offset in places]
 
     topics = {"tick_messages": log((0, 5), (0, 6), (0, 9), (1, 7)), "stats_messages": log((0, 1), (0, 3))}
-    assert answer("offset_gap_audit", **topics) == [("stats_messages", 0, 2, 2, 1, 1, 3), ("tick_messages", 0, 7, 8, 2, 6, 9)]
+    found = answer("offset_gap_audit", **topics)
+    assert found == [("stats_messages", 0, 2, 2, 1, 1, 3), ("tick_messages", 0, 7, 8, 2, 6, 9)]
 
 
 def test_a_partition_has_its_share_and_its_top_key(answer):
@@ -272,7 +281,8 @@ def test_a_wait_reaches_back_into_the_hour_before(answer):
 def test_pollers_are_compared_within_half_a_minute(answer):
     seen = [(1, 0, 1.0), (2, 1, 1.0), (3, 29.999, exp(0.008)), (4, 30, 5.0)]
     polls = [(poller, poller, second, 200, quote(price)) for poller, second, price in seen]
-    assert answer("poller_agreement", polls=polls) == [(1, 1, -0.004, 0.004, 0), (2, 1, -0.004, 0.004, 0), (3, 1, 0.008, 0.008, 1)]
+    found = answer("poller_agreement", polls=polls)
+    assert found == [(1, 1, -0.004, 0.004, 0), (2, 1, -0.004, 0.004, 0), (3, 1, 0.008, 0.008, 1)]
 
 
 def test_two_current_scores_of_one_side_must_reach_three(answer):
@@ -295,12 +305,14 @@ def test_an_episode_ends_with_a_calm_score_the_other_side_or_over_60_seconds(ans
 
 
 def test_an_incident_spans_labels_sides_and_gaps_of_two_minutes(answer):
-    store = [(-60, "A", "30s", 3), (0, "A", "1h", 2.999), (60, "A", "5m", -4), (60, "A", "1m", 3), (180.001, "A", "1m", 3)]
+    store = [(-60, "A", "30s", 3), (0, "A", "1h", 2.999), (60, "A", "5m", -4), (60, "A", "1m", 3)]
+    store += [(180.001, "A", "1m", 3)]
     assert answer("alert_incidents", store=store) == [("A", -60, 60, 3, 4, "5m"), ("A", 180.001, 180.001, 1, 3, "1m")]
 
 
 def test_each_symbol_is_ranked_once_a_day_by_its_earliest_peak(answer):
-    store = [(-1, "Z", "1m", 9), (0, "Z", "1m", -5), (1, "Z", "1m", 5), *((2, symbol, "1m", 1) for symbol in "abcdefghij")]
+    store = [(-1, "Z", "1m", 9), (0, "Z", "1m", -5), (1, "Z", "1m", 5)]
+    store += [(2, symbol, "1m", 1) for symbol in "abcdefghij"]
     assert answer("top_anomalies", store=store) == [
         (date(2025, 3, 8), "1m", 1, "Z", -1, 9),
         (date(2025, 3, 9), "1m", 1, "Z", 0, -5),
@@ -339,4 +351,5 @@ def test_a_bar_closes_ten_seconds_after_its_end_and_ties_go_by_arrival(answer):
 def test_every_tick_is_scored_once_both_topics_have_passed_its_half_minute(answer):
     prices = {10: 1, 20: 3, 30: 5, 89: 7, 90: 1, 200: 1}
     polls = [(second, 1, second, 200, quote(price)) for second, price in prices.items()]
-    assert answer("end_to_end_last_closed", polls=polls) == [(30, "A", "30s", 2.12132), (89, "A", "1m", 2), (89, "A", "30s", 0)]
+    found = answer("end_to_end_last_closed", polls=polls)
+    assert found == [(30, "A", "30s", 2.12132), (89, "A", "1m", 2), (89, "A", "30s", 0)]

@@ -22,8 +22,8 @@ def cleaned_table(path: str) -> LayeredTable:
 
     Quarantined rows keep their original values. Both sections are divided by UTC date and change together.
     """
-    schema = f"{ARCHIVED_TICK}, clean_symbol string, outcome string, kept_tick_id bigint, section string, event_date date"
-    return LayeredTable(path, schema, ("section", "event_date"))
+    schema = f"{ARCHIVED_TICK}, clean_symbol string, outcome string, kept_tick_id bigint"
+    return LayeredTable(path, f"{schema}, section string, event_date date", ("section", "event_date"))
 
 
 def clean_symbol(symbol: Column | str) -> Column:

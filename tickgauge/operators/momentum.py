@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickgauge.operators.bars import in_seconds, minute_closes
 from tickgauge.operators.groups import walk_groups
 
-_SMOOTHED = "symbol string, second bigint, close_price double, macd double, macd_signal double, gain double, loss double"
+_SMOOTHED = "symbol string, second bigint, close_price double, macd double, signal double, gain double, loss double"
 
 
 def momentum(ticks: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, strength: int = 14) -> DataFrame:
@@ -28,13 +28,13 @@ def momentum(ticks: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
             changes, macd = np.diff(np.r_[last_close, closes]), fast_mean(closes) - slow_mean(closes)
             undefined, last_close = [np.nan] * (len(closes) - len(changes)), closes[-1:]
             gain, loss = np.r_[undefined, gains(changes.clip(0))], np.r_[undefined, losses((-changes).clip(0))]
-            yield frame.assign(macd=macd, macd_signal=signal_line(macd), gain=gain, loss=loss)
+            yield frame.assign(macd=macd, signal=signal_line(macd), gain=gain, loss=loss)
 
     smoothed = walk_groups(in_seconds(minute_closes(ticks)), ["symbol"], ["second"], follow, _SMOOTHED)
     moved = F.col("gain") + F.col("loss")
     rsi = F.when(moved == 0, 50.0).otherwise(100 * (F.col("gain") / moved)).alias("rsi")
     timestamp = F.timestamp_seconds("second").alias("timestamp")
-    return smoothed.select("symbol", timestamp, "close_price", "macd", "macd_signal", rsi)
+    return smoothed.select("symbol", timestamp, "close_price", "macd", F.col("signal").alias("macd_signal"), rsi)
 
 
 class _Smoothing:

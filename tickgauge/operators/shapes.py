@@ -43,7 +43,8 @@ def price_shapes(ticks: DataFrame, minutes: int = 15) -> DataFrame:
     deviation = F.sqrt(_total(F.transform("centred", lambda x: x * x)) / (minutes - 1))
     scaled = complete.withColumn("levels", levels).withColumn("mean", _total(F.col("levels")) / minutes)
     scaled = scaled.withColumn("centred", centred).withColumn("deviation", deviation)
-    return scaled.select("symbol", "window_end", F.transform("centred", lambda x: x / F.col("deviation")).alias("shape"))
+    shape = F.transform("centred", lambda x: x / F.col("deviation"))
+    return scaled.select("symbol", "window_end", shape.alias("shape"))
 
 
 def nearest_shapes(
@@ -58,7 +59,8 @@ def nearest_shapes(
     More ``trees`` or larger leaves find more of the truly nearest. Up to ``leaf_shapes`` shapes, the search is exact.
     """
     rows = shapes.select("symbol", F.unix_seconds("window_end").alias("end"), "shape")
-    rows = materialize(rows, "shapes").withColumn("outline", F.transform("shape", lambda x: F.rint(x * 1e8).cast("long")))
+    outline = F.transform("shape", lambda x: F.rint(x * 1e8).cast("long"))
+    rows = materialize(rows, "shapes").withColumn("outline", outline)
     # Pegged prices repeat one shape endlessly. Only ``count + 1`` copies of it can ever be needed as
     # matches, and the other copies find theirs among those, so no cell fills up with copies.
     filed = materialize(top_per_key(rows, ["outline"], [F.col(name) for name in _SHAPE], count + 1, "copy"), "filed")

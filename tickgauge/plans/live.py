@@ -152,8 +152,8 @@ def stream_higher_lower_waits(spark: SparkSession, folder: str) -> DataFrame:
 def stream_tick_screening(spark: SparkSession, folder: str) -> DataFrame:
     """Hold back the live ticks that a model of the reviewed archive takes for bad prints.
 
-    One bad print distorts all six of its windows, so the statistics job should read the passed ticks. One row per usable
-    tick, passed or ``held``, with its score.
+    One bad print distorts all six of its windows, so the statistics job should read the passed ticks. One row per
+    usable tick, passed or ``held``, with its score.
     """
     data, work = Dataset(spark, folder), Workspace(spark, "screening")
     screening.train_screen(usable(archived_ticks(data.archive())), data.verdicts(), work.path("model"))

@@ -21,7 +21,7 @@ TICK = np.dtype([*((name, "<i8") for name in _ORDER), ("price", "<f8"), ("is_own
 
 
 def in_blocks(ticks: DataFrame, seconds: int, reach: int, *keep: str) -> DataFrame:
-    """The ``BLOCK_KEY`` and ``TICK`` fields of decoded ticks, in their own block and in the one ``reach`` seconds away."""
+    """The ``BLOCK_KEY`` and ``TICK`` fields of each tick, in its own block and in the one ``reach`` seconds away."""
     if abs(reach) > seconds:
         raise ValueError("a block must be at least as long as the reach")
     ends = (F.unix_micros(bin_end(shifted("timestamp", shift), seconds)) for shift in (0, reach))
