@@ -244,7 +244,9 @@ def test_console_copy_and_tail_print_whole_values(spark, ticks, stats, run, caps
     symbol = "A-VERY-LONG-SYMBOL-THAT-A-TABLE-WOULD-CUT"
     deliver(ticks, [tick(symbol, 0, " 1.50"), tick(symbol, 40, 2)])
     stages.start_moving_stats(spark, ticks, stats, replace(run, console=True))
-    assert f'"symbol":"{symbol}","window":"30s","avg_price":1.5,"std_price":0.0}}' in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert f'"symbol":"{symbol}","window":"30s","avg_price":1.5,"std_price":0.0}}' in printed
+    assert f"|{symbol}|30s|1.5|0.0|" in printed
     stages.start_tail(spark, ticks, run.stage("tail"))
     assert f"|{symbol}| 1.50|2025-03-09T00:00:00+00:00|" in capsys.readouterr().out
 

@@ -9,7 +9,7 @@ from tickgauge.functions.statistics import is_valid_price
 from tickgauge.functions.timebins import utc_date
 from tickgauge.models.bad_ticks import tick_labels
 from tickgauge.operators.quality import FULL_WIDTH, NARROW
-from tickgauge.scratch import Scratch
+from tickgauge.scratch import Scratch, broadcast_if_small
 from tickgauge.sources.layers import LayeredTable
 from tickgauge.sources.schemas import ARCHIVED_TICK
 from tickgauge.sources.tables import clustered
@@ -49,19 +49,21 @@ def clean_archive(archive: DataFrame, verdicts: DataFrame, table: str) -> DataFr
     cleaned = cleaned_table(table)
     with Scratch() as scratch:
         rejected = sound.join(tick_labels(verdicts).where("label"), "tick_id").select(*quote, "label").distinct()
-        judged = sound.join(scratch.materialize(rejected, "rejected-quotes"), quote, "left")
-        firsts = judged.where(F.col("label").isNull()).groupBy(*_INSTANT).agg(
-            F.min("tick_id").alias("kept_tick_id"), F.min_by("price", "tick_id").alias("kept_price")
+        judged = sound.join(broadcast_if_small(scratch.materialize(rejected, "rejected-quotes")), quote, "left")
+        instants = judged.where(F.col("label").isNull()).groupBy(*_INSTANT).agg(
+            F.min("tick_id").alias("first"), F.min_by("price", "tick_id").alias("kept_price"), F.count("*").alias("n")
         )
+        # Nearly every instant has a single tick, which needs no entry to be kept.
+        contested = broadcast_if_small(scratch.materialize(instants.where("n > 1"), "contested-instants"))
+        kept_tick_id = F.when(F.col("label").isNull(), F.coalesce("first", "tick_id"))
         outcome = (
             F.when(F.col("label"), "judged_bad")
-            .when(F.col("tick_id") == F.col("kept_tick_id"), "kept")
+            .when(F.col("tick_id") == kept_tick_id, "kept")
             .when(F.col("price") == F.col("kept_price"), "repeat")
             .otherwise("conflict")
         )
-        decided = judged.join(scratch.materialize(firsts, "kept-ticks"), _INSTANT, "left").withColumns(
-            {"outcome": outcome, "kept_tick_id": F.when(F.col("label").isNull(), F.col("kept_tick_id"))}
-        )
+        decision = {"outcome": outcome, "kept_tick_id": kept_tick_id}
+        decided = judged.join(contested, _INSTANT, "left").withColumns(decision)
         is_kept = F.col("outcome") == "kept"
         filed = {
             "symbol": F.when(is_kept, F.col("clean_symbol")).otherwise(F.col("symbol")),

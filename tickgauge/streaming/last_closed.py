@@ -29,7 +29,7 @@ from tickgauge.functions.timebins import (
     shifted,
     window_seconds,
 )
-from tickgauge.operators.codec import decode_stats, decode_ticks, encode
+from tickgauge.operators.codec import decode_stats, decode_ticks
 from tickgauge.operators.groups import count_copies
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.slicing import SAMPLES_PER_SLICE
@@ -89,7 +89,7 @@ def start_last_closed_messages(
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
         scores = score_live_ticks(tick_stream, stats_stream, run.lateness, salts)
         per_tick = pack_scores(scores, [CLOCK, *MESSAGE_ID, "timestamp", "symbol"])
-        return encode(per_tick.select("timestamp", "symbol", "windows"))
+        return per_tick.select("timestamp", "symbol", "windows")
 
     return start_publishing(spark, run, [ticks, stats], build, zscores)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickgauge.operators.codec import payload_text
+from tickgauge.operators.codec import MILLISECONDS, encode, payload_text
 from tickgauge.session import is_local, overridden
 from tickgauge.sources import files
 from tickgauge.sources.topics import FolderSource, KafkaTopic, Topic
@@ -100,16 +100,23 @@ def has_position(spark: SparkSession, run: Run) -> bool:
 
 
 def start_publishing(
-    spark: SparkSession, run: Run, sources: Sequence[Source], build: Callable[..., DataFrame], topic: Topic
+    spark: SparkSession,
+    run: Run,
+    sources: Sequence[Source],
+    build: Callable[..., DataFrame],
+    topic: Topic,
+    time_format: str = MILLISECONDS,
 ) -> StreamingQuery:
-    """Publish the messages that ``build`` makes from one stream per source to ``topic``.
+    """Publish the rows that ``build`` makes from one stream per source to ``topic``, as JSON messages.
 
-    The console copy, if wanted, is a second query that follows the topic, so nothing is computed twice.
+    The console copy, if wanted, is a second query that follows the topic, so nothing is computed twice. It shows
+    the typed columns beside the JSON.
     """
-    query = start_query(spark, run, sources, lambda *streams: topic.writer(build(*streams)))
+    query = start_query(spark, run, sources, lambda *streams: topic.writer(encode(build(*streams), time_format)))
     if run.console:
-        text = payload_text().alias("value")
-        start_query(spark, run.stage("console"), [topic], lambda messages: to_console(messages.select(text)))
+        typed = F.from_json(payload_text(), build(*(source.stream(spark) for source in sources)).schema)
+        shown = F.inline(F.array(typed)), payload_text().alias("value")
+        start_query(spark, run.stage("console"), [topic], lambda messages: to_console(messages.select(*shown)))
     return query
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import HOUR
-from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_ticks, encode, zscore_documents
+from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_ticks, zscore_documents
 from tickgauge.operators.ingest import identified, tick_messages
 from tickgauge.operators.moving import FLAT_STATS, pack_stats
 from tickgauge.operators.zscores import packed_only, score_at_window_ends
@@ -72,7 +72,7 @@ def start_moving_stats(
 
     def build(messages: DataFrame) -> DataFrame:
         windows = tumbling_stats(with_tick_metrics(decode_ticks(messages)), run.lateness)
-        return encode(pack_stats(windows, _INSTANT).drop(CLOCK) if packed else windows.select(*FLAT_STATS))
+        return pack_stats(windows, _INSTANT).drop(CLOCK) if packed else windows.select(*FLAT_STATS)
 
     return start_publishing(spark, run, [ticks], build, stats)
 
@@ -86,7 +86,7 @@ def start_zscores(spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topi
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
         prices = watermarked(identified(with_tick_metrics(decode_ticks(tick_stream))), run.lateness)
         baselines = watermarked(packed_only(decode_stats(stats_stream)), run.lateness)
-        return encode(score_at_window_ends(prices, baselines, _INSTANT))
+        return score_at_window_ends(prices, baselines, _INSTANT)
 
     return start_publishing(spark, run, [ticks, stats], build, zscores)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickgauge.functions.timebins import MICROS_PER_SECOND, MINUTE
-from tickgauge.operators.codec import MICROSECONDS, decode_ticks, encode
+from tickgauge.operators.codec import MICROSECONDS, decode_ticks
 from tickgauge.operators.ingest import usable
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming import blocks
@@ -49,9 +49,9 @@ def start_waits(
         settled = keyed.groupBy(*blocks.BLOCK_KEY).applyInPandasWithState(
             settle, f"{blocks.RESULT}, {_WAITS}", "ticks binary", "append", GroupStateTimeout.EventTimeTimeout
         )
-        return encode(settled.withColumn("timestamp", F.timestamp_micros("micros")).drop("micros"), MICROSECONDS)
+        return settled.withColumn("timestamp", F.timestamp_micros("micros")).drop("micros")
 
-    return start_publishing(spark, run, [ticks], build, waits)
+    return start_publishing(spark, run, [ticks], build, waits, MICROSECONDS)
 
 
 def _waits(times: np.ndarray, values: np.ndarray, reach: int) -> np.ndarray:
