@@ -7,19 +7,29 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, edited, stored, words
-from tickgauge.llm import linking, queries
+from tests.llm.corpora import ODD_TEXTS, documents, edited, sql_rows, stored, words
+from tickgauge.llm import definitions, linking, queries
 from tickgauge.llm.jaccard_join import Partitioning, jaccard_components
 from tickgauge.llm.similarity import Similarity
 from tickgauge.session import overridden
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """How many texts each pass sends to its tiles."""
+    counts, forests = [], linking._forests
+    monkeypatch.setattr(linking, "_forests", lambda tiles, rule: counts.append(tiles.count()) or forests(tiles, rule))
+    return counts
+
+
 def test_the_query_finds_the_components_of_all_pairs(spark, sample_feed):
     expected = brute_force.near_duplicates(stored(sample_feed, "documents", "doc_id", "text"), 4, "0.85")
     assert rows_of(queries.near_duplicate_components(spark, sample_feed)) == expected
+    assert sql_rows(definitions.NEAR_DUPLICATE_COMPONENTS, sample_feed) == expected
 
 
 def test_families_around_the_threshold_lose_no_link_across_tiny_blocks(spark, as_if_large):
@@ -45,15 +55,23 @@ def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     assert found[:4] == [(0, 10, 0), (1, 8, 0), (2, 10, 2), (3, 7, 3)]
 
 
-def test_a_flood_of_near_copies_is_compared_at_linear_cost(spark, monkeypatch):
-    seats, forests = [], linking._forests
-    monkeypatch.setattr(linking, "_forests", lambda tiles, rule: seats.append(tiles.count()) or forests(tiles, rule))
+def test_a_flood_of_near_copies_is_compared_at_linear_cost(spark, seats):
     docs = [(n, " ".join([*words("flood", 100), f"tail{n}"])) for n in range(1000)]
     with overridden(spark, {linking.BLOCK_BYTES_SETTING: "20000"}):
         assert {root for *_, root in rows_of(jaccard_components(documents(spark, docs)))} == {0}
     assert sum(seats) <= 3 * len(docs)
 
 
+def test_texts_that_share_only_boilerplate_get_no_grid(spark, seats):
+    texts = documents(spark, [(n, " ".join(words("shared", 60) + words(n // 2, 40))) for n in range(300)])
+    postings = texts.select(F.lit(0).alias("bucket"), F.col("doc_id").alias("node"), F.lit(True).alias("probes"))
+    by_node = texts.select(F.col("doc_id").alias("node"), "text")
+    twins = by_node.selectExpr("node", "node - node % 2")
+    with overridden(spark, {linking.BLOCK_BYTES_SETTING: "20000"}):
+        roots = linking.linked_components(postings, lambda nodes: nodes.join(by_node, "node"), Similarity(), twins)
+    assert rows_of(roots) == [(n, n - 1) for n in range(1, 300, 2)] and seats[1] == 0
+
+
 @given(st.integers(1, 10**6), st.floats(0, 1), st.sampled_from(["0.3", "0.8", "0.85", "1"]))
 def test_any_two_sizes_that_can_link_share_a_band_with_enough_steps(smaller, where, threshold):
     ratio = Fraction(threshold)

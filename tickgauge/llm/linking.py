@@ -4,17 +4,21 @@ Texts are compared in tiles of at most two blocks, and a tile returns only a spa
 
 1. Each text joins the group of its largest bucket. The group's blocks are compared along a binary tree, at linear
    cost. That settles small groups, and turns a flood of near copies into one component.
-2. Only candidates that are still in different components meet. They are grouped anew, and each group hosts one grid
-   of tiles for all its guests. A heavy component is always a host, so its texts are never compared with each other.
+2. Only candidates that are still in different components meet, and only if other components hold enough of their
+   shingles for a link. They are grouped anew, and each group hosts one grid of tiles for all its guests. A heavy
+   component is always a host, so its texts are never compared with each other.
 """
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgauge.llm.similarity import Similarity
+from tickgauge.llm.texts import map_portions
+from tickgauge.llm.words import Words
 from tickgauge.operators.components import connected_components
 from tickgauge.scratch import Scratch
 from tickgauge.session import task_count
@@ -49,10 +53,13 @@ def linked_components(
 
         links = _forests(_tree_tiles(grouped), similarity)
         found = connected_components(links if known_links is None else links.union(known_links))
-        unsettled = _unsettled(postings, _labelled(grouped, found, block_bytes, scratch), scratch)
-        if unsettled.isEmpty():
+        nodes = _labelled(grouped, found, block_bytes, scratch)
+        if (buckets := _open_buckets(postings, nodes, scratch)).isEmpty():
             return found
-        more = _forests(_grid_tiles(_seats(unsettled, scratch), texts, block_bytes, scratch), similarity)
+        unsettled = postings.join(buckets, "bucket")
+        suspects = nodes.join(unsettled.select("node").distinct(), "node").join(texts.select("node", "text"), "node")
+        seats = _seats(_regrouped(unsettled, _viable(suspects, similarity, scratch), scratch), scratch)
+        more = _forests(_grid_tiles(seats, texts, block_bytes, scratch), similarity)
         return connected_components(more.union(found))
 
 
@@ -85,20 +92,43 @@ def _labelled(texts: DataFrame, found: DataFrame, block_bytes: int, scratch: Scr
     return scratch.materialize(weighed.select("node", "weight", "anchor", "component", *flags), "nodes")
 
 
-def _unsettled(postings: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The postings of the buckets that hold several components and were not compared in one tile.
-
-    A heavy component is a ``group`` itself. Other nodes are grouped by the lowest component of their largest bucket.
-    """
+def _open_buckets(postings: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The buckets that no single tile held and that still hold several components, the least being ``low``."""
     scattered = ((F.min("anchor") != F.max("anchor")) | F.max("split")).alias("scattered")
     span = F.min("component").alias("low"), F.max("component").alias("high")
-    buckets = postings.join(nodes, "node").groupBy("bucket").agg(*span, scattered)
-    buckets = scratch.materialize(buckets.where("scattered and low != high").select("bucket", "low"), "open-buckets")
+    buckets = postings.join(nodes, "node").groupBy("bucket").agg(*span, scattered).where("scattered and low != high")
+    return scratch.materialize(buckets.select("bucket", "low"), "open-buckets")
+
+
+def _viable(suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The nodes that would reach the threshold if one text had all their shingles that other components have.
+
+    Texts that only share boilerplate fill large buckets. This rules them out at linear cost.
+    """
+
+    def hashed(portion: pa.RecordBatch) -> list:
+        words = Words.of(portion["text"])
+        bounds, hashes = words.shingle_bounds(similarity.width), words.shingle_hashes(similarity.width).view(np.int64)
+        return [*portion.columns[:-1], pa.LargeListArray.from_arrays(bounds, hashes)]
+
+    node, schema = ["node", "component", "weight", "heavy"], "node long, component long, weight long, heavy boolean"
+    sets = map_portions(suspects.select(*node, "text"), hashed, f"{schema}, shingles array<long>")
+    sets = scratch.materialize(sets.withColumn("shingles", F.array_distinct("shingles")), "suspects")
+    entries = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = entries.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
+    shared = entries.join(scratch.materialize(spread.where("shared"), "shared-shingles"), "shingle")
+    part, whole = similarity.ratio.as_integer_ratio()
+    enough = F.col("count") * whole >= F.size("shingles").cast("long") * part
+    return sets.join(shared.groupBy("node").count(), "node").where(enough).select(*node)
+
+
+def _regrouped(postings: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """A heavy component is a ``group`` itself. Other nodes are grouped by the ``low`` of their largest bucket."""
     nearby = F.max(F.struct("members", "low")).over(Window.partitionBy("node"))["low"]
     name = F.when(F.col("heavy"), F.col("component")).otherwise(nearby)
     group = F.struct((~F.col("heavy")).alias("loose"), name.alias("name")).alias("group")
-    placed = postings.join(buckets, "bucket").join(nodes, "node")
-    return scratch.materialize(placed.select("bucket", "probes", "node", "weight", "component", group), "unsettled")
+    grouped = postings.join(nodes, "node").select("bucket", "probes", "node", "weight", "component", group)
+    return scratch.materialize(grouped, "unsettled")
 
 
 def _seats(postings: DataFrame, scratch: Scratch) -> DataFrame:
