@@ -145,7 +145,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which documents are too short, too repetitive, or outliers within their language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = judge_quality(read_table(spark, folder, "documents"))
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 3).alias("distance"))
 
 
 REPORTS = (

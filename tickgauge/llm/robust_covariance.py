@@ -93,8 +93,11 @@ def _products(dimensions: int) -> dict[str, str]:
 
 
 def _starts(points: DataFrame, dimensions: int, moments: list[Column]) -> DataFrame:
-    """Two first estimates per cohort: the classical one, and a ball around the coordinates' medians."""
-    medians = F.array(*(F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in range(dimensions)))
+    """Two first estimates per cohort: the classical one, and a ball around the coordinates' medians.
+
+    Medians of whole units come from small histograms, and unlike a sketch's do not depend on the order of the rows.
+    """
+    medians = F.array(*(F.median(F.rint(F.col("point")[i])) for i in range(dimensions)))
     classical = _estimated(points.groupBy("cohort").agg(*moments), dimensions, 1.0)
     identity = [float(i == j) for i in range(dimensions) for j in range(dimensions)]
     ball = points.groupBy("cohort").agg(medians.alias("centre")).withColumn("precision", F.lit(identity))
