@@ -11,6 +11,7 @@ from tests import feeds
 from tests.comparison import as_pandas, rows_of
 from tickgauge.models import forecast, joint_outliers, market_factor, regimes
 from tickgauge.operators import bars, correlation, cusum, shapes
+from tickgauge.plans import live
 
 OPERATORS = {
     "drifts": lambda ticks, _: cusum.cusum_moves(ticks),
@@ -54,3 +55,19 @@ def test_an_absurd_score_is_a_joint_outlier(spark, tmp_path):
     store = spark.createDataFrame(feeds.table("zscore_store", documents))
     flagged = joint_outliers.train_and_flag(store, str(tmp_path / "model")).where(F.col("is_outlier"))
     assert rows_of(flagged, "event_time") == [(0,)]
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [(live.stream_higher_lower_waits, 2), (live.stream_tick_screening, 3), (live.stream_zscore_alerts, 3)],
+)
+def test_times_that_pandas_cannot_hold_pass_through_keyed_state(spark, tmp_path, query, rows):
+    def sent(payloads):
+        return [tuple(row.values()) for row in feeds.messages(payloads).to_pylist()]
+
+    seconds = (-1.2e10, 0, 2e11)
+    topics = {
+        "tick_messages": sent([feeds.tick("A", second, 1) for second in seconds]),
+        "zscore_messages": sent([feeds.packed_scores(str(second), second, ("1m", 9)) for second in seconds]),
+    }
+    assert query(spark, feeds.write_feed(tmp_path, topics)).count() == rows

@@ -33,6 +33,11 @@ def clocked(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return open_until(watermarked(rows.withColumn(CLOCK, F.least(time, shifted(end, -1))), 0, CLOCK), end)
 
 
+def for_pandas(rows: DataFrame) -> DataFrame:
+    """Watermarked rows whose clock a stateful function can be handed, even if their time is centuries ahead."""
+    return open_until(rows, F.least(CLOCK, F.timestamp_seconds(F.lit(_END_OF_TIME))))
+
+
 def tumbling_stats(ticks: DataFrame, lateness: int) -> DataFrame:
     """A stream's statistics over all six window sizes, with one scan, one shuffle and one state store.
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickgauge.operators.codec import MILLISECONDS, encode, payload_text
 from tickgauge.session import is_local, overridden
@@ -107,19 +108,19 @@ def start_publishing(
     topic: Topic,
     time_format: str = MILLISECONDS,
 ) -> StreamingQuery:
-    """Publish the rows that ``build`` makes from one stream per source to ``topic``, as JSON messages.
-
-    The console copy, if wanted, is a second query that follows the topic, so nothing is computed twice. It shows
-    the typed columns beside the JSON.
-    """
+    """Publish the rows that ``build`` makes from one stream per source to ``topic``, as JSON messages."""
     query = start_query(spark, run, sources, lambda *streams: topic.writer(encode(build(*streams), time_format)))
     if run.console:
-        typed = F.from_json(payload_text(), build(*(source.stream(spark) for source in sources)).schema)
-        shown = F.inline(F.array(typed)), payload_text().alias("value")
-        start_query(spark, run.stage("console"), [topic], lambda messages: to_console(messages.select(*shown)))
+        start_console_copy(spark, run, topic, build(*(source.stream(spark) for source in sources)).schema)
     return query
 
 
+def start_console_copy(spark: SparkSession, run: Run, topic: Topic, payload: StructType | str) -> StreamingQuery:
+    """Print a topic's typed columns beside its JSON. This follows the topic, so nothing is computed twice."""
+    shown = F.inline(F.array(F.from_json(payload_text(), payload))), payload_text().alias("value")
+    return start_query(spark, run.stage("console"), [topic], lambda messages: to_console(messages.select(*shown)))
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended, and log a ``batch_report`` for each of their batches.
 

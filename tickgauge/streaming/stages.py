@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import HOUR
-from tickgauge.operators.codec import decode_stats, decode_tick_text, decode_ticks, zscore_documents
+from tickgauge.operators.codec import TICK_PAYLOAD, decode_stats, decode_tick_text, decode_ticks, zscore_documents
 from tickgauge.operators.ingest import identified, tick_messages
 from tickgauge.operators.moving import FLAT_STATS, pack_stats
 from tickgauge.operators.zscores import packed_only, score_at_window_ends
@@ -27,7 +27,15 @@ from tickgauge.streaming.batches import load_id
 from tickgauge.streaming.event_time import CLOCK, tumbling_stats, watermarked
 from tickgauge.streaming.last_closed import Salts, start_last_closed_messages
 from tickgauge.streaming.metrics import with_tick_metrics
-from tickgauge.streaming.runner import Run, has_position, start_publishing, start_query, to_console, to_folder
+from tickgauge.streaming.runner import (
+    Run,
+    has_position,
+    start_console_copy,
+    start_publishing,
+    start_query,
+    to_console,
+    to_folder,
+)
 
 Rule = Literal["exact_time", "last_closed"]
 
@@ -58,7 +66,10 @@ def start_extract(spark: SparkSession, responses: ResponseLog, ticks: Topic, run
             ledger.replace(ledger.clustered(polls.select("msg_key", "hour", F.lit(batch_id).alias("batch"))))
 
     open_for_readers(spark, ticks)
-    return start_query(spark, run, [responses], lambda polled: tick_messages(polled).writeStream.foreachBatch(publish))
+    query = start_query(spark, run, [responses], lambda polled: tick_messages(polled).writeStream.foreachBatch(publish))
+    if run.console:
+        start_console_copy(spark, run, ticks, TICK_PAYLOAD)
+    return query
 
 
 def start_moving_stats(

@@ -14,7 +14,7 @@ from tickgauge.operators.codec import MICROSECONDS, decode_ticks
 from tickgauge.operators.ingest import usable
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming import blocks
-from tickgauge.streaming.event_time import CLOCK, watermarked
+from tickgauge.streaming.event_time import CLOCK, for_pandas, watermarked
 from tickgauge.streaming.runner import Run, start_publishing
 
 _WAITS = "higher_seconds double, lower_seconds double"
@@ -46,7 +46,7 @@ def start_waits(
 
     def build(messages: DataFrame) -> DataFrame:
         keyed = blocks.in_blocks(watermarked(usable(decode_ticks(messages)), run.lateness), block, -horizon, CLOCK)
-        settled = keyed.groupBy(*blocks.BLOCK_KEY).applyInPandasWithState(
+        settled = for_pandas(keyed).groupBy(*blocks.BLOCK_KEY).applyInPandasWithState(
             settle, f"{blocks.RESULT}, {_WAITS}", "ticks binary", "append", GroupStateTimeout.EventTimeTimeout
         )
         return settled.withColumn("timestamp", F.timestamp_micros("micros")).drop("micros")
