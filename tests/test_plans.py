@@ -6,17 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickgauge import scratch
+from tickgauge.operators import components
 from tickgauge.operators.codec import decode_ticks
 from tickgauge.operators.ingest import usable
 from tickgauge.operators.zscores import score_in_own_windows
 from tickgauge.plans import feed, prices, scores
 from tickgauge.plans.catalog import QUERIES
 from tickgauge.session import overridden
+from tickgauge.sources import files
 from tickgauge.sources.dataset import TICKS, Dataset
 from tickgauge.sources.tables import ParquetTable
 
 BATCH_MODULES = {module.__name__ for module in (feed, prices, scores)}
 BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ in BATCH_MODULES]
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
 
 
 @pytest.fixture
@@ -57,17 +64,27 @@ def test_a_hot_block_of_ticks_is_split_in_the_scoring_join(spark, plan_of):
         (2 + F.sin("id")).alias("price"),
         F.timestamp_millis("id").alias("timestamp"),
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with overridden(spark, as_if_large):
+    with overridden(spark, AS_IF_LARGE):
         scored = score_in_own_windows(ticks)
         assert scored.toArrow().num_rows == 180_000
         assert "skew=true" in plan_of(scored)
 
 
+def test_the_edges_of_a_hub_are_split_in_a_step_towards_components(spark, plan_of):
+    edges = spark.range(1, 60_000, numPartitions=8).selectExpr("id AS node", "if(id % 9 > 0, 0, id - 1) AS other")
+    with overridden(spark, AS_IF_LARGE):
+        stepped = components._large_star(edges)
+        stepped.toArrow()
+        assert "skew=true" in plan_of(stepped)
+
+
+def test_a_scratch_block_drops_its_own_tables_except_those_it_keeps(spark):
+    with scratch.Scratch() as tables:
+        (dropped,) = tables.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+        kept = tables.keep(tables.materialize(spark.range(3), "numbers"))
+    assert not files.exists(spark, dropped) and kept.count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -32,7 +32,9 @@ def _is_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node of its neighbourhood."""
-    least = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    # A derived key gives this side a shuffle of its own, which adaptive execution needs to split the edges of a hub.
+    least = least.select(F.greatest("node", "least").alias("other"), "least")
     return edges.join(least, "other", "left").select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
