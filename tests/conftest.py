@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset and daylight saving exposes any dependence on local time.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Tasks must not find the library in the working directory, as they would not on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": 1,
         # Small batches make groups straddle them.
         "spark.sql.execution.arrow.maxRecordsPerBatch": 257,
         # Even the smallest test inputs take the way of a hot series.

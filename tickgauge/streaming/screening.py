@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickgauge.functions.timebins import HOUR, MICROS_PER_SECOND, MINUTE
-from tickgauge.models import bad_ticks
+from tickgauge.models.bad_ticks import BASIS_POINT, badness, fit_classifier, tick_labels
 from tickgauge.models.base import LinearModel
 from tickgauge.operators.codec import MICROSECONDS, decode_ticks, encode
 from tickgauge.operators.groups import walk_groups
@@ -55,9 +55,9 @@ def train_screen(ticks: DataFrame, verdicts: DataFrame, model_path: str, block:
     by_id = {"msg_time": F.col("timestamp"), "msg_partition": F.lit(0), "msg_offset": F.col("tick_id")}
     keyed = blocks.in_blocks(ticks.withColumns(by_id), block, _CONTEXT_SECONDS)
     features = walk_groups(keyed, blocks.BLOCK_KEY, ["micros", "msg_offset"], describe, _WITH_FEATURES)
-    examples = features.withColumnRenamed("msg_offset", "tick_id").join(bad_ticks.tick_labels(verdicts), "tick_id")
+    examples = features.withColumnRenamed("msg_offset", "tick_id").join(tick_labels(verdicts), "tick_id")
     with Scratch() as scratch:
-        model = bad_ticks.fit_classifier(scratch.materialize(examples, "examples"), _FEATURES)
+        model = fit_classifier(scratch.materialize(examples, "examples"), _FEATURES)
     model.save(ticks.sparkSession, model_path)
 
 
@@ -95,7 +95,7 @@ def start_screening(
         features = keyed.groupBy(*blocks.BLOCK_KEY).applyInPandasWithState(
             describe, _WITH_FEATURES, "ticks binary", "append", GroupStateTimeout.EventTimeTimeout
         )
-        scored = features.select("*", F.timestamp_micros("micros").alias("timestamp"), bad_ticks.badness(model))
+        scored = features.select("*", F.timestamp_micros("micros").alias("timestamp"), badness(model))
         return scored.drop("micros", *_FEATURES).writeStream.foreachBatch(route)
 
     open_for_readers(spark, passed)
@@ -118,8 +118,8 @@ def _features(symbol: str, series: np.ndarray) -> pd.DataFrame:
     jump = np.minimum(np.abs(levels - levels[earlier[0]]), np.abs(levels - np.median(levels[earlier], axis=0)))
 
     # The geometric mean of the recent moves, with one basis point among them so that a still price has one too.
-    moves = np.abs(np.diff(levels, prepend=levels[0])) / bad_ticks.BASIS_POINT
+    moves = np.abs(np.diff(levels, prepend=levels[0])) / BASIS_POINT
     logs, counts = np.cumsum(np.log(np.where(moves > 0, moves, 1))), np.cumsum(moves > 0)
     usual = np.exp((logs[earlier[0]] - logs[oldest]) / (counts[earlier[0]] - counts[oldest] + 1))
-    own, size = series["is_own"], jump / bad_ticks.BASIS_POINT
+    own, size = series["is_own"], jump / BASIS_POINT
     return blocks.as_frame(symbol, series[own], jump=np.log1p(size)[own], relative_jump=np.log1p(size / usual)[own])
