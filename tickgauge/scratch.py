@@ -81,10 +81,15 @@ class Scratch:
         return table
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if it is counted to be small; else joins shuffle it."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a written table of narrow rows is counted to be small enough for a broadcast."""
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    return F.broadcast(table) if table.count() <= limit else table
+    return table.count() <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``; else joins shuffle it."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 @contextmanager
