@@ -1,16 +1,14 @@
 """Applying the operators' verdicts: each function returns the documents that stay, with all their columns."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.llm.exact_dedup import deduplicate_corpus, text_digest
 from tickgauge.llm.jaccard_join import jaccard_components
 from tickgauge.llm.quality import QualityRules, judge_quality, row_key
+from tickgauge.llm.sieve import join_listed
 from tickgauge.llm.similarity import Similarity
-from tickgauge.scratch import broadcast_if_small, materialize
+from tickgauge.scratch import materialize
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -43,5 +41,4 @@ def _keyed(docs: DataFrame, **keys: Column) -> DataFrame:
 
 
 def _matched(keyed: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    same = (F.col(f"own.{name}").eqNullSafe(F.col(f"listed.{name}")) for name in listed.columns)
-    return keyed.alias("own").join(broadcast_if_small(listed).alias("listed"), reduce(and_, same), how)
+    return join_listed(keyed, listed, listed.columns, how)

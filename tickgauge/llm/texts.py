@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickgauge.llm.arrays import offsets_of
-from tickgauge.scratch import broadcast_if_small
+from tickgauge.llm.sieve import join_listed
 
 # Vectorised text code needs some tens of bytes of working memory for each byte of a portion.
 PORTION_BYTES = 1 << 20
@@ -34,8 +34,8 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``text`` to a written table of narrow rows by ``doc_id``. Few rows are fetched without a shuffle."""
-    return texts.join(broadcast_if_small(wanted), "doc_id")
+    """Add ``text`` to a written table of narrow rows by ``doc_id``. Most other texts stay where they are."""
+    return join_listed(texts, wanted, ["doc_id"])
 
 
 def portions(values: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[slice]:

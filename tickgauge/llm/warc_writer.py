@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickgauge.llm.sieve import join_listed
 from tickgauge.llm.texts import map_portions, whole_text
-from tickgauge.scratch import Scratch, broadcast_if_small
+from tickgauge.scratch import Scratch
 from tickgauge.sources.files import hadoop_path
 
 MIN_REVISIT_BYTES = 100
@@ -49,8 +50,8 @@ def write_archives(
     with Scratch() as scratch:
         worth_sharing = captures.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
         repeated = worth_sharing.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-        originals = broadcast_if_small(scratch.materialize(repeated.drop("pages"), "repeated-payloads"))
-        records = _records(captures.join(originals, "digest", "left"), date)
+        originals = scratch.materialize(repeated.drop("pages"), "repeated-payloads")
+        records = _records(join_listed(captures, originals, ["digest"], "left"), date)
         members = map_portions(records, compressed, "members binary", sized_by="response")
         members.select(F.col("members").cast("string")).write.mode("errorifexists").text(folder, "none", _LAST_BYTE)
 
