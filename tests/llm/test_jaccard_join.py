@@ -62,6 +62,13 @@ def test_a_flood_of_near_copies_is_compared_at_linear_cost(spark, seats):
     assert sum(seats) <= 3 * len(docs)
 
 
+def test_a_flood_of_one_row_takes_one_seat(spark, seats):
+    flood = words("flood", 100)
+    docs = [(5, " ".join(flood))] * 1000 + [(7, " ".join([*flood, "tail"]))]
+    assert rows_of(jaccard_components(documents(spark, docs))) == [(5, 96, 5), (7, 97, 5)]
+    assert seats[0] == 2
+
+
 def test_texts_that_share_only_boilerplate_get_no_grid(spark, seats):
     texts = documents(spark, [(n, " ".join(words("shared", 60) + words(n // 2, 40))) for n in range(300)])
     postings = texts.select(F.lit(0).alias("bucket"), F.col("doc_id").alias("node"), F.lit(True).alias("probes"))

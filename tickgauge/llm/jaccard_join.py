@@ -53,16 +53,23 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     with Scratch() as scratch:
         signed = scratch.materialize(_signed(texts, similarity, deletions=False), "segments")
-        sets = scratch.materialize(signed.select("doc_id", "n_shingles", "digest").distinct(), "sets")
+        repeated = (F.count("*") > F.max("band") - F.min("band") + 1).alias("repeated")
+        sets = scratch.materialize(signed.groupBy("doc_id", "n_shingles", "digest").agg(repeated), "sets")
+        has_repeats = not sets.where("repeated").isEmpty()
+
+        def once(rows: DataFrame) -> DataFrame:
+            """All repeats of a row would meet in the task that allocates its set."""
+            return scratch.materialize(rows.distinct(), "unrepeated") if has_repeats else rows
+
         firsts = sets.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first"))
         copies = sets.join(scratch.materialize(firsts, "distinct-sets"), "digest").where("doc_id != first")
         copies = scratch.materialize(copies.select("doc_id", "digest", "first"), "copies")
 
         distinct = signed.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
-        plain = _allocated(distinct, scratch, deletions=False)
+        plain = _allocated(once(distinct), scratch, deletions=False)
         scratch.drop(signed)
         costly = scratch.materialize(plain.where("costly").select("node").distinct(), "costly-sets")
-        signed = scratch.materialize(_signed(add_texts(costly), similarity, deletions=True), "neighbourhoods")
+        signed = scratch.materialize(_signed(once(add_texts(costly)), similarity, deletions=True), "neighbourhoods")
         postings = plain.withColumn("probes", F.col("probes") & ~F.col("costly"))
         postings = postings.union(_allocated(signed, scratch, deletions=True)).drop("costly")
 

@@ -48,6 +48,9 @@ def linked_components(
         anchors = scratch.materialize(postings.groupBy("node").agg(largest), "anchors")
         weighed = add_texts(anchors).withColumn("weight", F.octet_length("text").cast("long") + _BYTES_PER_TEXT)
         texts = scratch.materialize(weighed.select("node", "anchor", "weight", "text"), "candidates")
+        if texts.count() > anchors.count():
+            # Blocks are cut by node, so all repeats of a row would meet in one tile.
+            texts = scratch.materialize(texts.distinct(), "candidates")
         sizes = texts.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
         grouped = texts.join(scratch.materialize(sizes, "group-sizes"), "anchor")
 
