@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickgauge.llm.arrays import characters_between, flat_bytes, mix, offsets_of, ranges
 from tickgauge.llm.linking import linked_components
+from tickgauge.llm.sieve import sifted_join
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import identified_texts, map_portions, replace_spans, texts_of, with_texts
 from tickgauge.llm.words import Words
@@ -92,7 +93,7 @@ def remove_repeated_passages(
         repeats = passages.drop("bands").join(homes, "digest").where(F.col("doc_id") != F.col("kept_in"))
         spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in"))).alias("spans")
         removals = materialize(repeats.groupBy(*_TEXT).agg(spans), "removals")
-    marked = texts_of(docs).select("*", version).join(removals, _TEXT, "left")
+    marked = sifted_join(texts_of(docs).select("*", version), removals, _TEXT, "left")
     return map_portions(marked, _cleaned, _CLEANED)
 
 
