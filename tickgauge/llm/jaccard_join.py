@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tickgauge.llm.arrays import mix
 from tickgauge.llm.linking import linked_components
+from tickgauge.llm.sieve import join_listed
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import identified_texts, map_portions, with_texts
 from tickgauge.llm.words import Words
-from tickgauge.scratch import Scratch, broadcast_if_small, materialize
+from tickgauge.scratch import Scratch, materialize
 
 # Wider bands need more segments for their small sets, narrower ones put more sets in two bands.
 _BAND_GROWTH = 1.5
@@ -65,7 +66,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         copies = sets.join(scratch.materialize(firsts, "distinct-sets"), "digest").where("doc_id != first")
         copies = scratch.materialize(copies.select("doc_id", "digest", "first"), "copies")
 
-        distinct = signed.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
+        distinct = join_listed(signed, copies, ["doc_id", "digest"], "left_anti")
         plain = _allocated(once(distinct), scratch, deletions=False)
         scratch.drop(signed)
         costly = scratch.materialize(plain.where("costly").select("node").distinct(), "costly-sets")
