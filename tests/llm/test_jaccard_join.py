@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, sql_rows, stored, words
-from tickgauge.llm import definitions, linking, queries
+from tickgauge.llm import definitions, jaccard_join, linking, queries, waves
 from tickgauge.llm.jaccard_join import Partitioning, jaccard_components
 from tickgauge.llm.similarity import Similarity
 from tickgauge.session import overridden
@@ -79,6 +79,32 @@ def test_texts_that_share_only_boilerplate_get_no_grid(spark, seats):
     assert rows_of(roots) == [(n, n - 1) for n in range(1, 300, 2)] and seats[1] == 0
 
 
+def test_a_large_index_is_shuffled_a_part_at_a_time(spark, monkeypatch):
+    sizes = []
+
+    def counted(*arguments):
+        parts = list(waves.index_waves(*arguments))
+        sizes.append([part.count() for part in parts])
+        return parts
+
+    monkeypatch.setattr(jaccard_join, "index_waves", counted)
+    docs = [(n, " ".join([*words(n // 2, 100), f"tail{n}"])) for n in range(60)]
+    with overridden(spark, {waves.MIN_WAVE_BYTES_SETTING: "1"}):
+        assert rows_of(jaccard_components(documents(spark, docs))) == brute_force.near_duplicates(docs, 5, "0.8")
+    assert 0 < 3 * max(sizes[0]) < sum(sizes[0])
+
+
+def test_a_large_grid_is_filled_a_part_at_a_time_and_loses_no_link(spark, seats):
+    chain = words("chain", 300)
+    docs = [(n, " ".join(chain[5 * n : 5 * n + 60])) for n in range(40) if n % 5]
+    by_node = documents(spark, docs).select(F.col("doc_id").alias("node"), "text")
+    postings = by_node.select(F.lit(0).alias("bucket"), "node", F.lit(True).alias("probes"))
+    with overridden(spark, {linking.BLOCK_BYTES_SETTING: "20000", waves.MIN_WAVE_BYTES_SETTING: "1"}):
+        roots = linking.linked_components(postings, lambda nodes: nodes.join(by_node, "node"), Similarity())
+    assert rows_of(roots) == [(n, root) for n, _, root in brute_force.near_duplicates(docs, 5, "0.8") if n != root]
+    assert max(seats[1:]) < 3 * len(docs) < sum(seats[1:])
+
+
 @given(st.integers(1, 10**6), st.floats(0, 1), st.sampled_from(["0.3", "0.8", "0.85", "1"]))
 def test_any_two_sizes_that_can_link_share_a_band_with_enough_steps(smaller, where, threshold):
     ratio = Fraction(threshold)

@@ -14,6 +14,7 @@ by first steps, so the sets with neighbourhoods need only find each other.
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tickgauge.llm.linking import linked_components
 from tickgauge.llm.sieve import join_listed
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import identified_texts, map_portions, with_texts
+from tickgauge.llm.waves import index_waves, total
 from tickgauge.llm.words import Words
 from tickgauge.scratch import Scratch, materialize
 
@@ -134,23 +136,32 @@ def _signed(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFr
     return map_portions(texts.select("doc_id", "text"), lambda portion: list(zip(*rows(portion))), _SIGNED)
 
 
+def _shared_entries(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The few index entries whose list has others, each with the number that it meets there as ``cost``."""
+    role = F.col("slot") % len(_ROLES)
+    sizes = F.count("*").alias("members"), F.count_if(role != _DELETION).alias("subsets")
+    met = F.when(role == _SUBSET, F.col("members") - 1).when(role == _DELETION, F.col("subsets"))
+    cost = met.otherwise(F.col("members") - F.col("subsets")).alias("cost")
+    entries = signed.select("doc_id", "band", "slots", F.posexplode("buckets").alias("place", "bucket"))
+    entries = entries.select(F.col("doc_id").alias("node"), "band", F.get("slots", "place").alias("slot"), "bucket")
+    parts = []
+    for wave in index_waves(entries, "bucket", total(signed, F.size("slots"))):
+        lists = scratch.materialize(wave.groupBy("bucket").agg(*sizes).where("members > 1 and subsets > 0"), "lists")
+        shared = wave.join(lists, "bucket").select("bucket", "node", "band", "slot", cost)
+        parts.append(scratch.materialize(shared, "shared-entries"))
+        scratch.drop(lists)
+    return reduce(DataFrame.union, parts)
+
+
 def _allocated(signed: DataFrame, scratch: Scratch, deletions: bool) -> DataFrame:
     """The postings of the sets that may have partners. A set ``probes`` all steps but the dearest spare ones.
 
     ``costly`` tells that its probes meet more entries than it has shingles, and that second steps might avoid this.
     """
     role = F.col("slot") % len(_ROLES)
-    entries = signed.select(F.col("doc_id").alias("node"), "band", F.inline(F.arrays_zip("slots", "buckets")))
-    entries = entries.withColumnsRenamed({"slots": "slot", "buckets": "bucket"})
-    lists = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if(role != _DELETION).alias("subsets"))
-    lists = scratch.materialize(lists.where((F.col("members") > 1) & (F.col("subsets") > 0)), "lists")
-    met = F.when(role == _SUBSET, F.col("members") - 1).when(role == _DELETION, F.col("subsets"))
-    met = met.otherwise(F.col("members") - F.col("subsets"))
-    shared = entries.join(lists, "bucket").select("bucket", "node", "band", "slot", met.alias("cost"))
-
     budgets = signed.groupBy(F.col("doc_id").alias("node"), "band")
     budgets = budgets.agg(*(F.max(name).alias(name) for name in ("segments", "steps", "n_shingles")))
-    steps = shared.join(budgets, ["node", "band"])
+    steps = _shared_entries(signed, scratch).join(budgets, ["node", "band"])
     steps = steps.withColumns({"segment": F.col("slot") - role, "second": role != _SUBSET})
     price = F.col("cost")
     if deletions:

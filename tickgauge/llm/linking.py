@@ -6,10 +6,12 @@ Texts are compared in tiles of at most two blocks, and a tile returns only a spa
    cost. That settles small groups, and turns a flood of near copies into one component.
 2. Only candidates that are still in different components meet, and only if other components hold enough of their
    shingles for a link. They are grouped anew, and each group hosts one grid of tiles for all its guests. A heavy
-   component is always a host, so its texts are never compared with each other.
+   component is always a host, so its texts are never compared with each other. A grid copies a text into many tiles,
+   so the tiles are filled in waves, each of at most about twice the weight of all candidates.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import map_portions
+from tickgauge.llm.waves import index_waves, total, waves
 from tickgauge.llm.words import Words
 from tickgauge.operators.components import connected_components
 from tickgauge.scratch import Scratch
@@ -61,9 +64,14 @@ def linked_components(
             return found
         unsettled = postings.join(buckets, "bucket")
         suspects = nodes.join(unsettled.select("node").distinct(), "node").join(texts.select("node", "text"), "node")
-        seats = _seats(_regrouped(unsettled, _viable(suspects, similarity, scratch), scratch), scratch)
-        more = _forests(_grid_tiles(seats, texts, block_bytes, scratch), similarity)
-        return connected_components(more.union(found))
+        with Scratch() as shingles:
+            unsettled = _regrouped(unsettled, _viable(suspects, similarity, shingles), scratch)
+        tiles = _grid_tiles(_seats(unsettled, scratch), block_bytes, scratch)
+        more = [
+            scratch.materialize(_forests(wave.join(texts.select("node", "text"), "node"), similarity), "links")
+            for wave in waves(tiles.drop("weight"), "tile", total(tiles, "weight"), 2 * total(texts, "weight"))
+        ]
+        return connected_components(reduce(DataFrame.union, [*more, found]))
 
 
 def _colliding(postings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -118,11 +126,15 @@ def _viable(suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     sets = map_portions(suspects.select(*node, "text"), hashed, f"{schema}, shingles array<long>")
     sets = scratch.materialize(sets.withColumn("shingles", F.array_distinct("shingles")), "suspects")
     entries = sets.select("node", "component", F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
-    shared = entries.join(scratch.materialize(spread.where("shared"), "shared-shingles"), "shingle")
+    counts = []
+    for wave in index_waves(entries, "shingle", total(sets, F.size("shingles"))):
+        spread = wave.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
+        shared = wave.join(scratch.materialize(spread.where("shared"), "shared-shingles"), "shingle")
+        counts.append(scratch.materialize(shared.groupBy("node").count(), "shared-counts"))
+    counted = reduce(DataFrame.union, counts).groupBy("node").agg(F.sum("count").alias("count"))
     part, whole = similarity.ratio.as_integer_ratio()
     enough = F.col("count") * whole >= F.size("shingles").cast("long") * part
-    return sets.join(shared.groupBy("node").count(), "node").where(enough).select(*node)
+    return sets.join(counted, "node").where(enough).select(*node)
 
 
 def _regrouped(postings: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -152,17 +164,17 @@ def _seats(postings: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(members.union(guests.select(*members.columns)).distinct(), "seats")
 
 
-def _grid_tiles(seats: DataFrame, texts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+def _grid_tiles(seats: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Cut each host's members and guests into blocks; a tile holds one block of either."""
     is_guest = F.col("is_guest")
     sides = {"member_blocks": ~is_guest, "guest_blocks": is_guest}
     blocks = (F.ceil(F.sum(F.when(side, F.col("weight"))) / block_bytes).alias(name) for name, side in sides.items())
     grids = scratch.materialize(seats.groupBy("host").agg(*blocks).where("guest_blocks > 0"), "grids")
-    seated = seats.join(grids, "host").join(texts.select("node", "text"), "node")
+    seated = seats.join(grids, "host")
     for name, side in sides.items():
         every_block = F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
         seated = seated.withColumn(name, F.explode(F.when(side, F.array(_block(name))).otherwise(every_block)))
-    return seated.select(F.xxhash64("host", *sides).alias("tile"), "node", "text")
+    return scratch.materialize(seated.select(F.xxhash64("host", *sides).alias("tile"), "node", "weight"), "tiles")
 
 
 def _forests(tiles: DataFrame, similarity: Similarity) -> DataFrame:
