@@ -67,12 +67,12 @@ def captures(pages: Iterable[tuple]) -> list[tuple]:
     return rows
 
 
-def secrets(text: str | None, rules: Iterable) -> list[tuple[str, int, int]]:
+def secrets(text: str | None, rules: Iterable, whole_kinds: tuple[str, ...] = ()) -> list[tuple[str, int, int]]:
     found = []
     for rule in rules:
         expression = re.compile(rule.pattern, re.ASCII | re.IGNORECASE * rule.ignore_case)
         matches = [m for m in expression.finditer(text or "") if len(m[expression.groups].encode()) >= rule.min_length]
-        found += [(rule.kind, *match.span(expression.groups)) for match in matches]
+        found += [(rule.kind, *match.span(0 if rule.kind in whole_kinds else expression.groups)) for match in matches]
     return sorted(found, key=lambda secret: secret[1])
 
 

@@ -22,7 +22,7 @@ PIECES += ["eyJ", ".", "@", "Bearer ", "://", "ghp_", "z" * 500]
 
 def test_the_query_lists_what_the_expressions_find(spark, sample_feed):
     def listed(text, rules):
-        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force.secrets(text, rules))
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force.secrets(text, rules, ("assign",)))
 
     expected = []
     for doc_id, text in stored(sample_feed, "documents", "doc_id", "text"):
@@ -33,6 +33,14 @@ def test_the_query_lists_what_the_expressions_find(spark, sample_feed):
     assert any(row[-1] for row in expected)
 
 
+def test_the_query_spans_an_assignment_from_its_name_but_judges_its_value(spark, tmp_path):
+    text = "\U0001f600 Token = '" + "a" * 24 + "' password=12345 Bearer " + "x" * 20
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:35,hex:11:35"
+    expected = (1, 1, 0, 1, brute_force.sha256(base), f"{base},bearer:59:79")
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [expected]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

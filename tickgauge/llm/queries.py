@@ -1,5 +1,7 @@
 """Ready-made reports: each applies one operator to the whole of ``documents`` or ``pages`` in a folder of tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tickgauge.llm.license_templates import MENTIONS
 from tickgauge.llm.packing import pack
 from tickgauge.llm.passage_dedup import remove_repeated_passages
 from tickgauge.llm.quality import judge_quality
-from tickgauge.llm.secret_scan import BASE_RULES, find_secrets
+from tickgauge.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.url_filter import judge_urls
 from tickgauge.llm.warc_writer import write_archives
@@ -65,7 +67,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """List where each document holds credentials, as ``kind:start:end``; count and fingerprint the base kinds."""
+    """List where each document holds credentials, as ``kind:start:end``; count and fingerprint the base kinds.
+
+    The span of a base kind is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -74,7 +79,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    rules = [replace(rule, whole_match=rule.kind in base) for rule in DEFAULT_RULES]
+    return find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -24,13 +24,15 @@ class Rule:
     """A kind of secret: the last group of ``pattern``, or all of the match if it has no group.
 
     Matches are leftmost and do not overlap within a rule; those with a secret under ``min_length`` bytes are then
-    dropped. Prefer that to a counted repetition, which multiplies the automaton's states.
+    dropped. Prefer that to a counted repetition, which multiplies the automaton's states. With ``whole_match`` the
+    span covers all of the match, such as a password together with its name; ``min_length`` still judges the secret.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     ignore_case: bool = False
+    whole_match: bool = False
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal keys.
@@ -70,6 +72,8 @@ class Scanner:
                 for match in expression.finditer(data.data, starts[stretch], ends[stretch]):
                     start, end = match.span(expression.groups)
                     if end - start >= rule.min_length:
+                        if rule.whole_match:
+                            start, end = match.span()
                         found.append((start, number, end))
 
         starts, numbers, ends = np.array(sorted(found), np.int64).reshape(-1, 3).T
