@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickgauge import scratch
@@ -10,7 +11,7 @@ from tickgauge.operators import components
 from tickgauge.operators.codec import decode_ticks
 from tickgauge.operators.ingest import usable
 from tickgauge.operators.zscores import score_in_own_windows
-from tickgauge.plans import feed, prices, scores
+from tickgauge.plans import feed, prices, scores, upkeep
 from tickgauge.plans.catalog import QUERIES
 from tickgauge.session import overridden
 from tickgauge.sources import files
@@ -110,3 +111,18 @@ def test_a_single_large_partition_is_written_by_several_tasks(spark, tmp_path):
         table.create(table.clustered(rows))
     per_file = table.read(spark).groupBy(F.input_file_name()).count()
     assert per_file.agg(F.sum("count"), F.max("count") < 15_000).first() == (40_000, True)
+
+
+def test_scores_are_divided_by_label_without_being_sorted(spark, awkward_feed, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path):
+        write(writer, path)
+        spark.read.parquet(path).createOrReplaceTempView("divided")
+        plans.append(spark.sql("EXPLAIN INSERT INTO divided SELECT * FROM divided").first()[0])
+        spark.catalog.dropTempView("divided")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert upkeep.zscore_last_closed(spark, awkward_feed).select("window").distinct().count() == 6
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan

@@ -3,16 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgauge.scratch import Scratch
+from tickgauge.session import overridden
 from tickgauge.sources import files
 
 # Adaptive execution merges the lanes of a small table again, and splits those of a large one further.
 _LANES_PER_PARTITION = 16
 
+# With a file open for each label, a task need not sort, and spill, all that it writes. One that meets more partitions
+# than this sorts the rest. Every open file buffers a row group, so those are kept small.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_FILE_OPTIONS = {"parquet.block.size": str(16 << 20)}
+
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
@@ -52,15 +58,15 @@ class ParquetTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table; fails if the folder exists."""
-        self._writer(rows).mode("errorifexists").parquet(self.path)
+        self._write(rows, "errorifexists")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all existing files as they are."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and no others. A replayed batch so replaces itself."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` their partition lacks. Only the partitions that they fall into are read."""
@@ -77,5 +83,7 @@ class ParquetTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._conformed(rows).write.partitionBy(*self.partitions)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = self._conformed(rows).write.partitionBy(*self.partitions).options(**_FILE_OPTIONS, **options)
+        with overridden(rows.sparkSession, _OPEN_FILES):
+            writer.mode(mode).parquet(self.path)
