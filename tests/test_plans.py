@@ -10,6 +10,7 @@ from tickgauge import scratch
 from tickgauge.operators import components
 from tickgauge.operators.codec import decode_ticks
 from tickgauge.operators.ingest import usable
+from tickgauge.operators.quality import archive_faults
 from tickgauge.operators.zscores import score_in_own_windows
 from tickgauge.plans import feed, prices, scores, upkeep
 from tickgauge.plans.catalog import QUERIES
@@ -126,3 +127,11 @@ def test_scores_are_divided_by_label_without_being_sorted(spark, awkward_feed, m
     assert upkeep.zscore_last_closed(spark, awkward_feed).select("window").distinct().count() == 6
     (plan,) = plans
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_faults_are_counted_by_as_many_tasks_as_the_ticks_call_for(spark, plan_of):
+    ticks = spark.range(2000).selectExpr("timestamp_seconds(id DIV 1000) timestamp", "'A' symbol", "id % 100D price")
+    faults = archive_faults(ticks, ticks_per_task=50)
+    tasks = str(max(40, spark.sparkContext.defaultParallelism))
+    assert re.findall(r"hashpartitioning\(timestamp.*, (\d+)\), REPARTITION_BY_NUM", plan_of(faults)) == [tasks] * 2
+    assert faults.drop("event_date").collect() == [("A", 2000, 0, 20, 1800, 2)]

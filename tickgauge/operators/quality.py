@@ -1,11 +1,14 @@
 """Reports on the quality of prices: faulty archive rows, misspelled symbols and pollers that disagree."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgauge.functions.statistics import is_valid_price, share
 from tickgauge.functions.timebins import PANE, bin_start, utc_date
 from tickgauge.operators.codec import decode_ticks
+from tickgauge.operators.groups import count_copies
 from tickgauge.operators.ingest import usable, with_quote
 from tickgauge.scratch import materialize
 
@@ -14,24 +17,34 @@ NARROW = "".join(map(chr, range(0x21, 0x7F)))
 FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
-def archive_faults(ticks: DataFrame) -> DataFrame:
+def archive_faults(ticks: DataFrame, ticks_per_task: int = 400_000) -> DataFrame:
     """Per symbol and UTC date, the ticks that would bias its statistics; null is a value in both.
 
     ``repeats`` counts further copies of a time and price, and ``conflicts`` the instants that have several
     different valid prices. Neither applies to ticks without time.
+
+    Nearly every tick is a group of its own, so the number of tasks follows the number of ticks. The prices of an
+    instant are dealt into lanes, which spreads a crowded one, and it then meets as one row per lane.
     """
+    tasks = max(ticks.sparkSession.sparkContext.defaultParallelism, math.ceil(ticks.count() / ticks_per_task))
     price, copies, is_timed = F.col("price"), F.col("copies"), F.col("timestamp").isNotNull()
-    quotes = ticks.groupBy("timestamp", "symbol", "price").agg(F.count("*").alias("copies"))
-    instants = quotes.groupBy("timestamp", "symbol").agg(
+    valid_price = F.when(is_timed & is_valid_price(price), price)
+    instant, lane = ["timestamp", "symbol"], ["timestamp", "symbol", "lane"]
+    dealt = count_copies(ticks.select(*instant, "price")).withColumn("lane", F.pmod(F.xxhash64(price), F.lit(tasks)))
+    quotes = dealt.repartition(tasks, *lane).groupBy(*lane, "price").agg(F.sum(copies).alias("copies"))
+    lanes = quotes.groupBy(*lane).agg(
         F.sum(copies).alias("ticks"),
         F.sum(F.when(price.isNull(), copies)).alias("unpriced"),
         F.sum(F.when(~is_valid_price(price), copies)).alias("out_of_range"),
         F.sum(F.when(is_timed, copies - 1)).alias("repeats"),
-        (F.count_if(is_timed & is_valid_price(price)) > 1).cast("int").alias("conflicts"),
+        F.min(valid_price).alias("low"),
+        F.max(valid_price).alias("high"),
     )
-    counts = instants.drop("timestamp", "symbol").columns
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in lanes.drop(*lane, "low", "high").columns]
+    in_conflict = (F.min("low") < F.max("high")).alias("in_conflict")
+    instants = lanes.repartition(tasks, *instant).groupBy(*instant).agg(*counts, in_conflict)
     days = instants.groupBy("symbol", utc_date("timestamp").alias("event_date"))
-    return days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    return days.agg(*counts, F.count_if("in_conflict").alias("conflicts"))
 
 
 def plain_spelling(symbol: Column | str) -> Column:
