@@ -68,6 +68,15 @@ def test_a_symbol_that_turns_hot_is_spread_and_its_statistics_take_few_rows(spar
     assert per_task.agg(F.sum("count"), F.max("count") < 3500).first() == (6000, True)
 
 
+def test_the_ticks_and_statistics_of_a_block_share_their_state_rows(spark, tmp_path, topic, target, run):
+    stats = FolderTopic(str(tmp_path / "stats"))
+    deliver(stats, [packed_stats("A", end, ("30s", float(end), 1.0)) for end in range(0, 300, 30)])
+    deliver(topic, [tick("A", second, second) for second in range(300)])
+    query = last_closed.start_last_closed_zscores(spark, topic, stats, target, run)
+    assert rows_of(spark.read.parquet(target), "timestamp", "zscore_price") == [(n, n % 30) for n in range(300)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * last_closed.DEFAULT_SALTS
+
+
 def test_only_hot_keys_get_salts(spark, awkward_feed):
     assert last_closed.suggest_salts(Dataset(spark, awkward_feed).envelopes(TICKS))["HOT"] > 4
     evenly_spread = messages([tick(str(n % 50), 0, 1) for n in range(500)])

@@ -16,6 +16,8 @@ from tickgauge.scratch import materialize
 MAX_GROUP_ROWS = 200_000
 # Sending a frame back to Spark costs about as much as computing a small one, so several go together.
 _FRAMES_PER_BATCH = 16
+# A task looks for rows of the same key among this many bytes at a time.
+_BUNDLING_BYTES = 16 << 20
 
 GroupWalker = Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
@@ -53,6 +55,39 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(counted, f"{rows.schema.toDDL()}, copies bigint")
 
 
+def bundled(rows: DataFrame, keys: Sequence[str], name: str, size: int = 128) -> DataFrame:
+    """Gather the rows of each key into arrays ``name`` of at most ``size`` structs, which hold their other columns.
+
+    A streaming join pays for every row that it stores or looks up, whatever its size. This goes ahead of it, without
+    state and without waiting for a later batch. Every row is in exactly one array, but arrays need not be full.
+    """
+    keys, members = list(keys), rows.drop(*keys).columns
+
+    def bundles(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches)
+        numbered = held.select(keys).append_column("_row", pa.array(np.arange(len(held))))
+        places = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])["_row_list"].combine_chunks()
+        order, bounds = places.flatten().to_numpy(), places.offsets.to_numpy()
+        firsts = np.flatnonzero((np.arange(len(held)) - np.repeat(bounds[:-1], np.diff(bounds))) % size == 0)
+        structs = held.select(members).take(order).to_struct_array().combine_chunks()
+        arrays = pa.ListArray.from_arrays(np.append(firsts, len(held)).astype(np.int32), structs)
+        yield from held.select(keys).take(order[firsts]).append_column(name, arrays).to_batches()
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for batch in filter(len, batches):
+            held.append(batch)
+            held_bytes += batch.nbytes
+            if held_bytes >= _BUNDLING_BYTES:
+                yield from bundles(held)
+                held, held_bytes = [], 0
+        if held:
+            yield from bundles(held)
+
+    schema = rows.select(*keys, F.array(F.struct(*members)).alias(name)).schema.toNullable()
+    return rows.repartition(*keys).mapInArrow(gathered, schema)
+
+
 def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups with at most ``max_rows`` rows from the rest (None if there is no rest)."""
     crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)

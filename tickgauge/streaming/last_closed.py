@@ -3,8 +3,9 @@
 The z-score stage only scores ticks that fall exactly on a window's end, which few do. Here every tick meets
 the window of each size that ended where its own began.
 
-The stream-stream join is keyed by symbol and five-minute block. A statistics message is kept as one row, with all its
-labels, in each block that it applies to: at most twelve. Both sides are released once their block has closed.
+The stream-stream join is keyed by symbol and five-minute block. A batch's ticks of one key are kept as one row, and
+so are its statistics entries, in each block that they apply to: at most twelve. A crowded key takes several rows. Both
+sides are released once their block has closed.
 
 Adaptive execution cannot split a hot key of a streaming join, and any symbol can turn hot. Each is therefore spread
 over ``DEFAULT_SALTS`` tasks, or over as many as ``salts`` gives for it or, under the name ``*``, for all others. Salts
@@ -30,7 +31,7 @@ from tickgauge.functions.timebins import (
     window_seconds,
 )
 from tickgauge.operators.codec import decode_stats, decode_ticks
-from tickgauge.operators.groups import count_copies
+from tickgauge.operators.groups import bundled, count_copies
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.slicing import SAMPLES_PER_SLICE
 from tickgauge.operators.zscores import pack_scores
@@ -49,21 +50,8 @@ _BLOCK = 5 * MINUTE
 
 def score_live_ticks(ticks: DataFrame, stats: DataFrame, lateness: int, salts: Salts | None = None) -> DataFrame:
     """Join streams of tick and statistics messages: a row per tick and matching entry, as soon as both are in."""
-    ways, block_end = _ways(salts or {}), shifted("block", _BLOCK)
-    prices = watermarked(identified(decode_ticks(ticks)), lateness).select(
-        CLOCK,
-        *MESSAGE_ID,
-        "timestamp",
-        "symbol",
-        "price",
-        bin_start("timestamp", _BLOCK).alias("block"),
-        F.pmod(F.hash(*MESSAGE_ID), ways).alias("salt"),
-    )
-    baselines = _baselines(stats, lateness).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    pairs = open_until(prices, block_end).join(open_until(baselines, block_end), [CLOCK, "block", "symbol", "salt"])
-    age = F.unix_micros("timestamp") - F.col("since")
-    current = pairs.where((age >= 0) & (age < micros(F.col("longest"))))
-    matches = current.select("*", F.inline("entries")).where(age < micros(F.col("seconds")))
+    pairs = _ticks_with_entries(ticks, stats, lateness, salts)
+    matches = pairs.withColumn("entry", F.explode("entries")).where(_applies(F.col("entry"))).select("*", "entry.*")
     repeated = matches.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     scores = repeated.select(CLOCK, *MESSAGE_ID, "timestamp", "symbol", "price", "window", price_zscore())
     return open_until(scores, bin_end("timestamp", PANE))
@@ -110,20 +98,42 @@ def suggest_salts(messages: DataFrame) -> dict[str, int]:
     return dict(panes.groupBy("symbol").agg(ways.alias("ways")).where(F.col("ways") > DEFAULT_SALTS).collect())
 
 
-def _baselines(stats: DataFrame, lateness: int) -> DataFrame:
-    """Per message and block, the ``entries`` that apply for their ``seconds`` from the instant ``since`` on."""
+def _ticks_with_entries(ticks: DataFrame, stats: DataFrame, lateness: int, salts: Salts | None) -> DataFrame:
+    """Each tick beside each array of ``entries`` of its symbol and block."""
+    ways, block_end = _ways(salts or {}), shifted("block", _BLOCK)
+    placed = identified(decode_ticks(ticks)).select(
+        *MESSAGE_ID,
+        "timestamp",
+        "symbol",
+        "price",
+        bin_start("timestamp", _BLOCK).alias("block"),
+        F.pmod(F.hash(*MESSAGE_ID), ways).alias("salt"),
+    )
+
+    def side(rows: DataFrame, keys: list[str], name: str, time: str) -> DataFrame:
+        bundles = bundled(rows, keys, name).withColumn("newest", F.array_max(f"{name}.{time}"))
+        return open_until(watermarked(bundles, lateness, "newest").drop("newest"), block_end)
+
+    prices = side(placed, ["block", "symbol", "salt"], "ticks", "timestamp")
+    baselines = side(_baselines(stats), ["block", "symbol"], "entries", "since")
+    baselines = baselines.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    pairs = prices.join(baselines, [CLOCK, "block", "symbol", "salt"])
+    return pairs.select(CLOCK, "symbol", "entries", F.inline("ticks"))
+
+
+def _applies(entry: Column) -> Column:
+    """Whether an entry's window ended where the tick's own window of that size began."""
+    age = F.unix_micros("timestamp") - F.unix_micros(entry["since"])
+    return (age >= 0) & (age < micros(entry["seconds"]))
 
-    def sized(entry: Column) -> Column:
-        return entry.withField("seconds", window_seconds(entry["window"]))
 
+def _baselines(stats: DataFrame) -> DataFrame:
+    """A row per entry and block. An entry applies for its ``seconds`` from the instant ``since`` on."""
     messages = identified(decode_stats(count_copies(stats.select("msg_value"))))
-    entries = F.transform(F.coalesce("windows", F.array("flat_entry")), sized)
-    aligned = F.filter(entries, lambda entry: bin_offset("timestamp", entry["seconds"]) == 0)
-    packed = messages.select("timestamp", "symbol", "copies", aligned.alias("entries")).where(F.size("entries") > 0)
-    timed = watermarked(packed, lateness).withColumn("longest", F.array_max("entries.seconds"))
-    blocks = F.explode(bins_from(bin_start("timestamp", _BLOCK), F.col("longest"), _BLOCK)).alias("block")
-    since = F.unix_micros("timestamp").alias("since")
-    return timed.select(CLOCK, "symbol", "copies", "entries", "longest", since, blocks)
+    listed = F.inline(F.coalesce("windows", F.array("flat_entry")))
+    entries = messages.select("symbol", F.col("timestamp").alias("since"), "copies", listed)
+    aligned = entries.withColumn("seconds", window_seconds("window")).where(bin_offset("since", F.col("seconds")) == 0)
+    return aligned.withColumn("block", F.explode(bins_from(bin_start("since", _BLOCK), F.col("seconds"), _BLOCK)))
 
 
 def _ways(salts: Salts) -> Column:
