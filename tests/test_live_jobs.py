@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.crashes import crash_after, forget_last_commit
 from tests.feeds import WINDOWS, deliver, messages, packed_scores, packed_stats, tick
+from tickgauge.operators.codec import decode_zscores
 from tickgauge.plans.definitions import definitions
 from tickgauge.session import MIN_SLICE_ROWS_SETTING, overridden
 from tickgauge.sources.dataset import TICKS, ZSCORES, Dataset
@@ -77,6 +78,24 @@ def test_the_ticks_and_statistics_of_a_block_share_their_state_rows(spark, tmp_p
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * last_closed.DEFAULT_SALTS
 
 
+def test_a_tick_waits_for_its_message_as_one_row_that_later_statistics_join(spark, tmp_path, topic, run):
+    stats, zscores = FolderTopic(str(tmp_path / "stats")), FolderTopic(str(tmp_path / "zscores"))
+    early = packed_stats("A", 0, ("30s", 1.0, 1.0), ("1m", 1.0, 2.0))
+    deliveries = [
+        ([tick("A", 1, 5), tick("A", 70, 5)], [early, early]),
+        ([tick("B", 9000, 1)], [packed_stats("A", 0, ("1m", 1.0, 4.0)), packed_stats("B", 9000, ("1m", 1.0, 1.0))]),
+    ]
+    held = []
+    for new_ticks, new_stats in deliveries:
+        deliver(topic, new_ticks)
+        deliver(stats, new_stats)
+        query = last_closed.start_last_closed_messages(spark, topic, stats, zscores, run, {"*": 1})
+        held.append(sorted(state.numRowsTotal for state in query.lastProgress.stateOperators))
+    published = rows_of(decode_zscores(zscores.read(spark)), "timestamp", "windows")
+    assert published == [(1, [("1m", 1.0), ("1m", 2.0), ("1m", 2.0), ("30s", 4.0), ("30s", 4.0)])]
+    assert held[0] == [1, 2]
+
+
 def test_only_hot_keys_get_salts(spark, awkward_feed):
     assert last_closed.suggest_salts(Dataset(spark, awkward_feed).envelopes(TICKS))["HOT"] > 4
     evenly_spread = messages([tick(str(n % 50), 0, 1) for n in range(500)])

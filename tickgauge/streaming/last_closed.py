@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickgauge.functions.statistics import price_zscore
+from tickgauge.functions.statistics import price_zscore, zscore
 from tickgauge.functions.timebins import (
     MINUTE,
     PANE,
@@ -30,11 +30,10 @@ from tickgauge.functions.timebins import (
     shifted,
     window_seconds,
 )
-from tickgauge.operators.codec import decode_stats, decode_ticks
+from tickgauge.operators.codec import decode_stats, decode_ticks, with_fields
 from tickgauge.operators.groups import bundled, count_copies
 from tickgauge.operators.ingest import identified
 from tickgauge.operators.slicing import SAMPLES_PER_SLICE
-from tickgauge.operators.zscores import pack_scores
 from tickgauge.session import min_slice_rows, task_count
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.topics import Topic
@@ -75,9 +74,11 @@ def start_last_closed_messages(
     """Publish each tick's last-closed scores as one z-score message, once both streams have passed its pane."""
 
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
-        scores = score_live_ticks(tick_stream, stats_stream, run.lateness, salts)
-        per_tick = pack_scores(scores, [CLOCK, *MESSAGE_ID, "timestamp", "symbol"])
-        return per_tick.select("timestamp", "symbol", "windows")
+        scored = _scores_per_tick(_ticks_with_entries(tick_stream, stats_stream, run.lateness, salts))
+        # A tick has further rows where its statistics came in several batches.
+        per_tick = open_until(scored, bin_end("timestamp", PANE)).groupBy(CLOCK, *MESSAGE_ID, "timestamp", "symbol")
+        windows = F.sort_array(F.flatten(F.collect_list("scores"))).alias("windows")
+        return per_tick.agg(windows).select("timestamp", "symbol", "windows")
 
     return start_publishing(spark, run, [ticks, stats], build, zscores)
 
@@ -121,6 +122,17 @@ def _ticks_with_entries(ticks: DataFrame, stats: DataFrame, lateness: int, salts
     return pairs.select(CLOCK, "symbol", "entries", F.inline("ticks"))
 
 
+def _scores_per_tick(pairs: DataFrame) -> DataFrame:
+    """The ticks to which any of their ``entries`` apply, with an array of those ``scores`` in their place."""
+
+    def scores(entry: Column) -> Column:
+        value = zscore(F.col("price"), entry["avg_price"], entry["std_price"]).alias("zscore_price")
+        return F.array_repeat(F.struct(entry["window"].alias("window"), value), entry["copies"].cast("int"))
+
+    listed = F.flatten(F.transform(F.filter("entries", _applies), scores)).alias("scores")
+    return with_fields(pairs, F.struct(listed), pairs.drop("entries").columns).where(F.size("scores") > 0)
+
+
 def _applies(entry: Column) -> Column:
     """Whether an entry's window ended where the tick's own window of that size began."""
     age = F.unix_micros("timestamp") - F.unix_micros(entry["since"])
