@@ -3,11 +3,13 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -94,6 +96,50 @@ def test_a_large_index_is_shuffled_a_part_at_a_time(spark, monkeypatch):
     assert 0 < 3 * max(sizes[0]) < sum(sizes[0])
 
 
+def most_rows_exploded(rows):
+    """The most rows that one explode yields when ``rows`` are collected, by Spark's own count."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    most, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Generate":
+            most = max(most, step.longMetric("numOutputRows").value())
+    return most
+
+
+@pytest.mark.parametrize("module", [jaccard_join, linking], ids=["signatures", "shingles"])
+def test_a_wave_explodes_only_its_own_entries(spark, monkeypatch, module):
+    exploded, needed = [], []
+
+    def counted(*arguments):
+        for wave in waves.index_waves(*arguments):
+            exploded.append(most_rows_exploded(wave))
+            needed.append(wave.count())
+            yield wave
+
+    monkeypatch.setattr(module, "index_waves", counted)
+    docs = [(n, edited(words("family", 90), n, 2)) for n in range(30)]
+    with overridden(spark, {linking.BLOCK_BYTES_SETTING: "15000", waves.MIN_WAVE_BYTES_SETTING: "1"}):
+        assert rows_of(jaccard_components(documents(spark, docs))) == brute_force.near_duplicates(docs, 5, "0.8")
+    assert 0 < 2 * max(needed) < sum(needed)
+    assert exploded == needed
+
+
+@pytest.mark.parametrize(("min_wave_bytes", "count"), [(1, 4), (120, 2), (180, 2), (240, 1)])
+def test_waves_hold_every_entry_once_and_split_no_key(spark, min_wave_bytes, count):
+    keys = [np.array(row, np.int64) for row in ([], [-(2**63), -3, -2, -1, 7, 7], [], [7], [2, 1, 0, -1, -2], [])]
+    columns = waves.index_columns("key", place=[np.arange(len(row)) for row in keys], key=keys)
+    schema = StructType.fromDDL(f"owner long, {waves.index_schema('place long, key long')}")
+    index = spark.createDataFrame(pa.table([np.arange(len(keys)), *columns], schema.names), schema)
+    with overridden(spark, {waves.MIN_WAVE_BYTES_SETTING: str(min_wave_bytes)}):
+        parts = [rows_of(wave) for wave in waves.index_waves(index, "owner")]
+    expected = [(owner, *entry) for owner, row in enumerate(keys) for entry in enumerate(row.tolist())]
+    assert len(parts) == count and sorted(entry for part in parts for entry in part) == expected
+    assert sum(len({key for *_, key in part}) for part in parts) == len({key for *_, key in expected})
+
+
 def test_a_large_grid_is_filled_a_part_at_a_time_and_loses_no_link(spark, seats):
     chain = words("chain", 300)
     docs = [(n, " ".join(chain[5 * n : 5 * n + 60])) for n in range(40) if n % 5]

@@ -27,7 +27,7 @@ from tickgauge.llm.linking import linked_components
 from tickgauge.llm.sieve import join_listed
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import identified_texts, map_portions, with_texts
-from tickgauge.llm.waves import index_waves, total
+from tickgauge.llm.waves import index_columns, index_schema, index_waves
 from tickgauge.llm.words import Words
 from tickgauge.scratch import Scratch, materialize
 
@@ -35,10 +35,8 @@ from tickgauge.scratch import Scratch, materialize
 _BAND_GROWTH = 1.5
 # An index entry is a subset for first steps, or a subset or one of its deletions for second steps.
 _ROLES = _SUBSET, _NEAR_SUBSET, _DELETION = range(3)
-_SIGNED = (
-    "doc_id long, n_shingles long, digest binary, band int, segments int, steps int, slots array<int>, "
-    "buckets array<long>"
-)
+_ENTRY = "slot int, bucket long"
+_SIGNED = f"doc_id long, n_shingles long, digest binary, band int, segments int, steps int, {index_schema(_ENTRY)}"
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -123,17 +121,18 @@ def _signed(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFr
     partitioning = Partitioning(similarity)
 
     def rows(portion: pa.RecordBatch) -> Iterator[tuple]:
-        words = Words.of(portion["text"])
-        per_text = np.split(words.shingle_hashes(similarity.width), words.shingle_bounds(similarity.width)[1:-1])
-        for doc_id, hashes in zip(portion["doc_id"].to_pylist(), per_text):
-            hashes.sort()
-            shingles = np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+        sets = Words.of(portion["text"]).shingle_sets(similarity.width)
+        for doc_id, shingles in zip(portion["doc_id"].to_pylist(), sets):
             digest = xxhash.xxh3_128_digest(shingles)
             for band, segments, steps in partitioning.bands(len(shingles)):
                 entries = _index_entries(shingles, band, segments if len(shingles) else 0, deletions)
                 yield doc_id, len(shingles), digest, band, segments, steps, *entries
 
-    return map_portions(texts.select("doc_id", "text"), lambda portion: list(zip(*rows(portion))), _SIGNED)
+    def columns(portion: pa.RecordBatch) -> list:
+        *described, slots, buckets = zip(*rows(portion))
+        return [*described, *index_columns("bucket", slot=slots, bucket=buckets)]
+
+    return map_portions(texts.select("doc_id", "text"), columns, _SIGNED)
 
 
 def _shared_entries(signed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -142,10 +141,8 @@ def _shared_entries(signed: DataFrame, scratch: Scratch) -> DataFrame:
     sizes = F.count("*").alias("members"), F.count_if(role != _DELETION).alias("subsets")
     met = F.when(role == _SUBSET, F.col("members") - 1).when(role == _DELETION, F.col("subsets"))
     cost = met.otherwise(F.col("members") - F.col("subsets")).alias("cost")
-    entries = signed.select("doc_id", "band", "slots", F.posexplode("buckets").alias("place", "bucket"))
-    entries = entries.select(F.col("doc_id").alias("node"), "band", F.get("slots", "place").alias("slot"), "bucket")
     parts = []
-    for wave in index_waves(entries, "bucket", total(signed, F.size("slots"))):
+    for wave in index_waves(signed.withColumnRenamed("doc_id", "node"), "node", "band"):
         lists = scratch.materialize(wave.groupBy("bucket").agg(*sizes).where("members > 1 and subsets > 0"), "lists")
         shared = wave.join(lists, "bucket").select("bucket", "node", "band", "slot", cost)
         parts.append(scratch.materialize(shared, "shared-entries"))

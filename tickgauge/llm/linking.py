@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickgauge.llm.similarity import Similarity
 from tickgauge.llm.texts import map_portions
-from tickgauge.llm.waves import index_waves, total, waves
+from tickgauge.llm.waves import index_columns, index_schema, index_waves, total, waves
 from tickgauge.llm.words import Words
 from tickgauge.operators.components import connected_components
 from tickgauge.scratch import Scratch
@@ -118,22 +118,20 @@ def _viable(suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     """
 
     def hashed(portion: pa.RecordBatch) -> list:
-        words = Words.of(portion["text"])
-        bounds, hashes = words.shingle_bounds(similarity.width), words.shingle_hashes(similarity.width).view(np.int64)
-        return [*portion.columns[:-1], pa.LargeListArray.from_arrays(bounds, hashes)]
+        shingles = [hashes.view(np.int64) for hashes in Words.of(portion["text"]).shingle_sets(similarity.width)]
+        return [*portion.columns[:-1], *index_columns("shingle", shingle=shingles)]
 
     node, schema = ["node", "component", "weight", "heavy"], "node long, component long, weight long, heavy boolean"
-    sets = map_portions(suspects.select(*node, "text"), hashed, f"{schema}, shingles array<long>")
-    sets = scratch.materialize(sets.withColumn("shingles", F.array_distinct("shingles")), "suspects")
-    entries = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    sets = map_portions(suspects.select(*node, "text"), hashed, f"{schema}, {index_schema('shingle long')}")
+    sets = scratch.materialize(sets, "suspects")
     counts = []
-    for wave in index_waves(entries, "shingle", total(sets, F.size("shingles"))):
+    for wave in index_waves(sets, "node", "component"):
         spread = wave.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
         shared = wave.join(scratch.materialize(spread.where("shared"), "shared-shingles"), "shingle")
         counts.append(scratch.materialize(shared.groupBy("node").count(), "shared-counts"))
     counted = reduce(DataFrame.union, counts).groupBy("node").agg(F.sum("count").alias("count"))
     part, whole = similarity.ratio.as_integer_ratio()
-    enough = F.col("count") * whole >= F.size("shingles").cast("long") * part
+    enough = F.col("count") * whole >= F.col("n_entries") * part
     return sets.join(counted, "node").where(enough).select(*node)
 
 

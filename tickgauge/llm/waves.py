@@ -1,32 +1,65 @@
 """Cutting a large shuffle into waves. Each wave's result is written, and its files dropped, before the next starts."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickgauge.llm.arrays import offsets_of
+
 # A shuffle of up to this size is left whole, since every wave reads its source again.
 MIN_WAVE_BYTES_SETTING = "spark.tickgauge.llm.minWaveBytes"
 _DEFAULT_MIN_WAVE_BYTES = 128 << 20
 
 _BYTES_PER_ENTRY = 20
-_INDEX_WAVES = 4
+_INDEX_PARTS = [f"part_{part}" for part in range(4)]
 
 
 def waves(rows: DataFrame, hashed_key: str, total_bytes: int, wave_bytes: int) -> Iterator[DataFrame]:
     """All ``rows``, in one part or more of about ``wave_bytes`` each. The rows of a key lie in the same part."""
-    least = int(rows.sparkSession.conf.get(MIN_WAVE_BYTES_SETTING, str(_DEFAULT_MIN_WAVE_BYTES)))
-    count = max(1, math.ceil(total_bytes / max(wave_bytes, least, 1)))
+    count = max(1, math.ceil(total_bytes / max(wave_bytes, _min_wave_bytes(rows), 1)))
     return (rows.where(F.pmod(hashed_key, F.lit(count)) == wave) for wave in range(count))
 
 
-def index_waves(entries: DataFrame, hashed_key: str, count: int) -> Iterator[DataFrame]:
-    """Waves of ``count`` exploded hashes, each of which takes less disk than the table of their arrays."""
-    size = count * _BYTES_PER_ENTRY
-    return waves(entries, hashed_key, size, math.ceil(size / _INDEX_WAVES))
+def index_schema(fields: str) -> str:
+    """The schema of ``index_columns``, for entries with the schema ``fields``."""
+    return ", ".join(["n_entries long", *(f"{part} array<struct<{fields}>>" for part in _INDEX_PARTS)])
+
+
+def index_columns(hashed_key: str, **fields: Sequence[np.ndarray]) -> list[pa.Array]:
+    """Each row's ``n_entries``, and its entries dealt over several columns by key. A field has one array per row.
+
+    Parquet stores columns apart, so a wave neither reads nor explodes the entries of another.
+    """
+    bounds = offsets_of([len(keys) for keys in fields[hashed_key]])
+    flat = {name: np.concatenate(arrays) for name, arrays in fields.items()}
+    entries = pa.StructArray.from_arrays(list(flat.values()), list(flat))
+    homes = flat[hashed_key] % len(_INDEX_PARTS)
+    places = (np.flatnonzero(homes == part) for part in range(len(_INDEX_PARTS)))
+    parts = (pa.LargeListArray.from_arrays(np.searchsorted(own, bounds), entries.take(own)) for own in places)
+    return [pa.array(np.diff(bounds)), *parts]
+
+
+def index_waves(index: DataFrame, *kept: str) -> Iterator[DataFrame]:
+    """One row per entry of a written table with ``index_columns``: the ``kept`` columns, then the entry's fields.
+
+    The entries of a key lie in the same wave. A wave of a large index takes less disk than the table.
+    """
+    part_bytes = total(index, "n_entries") * _BYTES_PER_ENTRY // len(_INDEX_PARTS)
+    together = max(1, _min_wave_bytes(index) // max(part_bytes, 1))
+    for first in range(0, len(_INDEX_PARTS), together):
+        entries = reduce(F.concat, map(F.col, _INDEX_PARTS[first : first + together])).alias("entries")
+        yield index.select(*kept, entries).select(*kept, F.inline("entries"))
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:
     """The sum of ``amount``; 0 without rows."""
     return rows.agg(F.sum(amount)).first()[0] or 0
+
+
+def _min_wave_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_WAVE_BYTES_SETTING, str(_DEFAULT_MIN_WAVE_BYTES)))

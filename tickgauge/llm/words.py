@@ -59,6 +59,12 @@ class Words:
             hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + column
         return mix(hashed)
 
+    def shingle_sets(self, width: int) -> Iterator[np.ndarray]:
+        """The distinct ``shingle_hashes`` of each text, in ascending order."""
+        for hashes in np.split(self.shingle_hashes(width), self.shingle_bounds(width)[1:-1]):
+            hashes.sort()
+            yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
     def shingle_codes(self, width: int) -> np.ndarray:
         """Numbers that are equal exactly for equal shingles, among these texts."""
         coded = np.int64(0)
