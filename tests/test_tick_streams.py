@@ -11,6 +11,7 @@ from tests.feeds import deliver, tick
 from tickgauge.models.base import LinearModel
 from tickgauge.operators.codec import decode_rows, decode_ticks
 from tickgauge.plans import live
+from tickgauge.session import overridden, task_count
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.topics import FolderTopic
 from tickgauge.streaming import screening, waits
@@ -52,6 +53,34 @@ def test_waits_keep_the_64_bit_ids_of_published_messages(spark, ticks, published
     assert_same_rows(decode_rows(published.read(spark), waits.MESSAGE).select(*MESSAGE_ID), expected)
 
 
+def test_waits_of_many_symbols_share_few_keys_which_outlast_a_change_of_partitions(spark, ticks, published, run):
+    symbols = [f"S{number}" for number in range(20 * task_count(spark))]
+    deliver(ticks, [tick(symbol, 100, 2) for symbol in symbols])
+    query = waits.start_waits(spark, ticks, published, run)
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= task_count(spark)
+
+    deliver(ticks, [*(tick(symbol, 105, 3) for symbol in reversed(symbols)), tick("LAST", 171, 1)])
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(task_count(spark) + 3)}):
+        waits.start_waits(spark, ticks, published, run)
+    found = rows_of(decode_rows(published.read(spark), waits.MESSAGE).drop(*MESSAGE_ID))
+    assert found == [(symbol, 100, 2, 5, None) for symbol in sorted(symbols)]
+
+
+def test_symbols_of_one_lane_never_end_each_others_waits(spark, ticks, published, run, monkeypatch):
+    monkeypatch.setattr(waits, "task_count", lambda _: 1)
+    # Made-up spellings that differ only slightly, with ticks at both edges of a block and of its context.
+    symbols = sorted(["", "A", "a", "A ", "A\0", "A\0B", "\uff21"])
+    quotes = [tick(symbol, second, n + 1) for n, symbol in enumerate(symbols) for second in (0, 899.999999, 959.999999)]
+    unusable = [None, tick(None, 1, 99), tick("A", 1, None), tick("A", 2, "NaN"), tick("A", 3, -1)]
+    deliver(ticks, [*quotes, *unusable, *[tick("a", 930, 0.5)] * 2, tick("LAST", 990, 1)])
+    waits.start_waits(spark, ticks, published, run)
+    assert rows_of(decode_rows(published.read(spark), waits.MESSAGE).drop(*MESSAGE_ID, "price")) == [
+        (symbol, second, None, 30.000001 if symbol == "a" and second else None)
+        for symbol in symbols
+        for second in (0, 899.999999)
+    ]
+
+
 def test_screening_holds_most_spikes_and_few_ordinary_ticks(spark, sample_feed):
     usable = "symbol IS NOT NULL AND timestamp IS NOT NULL AND isfinite(price) AND price > 0"
     expected = sql_frame("SELECT msg_partition, msg_offset, msg_time FROM {{live_ticks}} WHERE " + usable, sample_feed)

Settle many symbols per Python call in stream_higher_lower_waits

Symptom: stream_higher_lower_waits took 5139 CPU seconds a GB on 1.2 million ticks, 4275 of them in Python.
Evidence: Its two keyed-state stages ran for 56 and 64 task seconds with only 3 and 4 in the JVM. Every symbol and block was a key, and each key paid twice for its own pandas frames.
Fix: Symbols are dealt into one lane per shuffle task, and a lane's block is settled in one call. Unused fields stay out of it and the search table stops at the horizon, so a tick takes less memory. The checkpoint keeps the lane count; older checkpoints of this job cannot be resumed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1480 -> 642 s, shuffle 0.43 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6082 -> 1931 s, shuffle 2.59 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.01 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1389 -> 749 s, shuffle 0.43 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.67 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -4,7 +4,7 @@ A symbol's ticks are keyed by *block* of time, so a hot symbol's backlog spreads
 with its block. Ticks near a block's edge are also sent to the neighbouring block, as context that gives no result.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,14 +30,16 @@ def in_blocks(ticks: DataFrame, seconds: int, reach: int, *keep: str) -> DataFra
     return copies.withColumns(fields).select(*BLOCK_KEY, *TICK.names, *keep)
 
 
-def in_order(frames: Iterable[pd.DataFrame], stored: bytes = b"") -> np.ndarray:
-    """The ticks of some frames and of a key's state, by time and then by arrival."""
-    arrived = (np.rec.fromarrays([frame[name].to_numpy() for name in TICK.names], TICK) for frame in frames)
-    ticks = np.concatenate([np.frombuffer(stored, TICK), *arrived], dtype=TICK)
-    return ticks[np.lexsort([ticks[name] for name in reversed(_ORDER)])]
+def in_order(
+    frames: Iterable[pd.DataFrame], stored: bytes = b"", layout: np.dtype = TICK, order: Sequence[str] = _ORDER
+) -> np.ndarray:
+    """The ticks of some frames and of a key's state in ``order``, which by default is by time and then by arrival."""
+    arrived = (np.rec.fromarrays([frame[name].to_numpy() for name in layout.names], layout) for frame in frames)
+    ticks = np.concatenate([np.frombuffer(stored, layout), *arrived], dtype=layout)
+    return ticks[np.lexsort([ticks[name] for name in reversed(order)])]
 
 
-def as_frame(symbol: str, ticks: np.ndarray, **results: np.ndarray) -> pd.DataFrame:
-    """Ticks in the layout ``RESULT``, followed by their results."""
+def as_frame(symbol: str | np.ndarray, ticks: np.ndarray, **results: np.ndarray) -> pd.DataFrame:
+    """Ticks in the layout ``RESULT``, followed by their results. ``symbol`` is that of all ticks, or one for each."""
     fields = {name: ticks[name] for name in ("msg_partition", "msg_offset", "micros", "price")}
     return pd.DataFrame({"symbol": symbol, **fields, **results})

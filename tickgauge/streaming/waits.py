@@ -1,6 +1,10 @@
-"""How long after each live tick its symbol was first quoted higher, and first quoted lower."""
+"""How long after each live tick its symbol was first quoted higher, and first quoted lower.
 
-from collections.abc import Iterator
+Handing a key to Python costs far more than settling an ordinary symbol's block. Symbols are therefore dealt into
+*lanes*, as many as a shuffle has tasks, and the symbols of a lane share a key for each block.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -12,6 +16,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickgauge.functions.timebins import MICROS_PER_SECOND, MINUTE
 from tickgauge.operators.codec import MICROSECONDS, decode_ticks
 from tickgauge.operators.ingest import usable
+from tickgauge.session import task_count
+from tickgauge.sources import files
 from tickgauge.sources.topics import Topic
 from tickgauge.streaming import blocks
 from tickgauge.streaming.event_time import CLOCK, for_pandas, watermarked
@@ -20,6 +26,11 @@ from tickgauge.streaming.runner import Run, start_publishing
 _WAITS = "higher_seconds double, lower_seconds double"
 MESSAGE = f"msg_partition bigint, msg_offset bigint, symbol string, timestamp timestamp, price double, {_WAITS}"
 
+_STATE = "symbols array<string>, ticks binary"
+_FIELDS = ("micros", "msg_partition", "msg_offset", "price")
+# A tick's ``series`` is the place of its symbol among the ``symbols`` of its key.
+_TICK = np.dtype([("series", "<i8"), *((name, blocks.TICK[name]) for name in _FIELDS)])
+
 
 def start_waits(
     spark: SparkSession, ticks: Topic, waits: Topic, run: Run, horizon: int = MINUTE, block: int = 15 * MINUTE
@@ -27,42 +38,71 @@ def start_waits(
     """Publish a message for each usable tick, once the stream is ``horizon`` and ``lateness`` seconds past it.
 
     It holds the tick, and the seconds to the first strictly later tick within the horizon whose price is greater, and
-    smaller; either is left out if there is none. A task holds one symbol's ticks of ``block`` seconds at a time.
+    smaller; either is left out if there is none. A task holds one lane's ticks of ``block`` seconds at a time.
     """
-    reach = horizon * MICROS_PER_SECOND
+    reach, lanes = horizon * MICROS_PER_SECOND, _lane_count(spark, run)
+    # Shifted by this much each, a block's symbols lie on one time axis and out of each other's reach.
+    spacing = block * MICROS_PER_SECOND + 2 * reach
 
     def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = blocks.in_order(frames, *state.getOption or ())
+        symbols, known = _by_symbol(frames, *state.getOption or ())
+        series, is_own = known["series"], known["micros"] < key[1]
         due = np.maximum((known["micros"] + reach) // 1000, 1)
         is_settled = due < state.getCurrentWatermarkMs()
-        if (waiting := known["is_own"] & ~is_settled).any():
-            state.update((known[~is_settled].tobytes(),))
-            state.setTimeoutTimestamp(int(due[waiting][0]))
+        if (waiting := is_own & ~is_settled).any():
+            state.update((symbols.tolist(), known[~is_settled & np.isin(series, series[waiting])].tobytes()))
+            state.setTimeoutTimestamp(int(due[waiting].min()))
         else:
             state.remove()
-        if (ready := known["is_own"] & is_settled).any():
-            higher, lower = (_waits(known["micros"], sign * known["price"], reach)[ready] for sign in (1, -1))
-            yield blocks.as_frame(key[0], known[ready], higher_seconds=higher, lower_seconds=lower)
+        if (ready := is_own & is_settled).any():
+            times = known["micros"] + series * spacing
+            higher, lower = (_waits(times, sign * known["price"], reach)[ready] for sign in (1, -1))
+            yield blocks.as_frame(symbols[series[ready]], known[ready], higher_seconds=higher, lower_seconds=lower)
 
     def build(messages: DataFrame) -> DataFrame:
-        keyed = blocks.in_blocks(watermarked(usable(decode_ticks(messages)), run.lateness), block, -horizon, CLOCK)
-        settled = for_pandas(keyed).groupBy(*blocks.BLOCK_KEY).applyInPandasWithState(
-            settle, f"{blocks.RESULT}, {_WAITS}", "ticks binary", "append", GroupStateTimeout.EventTimeTimeout
+        placed = blocks.in_blocks(watermarked(usable(decode_ticks(messages)), run.lateness), block, -horizon, CLOCK)
+        lane = F.pmod(F.xxhash64("symbol"), F.lit(lanes)).alias("lane")
+        keyed = for_pandas(placed.select(lane, *blocks.BLOCK_KEY, *_FIELDS, CLOCK))
+        settled = keyed.groupBy("lane", "block_end").applyInPandasWithState(
+            settle, f"{blocks.RESULT}, {_WAITS}", _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
         return settled.withColumn("timestamp", F.timestamp_micros("micros")).drop("micros")
 
     return start_publishing(spark, run, [ticks], build, waits, MICROSECONDS)
 
 
+def _lane_count(spark: SparkSession, run: Run) -> int:
+    """The number of lanes. They are part of the state's key, so a checkpoint keeps the number that it began with."""
+    path = f"{run.checkpoint}/lanes"
+    if not files.exists(spark, path):
+        files.create_text(spark, path, str(task_count(spark)))
+    return int(files.read_text(spark, path))
+
+
+def _by_symbol(
+    frames: Iterator[pd.DataFrame], symbols: Sequence[str] = (), stored: bytes = b""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of some frames and of a key's state, and all their ticks by ``series`` and then by time."""
+    places = {symbol: place for place, symbol in enumerate(symbols)}
+    numbered = (
+        frame.assign(series=[places.setdefault(symbol, len(places)) for symbol in frame["symbol"].tolist()])
+        for frame in filter(len, frames)
+    )
+    known = blocks.in_order(numbered, stored, _TICK, ("series", "micros"))
+    return np.array(list(places), object), known
+
+
 def _waits(times: np.ndarray, values: np.ndarray, reach: int) -> np.ndarray:
     """The seconds from each of the ascending times to the first later one with a greater value; NaN beyond ``reach``.
 
-    Every tick leaps over the runs of 2^k values that hold no greater one, longest first.
+    Every tick leaps over the runs of 2^k values that hold no greater one, longest first. No run need be longer than
+    the most followers that a tick has within reach.
     """
+    found = np.searchsorted(times, times, "right")
+    followers = np.searchsorted(times, times + reach, "right") - found
     peaks = [np.r_[values, np.inf]]
-    for level in range(len(values).bit_length() - 1):
+    for level in range(int(followers.max()).bit_length() - 1):
         peaks.append(np.maximum(peaks[-1], np.r_[peaks[-1][1 << level :], np.full(1 << level, np.inf)]))
-    found = np.searchsorted(times, times, "right")
     for level in reversed(range(len(peaks))):
         found += (peaks[level][found] <= values) << level
     waits = np.r_[times, times[-1] + reach + 1][found] - times
