@@ -167,6 +167,44 @@ def test_ticks_and_statistics_wait_for_each_other_across_restarts(spark, ticks,
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 3
 
 
+def test_a_waiting_instant_is_one_row_in_one_state_store(spark, ticks, stats, zscores, run):
+    deliver(ticks, [tick("A", 30, price) for price in (1, 2, 2, 3)])
+    deliver(stats, [packed_stats("A", 30, ("30s", mean, 1.0)) for mean in (1.0, 2.0)])
+    query = stages.start_zscores(spark, ticks, stats, zscores, run)
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+
+
+def test_a_flood_of_copies_takes_little_state_and_every_copy_is_scored(spark, ticks, stats, zscores, run):
+    copies, entry = 20_000, ("30s", 2.0, 2.0)
+    deliver(ticks, [tick("A", 30, 6)] * copies)
+    deliver(stats, [packed_stats("B", 30, entry)] * copies)
+    states = stages.start_zscores(spark, ticks, stats, zscores, run).lastProgress.stateOperators
+    assert sum(state.customMetrics["stateOnCurrentVersionSizeBytes"] for state in states) < 2 * copies
+
+    deliver(ticks, [tick("A", 30, 6), tick("B", 30, 4), tick("C", 40, 1)])
+    deliver(stats, [packed_stats("A", 30, entry), packed_stats("D", 40, entry)])
+    stages.start_zscores(spark, ticks, stats, zscores, run)
+    assert rows_of(decode_zscores(zscores.read(spark)), "symbol", "windows") == [
+        ("A", [("30s", 2.0)] * (copies + 1)),
+        ("B", [("30s", 1.0)] * copies),
+    ]
+
+
+def test_odd_and_repeated_messages_are_scored_and_reported_copy_by_copy(spark, ticks, stats, zscores, run):
+    # Made-up broken payloads and prices, each sent twice.
+    broken, entry = [None, "", '{"symbol":'], (None, 0.0, 1.0)
+    deliver(ticks, [*broken, tick(None, 30, 1), tick("A", 30, None), tick("A", 30, "NaN"), tick("", 30, -0.0)] * 2)
+    deliver(ticks, [tick("B", 30, 1), tick("B", 40, 1)])
+    deliver(stats, [*broken, packed_stats(None, 30, entry), packed_stats("A", 30, entry), packed_stats("B", 30)] * 2)
+    deliver(stats, [packed_stats("", 30, entry), packed_stats("C", 40, entry)])
+    query = stages.start_zscores(spark, ticks, stats, zscores, run)
+    unnamed, named = rows_of(decode_zscores(zscores.read(spark)), "symbol", "windows")
+    assert repr(unnamed) == repr(("", [(None, 0.0)] * 2))
+    assert named == ("A", [(None, None)] * 4 + [(None, "NaN")] * 4)
+    faults = query.recentProgress[0].observedMetrics["ticks"]
+    assert faults.asDict() == {"malformed": 6, "without_time": 6, "without_price": 8}
+
+
 def test_a_load_that_crashes_after_writing_leaves_no_second_copy(spark, tmp_path, zscores, run):
     store = FolderStore(str(tmp_path / "store"))
     deliver(zscores, [packed_scores("A", 0, ("30s", 1.0), ("30s", 1.0), ("2h", 9.0))])

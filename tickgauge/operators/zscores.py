Keep one state store instead of two in the z-score stream

Symptom: zscore_restart took 1035 CPU seconds a GB on 1.5 million messages.
Evidence: Two chained stateful aggregations shuffled, stored and evicted every message twice. The first only counted copies (798,725 rows in, 752,959 out in run two), and the second was the costliest stage.
Fix: Copies are counted within each Arrow batch, without shuffle or state, as the last-closed job does, so a flood still shrinks before the shuffle. One aggregation by instant remains. Older checkpoints of this job cannot be resumed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1590 -> 965 s, shuffle 1.11 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6768 -> 3808 s, shuffle 6.67 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.34 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1493 -> 1134 s, shuffle 1.11 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -36,19 +36,24 @@ def pack_scores(scores: DataFrame, keys: Sequence[str] = ("timestamp", "symbol")
 
 
 def score_at_window_ends(
-    ticks: DataFrame, stats: DataFrame, keys: Sequence[str] = ("timestamp", "symbol")
+    ticks: DataFrame, stats: DataFrame, keys: Sequence[str] = ("timestamp", "symbol"), counted: bool = False
 ) -> DataFrame:
     """Inner-join ticks with packed statistics of exactly the same time and symbol, and pack the scores.
 
     Every tick meets every entry, so repeats multiply. ``windows`` is sorted by label text, then score.
 
-    The join is written as two aggregations over the union of its sides. That runs unchanged on streams,
-    counts redelivered copies before the shuffle, and keeps one state row for any number of them.
+    The join is written as an aggregation over the union of its sides, which runs unchanged on streams. Redelivered
+    copies are counted first, so that a flood of them does not pile up in one task. On a stream that would take a second
+    state store. To do without it, pass sides that are ``counted`` already: each row stands for its ``copies``.
     """
-    both = ticks.select(*keys, "price").unionByName(stats.select(*keys, "windows"), allowMissingColumns=True)
-    distinct = both.groupBy(*keys, "price", "windows").agg(F.count("*").alias("copies"))
+    shared = [*keys, "copies"] if counted else keys
+    # Adding zero turns a price of -0 into 0, as grouping by it does.
+    prices = ticks.select(*shared, (F.col("price") + 0.0).alias("price"))
+    both = prices.unionByName(stats.select(*shared, "windows"), allowMissingColumns=True)
+    if not counted:
+        both = both.groupBy(*keys, "price", "windows").agg(F.count("*").alias("copies"))
     is_tick = F.col("windows").isNull()
-    sides = distinct.groupBy(*keys).agg(
+    sides = both.groupBy(*keys).agg(
         F.collect_list(F.when(is_tick, F.struct("price", "copies"))).alias("ticks"),
         F.collect_list(F.when(~is_tick, F.struct("windows", "copies"))).alias("stats"),
     )

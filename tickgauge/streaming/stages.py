@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickgauge.functions.timebins import HOUR
 from tickgauge.operators.codec import TICK_PAYLOAD, decode_stats, decode_tick_text, decode_ticks, zscore_documents
+from tickgauge.operators.groups import count_copies
 from tickgauge.operators.ingest import identified, tick_messages
 from tickgauge.operators.moving import FLAT_STATS, pack_stats
 from tickgauge.operators.zscores import packed_only, score_at_window_ends
@@ -95,9 +96,10 @@ def start_zscores(spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topi
     """
 
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
-        prices = watermarked(identified(with_tick_metrics(decode_ticks(tick_stream))), run.lateness)
-        baselines = watermarked(packed_only(decode_stats(stats_stream)), run.lateness)
-        return score_at_window_ends(prices, baselines, _INSTANT)
+        quotes = identified(with_tick_metrics(decode_ticks(tick_stream))).select("timestamp", "symbol", "price")
+        prices = watermarked(count_copies(quotes), run.lateness)
+        baselines = watermarked(packed_only(decode_stats(count_copies(stats_stream.select("msg_value")))), run.lateness)
+        return score_at_window_ends(prices, baselines, _INSTANT, counted=True)
 
     return start_publishing(spark, run, [ticks, stats], build, zscores)
 
