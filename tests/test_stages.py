@@ -174,6 +174,25 @@ def test_a_waiting_instant_is_one_row_in_one_state_store(spark, ticks, stats, zs
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
 
 
+def test_an_instant_is_keyed_by_its_time_only_once(spark, ticks, stats, zscores, run):
+    deliver(ticks, [tick("A", 30.000001, 1)])
+    deliver(stats, [packed_stats("A", 30.000001, ("30s", 1.0, 1.0))])
+    stages.start_zscores(spark, ticks, stats, zscores, run)
+    (key,) = rows_of(spark.read.format("statestore").load(run.checkpoint), "key.*")
+    assert key.count(30.000001) == 1
+
+
+def test_instants_around_the_epoch_stay_apart_and_keep_their_times(spark, ticks, stats, zscores, run):
+    epoch = (feeds.EPOCH - feeds.ORIGIN).total_seconds()
+    seconds = [epoch - 30, epoch, epoch + 0.001, epoch + 30, 30, 40]
+    deliver(ticks, [tick("A", second, price) for price, second in enumerate(seconds)])
+    deliver(stats, [packed_stats("A", second, ("30s", 0.0, 1.0)) for second in seconds])
+    stages.start_zscores(spark, ticks, stats, zscores, run)
+    assert rows_of(decode_zscores(zscores.read(spark)), "timestamp", "windows") == [
+        (second, [("30s", price)]) for price, second in enumerate(seconds[:-1])
+    ]
+
+
 def test_a_flood_of_copies_takes_little_state_and_every_copy_is_scored(spark, ticks, stats, zscores, run):
     copies, entry = 20_000, ("30s", 2.0, 2.0)
     deliver(ticks, [tick("A", 30, 6)] * copies)

Shuffle an instant's time once in the z-score stream

Symptom: zscore_job wrote and read 98 MB of shuffle for 41 MB of input.
Evidence: 58 MB belonged to the second aggregation, which the single state store removed. In the remaining shuffle every key held its time twice, as the timestamp and as the watermark's clock.
Fix: The key carries the timestamp only where it differs from the clock, which is up to the epoch's first millisecond. The published message gets its time back from the clock. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1054 -> 685 s, shuffle 1.10 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 9262 -> 2746 s, shuffle 9.12 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 535 -> 25 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1058 -> 675 s, shuffle 1.10 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -72,7 +72,7 @@ def score_at_window_ends(
 
     matched = sides.where((F.size("ticks") > 0) & (F.size("stats") > 0))
     windows = F.sort_array(F.flatten(F.transform(repeated("ticks", "price"), scores)))
-    return matched.select("timestamp", "symbol", windows.alias("windows"))
+    return matched.select(*keys, windows.alias("windows"))
 
 
 def score_at_same_instant(ticks: DataFrame, entries: DataFrame) -> DataFrame:

@@ -95,11 +95,16 @@ def start_zscores(spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topi
     An instant is published when both streams have passed it, so the slower one sets the pace.
     """
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        # The clock is the time itself from just after the epoch on, so only earlier times are shuffled beside it.
+        return watermarked(rows, run.lateness).withColumn("timestamp", F.nullif("timestamp", CLOCK))
+
     def build(tick_stream: DataFrame, stats_stream: DataFrame) -> DataFrame:
         quotes = identified(with_tick_metrics(decode_ticks(tick_stream))).select("timestamp", "symbol", "price")
-        prices = watermarked(count_copies(quotes), run.lateness)
-        baselines = watermarked(packed_only(decode_stats(count_copies(stats_stream.select("msg_value")))), run.lateness)
-        return score_at_window_ends(prices, baselines, _INSTANT, counted=True)
+        prices = keyed(count_copies(quotes))
+        baselines = keyed(packed_only(decode_stats(count_copies(stats_stream.select("msg_value")))))
+        scores = score_at_window_ends(prices, baselines, _INSTANT, counted=True)
+        return scores.withColumn("timestamp", F.coalesce("timestamp", CLOCK)).drop(CLOCK)
 
     return start_publishing(spark, run, [ticks, stats], build, zscores)
 
