@@ -174,6 +174,15 @@ def test_a_waiting_instant_is_one_row_in_one_state_store(spark, ticks, stats, zs
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
 
 
+def test_instants_are_gathered_by_one_shuffle_and_shared_sorts(spark, ticks, stats, zscores, run, capsys):
+    deliver(ticks, [tick("A", 30, 1)])
+    deliver(stats, [packed_stats("A", 30, ("30s", 1.0, 1.0))])
+    stages.start_zscores(spark, ticks, stats, zscores, run).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "ObjectHashAggregate" not in plan
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
+
+
 def test_an_instant_is_keyed_by_its_time_only_once(spark, ticks, stats, zscores, run):
     deliver(ticks, [tick("A", 30.000001, 1)])
     deliver(stats, [packed_stats("A", 30.000001, ("30s", 1.0, 1.0))])

Gather an instant's rows in less memory in the z-score stream

Symptom: The smaller shuffle of zscore_job left its scan tasks holding more memory, and the executor's peak at 2098 MB.
Evidence: All 8 aggregation steps in its plans were object hash aggregates. Beyond 128 keys each sorts a copy of its keys and rows, and every instant carried two lists, one of them mostly empty.
Fix: The job aggregates by sorting, so that neighbouring steps share a sort, and keeps one list per instant.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1054 -> 685 s, shuffle 1.10 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 9262 -> 2746 s, shuffle 9.12 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 535 -> 25 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1058 -> 675 s, shuffle 1.10 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -52,10 +52,11 @@ def score_at_window_ends(
     both = prices.unionByName(stats.select(*shared, "windows"), allowMissingColumns=True)
     if not counted:
         both = both.groupBy(*keys, "price", "windows").agg(F.count("*").alias("copies"))
-    is_tick = F.col("windows").isNull()
-    sides = both.groupBy(*keys).agg(
-        F.collect_list(F.when(is_tick, F.struct("price", "copies"))).alias("ticks"),
-        F.collect_list(F.when(~is_tick, F.struct("windows", "copies"))).alias("stats"),
+    instants = both.groupBy(*keys).agg(F.collect_list(F.struct("price", "windows", "copies")).alias("rows"))
+    sides = instants.where(F.size("rows") > 1).select(
+        *keys,
+        F.filter("rows", lambda row: row["windows"].isNull()).alias("ticks"),
+        F.filter("rows", lambda row: row["windows"].isNotNull()).alias("stats"),
     )
 
     def repeated(side: str, field: str) -> Column:

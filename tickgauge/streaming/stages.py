@@ -19,6 +19,7 @@ from tickgauge.operators.ingest import identified, tick_messages
 from tickgauge.operators.moving import FLAT_STATS, pack_stats
 from tickgauge.operators.zscores import packed_only, score_at_window_ends
 from tickgauge.scratch import cached
+from tickgauge.session import overridden
 from tickgauge.sources import files
 from tickgauge.sources.schemas import MESSAGE_ID
 from tickgauge.sources.stores import Store
@@ -41,6 +42,8 @@ from tickgauge.streaming.runner import (
 Rule = Literal["exact_time", "last_closed"]
 
 _INSTANT = (CLOCK, "timestamp", "symbol")
+# Beyond 128 keys, each step of a hash aggregation into lists sorts a copy of its rows. Sorted steps share one sort.
+_SORT_ONCE = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def start_extract(spark: SparkSession, responses: ResponseLog, ticks: Topic, run: Run) -> StreamingQuery:
@@ -106,7 +109,8 @@ def start_zscores(spark: SparkSession, ticks: Topic, stats: Topic, zscores: Topi
         scores = score_at_window_ends(prices, baselines, _INSTANT, counted=True)
         return scores.withColumn("timestamp", F.coalesce("timestamp", CLOCK)).drop(CLOCK)
 
-    return start_publishing(spark, run, [ticks, stats], build, zscores)
+    with overridden(spark, _SORT_ONCE):
+        return start_publishing(spark, run, [ticks, stats], build, zscores)
 
 
 def start_load(spark: SparkSession, zscores: Topic, store: Store, run: Run) -> StreamingQuery:
